@@ -126,9 +126,9 @@ def result_documents(runs: DataFrame) -> DataFrame:
         metric("val_f1").alias("f1_score"),
         metric("val_accuracy").alias("accuracy"),
         F.struct(
-            metric("n_train_samples").try_cast("bigint").alias("train_samples"),
-            metric("n_val_samples").try_cast("bigint").alias("val_samples"),
-            metric("n_features").try_cast("bigint").alias("n_features"),
+            metric("n_train_samples").alias("train_samples"),
+            metric("n_val_samples").alias("val_samples"),
+            metric("n_features").alias("n_features"),
         ).alias("dataset_info"),
     )
     models = latest(candidates.where("precision_at_100 IS NOT NULL"), ["experiment_name", "name"], ["started_at", "run_id"])

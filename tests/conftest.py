@@ -55,6 +55,11 @@ def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """Small tables full of nulls, NaN, infinities, ties, copies and hot keys."""
