@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dealsieve.plans import (
     audits,
@@ -42,10 +42,13 @@ JOB_MODULES = (
     outcomes,
 )
 
+IMPORTABLE_TABLES = ("startups", "pitches", "stage_ranges", "applicants", "model_scores", "prediction_log", "outcomes")
+
 # Keyword parameters of jobs, as the command line offers them.
 OPTIONS = {
     "model_dir": {"help": "folder of the deployed model (default: the input folder)"},
     "experiment": {"help": "name under which runs are recorded"},
+    "table": {"choices": IMPORTABLE_TABLES, "help": "input table that the files hold"},
     "size": {"type": int, "help": "number of rows to draw"},
     "seed": {"type": int, "help": "seed of the draw"},
 }
@@ -81,13 +84,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def run(spark: SparkSession, argv: Sequence[str] | None = None) -> None:
     """Run one job and show its first rows. A job that writes nothing itself is saved as `<output>/<job>.parquet`."""
     arguments = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("dealsieve").setLevel(logging.INFO)
-    spark = build_session(arguments.master)
-
     job = jobs()[arguments.job]
     parameters = inspect.signature(job).parameters
     options = {option: getattr(arguments, option) for option in OPTIONS if option in parameters}
@@ -99,3 +98,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.output and "output_dir" not in parameters:
         result = Output(spark, arguments.output).table(arguments.job, result)
     result.show(truncate=40)
+
+
+def main() -> None:
+    """Check the command line, then start a session and run the job that it names."""
+    master = build_parser().parse_args().master
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("dealsieve").setLevel(logging.INFO)
+    with build_session(master) as spark:
+        run(spark)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+INT_RANGE = (-(2**31), 2**31 - 1)
+
 # Keeps a relative drift defined when the mean that it is measured from is zero.
 DRIFT_EPSILON = 1e-9
 
@@ -27,6 +29,16 @@ def finite(name: str, otherwise: float | None = None) -> Column:
     return F.expr(f"if(abs(double(`{name}`)) < double('inf'), double(`{name}`), {fallback})")
 
 
+def truncated(name: str, otherwise: int | None = None) -> Column:
+    """The named number cut toward zero, with `otherwise` where that is no 32-bit integer.
+
+    The range is tested up front, because `try_cast` pays for an exception on every value that doesn't fit.
+    """
+    low, high = INT_RANGE
+    fits = f"`{name}` > {low - 1} AND `{name}` < {high + 1}"
+    return F.expr(f"if({fits}, int(`{name}`), {'NULL' if otherwise is None else int(otherwise)})")
+
+
 def is_label(name: str) -> Column:
     """Whether the named column holds a known outcome, 0 or 1."""
     return F.col(name).isin(0, 1)

@@ -1,50 +1,56 @@
-"""Strict readers of text fields. Each gives null for text that is not exactly what it expects.
+"""Strict readers of text fields.
 
+Each turns an array of texts into an array of values, with null for text that is not exactly what it expects.
 Spark's own casts trim white space and accept forms such as `1d`, `Infinity` or a date without a time, which
 would let damaged records into typed tables.
 """
 
+import math
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dealsieve.functions.numeric import ColumnOrName
+from dealsieve.functions.numeric import INT_RANGE, ColumnOrName
 
 DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
-INSTANT = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?)(?:Z|([+-])([01]\d|2[0-3]):([0-5]\d))\z"
+INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 CSV_FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 QUOTED_FIELD = r'\A(?:"[^"]*+")++\z'
 
 
-def parse_decimal(name: str) -> Column:
-    """The named text as a finite double; sign and exponent are allowed."""
-    number = f"try_cast(`{name}` AS double)"
-    return F.expr(f"if(`{name}` RLIKE r'{DECIMAL}' AND abs({number}) < double('inf'), {number}, NULL)")
+def parse_decimals(texts: Column) -> Column:
+    """Finite doubles; sign and exponent are allowed."""
+    numbers = F.transform(texts, lambda text: F.when(text.rlike(DECIMAL), text.cast("double")))
+    return F.transform(numbers, lambda number: F.when(F.abs(number) < math.inf, number))
 
 
-def parse_whole(name: str) -> Column:
-    """The named text as a 32-bit integer; `8.0` and `8e0` are 8."""
-    number = parse_decimal(name)
-    return F.when(number % 1 == 0, number.try_cast("int"))
+def parse_integers(texts: Column) -> Column:
+    """Whole numbers within 32 bits; `8.0` and `8e0` are 8."""
+    return F.transform(
+        parse_decimals(texts), lambda number: F.when((number % 1 == 0) & number.between(*INT_RANGE), number.cast("int"))
+    )
 
 
-def parse_boolean(name: str) -> Column:
-    """The named text as a boolean, spelled `True` or `False`."""
-    return F.expr(f"CASE `{name}` WHEN 'True' THEN true WHEN 'False' THEN false END")
+def parse_booleans(texts: Column) -> Column:
+    """Booleans spelled `True` or `False`."""
+    return F.transform(texts, lambda text: F.when(text.isin("True", "False"), text == "True"))
 
 
-def parse_instant(name: str) -> Column:
-    """The named text as a timestamp: a real ISO 8601 time with seconds, ending in `Z` or an offset."""
-    clock, sign, hours, minutes = (F.regexp_extract(name, INSTANT, group) for group in (1, 2, 3, 4))
-    offset = F.coalesce(hours.try_cast("long") * 60 + minutes.try_cast("long"), F.lit(0)) * 60_000_000
-    as_if_utc = F.unix_micros(F.concat(clock, F.lit("Z")).try_cast("timestamp"))
-    return F.timestamp_micros(as_if_utc + F.when(sign == "-", offset).otherwise(-offset))
+def parse_instants(texts: Column) -> Column:
+    """Real ISO 8601 times with seconds, ending in `Z` or in an offset, which may exceed the 18 hours of a cast."""
 
+    def instant(text: Column) -> Column:
+        clock_as_utc = F.concat(F.left(text, F.length(text) - 6), F.lit("Z")).try_cast("timestamp")
+        offset = F.right(text, F.lit(6)).cast("interval hour to minute").cast("interval second").cast("bigint")
+        shifted = F.timestamp_micros(F.unix_micros(clock_as_utc) - offset * 1_000_000)
+        return F.when(text.rlike(INSTANT), F.when(text.endswith("Z"), text.try_cast("timestamp")).otherwise(shifted))
 
-def csv_fields(name: str) -> Column:
-    """The fields of the CSV record in the named column, unquoted; null if a quote is left open."""
-    line = F.col(name)
+    return F.transform(texts, instant)
+
+
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV record, unquoted; null if a quote is left open."""
     quotes_close = F.regexp_count(line, F.lit('"')) % 2 == 0
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(quotes_close, F.transform(fields, _unquote))
@@ -57,4 +63,4 @@ def slug(text: ColumnOrName) -> Column:
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(QUOTED_FIELD), inner).otherwise(field)
+    return F.when(field.startswith('"') & field.rlike(QUOTED_FIELD), inner).otherwise(field)

@@ -6,6 +6,7 @@ and newly trained trees share this one form.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,6 @@ from dealsieve.sources.tables import read_table, table_schema
 # A forest travels to every executor. This many nodes take about 200 MB; 100 trees of depth 10 have 204,700.
 MAX_NODES = 5_000_000
 
-# Rows walk down the trees in blocks of this many (row, tree) pairs, which keeps the work in the CPU's cache.
-BLOCK_CELLS = 50_000
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -62,37 +60,35 @@ class Forest:
 
     def score(self, rows: DataFrame, encoder: Encoder, column: str) -> DataFrame:
         """Fill numeric gaps as in training and add `column`, the probability of label 1."""
-        return encoder.impute(rows).withColumn(column, self.probability())
+        return self.with_probability(encoder.impute(rows), column)
 
-    def probability(self) -> Column:
-        """The probability of label 1 for a row that has all 22 features and no gap in its numbers."""
-        find_leaves = self._leaf_finder()
+    def with_probability(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add `column`, the probability of label 1, to rows that have all 22 features and no gap in their numbers."""
+        find_leaves, n_trees = self._leaf_finder(), len(self.trees)
         of_node = self.trees.flatten().field("probability").fill_null(0.0).to_numpy()
 
         @F.arrow_udf("double")
         def forest_probability(features: pa.Array) -> pa.Array:
-            # A cumulative sum adds the trees in order, so a row's score doesn't depend on its batch.
-            means = [of_node.take(leaves).cumsum(axis=0)[-1] / len(leaves) for leaves in find_leaves(features)]
-            return pa.array(np.concatenate(means))
+            return pa.array(sum(of_node[leaves] for leaves in find_leaves(features)) / n_trees)
 
-        return forest_probability(_features())
+        return rows.withColumn(column, forest_probability(_features()))
 
-    def leaves(self) -> Column:
-        """The leaf that such a row reaches in each tree, by its position among the nodes of all trees."""
-        find_leaves = self._leaf_finder()
+    def with_leaves(self, rows: DataFrame) -> DataFrame:
+        """Add `leaves` to such rows: where they end in each tree, as positions among the nodes of all trees."""
+        find_leaves, n_trees = self._leaf_finder(), len(self.trees)
 
         @F.arrow_udf("array<bigint>")
         def forest_leaves(features: pa.Array) -> pa.Array:
-            leaves = np.concatenate(list(find_leaves(features)), axis=1)
-            return pa.ListArray.from_arrays(np.arange(0, leaves.size + 1, len(leaves)), leaves.T.ravel())
+            leaves = np.column_stack(list(find_leaves(features))).ravel()
+            return pa.ListArray.from_arrays(np.arange(0, len(leaves) + 1, n_trees), leaves)
 
-        return forest_leaves(_features())
+        return rows.withColumn("leaves", forest_leaves(_features()))
 
     def _leaf_finder(self) -> Callable[[pa.StructArray], Iterator[np.ndarray]]:
-        """A function from a batch of features to blocks of leaf positions, trees by rows.
+        """A function that gives, tree by tree, the leaf at which each row of a batch ends.
 
-        All rows take one step in all trees at a time, and a leaf leads to itself. The function holds nothing
-        but arrays, so executors run it without having this package installed.
+        All rows take one step at a time, and a leaf leads to itself. The function holds nothing but arrays, so
+        executors run it without having this package installed.
         """
         nodes = self.trees.flatten()
         sizes = self.trees.value_lengths().to_numpy()
@@ -111,22 +107,22 @@ class Forest:
         depth, level = 0, roots
         while (level := children[level[~is_leaf[level]]].ravel()).size:
             depth += 1
-        block_rows = max(1, BLOCK_CELLS // len(roots))
 
         def find_leaves(features: pa.StructArray) -> Iterator[np.ndarray]:
-            values = np.empty((len(features), len(inputs)))
+            values = np.empty((len(inputs), len(features)))
             for (feature, category), index in inputs.items():
                 column = features.field(feature)
                 if category is not None:
                     column = pc.equal(column, category).fill_null(False)
-                values[:, index] = column.to_numpy(zero_copy_only=False)
-            for start in range(0, max(1, len(values)), block_rows):
-                block = values[start : start + block_rows]
-                row_starts = np.arange(len(block)) * len(inputs)
-                node = np.repeat(roots[:, None], len(block), axis=1)
+                values[index] = column.to_numpy(zero_copy_only=False)
+            input_start, row = input_of * len(features), np.arange(len(features))
+            # No position is ever out of range; "wrap" is merely twice as fast as the checked look-up.
+            look_up = partial(np.take, mode="wrap")
+            for root in roots:
+                node = np.full(len(features), root)
                 for _ in range(depth):
-                    goes_right = block.take(row_starts + input_of.take(node)) > threshold.take(node)
-                    node = children.take(2 * node + goes_right)
+                    goes_right = look_up(values, look_up(input_start, node) + row) > look_up(threshold, node)
+                    node = look_up(children, 2 * node + goes_right)
                 yield node
 
         return find_leaves

@@ -24,7 +24,7 @@ from dealsieve.models.training_set import TrainingSet
 from dealsieve.models.trees import GrownTrees, TreeSettings
 from dealsieve.operators.metrics import area_under_roc
 from dealsieve.operators.splits import N_FOLDS, balanced_weight, fold_number
-from dealsieve.session import concurrently, small_table
+from dealsieve.session import MAX_CONCURRENT_STEPS, concurrently, small_table
 
 # The values tried for each setting. Among equally good combinations, the first in this order wins.
 TREE_GRID = {
@@ -64,13 +64,14 @@ def tune_tree(
 
     fold = fold_number(training.rows, training.key, n_folds)
     fold_sizes = training.rows.groupBy(fold, LABEL).count().collect()
+    shared_matrix = training.matrix_for(n_fits_at_once=MAX_CONCURRENT_STEPS)
 
     def fit_without(held_out_fold: int, settings: TreeSettings) -> _FoldFit:
         counts = Counter()
         for number, label, n_rows in fold_sizes:
             if number != held_out_fold:
                 counts[label] += n_rows
-        matrix = training.matrix.where(fold != held_out_fold).withColumn("weight", balanced_weight(counts))
+        matrix = shared_matrix.where(fold != held_out_fold).withColumn("weight", balanced_weight(counts))
         served = {number: candidate for number, candidate in enumerate(candidates) if uncut(candidate) == settings}
         return _FoldFit(held_out_fold, GrownTrees.grow(matrix, settings), served)
 
@@ -100,8 +101,9 @@ def _fold_areas(training: TrainingSet, fold: Column, fits: Sequence[_FoldFit]) -
     """
     deep_trees = Forest.of([fit.grown.to_forest(training.encoder) for fit in fits])
     reached = (
-        training.encoder.impute(training.rows)
-        .select(fold.alias("fold"), LABEL, F.explode(deep_trees.leaves()).alias("leaf"))
+        deep_trees.with_leaves(training.encoder.impute(training.rows))
+        .select(fold.alias("fold"), LABEL, "leaves")
+        .withColumn("leaf", F.explode_outer("leaves"))
         .groupBy("leaf", "fold")
         .agg(F.expr(f"count_if({LABEL} = 1) AS positives"), F.expr(f"count_if({LABEL} = 0) AS negatives"))
     )

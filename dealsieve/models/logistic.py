@@ -19,6 +19,9 @@ COEFFICIENTS_SCHEMA = "input_name string, coefficient double, size_rank int"
 # them. MLlib's default tolerance would stop before those coefficients have settled.
 TOLERANCE = 1e-9
 
+# An iteration costs so little per row that smaller tasks would spend their time on starting.
+MIN_TASK_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -76,4 +79,5 @@ class LogisticSettings:
             maxIter=self.max_iter,
             tol=TOLERANCE,
         )
-        return Logistic(estimator.fit(training.matrix))
+        n_tasks = max(1, training.encoder.n_rows // MIN_TASK_ROWS)
+        return Logistic(estimator.fit(training.matrix.coalesce(n_tasks)))

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealsieve.features import DEFAULTS
+from dealsieve.features import DEFAULTS, LABEL, UNKNOWN_LABEL
 from dealsieve.functions.decisions import confidence_band, decide, needs_review
+from dealsieve.functions.numeric import truncated
 from dealsieve.models.forest import Forest
 from dealsieve.models.package import Package
 from dealsieve.models.store import ModelStore
@@ -34,7 +35,7 @@ class BareForest:
 
     def score(self, rows: DataFrame, column: str = "probability") -> DataFrame:
         """Add `column`, the probability of label 1."""
-        return rows.withColumn(column, self.forest.probability())
+        return self.forest.with_probability(rows, column)
 
 
 DeployedModel = Package | BareForest
@@ -63,6 +64,20 @@ def with_answers(model: DeployedModel, rows: DataFrame) -> DataFrame:
     )
 
 
+def as_log_rows(answers: DataFrame, key: str, time: str) -> DataFrame:
+    """Add to answered rows the columns of the prediction log, with `key` as their id and no outcome yet."""
+    return answers.withColumns(
+        {
+            "log_id": F.col(key),
+            "ts": F.col(time),
+            "team_size": truncated("team_size"),
+            "initial_funding": F.col("initial_funding_amount"),
+            "flagged": F.col("flagged_for_review"),
+            LABEL: F.lit(UNKNOWN_LABEL),
+        }
+    )
+
+
 def smoke_test(spark: SparkSession, model: DeployedModel) -> None:
     """Raise `SmokeTestError` unless the model has a real run id and gives a sample request a well-formed answer."""
     if len(model.run_id) <= 5:

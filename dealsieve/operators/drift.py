@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from dealsieve.functions.numeric import compare_gap, finite, percent_drift
 from dealsieve.functions.significance import chi_square_p_value, kolmogorov_p_value
 from dealsieve.operators.ordering import running_totals, top_rows
-from dealsieve.operators.quantiles import SKETCH_POINTS, order_statistics, sketch_points
+from dealsieve.operators.quantiles import SKETCH_POINTS, column_order_statistics, sketch_points
 from dealsieve.operators.reshape import by_segment, finite_values, stacked, text_values, union_all, with_every
 from dealsieve.policy import DRIFT_THRESHOLD, RATE_ALERT_GAP
-from dealsieve.session import small_table
+from dealsieve.session import checkpoint, small_table
 
 SIDE_COUNTS = ("n_reference", "n_current")
 
@@ -112,19 +112,18 @@ def quantile_bins(rows: DataFrame, columns: Sequence[str], n_bins: int = 10) ->
 
     Tied quantiles give fewer bins. The outer bins are unbounded, and empty bins are listed too.
     """
-    values = finite_values(rows, columns, ["in_reference"])
-    _, quantiles = order_statistics(
-        values.where("in_reference"),
-        "feature",
-        ["value"],
+    _, quantiles = column_order_statistics(
+        rows.where("in_reference"),
+        columns,
         lambda sizes: {name: [-(-i * n // n_bins) for i in range(1, n_bins)] for name, n in sizes.items()},
     )
-    edges = {name: sorted({-math.inf, *(cell.value for cell in quantiles.get(name, [])), math.inf}) for name in columns}
+    cuts = {name: sorted({cell.value for cell in quantiles.get(name, [])}) for name in columns}
     bins = small_table(
         rows.sparkSession,
-        [(name, low, high) for name in columns for low, high in pairwise(edges[name])],
+        [(name, low, high) for name in columns for low, high in pairwise([-math.inf, *cuts[name], math.inf])],
         "feature string, low double, high double",
     )
+    values = finite_values(rows, columns, ["in_reference"])
     binned = values.join(F.broadcast(bins), "feature").where("value > low AND value <= high")
     return _count_sides(union_all([binned, bins]), "feature", "low", "high")
 
@@ -273,7 +272,8 @@ def skew_audit(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str
         F.expr("sum(reference_share * int(value IS NULL)) AS train_value"),
         F.expr("sum(current_share * int(value IS NULL)) AS score_value"),
     )
-    gap_lines = with_every(of_categories, "feature", categories).selectExpr("*", "'missing' AS measure", "'' AS category")
+    listed = with_every(of_categories, "feature", categories)
+    gap_lines = listed.selectExpr("*", "'missing' AS measure", "'' AS category")
     level_lines = shares.where("value IS NOT NULL").selectExpr(
         "feature",
         "'level' AS measure",
@@ -297,6 +297,7 @@ def _count_sides(rows: DataFrame, *groups: str) -> DataFrame:
 
 def _with_shares(counts: DataFrame) -> DataFrame:
     """Add each side's total for the feature and the row's share of it. The totals are one row per feature."""
+    counts = checkpoint(counts)
     totals = counts.groupBy("feature").agg(
         F.sum("n_reference").alias("reference_total"), F.sum("n_current").alias("current_total")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsieve.features import CATEGORIES, DEFAULTS, INTEGER_FEATURES, NUMBERS, REQUEST_BOUNDS
-from dealsieve.functions.numeric import finite
+from dealsieve.functions.numeric import finite, truncated
 from dealsieve.operators.joins import Lookup
 from dealsieve.operators.ordering import running_totals
 from dealsieve.operators.quantiles import Median, column_medians
@@ -30,9 +30,7 @@ def with_defaults(rows: DataFrame, defaults: Mapping[str, object] = DEFAULTS) ->
             return F.lit(default)
         if name in CATEGORIES:
             return F.coalesce(name, F.lit(default))
-        if name in INTEGER_FEATURES:
-            return F.expr(f"coalesce(try_cast({name} AS int), {default:d})")
-        return finite(name, default)
+        return truncated(name, default) if name in INTEGER_FEATURES else finite(name, default)
 
     return rows.withColumns({name: filled(name) for name in defaults})
 

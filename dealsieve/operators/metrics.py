@@ -6,13 +6,13 @@ the columns `groups`, such as model and split. Equal scores are ordered by the c
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealsieve.functions.decisions import decide
 from dealsieve.functions.numeric import percent_change, ratio_or_zero
 from dealsieve.operators.ordering import running_totals, top_rows
-from dealsieve.operators.quantiles import sketch_points
+from dealsieve.operators.quantiles import SKETCH_POINTS, sketch_points
 from dealsieve.operators.reshape import side_by_side
 from dealsieve.policy import DECISION_THRESHOLD, SHORTLIST_SIZE
 
@@ -22,20 +22,8 @@ METRICS = (*DECISION_METRICS, "auc", "precision_at_100")
 
 def confusion(scores: DataFrame, groups: Sequence[str], threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """The confusion matrix, with accuracy, precision, recall and F1."""
-    predicted, label = decide("probability", threshold), F.col("true_label")
-    cells = {"tn": (0, 0), "fp": (1, 0), "fn": (0, 1), "tp": (1, 1)}
-    counts = scores.groupBy(*groups).agg(
-        *(F.count_if((predicted == guess) & (label == truth)).alias(name) for name, (guess, truth) in cells.items())
-    )
-    tn, fp, fn, tp = (F.col(name) for name in cells)
-    return counts.withColumns(
-        {
-            "accuracy": ratio_or_zero(tp + tn, tp + fp + fn + tn),
-            "precision_score": ratio_or_zero(tp, tp + fp),
-            "recall_score": ratio_or_zero(tp, tp + fn),
-            "f1_score": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
-        }
-    )
+    counts = scores.selectExpr("*", "true_label AS positives", "1 - true_label AS negatives")
+    return _with_decision_metrics(counts.groupBy(*groups).agg(*_confusion_cells(threshold)))
 
 
 def top_precision(
@@ -45,15 +33,8 @@ def top_precision(
 
     A group of fewer than `k` rows is judged on the `n_top` rows that it has; `strict_precision` divides by `k`.
     """
-    precision = f"precision_at_{k}"
     totals = scores.groupBy(*groups).agg(F.count("*").alias("n_rows"), F.avg("true_label").alias("base_rate"))
-    best = top_rows(scores, groups, [F.desc("probability"), key], k)
-    hits = best.groupBy(*groups).agg(F.count("*").alias("n_top"), F.sum("true_label").alias("n_hits"))
-    return (
-        side_by_side(groups, totals, hits)
-        .selectExpr("*", f"try_divide(n_hits, n_top) AS {precision}", f"n_hits / {k} AS strict_precision")
-        .withColumn("lift_pct", percent_change(precision, "base_rate"))
-    )
+    return _with_top_precision(totals, scores, groups, key, k)
 
 
 def score_counts(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -65,7 +46,7 @@ def score_counts(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def area_under_roc(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """From `score_counts`, the exact chance that a positive outscores a negative, ties counting half."""
-    return _area(running_totals(counts, groups, ["probability"], ["negatives"]), groups)
+    return running_totals(counts, groups, ["probability"], ["negatives"]).groupBy(*groups).agg(*_area_figures())
 
 
 def estimate_area_under_roc(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -77,13 +58,14 @@ def estimate_area_under_roc(scores: DataFrame, groups: Sequence[str]) -> DataFra
         F.count("*").alias("n_rows"), sketch_points("probability").alias("points")
     )
     points = sketches.selectExpr(*groups, "true_label", "n_rows", "explode(points) AS probability")
-    sizes = points.groupBy(*groups).agg(
-        F.expr("max(if(true_label = 1, n_rows, 0)) AS n_positive"),
-        F.expr("max(if(true_label = 0, n_rows, 0)) AS n_negative"),
+    tied_points = points.groupBy(*groups, "probability").agg(
+        F.expr("sum(true_label * n_rows) AS positives"), F.expr("sum((1 - true_label) * n_rows) AS negatives")
     )
     lower_points = Window.partitionBy(*groups).orderBy("probability")
-    cumulated = score_counts(points, groups).withColumn("negatives_upto", F.sum("negatives").over(lower_points))
-    return side_by_side(groups, sizes, _area(cumulated, groups).selectExpr(*groups, "auc AS auc_estimate"))
+    areas = tied_points.withColumn("negatives_upto", F.sum("negatives").over(lower_points)).groupBy(*groups)
+    # Every point was given the weight of all its label's rows.
+    sizes = (f"{size} DIV {SKETCH_POINTS} AS {size}" for size in ("n_positive", "n_negative"))
+    return areas.agg(*_area_figures()).selectExpr(*groups, *sizes, "auc AS auc_estimate")
 
 
 def roc_points(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -134,19 +116,54 @@ def sweep_thresholds(scores: DataFrame, groups: Sequence[str], first_pct: int =
 
 
 def evaluate(scores: DataFrame, groups: Sequence[str], key: str = "startup_id") -> DataFrame:
-    """All six metrics, with the counts and baselines behind them. Checkpoint costly `scores` first."""
-    return side_by_side(
-        groups,
-        confusion(scores, groups),
-        area_under_roc(score_counts(scores, groups), groups),
-        top_precision(scores, groups, key),
+    """All six metrics, with the counts and baselines behind them. `scores` are read twice, so keep costly ones."""
+    cumulated = running_totals(score_counts(scores, groups), groups, ["probability"], ["negatives"])
+    figures = cumulated.groupBy(*groups).agg(*_confusion_cells(DECISION_THRESHOLD), *_area_figures())
+    totals = figures.selectExpr("*", "n_positive + n_negative AS n_rows", "try_divide(n_positive, n_rows) AS base_rate")
+    return _with_decision_metrics(_with_top_precision(totals, scores, groups, key, SHORTLIST_SIZE))
+
+
+def _confusion_cells(threshold: float) -> list[Column]:
+    """Aggregates over `positives` and `negatives` for the four cells of the confusion matrix."""
+    picked = decide("probability", threshold)
+    cells = {
+        "tn": (1 - picked) * F.col("negatives"),
+        "fp": picked * F.col("negatives"),
+        "fn": (1 - picked) * F.col("positives"),
+        "tp": picked * F.col("positives"),
+    }
+    return [F.sum(n_rows).alias(name) for name, n_rows in cells.items()]
+
+
+def _with_decision_metrics(cells: DataFrame) -> DataFrame:
+    tn, fp, fn, tp = (F.col(name) for name in ("tn", "fp", "fn", "tp"))
+    return cells.withColumns(
+        {
+            "accuracy": ratio_or_zero(tp + tn, tp + fp + fn + tn),
+            "precision_score": ratio_or_zero(tp, tp + fp),
+            "recall_score": ratio_or_zero(tp, tp + fn),
+            "f1_score": ratio_or_zero(2 * tp, 2 * tp + fp + fn),
+        }
     )
 
 
-def _area(cumulated: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _area_figures() -> list[Column]:
+    """Aggregates over score counts with their running total of negatives: both labels' sizes and the AUC."""
     pairs_won = "sum(positives * (negatives_upto - negatives / 2))"
-    return cumulated.groupBy(*groups).agg(
+    return [
         F.sum("positives").alias("n_positive"),
         F.sum("negatives").alias("n_negative"),
         F.expr(f"try_divide({pairs_won}, double(sum(positives)) * sum(negatives)) AS auc"),
+    ]
+
+
+def _with_top_precision(totals: DataFrame, scores: DataFrame, groups: Sequence[str], key: str, k: int) -> DataFrame:
+    """Add the figures of `top_precision` to per-group `totals`, which hold `base_rate`."""
+    precision = f"precision_at_{k}"
+    best = top_rows(scores, groups, [F.desc("probability"), key], k)
+    hits = best.groupBy(*groups).agg(F.count("*").alias("n_top"), F.sum("true_label").alias("n_hits"))
+    return (
+        side_by_side(groups, totals, hits)
+        .selectExpr("*", f"try_divide(n_hits, n_top) AS {precision}", f"n_hits / {k} AS strict_precision")
+        .withColumn("lift_pct", percent_change(precision, "base_rate"))
     )

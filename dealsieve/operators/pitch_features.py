@@ -1,13 +1,11 @@
-"""Features and a rule-based score derived from raw pitches, whose funding is in thousands of dollars.
-
-`stage_ranges` is a fixed table with one row per funding stage, so Spark broadcasts it by its file size.
-"""
+"""Features and a rule-based score derived from raw pitches, whose funding is in thousands of dollars."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealsieve.features import LABEL
 from dealsieve.functions.numeric import clip, finite
+from dealsieve.operators.joins import Lookup
 from dealsieve.operators.percentiles import exceeds_percentile
 
 FUNDING = "initial_funding_amount"
@@ -102,4 +100,4 @@ def lift_scores(pitches: DataFrame, stage_ranges: DataFrame) -> DataFrame:
 
 def _with_stage_range(pitches: DataFrame, stage_ranges: DataFrame) -> DataFrame:
     ranges = stage_ranges.selectExpr("*", "(min_funding + max_funding) / 2 AS mid_funding")
-    return with_efficiency(pitches).join(ranges, "funding_stage", "left")
+    return Lookup.of(ranges).attach(with_efficiency(pitches), "funding_stage")

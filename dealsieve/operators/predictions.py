@@ -8,13 +8,16 @@ from dealsieve.functions.dates import utc_week_start
 from dealsieve.functions.decisions import confidence_band
 from dealsieve.functions.numeric import is_finite, known_label
 from dealsieve.operators.ordering import latest, ranked, top_rows
+from dealsieve.operators.outcomes import company_labels
 from dealsieve.operators.quantiles import order_statistics
 from dealsieve.operators.reshape import with_every
 from dealsieve.policy import CONFIDENCE_BANDS, SHORTLIST_SIZE
+from dealsieve.session import checkpoint
 
 # The order of log rows in time. Rows without a time come last.
 TIME_ORDER = ("ts", "log_id")
 AFTER_ALL_TIMES = 2**63 - 1
+SIX_HOURS_IN_MICROS = 6 * 3600 * 10**6
 
 MONITORED_NUMBERS = ("probability", "initial_funding", "team_size")
 MONITORED_CATEGORIES = ("sector", "location", "funding_stage")
@@ -39,7 +42,11 @@ def with_halves(log: DataFrame) -> DataFrame:
     moment = F.coalesce(F.unix_micros("ts"), F.lit(AFTER_ALL_TIMES))
     moments = log.select(F.lit(0).alias("all"), moment.alias("moment"), "log_id")
     _, found = order_statistics(
-        moments, "all", ["moment", "log_id"], lambda sizes: {name: [n // 2] for name, n in sizes.items() if n > 1}
+        moments,
+        "all",
+        ["moment", "log_id"],
+        lambda sizes: {name: [n // 2] for name, n in sizes.items() if n > 1},
+        first_width=SIX_HOURS_IN_MICROS,
     )
     if not found:
         return log.withColumn("in_reference", F.lit(False))
@@ -83,11 +90,15 @@ def shortlists(standings: DataFrame, size: int = SHORTLIST_SIZE) -> DataFrame:
     return top_rows(standings, ["week_start"], [F.desc("probability"), "company_id"], size, "shortlist_rank")
 
 
-def backtest_shortlists(listed: DataFrame, labels: DataFrame) -> DataFrame:
-    """For each week, how many of the shortlisted companies with a known outcome succeeded."""
+def backtest_shortlists(listed: DataFrame, reports: DataFrame) -> DataFrame:
+    """For each week, how many of the shortlisted companies with a known outcome succeeded.
+
+    The lists hold a fixed number of companies a week, so they are broadcast to drop all other reports unshuffled.
+    """
+    listed = checkpoint(listed.select("week_start", "company_id"))
+    labels = company_labels(reports.join(F.broadcast(listed), "company_id", "left_semi"))
     return (
-        listed.select("week_start", "company_id")
-        .join(labels, "company_id", "left")
+        listed.join(labels, "company_id", "left")
         .groupBy("week_start")
         .agg(
             F.count("*").alias("n_listed"),

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealsieve.operators.reshape import finite_values
+from dealsieve.functions.numeric import is_finite
 from dealsieve.session import checkpoint, small_table
 
-# The first pass has this many cells per power of two; later passes cut a cell into this many.
-CELLS_PER_OCTAVE = 64
+# The first pass groups values that differ by about this share at most; later passes cut a cell into this many.
+FIRST_CELL_GROWTH = 0.01
 FAN_OUT = 2048
 
 # Once the rows in question are this small a share of those being scanned, they are set aside.
@@ -57,17 +57,21 @@ RankChooser = Callable[[Mapping[Hashable, int]], Mapping[Hashable, Iterable[int]
 
 
 def order_statistics(
-    rows: DataFrame, series: str, keys: Sequence[str], choose_ranks: RankChooser
+    rows: DataFrame, series: str, keys: Sequence[str], choose_ranks: RankChooser, first_width: int | None = None
 ) -> tuple[dict[Hashable, int], dict[Hashable, list[Cell]]]:
     """Find the values at chosen ranks in each of a few series, such as the features or the two labels.
 
     `keys` are finite, non-null numeric columns that give the ascending order. `choose_ranks` gets the size
     of every series and names the 1-based ranks wanted in each. Returned are those sizes and, per series, one
     cell for each wanted rank that holds just the rows tied at that rank.
+
+    The first cells grow with the magnitude of the first key. For values that lie close together far from zero,
+    such as times, a fixed `first_width` saves a pass.
     """
-    rows = rows.select(F.col(series).alias("series"), *(F.col(key).alias(f"key{i}") for i, key in enumerate(keys)))
-    magnitude = [F.signum("key0"), F.floor(F.log2(F.abs(F.col("key0").cast("double"))) * CELLS_PER_OCTAVE)]
-    coarse = {name: _cells(name, 0, counts) for name, counts in _count(rows, "series", magnitude, len(keys)).items()}
+    rows = rows.selectExpr(f"`{series}` AS series", *(f"`{key}` AS key{i}" for i, key in enumerate(keys)))
+    position = f"key0 / {first_width}" if first_width else f"ln(abs(double(key0))) / {FIRST_CELL_GROWTH}D"
+    counts = _count(rows, "series", ["key0 < 0", f"floor({position})"], len(keys))
+    coarse = {name: _cells(name, 0, counted) for name, counted in counts.items()}
     sizes = {name: sum(cell.n_rows for cell in cells) for name, cells in coarse.items()}
     wanted = {name: list(ranks) for name, ranks in choose_ranks(sizes).items()}
     found = {(name, rank): _holding(coarse[name], rank) for name, ranks in wanted.items() for rank in ranks}
@@ -84,18 +88,23 @@ def order_statistics(
     return sizes, {name: [found[name, rank] for rank in ranks] for name, ranks in wanted.items()}
 
 
+def column_order_statistics(
+    rows: DataFrame, columns: Sequence[str], choose_ranks: RankChooser
+) -> tuple[dict[str, int], dict[str, list[Cell]]]:
+    """`order_statistics` with the finite values of each column as a series; columns without any are left out."""
+    cells = rows.selectExpr(f"posexplode(array({', '.join(f'double(`{name}`)' for name in columns)}))")
+    sizes, found = order_statistics(cells.where(is_finite("col")), "pos", ["col"], choose_ranks)
+    return {columns[i]: size for i, size in sizes.items()}, {columns[i]: at_ranks for i, at_ranks in found.items()}
+
+
 def series_medians(rows: DataFrame, series: str, value: str) -> dict[Hashable, Median]:
     """The exact median of `value`, which must be finite, in each of a few series."""
-    sizes, middles = order_statistics(
-        rows, series, [value], lambda sizes: {name: [(n + 1) // 2, n // 2 + 1] for name, n in sizes.items()}
-    )
-    return {name: Median(sizes[name], low.value / 2 + high.value / 2) for name, (low, high) in middles.items()}
+    return _medians(*order_statistics(rows, series, [value], _middle_ranks))
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Median]:
     """The exact median of the finite values of each column."""
-    medians = series_medians(finite_values(rows, columns), "feature", "value")
-    return {name: medians.get(name, Median()) for name in columns}
+    return dict.fromkeys(columns, Median()) | _medians(*column_order_statistics(rows, columns, _middle_ranks))
 
 
 def sketch_points(value: str) -> Column:
@@ -104,11 +113,19 @@ def sketch_points(value: str) -> Column:
     return F.expr(f"percentile_approx(`{value}`, array({shares}), {SKETCH_ACCURACY})")
 
 
-def _count(rows: DataFrame, owner: str, cell: Sequence[Column], n_keys: int) -> dict[Hashable, list[tuple]]:
-    """Per value of `owner`, the (low, high, count) of every cell that has rows."""
+def _middle_ranks(sizes: Mapping[Hashable, int]) -> dict[Hashable, list[int]]:
+    return {name: [(n + 1) // 2, n // 2 + 1] for name, n in sizes.items()}
+
+
+def _medians(sizes: Mapping[Hashable, int], middles: Mapping[Hashable, Sequence[Cell]]) -> dict[Hashable, Median]:
+    return {name: Median(sizes[name], low.value / 2 + high.value / 2) for name, (low, high) in middles.items()}
+
+
+def _count(rows: DataFrame, owner: str, cell: Sequence[str], n_keys: int) -> dict[Hashable, list[tuple]]:
+    """Per value of `owner`, the (low, high, count) of every group of the expressions `cell` that has rows."""
     extremes = [F.expr(f"{end}(key{i})") for end in ("min", "max") for i in range(n_keys)]
     counts = {}
-    for row in rows.groupBy(owner, *cell).agg(*extremes, F.count("*")).collect():
+    for row in rows.groupBy(owner, *map(F.expr, cell)).agg(*extremes, F.count("*")).collect():
         figures = row[1 + len(cell) :]
         counts.setdefault(row[0], []).append((figures[:n_keys], figures[n_keys:-1], figures[-1]))
     return counts
@@ -147,5 +164,5 @@ def _refine(inside: DataFrame, cells: Sequence[Cell], n_keys: int) -> dict[Cell,
         for i in range(n_keys)
     )
     finer = [f"CASE {slices} END", *(f"if(n_rows <= {FAN_OUT}, key{i}, NULL)" for i in range(n_keys))]
-    counts = _count(inside, "position", [F.expr(part) for part in finer], n_keys)
+    counts = _count(inside, "position", finer, n_keys)
     return {cell: _cells(cell.series, cell.n_below, counts[position]) for position, cell in enumerate(cells)}

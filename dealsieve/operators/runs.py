@@ -131,7 +131,8 @@ def result_documents(runs: DataFrame) -> DataFrame:
             metric("n_features").alias("n_features"),
         ).alias("dataset_info"),
     )
-    models = latest(candidates.where("precision_at_100 IS NOT NULL"), ["experiment_name", "name"], ["started_at", "run_id"])
+    measured = candidates.where("precision_at_100 IS NOT NULL")
+    models = latest(measured, ["experiment_name", "name"], ["started_at", "run_id"])
     figures = "name, run_id, precision_at_100, auc_roc, f1_score"
     best_model = f"struct({figures}, precision_at_100 >= {TARGET_PRECISION}D AS beats_target) AS best_model"
     experiments = models.groupBy("experiment_name").agg(

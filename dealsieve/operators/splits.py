@@ -61,8 +61,8 @@ def fold_number(rows: DataFrame, key: str, n_folds: int = N_FOLDS, seed: int = S
 
 def sample_rows(rows: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """Draw `n` rows without replacement, or all if there are fewer, numbered from 1 in `draw_number`."""
-    draws = rows.withColumn("_draw", _shuffled(key, "sample", seed))
-    return top_rows(draws, [], ["_draw", key], n, "draw_number").selectExpr("draw_number", *rows.columns)
+    drawn = top_rows(rows.select(key), [], [_shuffled(key, "sample", seed), key], n, "draw_number")
+    return rows.join(drawn, key).selectExpr("draw_number", *rows.columns)
 
 
 def label_counts(rows: DataFrame) -> dict[int, int]:

@@ -13,7 +13,8 @@ from dealsieve.plans.inputs_sql import (
 _SCORES = f"(SELECT * FROM {VALIDATION_SCORES} JOIN startups USING (startup_id))"
 
 SEGMENT_PRECISION_AT_K = f"""
-SELECT model_name, dimension, segment, n_rows AS sample_count, precision_at_100, 10 * n_hits >= 3 * n_top AS passes_floor
+SELECT model_name, dimension, segment, n_rows AS sample_count, precision_at_100,
+       10 * n_hits >= 3 * n_top AS passes_floor
 FROM {top_precisions(segments_of(_SCORES), "model_name, dimension, segment")} WHERE n_rows >= 10
 """
 

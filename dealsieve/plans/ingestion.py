@@ -1,19 +1,32 @@
 """Jobs that bring raw deliveries, requests, predictions and outcomes into typed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dealsieve.features import LABEL
-from dealsieve.functions.dates import utc_week_start
 from dealsieve.operators.outcomes import relabelled_log_rows, summarize_reports
 from dealsieve.operators.profile import table_profile
 from dealsieve.session import cached
 from dealsieve.sources import storage
-from dealsieve.sources.csv_lines import parse_deliveries, parse_log_lines
+from dealsieve.sources.csv_lines import parse_deliveries, parse_files, parse_log_lines
 from dealsieve.sources.output import Output
 from dealsieve.sources.requests import accepted_requests, check_requests, rejected_requests
 from dealsieve.sources.stored import StoredTable
-from dealsieve.sources.tables import COMPANY_RECORD, read_table, table_schema
+from dealsieve.sources.tables import COMPANY_RECORD, TABLES, read_table
+
+
+def import_csv_files(
+    spark: SparkSession, csv_path: str, output_dir: str | None = None, *, table: str = "startups"
+) -> DataFrame:
+    """Turn a CSV file, or a folder of them with one header, into the input table `table` for the other jobs.
+
+    Columns are matched by name, and those that the files lack are null. Without an id column, a row's id is its
+    line number. Lines that can't be read go to `rejected_<table>` with a reason.
+    """
+    output = Output(spark, output_dir)
+    with cached(parse_files(spark, csv_path, TABLES[table])) as lines:
+        rejected = lines.where("reason IS NOT NULL").select("file_name", "line_text", "reason")
+        output.table(f"rejected_{table}", rejected)
+        return output.table(table, lines.where("reason IS NULL").selectExpr(*TABLES[table]))
 
 
 def ingest_startup_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,7 +67,7 @@ def append_prediction_log(spark: SparkSession, data_dir: str, output_dir: str |
     output = Output(spark, output_dir)
     log = _stored_log(output, data_dir)
     with cached(parse_log_lines(read_table(spark, data_dir, "log_lines"))) as lines:
-        log.append_new(lines.where("reason IS NULL").withColumn("company_id", F.lit(None).cast("bigint")))
+        log.append_new(lines.where("reason IS NULL"))
         rejected = lines.where("reason IS NOT NULL").select("log_id", "line_text", "reason")
         output.append_new("rejected_log_lines", rejected, ["log_id"])
     return log.read()
@@ -81,11 +94,12 @@ def merge_outcomes_into_log(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _stored_log(output: Output, data_dir: str) -> StoredTable:
-    """The output's log, partitioned by week. It starts as a copy of the input's; an unfinished copy is completed."""
-    week = utc_week_start("ts").alias("week")
-    log = output.stored_table("prediction_log", table_schema("prediction_log"), ["log_id"], week)
+    """The output's log, which starts as a copy of the input's; an unfinished copy is completed."""
+    log = output.prediction_log()
     copied = storage.join(log.path, "_COPIED")
     if not storage.exists(output.spark, copied):
+        if storage.is_same(output.spark, output.folder, data_dir):
+            raise ValueError("The log is changed in a copy, so the output folder must differ from the input folder.")
         log.append_new(read_table(output.spark, data_dir, "prediction_log"))
         storage.write_text(output.spark, copied, "")
     return log

@@ -56,7 +56,7 @@ def drift_report_page(spark: SparkSession, data_dir: str, output_dir: str | None
     numbers, levels, bins = concurrently(
         spark,
         lambda: drift.numeric_drift(log, MONITORED_NUMBERS),
-        lambda: checkpoint(drift.level_shares(log, MONITORED_CATEGORIES)),
+        lambda: drift.level_shares(log, MONITORED_CATEGORIES),
         lambda: drift.quantile_bins(log, MONITORED_NUMBERS),
     )
     verdicts = drift.drift_verdicts(numbers, drift.category_drift(levels, MONITORED_CATEGORIES)).selectExpr(
@@ -120,8 +120,9 @@ def js_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_drift_verdict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decide for each monitored column, and for the log as a whole, whether it drifted; writes `drift_verdicts`."""
     log = log_halves(spark, data_dir)
-    verdicts = drift.drift_verdicts(drift.numeric_drift(log, MONITORED_NUMBERS), _category_drift(log))
-    return Output(spark, output_dir).table("drift_verdicts", verdicts.select("feature", "kind", *VERDICT_COLUMNS))
+    drifts = concurrently(spark, lambda: drift.numeric_drift(log, MONITORED_NUMBERS), lambda: _category_drift(log))
+    verdicts = drift.drift_verdicts(*drifts).select("feature", "kind", *VERDICT_COLUMNS)
+    return Output(spark, output_dir).table("drift_verdicts", verdicts)
 
 
 def segment_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:

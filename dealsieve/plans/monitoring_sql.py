@@ -25,15 +25,14 @@ def decision_precisions(answers: str) -> str:
 
 def _shares(table: str, columns: tuple[str, ...], kind: str) -> str:
     """Per feature and usable value, both sides' counts `a` and `b` and shares `r` and `c`; every feature appears."""
+    is_usable = "isfinite(value)" if kind == "DOUBLE" else "value IS NOT NULL"
     return f"""(
         SELECT *, a / nullif(sum(a) OVER (PARTITION BY feature), 0) AS r,
                b / nullif(sum(b) OVER (PARTITION BY feature), 0) AS c
         FROM (
             SELECT feature, value, count(*) FILTER (in_reference) AS a, count(*) FILTER (NOT in_reference) AS b
             FROM (SELECT unnest({list(columns)}) AS feature)
-            LEFT JOIN (
-                FROM {cells(table, columns, kind)} WHERE {"isfinite(value)" if kind == "DOUBLE" else "value IS NOT NULL"}
-            ) USING (feature)
+            LEFT JOIN (FROM {cells(table, columns, kind)} WHERE {is_usable}) USING (feature)
             GROUP BY feature, value
         )
     )"""

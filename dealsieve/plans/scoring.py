@@ -8,24 +8,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealsieve.features import LABEL, UNKNOWN_LABEL
-from dealsieve.functions.dates import utc_week_start
-from dealsieve.models.serving import ANSWER_COLUMNS, DeployedModel, load_deployed, with_answers
+from dealsieve.models.serving import ANSWER_COLUMNS, as_log_rows, load_deployed, with_answers
 from dealsieve.operators.encoding import out_of_bounds, with_defaults
 from dealsieve.operators.fairness import live_precision
-from dealsieve.operators.outcomes import company_labels
 from dealsieve.operators.predictions import backtest_shortlists, shortlists, weekly_standings
 from dealsieve.operators.reshape import union_all
 from dealsieve.plans.inputs import labelled_startups
 from dealsieve.session import cached
 from dealsieve.sources.output import Output
 from dealsieve.sources.requests import accepted_requests, check_requests, rejected_requests
-from dealsieve.sources.tables import LOG_RECORD, read_table, schema_of
+from dealsieve.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
-APPLICATION_LOG_SCHEMA = schema_of({"application_id": "bigint", "company_id": "bigint", **LOG_RECORD})
-
 
 def score_request_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
@@ -50,33 +45,33 @@ def score_request_batch(
 def score_and_log_applicants(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Score all new deal flow, filling gaps with defaults, and append the answers to `application_log`.
+    """Score all new deal flow, filling gaps with defaults, and append the answers to a prediction log.
 
-    Applications that are already logged are neither scored nor logged again. Those that break the request
-    bounds even when filled go to `refused_applications`. Returns the whole log.
+    The log lies in the subfolder `applications`, with application ids as log ids, and is returned whole.
+    Applications that it already holds are neither scored nor logged again. Those that break the request bounds
+    even when filled go to `refused_applications`.
     """
     output = Output(spark, output_dir)
     model = load_deployed(spark, model_dir or data_dir)
     applications = _screened(read_table(spark, data_dir, "applicants"))
-    refused = applications.where("size(out_of_bounds) > 0").select("application_id", "company_id", "out_of_bounds")
+    refused = applications.where("NOT in_bounds").select("application_id", "company_id", "out_of_bounds")
     if n_refused := output.table("refused_applications", refused).count():
         logger.warning("%d applications lie outside the request bounds and were not scored.", n_refused)
 
-    week = utc_week_start("ts").alias("week")
-    log = output.stored_table("application_log", APPLICATION_LOG_SCHEMA, ["application_id"], week)
-    answers = _logged_answers(model, log.not_yet_stored(applications))
-    log.append(answers.withColumns({"ts": F.col("submitted_at"), LABEL: F.lit(UNKNOWN_LABEL)}))
-    return log.read()
+    log = output.prediction_log("applications")
+    new = log.not_yet_stored(applications.where("in_bounds"), "application_id")
+    log.append(as_log_rows(with_answers(model, new), "application_id", "submitted_at"))
+    return log.read().withColumnRenamed("log_id", "application_id")
 
 
 def replay_segment_precision(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Send past companies through the live scoring path, and check its positive decisions against their outcomes.
 
-    Outcomes of live traffic take 18 months, so this is how a new model's live precision per sector and
-    location is estimated on the day it is deployed. Gaps get the service's defaults, not the training medians.
+    Outcomes of live traffic take 18 months, so this is how a new model's live precision per sector and location
+    is estimated on the day it is deployed. Use companies that the model did not learn from.
     """
     model = load_deployed(spark, model_dir or data_dir)
-    return live_precision(_logged_answers(model, _screened(labelled_startups(spark, data_dir))))
+    return live_precision(with_answers(model, _screened(labelled_startups(spark, data_dir)).where("in_bounds")))
 
 
 def weekly_shortlist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -88,18 +83,13 @@ def weekly_shortlist(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def weekly_shortlist_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest each week's shortlist against the outcomes reported 18 months later."""
-    return backtest_shortlists(_shortlists(spark, data_dir), company_labels(read_table(spark, data_dir, "outcomes")))
+    return backtest_shortlists(_shortlists(spark, data_dir), read_table(spark, data_dir, "outcomes"))
 
 
 def _screened(companies: DataFrame) -> DataFrame:
-    """Fill gaps with defaults and add `out_of_bounds`, the features that still forbid scoring."""
-    return with_defaults(companies).withColumn("out_of_bounds", out_of_bounds())
-
-
-def _logged_answers(model: DeployedModel, screened: DataFrame) -> DataFrame:
-    """Answers for the screened companies that may be scored, under the column names of the log."""
-    answers = with_answers(model, screened.where("size(out_of_bounds) = 0"))
-    return answers.withColumnsRenamed({"initial_funding_amount": "initial_funding", "flagged_for_review": "flagged"})
+    """Fill gaps with defaults, and add `out_of_bounds`, the features that still forbid scoring, and `in_bounds`."""
+    filled = with_defaults(companies).withColumn("out_of_bounds", out_of_bounds())
+    return filled.withColumn("in_bounds", F.size("out_of_bounds") == 0)
 
 
 def _shortlists(spark: SparkSession, data_dir: str, *shown: str) -> DataFrame:

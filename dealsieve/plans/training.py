@@ -100,8 +100,9 @@ def compare_and_select_models(spark: SparkSession, data_dir: str, output_dir: st
     """Train the baseline, the tuned tree and the forest, and select the best by validation precision at 100.
 
     Saves each under `models`, and the selected one again as `models/best`. Writes `model_comparison.csv`,
-    `val_predictions.csv` and `model_metadata.json`, and reports how the models stand against the baselines and
-    which inputs the forest relies on. Returns every labelled company's scores from all three.
+    `val_predictions.csv`, `model_metadata.json` and, for the evaluation jobs, `model_scores`. Reports how the
+    models stand against the baselines and which inputs the forest relies on. Returns every labelled company's
+    scores from all three.
     """
     output = Output(spark, output_dir)
     holdout = startup_holdout(spark, data_dir)
@@ -113,7 +114,8 @@ def compare_and_select_models(spark: SparkSession, data_dir: str, output_dir: st
     models = dict(zip(fits, concurrently(spark, *fits.values()), strict=True))
     scores = checkpoint(holdout.scored_by({PROBABILITY_COLUMNS[name]: model for name, model in models.items()}))
 
-    val_scores = comparison.scores_by_model(scores.where("split = 'val'"), ["startup_id", "true_label"])
+    exported = output.table("model_scores", comparison.scores_by_model(scores, ["startup_id", "split", "true_label"]))
+    val_scores = exported.where("split = 'val'")
     val_metrics = checkpoint(evaluate(val_scores, ["model_name"]))
     best = comparison.model_to_deploy(val_metrics)
     scores = scores.withColumns({"best_model": F.lit(best), "best_model_probability": F.col(PROBABILITY_COLUMNS[best])})

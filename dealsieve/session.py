@@ -47,7 +47,9 @@ def shared_folder(spark: SparkSession) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder, where the loss of an executor can't harm them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    # Telling the optimizer that there is just one partition spares it every shuffle of so small a table.
+    return kept.coalesce(1) if kept.rdd.getNumPartitions() == 1 else kept
 
 
 @contextmanager

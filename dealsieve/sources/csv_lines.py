@@ -2,19 +2,20 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealsieve.functions.text import csv_fields, parse_boolean, parse_decimal, parse_instant, parse_whole
+from dealsieve.functions.text import csv_fields, parse_booleans, parse_decimals, parse_instants, parse_integers
+from dealsieve.operators.ordering import earliest, ranked
 from dealsieve.operators.reshape import with_costly_column
 from dealsieve.sources.tables import COMPANY_RECORD, LOG_RECORD
 
 FIELD_READERS = {
-    "string": F.col,
-    "double": parse_decimal,
-    "int": parse_whole,
-    "boolean": parse_boolean,
-    "timestamp": parse_instant,
+    "string": lambda texts: texts,
+    "double": parse_decimals,
+    "int": parse_integers,
+    "boolean": parse_booleans,
+    "timestamp": parse_instants,
 }
 
 # The ways in which deliveries spell a missing value.
@@ -27,34 +28,70 @@ HEADER_LINE = "line:header"
 def parse_lines(lines: DataFrame, record: Mapping[str, str], null_words: Sequence[str] = ("",)) -> DataFrame:
     """Add the columns of `record` (name to type), read from `line_text`, and a `reason`.
 
-    The reason is null for a good line. Otherwise it names the first fault: `line:empty`, `line:open_quote`,
-    `line:header`, `line:field_count`, or `<column>:type` for a field that is not of its declared type.
+    For a good line, the reason is null and the text is dropped. Otherwise the reason names the first fault:
+    `line:empty`, `line:open_quote`, `line:field_count`, `line:header`, or `<column>:type` for a field that is
+    not of its declared type.
     """
-    fields = F.col("_fields")
-    missing = ", ".join(f"'{word}'" for word in null_words)
-    texts = {
-        f"_{name}": F.expr(f"if(get(_fields, {index}) IN ({missing}), NULL, get(_fields, {index}))")
-        for index, name in enumerate(record)
-    }
-    values = {name: FIELD_READERS[kind](f"_{name}") for name, kind in record.items()}
-    mistyped = " ".join(f"WHEN `_{name}` IS NOT NULL AND `{name}` IS NULL THEN '{name}:type'" for name in record)
+    texts = F.transform(csv_fields(F.col("line_text")), lambda text: F.when(~text.isin(*null_words), text))
+    text_of = {name: f"get(_texts, {index})" for index, name in enumerate(record)}
+
+    # Fields of one type are read as one array, which keeps the generated code small enough for the JIT compiler.
+    arrays, values = {}, {}
+    for kind in dict.fromkeys(record.values()):
+        names = [name for name in record if record[name] == kind]
+        arrays[f"_{kind}s"] = FIELD_READERS[kind](F.expr(f"array({', '.join(text_of[name] for name in names)})"))
+        values |= {name: F.expr(f"get(_{kind}s, {index})") for index, name in enumerate(names)}
+
+    mistyped = (f"WHEN `{name}` IS NULL AND {text} IS NOT NULL THEN '{name}:type'" for name, text in text_of.items())
     reason = (
         F.when(F.col("line_text") == "", EMPTY_LINE)
-        .when(fields.isNull(), "line:open_quote")
-        .when(F.size(fields) != len(record), "line:field_count")
-        .when(fields == F.lit(list(record)), HEADER_LINE)
-        .otherwise(F.expr(f"CASE {mistyped} END"))
+        .when(F.isnull("_texts"), "line:open_quote")
+        .when(F.size("_texts") != len(record), "line:field_count")
+        .when(F.col("_texts") == F.lit(list(record)), HEADER_LINE)
+        .otherwise(F.expr(f"CASE {' '.join(mistyped)} END"))
     )
-    parsed = lines.withColumn("_fields", csv_fields("line_text")).withColumns(texts).withColumns(values)
-    return with_costly_column(parsed, "reason", reason).drop("_fields", *texts)
+    parsed = lines.withColumn("_texts", texts).withColumns(arrays).withColumns(values)
+    judged = with_costly_column(parsed, "reason", reason).selectExpr(*lines.columns, *record, "reason")
+    return judged.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
 
 
 def parse_deliveries(startup_lines: DataFrame) -> DataFrame:
     """Read delivered lines as labelled companies. Headers and empty lines are expected, and left out."""
-    parsed = parse_lines(startup_lines, COMPANY_RECORD, DELIVERY_NULL_WORDS)
-    return parsed.where(F.col("reason").isNull() | ~F.col("reason").isin(EMPTY_LINE, HEADER_LINE))
+    return _without_headers(parse_lines(startup_lines, COMPANY_RECORD, DELIVERY_NULL_WORDS))
 
 
 def parse_log_lines(log_lines: DataFrame) -> DataFrame:
     """Read a batch of lines as rows of the prediction log, once per log id."""
     return parse_lines(log_lines.dropDuplicates(["log_id"]), LOG_RECORD)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files as `line_id`, `file_name` and `line_text`, numbered from 1 by file and position."""
+    lines = spark.read.text(str(path)).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place_in_block"),
+        F.col("value").alias("line_text"),
+    )
+    numbered = ranked(lines, [], ["file_name", "block", "place_in_block"], "line_id")
+    return numbered.select("line_id", "file_name", "line_text")
+
+
+def parse_files(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Like `parse_lines` for CSV files with a header, as a table whose first column is its id."""
+    lines = read_lines(spark, path)
+    first_lines = earliest(lines, ["file_name"], ["line_id"])
+    headers = first_lines.select(csv_fields(F.col("line_text"))).distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError(f"The files in {path} must all start with the same header.")
+    ((header,),) = headers
+    if not header or not all(columns.get(name) in FIELD_READERS for name in header):
+        raise ValueError(f"The header of {path} must name plain columns out of {list(columns)}, not {header}.")
+    parsed = _without_headers(parse_lines(lines, {name: columns[name] for name in header}, DELIVERY_NULL_WORDS))
+    key = next(iter(columns))
+    absent = {name: F.col("line_id") if name == key else F.lit(None) for name in columns if name not in header}
+    return parsed.withColumns({name: value.cast(columns[name]) for name, value in absent.items()})
+
+
+def _without_headers(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("reason").isNull() | ~F.col("reason").isin(EMPTY_LINE, HEADER_LINE))

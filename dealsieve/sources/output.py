@@ -8,10 +8,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from dealsieve.functions.dates import utc_week_start
 from dealsieve.session import shared_folder
 from dealsieve.sources import storage
 from dealsieve.sources.stored import StoredTable
-from dealsieve.sources.tables import table_path
+from dealsieve.sources.tables import TABLES, schema_of, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -55,6 +56,12 @@ class Output:
         """Open a table that keeps its rows from run to run."""
         return StoredTable(self.spark, table_path(self.folder, name), schema, keys, partition)
 
+    def prediction_log(self, *subfolders: str, **extra_columns: str) -> StoredTable:
+        """Open a prediction log, partitioned by week. Its folder can be the input of every monitoring job."""
+        schema = schema_of(TABLES["prediction_log"] | extra_columns)
+        path = table_path(self.path(*subfolders), "prediction_log")
+        return StoredTable(self.spark, path, schema, ["log_id"], utc_week_start("ts").alias("week"))
+
     def append_new(
         self, name: str, rows: DataFrame, keys: Sequence[str], partition: Column | None = None
     ) -> StoredTable:

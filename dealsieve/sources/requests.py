@@ -8,7 +8,9 @@ from dealsieve.operators.reshape import with_costly_column
 
 MALFORMED = "body:malformed"
 JSON_NUMBER = r"\A-?(0|[1-9]\d*+)(\.\d++)?([eE][+-]?\d++)?\z"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unread')"
+)
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -16,14 +18,17 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
     `reasons` is [`body:malformed`] unless the body is one well-formed JSON object. Otherwise it holds, in
     feature order, `<feature>:missing`, `<feature>:type` or `<feature>:range` for each feature at fault.
-    All numbers are doubles, since JSON puts no limit on the size of a whole number.
+    All numbers are doubles, since JSON puts no limit on the size of a whole number. Only invalid
+    requests keep their `body`.
     """
     members = _with_members(requests.dropDuplicates(["request_id"]))
-    typed = members.selectExpr("*", *(f"{_value(name)} AS {name}" for name in FEATURES))
+    texts = (f"{_text(f'_members.{name}')} AS {name}" for name in CATEGORIES)
+    typed = members.selectExpr("*", *texts, *(f"_members.{name}" for name in NUMBERS))
     faults = ", ".join(_fault(name) for name in FEATURES)
     reasons = F.expr(f"if(_members IS NULL, array('{MALFORMED}'), array_compact(array({faults})))")
     checked = with_costly_column(typed, "reasons", reasons)
-    return checked.withColumn("is_valid", F.size("reasons") == 0).drop("_members")
+    is_valid = F.size("reasons") == 0
+    return checked.withColumns({"is_valid": is_valid, "body": F.when(~is_valid, F.col("body"))}).drop("_members")
 
 
 def accepted_requests(checked: DataFrame) -> DataFrame:
@@ -40,35 +45,51 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
 
 
 def _with_members(requests: DataFrame) -> DataFrame:
-    """Add `_members`: the features as variants, which remember their JSON type; null for a malformed body.
+    """Add `_members`, null for a malformed body: categories as variants, numbers as doubles, NaN if mistyped.
+
+    Variants remember their JSON type but are slow, so numbers are read as such only where plain reading fails.
+    """
+    converted = ", ".join(f"m.{name}" if name in CATEGORIES else f"{_number(f'm.{name}')} {name}" for name in FEATURES)
+    leniently = f"transform({_read_body('variant')}, m -> struct({converted}, m._stamp))"
+    return requests.selectExpr("*", f"coalesce(get({_read_body('double')}, 0), get({leniently}, 0)) AS _members")
+
+
+def _read_body(number_type: str) -> str:
+    """SQL for an array that holds the body's members, and is empty unless the whole body could be read.
 
     Spark's JSON reader stops after the first value and ignores what follows. So the body is read as the first
-    of two array elements: the second, stamped with the body's hash, is reached only if nothing lies between.
+    of a pair: the second, stamped with the body's hash, is reached only if nothing lies between them.
     """
-    stamp = F.xxhash64("body").cast("string")
-    pair = F.concat(F.lit("["), "body", F.lit(',{"_stamp":"'), stamp, F.lit('"}]'))
-    members = ", ".join(f"{name}: variant" for name in FEATURES)
-    parsed = F.from_json(pair, f"array<struct<{members}, _stamp: string>>", STRICT_JSON)
-    is_whole = (F.size("_pair") == 2) & (F.get("_pair", 1)["_stamp"] == stamp)
-    paired = requests.withColumn("_pair", parsed)
-    return paired.withColumn("_members", F.when(is_whole, F.get("_pair", 0))).drop("_pair")
-
-
-def _value(name: str) -> str:
-    """SQL for a feature's value. A number may also come as true, false or a string holding just a number."""
-    member = f"_members.{name}"
-    is_text = f"schema_of_variant({member}) = 'STRING'"
-    if name in CATEGORIES:
-        return f"if({is_text}, string({member}), NULL)"
-    return f"if({is_text} AND string({member}) NOT RLIKE r'{JSON_NUMBER}', NULL, try_cast({member} AS double))"
+    stamp = "string(xxhash64(body))"
+    wrapped = f"""concat('{{"pair":[', body, ',{{"_stamp":"', {stamp}, '"}}]}}')"""
+    members = ", ".join(f"{name}: {'variant' if name in CATEGORIES else number_type}" for name in FEATURES)
+    parsed = f"from_json({wrapped}, 'pair array<struct<{members}, _stamp: string>>, unread string', {STRICT_JSON})"
+    is_whole = f"j.unread IS NULL AND size(j.pair) = 2 AND j.pair[0] IS NOT NULL AND j.pair[1]._stamp = {stamp}"
+    return f"transform(filter(array({parsed}), j -> {is_whole}), j -> j.pair[0])"
+
+
+def _text(variant: str) -> str:
+    """SQL for the content of a JSON string, null for any other type: only strings can be cast to binary."""
+    return f"string(try_cast({variant} AS binary))"
+
+
+def _number(variant: str) -> str:
+    """SQL for a number, which may also come as true, false or a string holding just a number."""
+    return f"""CASE WHEN {_is_absent(variant)} THEN NULL
+                    WHEN {_text(variant)} NOT RLIKE r'{JSON_NUMBER}' THEN double('NaN')
+                    ELSE coalesce(try_cast({variant} AS double), double('NaN')) END"""
+
+
+def _is_absent(variant: str) -> str:
+    return f"{variant} IS NULL OR is_variant_null({variant})"
 
 
 def _fault(name: str) -> str:
     """SQL for the first fault of a feature, null if it has none."""
-    tests = [(f"_members.{name} IS NULL OR is_variant_null(_members.{name})", "missing")]
-    tests.append((f"{name} IS NULL", "type"))
-    if name in NUMBERS:
-        tests.append((f"abs({name}) = double('inf')", "type"))
+    if name in CATEGORIES:
+        tests = [(_is_absent(f"_members.{name}"), "missing"), (f"{name} IS NULL", "type")]
+    else:
+        tests = [(f"{name} IS NULL", "missing"), (f"abs({name}) >= double('inf')", "type")]
     if name in INTEGER_FEATURES:
         tests.append((f"{name} <> rint({name})", "type"))
     if name in REQUEST_BOUNDS:

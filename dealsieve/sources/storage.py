@@ -26,6 +26,11 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return file_system.isDirectory(path)
 
 
+def is_same(spark: SparkSession, location: str, other: str) -> bool:
+    """Whether two locations are spellings of the same one."""
+    return _resolve(spark, location)[1] == _resolve(spark, other)[1]
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _resolve(spark, location)
@@ -64,6 +69,6 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(path)

@@ -49,16 +49,18 @@ class StoredTable:
         touched = partition.isin(values) | (partition.isNull() & F.lit(None in values))
         return self._load().where(touched).drop(*self._partition_names)
 
-    def not_yet_stored(self, rows: DataFrame) -> DataFrame:
-        """Those of `rows` whose key the table lacks.
+    def not_yet_stored(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Those of `rows` whose key the table lacks; `keys` name it where its columns are called differently.
 
         Only stored keys within the range of the new ones are looked at, which lets Parquet skip nearly all
         of a table whose ids grow with time.
         """
         if not self._exists():
             return rows
-        low, high = rows.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
-        return rows.join(self.read().where(F.col(self.keys[0]).between(low, high)), self.keys, "left_anti")
+        keys = list(keys or self.keys)
+        low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+        stored_keys = self.read().select(*self.keys).toDF(*keys)
+        return rows.join(stored_keys.where(F.col(keys[0]).between(low, high)), keys, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that have passed `not_yet_stored`."""
@@ -117,8 +119,10 @@ class StoredTable:
             storage.write_text(self.spark, state, PUBLISHED)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, in as many files as its size calls for."""
-        rows = rows.select("*", *self._partition).selectExpr(*self._empty.columns)
+        """The table's columns, null where `rows` lack one, with each partition in as many files as its size needs."""
+        rows = rows.select("*", *self._partition)
+        given = {name: f"`{name}`" for name in rows.columns}
+        rows = rows.selectExpr(*(f"{given.get(name, 'NULL')}::{kind} AS `{name}`" for name, kind in self._empty.dtypes))
         return rows.hint("rebalance", *self._partition_names) if self._partition else rows
 
     def _publish(self, rows: DataFrame) -> None:

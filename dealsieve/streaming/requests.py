@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsieve.functions.dates import utc_date, utc_week_start
-from dealsieve.models.serving import load_deployed, with_answers
+from dealsieve.models.serving import as_log_rows, load_deployed, with_answers
 from dealsieve.operators.reshape import union_all
 from dealsieve.session import cached
 from dealsieve.sources.output import Output
@@ -16,10 +16,18 @@ from dealsieve.sources.requests import accepted_requests, check_requests, reject
 from dealsieve.sources.tables import read_stream
 from dealsieve.streaming.runner import CATCH_UP, Pace, rows_on_days_of, run_batches
 
-REQUEST_LOG_SCHEMA = (
-    "request_id bigint, ts timestamp, sector string, location string, funding_stage string, team_size int,"
-    " initial_funding double, prediction int, probability double, confidence string, flagged boolean,"
-    " model_version string"
+ANSWERED_COLUMNS = (
+    "ts",
+    "sector",
+    "location",
+    "funding_stage",
+    "team_size",
+    "initial_funding",
+    "prediction",
+    "probability",
+    "confidence",
+    "flagged",
+    "model_version",
 )
 VERDICT_COUNTS_SCHEMA = "received_date date, verdict string, n_requests bigint"
 
@@ -32,29 +40,24 @@ def stream_score_requests(
     model_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Score requests as they arrive, and append each answer to `request_log` exactly once.
+    """Score requests as they arrive, and append each answer to a prediction log exactly once.
 
-    The deployed model is loaded at the start. Invalid requests go to `unscored_requests` with their reasons.
+    The deployed model is loaded at the start. The log lies in the subfolder `requests`, with request ids as log
+    ids. Invalid requests go to `unscored_requests` with their reasons.
     """
     output = Output(spark, output_dir)
     model = load_deployed(spark, model_dir or data_dir)
-    log = output.stored_table("request_log", REQUEST_LOG_SCHEMA, ["request_id"], utc_week_start("ts").alias("week"))
+    log = output.prediction_log("requests", confidence="string", model_version="string")
 
     def answer(batch: DataFrame, _: int) -> None:
         with cached(check_requests(batch)) as checked:
             output.append_new("unscored_requests", rejected_requests(checked), ["request_id"])
-            answers = with_answers(model, log.not_yet_stored(accepted_requests(checked)))
-            as_logged = {
-                "ts": F.col("received_at"),
-                "team_size": F.col("team_size").try_cast("int"),
-                "initial_funding": F.col("initial_funding_amount"),
-                "flagged": F.col("flagged_for_review"),
-            }
-            log.append(answers.withColumns(as_logged))
+            new = log.not_yet_stored(accepted_requests(checked), "request_id")
+            log.append(as_log_rows(with_answers(model, new), "request_id", "received_at"))
 
     requests = read_stream(spark, data_dir, "score_requests", pace.files_per_batch)
     run_batches(requests, answer, output, "request_log", pace)
-    return log.read()
+    return log.read().selectExpr("log_id AS request_id", *ANSWERED_COLUMNS)
 
 
 def stream_validate_requests(

@@ -42,7 +42,8 @@ FOREST_TREES = [
             [leaf(0.5)],
             [split("pmf_score", 0.5, 2, 1), leaf(1.0), leaf(0.0)],
             [split("sector", 0.5, 1, 2, "SaaS"), split("team_size", 8.0, 4, 3), leaf(0.75), leaf(0.5), leaf(0.0625)],
-            [split("location", 0.0, 1, 2, ""), split("funding_stage", 0.5, 3, 4, "Series A"), *map(leaf, (0.0, 0.25, 1.0))],
+            [split("location", 0.0, 1, 2, ""), split("funding_stage", 0.5, 3, 4, "Series A")]
+            + [leaf(0.0), leaf(0.25), leaf(1.0)],
         ]
     )
 ]
@@ -109,7 +110,8 @@ class _Maker:
             "pitch_id": pitch_id,
             **{name: self.text(name) for name in ("funding_stage", "sector", "location")},
             "initial_funding_amount": self.sometimes(
-                self.pick([750.0, 1500.0, 1500.0, 1900.0, 2250.0, self.random.uniform(0, 6000)]), [*GAPS, 0.0, -0.0, -40.0]
+                self.pick([750.0, 1500.0, 1500.0, 1900.0, 2250.0, self.random.uniform(0, 6000)]),
+                [*GAPS, 0.0, -0.0, -40.0],
             ),
             "team_size": self.sometimes(self.pick([2, 5, 5, 20]), [None, 0, -1, 21]),
             "months_since_founded": self.sometimes(self.pick([3, 18, 19, 36]), [None, 0, -2, 37]),

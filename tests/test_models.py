@@ -7,7 +7,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from dealsieve.models.grid_search import tune_tree
+from dealsieve.models.grid_search import TREE_GRID, tune_tree
 from dealsieve.models.logistic import LogisticSettings
 from dealsieve.models.package import Package
 from dealsieve.models.trees import GrownTrees, TreeSettings
@@ -104,7 +104,7 @@ def test_cutting_a_deep_tree_back_equals_growing_a_shallow_one(holdout):
 
 
 def test_grid_search_equals_scoring_each_candidate_on_each_fold(holdout):
-    grid = {"criterion": ("gini", "entropy"), "max_depth": (2, 4), "min_leaf_rows": (10,), "min_split_rows": (5, 20, 90)}
+    grid = TREE_GRID | {"max_depth": (2, 4), "min_leaf_rows": (10,), "min_split_rows": (5, 20, 90)}
     results, best_tree = tune_tree(holdout.training, grid, n_folds=2)
     results = results.collect()
     fold = fold_number(holdout.training.rows, "startup_id", 2)
@@ -118,7 +118,7 @@ def test_grid_search_equals_scoring_each_candidate_on_each_fold(holdout):
             deep = GrownTrees.grow(fitting, TreeSettings(criterion, 4, 10))
             for line in (line for line in results if line.criterion == criterion):
                 (nodes,) = deep.cut(TreeSettings(*line[:4])).to_forest(holdout.training.encoder).trees.to_pylist()
-                scored = [row | {"probability": brute_force.forest_probability([{"nodes": nodes}], row)} for row in rows]
+                scored = [row | nodes[brute_force.leaf_reached(nodes, row)] for row in rows]
                 for is_held_out in (True, False):
                     part = [row for row in scored if (row["fold"] == held_out) == is_held_out]
                     areas[line, is_held_out].append(brute_force.auc(part, label="high_traction"))

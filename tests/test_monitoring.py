@@ -30,7 +30,8 @@ def log_of(rows):
 
 
 def test_chi_square_p_values_match_the_integral_of_the_density(spark):
-    cases = [(share * degrees, degrees) for degrees in (1, 2, 3, 8, 15, 4001) for share in (0.01, 1, 1.1, 7.9, 8.1, 36.0)]
+    multiples = (0.01, 1.0, 1.1, 7.9, 8.1, 36.0)
+    cases = [(multiple * degrees, degrees) for degrees in (1, 2, 3, 8, 15, 4001) for multiple in multiples]
     rows = small_table(spark, cases, "statistic double, degrees bigint")
     found = rows.select(chi_square_p_value(F.col("statistic"), F.col("degrees"))).collect()
     assert [p for (p,) in found] == pytest.approx([chi_square_tail(*case) for case in cases], rel=1e-7)

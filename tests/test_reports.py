@@ -44,8 +44,8 @@ def test_csv_export_replaces_the_earlier_one_and_reads_back_exactly(spark, small
 def test_failed_quality_rules_warn_but_do_not_stop_the_data_set(spark, awkward_dir, tmp_path, caplog):
     assert pitches.build_pitch_dataset(spark, awkward_dir, tmp_path).count() == len(read_rows(awkward_dir, "pitches"))
     assert "Quality rule funding_range failed" in caplog.text
-    sizes = {name: len(read_json(tmp_path, f"reports/pitch_{name}")) for name in ("quality", "classes", "numbers", "gaps")}
-    assert sizes == {"quality": 10, "classes": 1, "numbers": 4, "gaps": 12}
+    for name, n_lines in {"quality": 10, "classes": 1, "numbers": 4, "gaps": 12}.items():
+        assert len(read_json(tmp_path, f"reports/pitch_{name}")) == n_lines
     assert read_csv(tmp_path, "reports/pitch_categories")
 
 
