@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dealsieve.functions.numeric import INT_RANGE, ColumnOrName
 
 DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+DIGITS = r"\A-?\d++\z"
 INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z"
 CSV_FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 QUOTED_FIELD = r'\A(?:"[^"]*+")++\z'
@@ -32,6 +33,11 @@ def parse_integers(texts: Column) -> Column:
     )
 
 
+def parse_ids(texts: Column) -> Column:
+    """Whole numbers within 64 bits, in digits only, so that none passes through a double and loses precision."""
+    return F.transform(texts, lambda text: F.when(text.rlike(DIGITS), text.try_cast("bigint")))
+
+
 def parse_booleans(texts: Column) -> Column:
     """Booleans spelled `True` or `False`."""
     return F.transform(texts, lambda text: F.when(text.isin("True", "False"), text == "True"))

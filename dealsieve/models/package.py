@@ -21,6 +21,8 @@ from dealsieve.sources import storage
 from dealsieve.sources.output import Output
 from dealsieve.sources.tables import table_path
 
+MANIFEST = "manifest.json"
+
 
 @dataclass(frozen=True)
 class Package:
@@ -49,6 +51,8 @@ class Package:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model, its medians and layout, an input example and, last of all, the manifest."""
         output = Output(spark, folder)
+        # An empty manifest keeps a stop from leaving a loadable mix of this package and an earlier one.
+        output.text(MANIFEST, "{}")
         tables = (partial(output.table, name, table.coalesce(1)) for name, table in self.encoder.tables().items())
         concurrently(spark, partial(self.model.save, output, self.run_id), *tables)
         output.document("input_example", DEFAULTS)
@@ -59,15 +63,15 @@ class Package:
             "started_at": self.started_at.isoformat(),
             "training_seconds": self.training_seconds,
         }
-        output.document("manifest", manifest)
+        output.text(MANIFEST, json.dumps(manifest, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Package":
-        """Read what `save` wrote. A folder without a manifest holds no finished package."""
-        manifest_path = storage.join(folder, "manifest.json")
-        if not storage.exists(spark, manifest_path):
-            raise FileNotFoundError(f"There is no model package in {folder}.")
-        manifest = json.loads(storage.read_text(spark, manifest_path))
+        """Read what `save` wrote, unless it was stopped half-way."""
+        path = storage.join(folder, MANIFEST)
+        manifest = json.loads(storage.read_text(spark, path)) if storage.exists(spark, path) else {}
+        if not manifest:
+            raise FileNotFoundError(f"There is no complete model package in {folder}.")
         manifest["started_at"] = datetime.fromisoformat(manifest["started_at"])
         kind = Logistic if manifest["model_type"] == LogisticSettings.model_type else Forest
         medians = spark.read.schema(MEDIANS_SCHEMA).parquet(table_path(folder, "medians"))

@@ -10,7 +10,7 @@ from dealsieve.features import DEFAULTS, LABEL, UNKNOWN_LABEL
 from dealsieve.functions.decisions import confidence_band, decide, needs_review
 from dealsieve.functions.numeric import truncated
 from dealsieve.models.forest import Forest
-from dealsieve.models.package import Package
+from dealsieve.models.package import MANIFEST, Package
 from dealsieve.models.store import ModelStore
 from dealsieve.policy import CONFIDENCE_BANDS
 from dealsieve.session import small_table
@@ -42,13 +42,15 @@ DeployedModel = Package | BareForest
 
 
 def load_deployed(spark: SparkSession, folder: str) -> DeployedModel:
-    """The model deployed in `folder`: the package that its pointer names, or else its table `forest_trees`."""
+    """The model in `folder`: the live package of a model store, a single package, or a table `forest_trees`."""
     store = ModelStore(Output(spark, folder))
     if run_id := store.live_run_id():
         return store.load(run_id)
-    if not storage.exists(spark, table_path(folder, "forest_trees")):
-        raise FileNotFoundError(f"No model is deployed in {folder}: it has no run id pointer and no forest_trees.")
-    return BareForest(*Forest.load_with_run_id(spark, folder))
+    if storage.exists(spark, storage.join(folder, MANIFEST)):
+        return Package.load(spark, folder)
+    if storage.exists(spark, table_path(folder, "forest_trees")):
+        return BareForest(*Forest.load_with_run_id(spark, folder))
+    raise FileNotFoundError(f"No model is deployed in {folder}: it has no run id pointer, package or forest_trees.")
 
 
 def with_answers(model: DeployedModel, rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from dealsieve.operators import fairness
 from dealsieve.operators.encoding import with_medians
 from dealsieve.operators.metrics import top_precision
 from dealsieve.operators.quantiles import column_medians
-from dealsieve.plans.inputs import labelled_startups, segmented_validation_scores
+from dealsieve.plans.inputs import segmented_validation_scores, unseen_startups
 from dealsieve.policy import MIN_AUDIT_ROWS
 from dealsieve.session import cached, checkpoint
 from dealsieve.sources.output import Output
@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 def audit_deployed_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Score the labelled companies with the deployed model, and write its fairness report.
+    """Score the labelled companies that the deployed model has not learned from, and write its fairness report.
 
     Writes `fairness_summary.csv`, which is also returned, `fairness_details.csv` with a line per sector and
     location, and `skipped_segments.csv` with those too small to judge. Nothing is trained.
@@ -83,7 +83,7 @@ def _tiered_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _deployed_precisions(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
     """The deployed model's precisions by segment. Tiers are told by the flag as it was before gaps were filled."""
     model = load_deployed(spark, model_dir or data_dir)
-    startups = labelled_startups(spark, data_dir).selectExpr("*", "tier1_location AS stated_tier")
+    startups = unseen_startups(spark, data_dir, model).selectExpr("*", "tier1_location AS stated_tier")
     if isinstance(model, BareForest):
         startups = with_medians(startups, column_medians(startups, NUMBERS))
     scores = model.score(startups).selectExpr(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dealsieve.features import SEGMENT_DIMENSIONS
 from dealsieve.functions.numeric import is_label
 from dealsieve.models.holdout import Holdout
+from dealsieve.models.serving import BareForest, DeployedModel
 from dealsieve.operators.predictions import answered, has_probability, with_halves
 from dealsieve.operators.splits import labelled, with_split
 from dealsieve.sources.tables import read_table
@@ -25,6 +26,17 @@ def startup_holdout(spark: SparkSession, data_dir: str) -> Holdout:
     return Holdout.prepare(split_startups(spark, data_dir), "startup_id")
 
 
+def unseen_startups(spark: SparkSession, data_dir: str, model: DeployedModel) -> DataFrame:
+    """The labelled startups on which a model can be judged fairly.
+
+    A package learned from the train split, where it would look better than it is. A bare forest was trained
+    elsewhere, so all of them count.
+    """
+    if isinstance(model, BareForest):
+        return labelled_startups(spark, data_dir)
+    return split_startups(spark, data_dir).where("split <> 'train'")
+
+
 def exported_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported scores that are probabilities, once each however often they were exported."""
     return read_table(spark, data_dir, "model_scores").where(has_probability()).distinct()

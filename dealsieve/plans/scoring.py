@@ -13,7 +13,7 @@ from dealsieve.operators.encoding import out_of_bounds, with_defaults
 from dealsieve.operators.fairness import live_precision
 from dealsieve.operators.predictions import backtest_shortlists, shortlists, weekly_standings
 from dealsieve.operators.reshape import union_all
-from dealsieve.plans.inputs import labelled_startups
+from dealsieve.plans.inputs import unseen_startups
 from dealsieve.session import cached
 from dealsieve.sources.output import Output
 from dealsieve.sources.requests import accepted_requests, check_requests, rejected_requests
@@ -68,10 +68,11 @@ def replay_segment_precision(spark: SparkSession, data_dir: str, *, model_dir: s
     """Send past companies through the live scoring path, and check its positive decisions against their outcomes.
 
     Outcomes of live traffic take 18 months, so this is how a new model's live precision per sector and location
-    is estimated on the day it is deployed. Use companies that the model did not learn from.
+    is estimated on the day it is deployed. Companies that the model learned from are left out.
     """
     model = load_deployed(spark, model_dir or data_dir)
-    return live_precision(with_answers(model, _screened(labelled_startups(spark, data_dir)).where("in_bounds")))
+    companies = _screened(unseen_startups(spark, data_dir, model))
+    return live_precision(with_answers(model, companies.where("in_bounds")))
 
 
 def weekly_shortlist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealsieve.functions.text import csv_fields, parse_booleans, parse_decimals, parse_instants, parse_integers
+from dealsieve.functions.text import (
+    csv_fields,
+    parse_booleans,
+    parse_decimals,
+    parse_ids,
+    parse_instants,
+    parse_integers,
+)
 from dealsieve.operators.ordering import earliest, ranked
 from dealsieve.operators.reshape import with_costly_column
 from dealsieve.sources.tables import COMPANY_RECORD, LOG_RECORD
@@ -14,12 +21,14 @@ FIELD_READERS = {
     "string": lambda texts: texts,
     "double": parse_decimals,
     "int": parse_integers,
+    "bigint": parse_ids,
     "boolean": parse_booleans,
     "timestamp": parse_instants,
 }
 
-# The ways in which deliveries spell a missing value.
+# The ways in which deliveries spell a missing value, and those that exports of other tools add.
 DELIVERY_NULL_WORDS = ("", "NA", "N/A", "NaN", "null")
+FILE_NULL_WORDS = (*DELIVERY_NULL_WORDS, "nan", "NULL")
 
 EMPTY_LINE = "line:empty"
 HEADER_LINE = "line:header"
@@ -87,7 +96,7 @@ def parse_files(spark: SparkSession, path: str, columns: Mapping[str, str]) -> D
     ((header,),) = headers
     if not header or not all(columns.get(name) in FIELD_READERS for name in header):
         raise ValueError(f"The header of {path} must name plain columns out of {list(columns)}, not {header}.")
-    parsed = _without_headers(parse_lines(lines, {name: columns[name] for name in header}, DELIVERY_NULL_WORDS))
+    parsed = _without_headers(parse_lines(lines, {name: columns[name] for name in header}, FILE_NULL_WORDS))
     key = next(iter(columns))
     absent = {name: F.col("line_id") if name == key else F.lit(None) for name in columns if name not in header}
     return parsed.withColumns({name: value.cast(columns[name]) for name, value in absent.items()})

@@ -3,10 +3,12 @@
 from collections import Counter, defaultdict
 from dataclasses import replace
 from statistics import fmean
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from dealsieve.models.forest import Forest
 from dealsieve.models.grid_search import TREE_GRID, tune_tree
 from dealsieve.models.logistic import LogisticSettings
 from dealsieve.models.package import Package
@@ -154,6 +156,16 @@ def test_neither_held_out_rows_nor_storage_order_affect_a_model(spark, holdout,
     assert [row.reloaded for row in scores] == pytest.approx([row.original for row in scores], abs=1e-12)
 
 
+def test_a_package_whose_replacement_was_stopped_does_not_load(spark, holdout, tmp_path, monkeypatch):
+    package = Package.train(holdout.training, TreeSettings(max_depth=1))
+    package.save(spark, tmp_path)
+    monkeypatch.setattr(Forest, "save", Mock(side_effect=OSError))
+    with pytest.raises(OSError):
+        package.save(spark, tmp_path)
+    with pytest.raises(FileNotFoundError, match="no complete model package"):
+        Package.load(spark, tmp_path)
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_class_gives_constant_scores_and_no_coefficients(spark, small_dir, tmp_path, label):
     write_table(tmp_path, "startups", (row | {"high_traction": label} for row in read_rows(small_dir, "startups")))

@@ -8,7 +8,7 @@ import pytest
 from dealsieve.models.package import Package
 from dealsieve.models.serving import SmokeTestError, load_deployed, smoke_test
 from dealsieve.models.store import ModelStore
-from dealsieve.plans import releases, scoring, tracking
+from dealsieve.plans import audits, releases, scoring, tracking
 from dealsieve.plans.ingestion_sql import OUTCOME_LABELS
 from dealsieve.plans.inputs import split_startups
 from tests import awkward_tables, brute_force
@@ -56,6 +56,10 @@ def test_published_package_replaces_the_earlier_one_and_scores_as_before_saving(
     assert recorded_metrics(tmp_path)[run_id]["auc_roc"] == pytest.approx(auc, abs=1e-12)
     assert auc >= 0.60
 
+    held_out = brute_force.metrics([row for row in scores if row["split"] != "train"])
+    audit = audits.audit_deployed_model(spark, sample_dir, model_dir=tmp_path / "deployed")
+    assert audit.where("dimension = 'Overall'").first().mean_precision == pytest.approx(held_out["precision_at_100"])
+
 
 def test_release_answers_with_the_new_forest_which_scoring_jobs_then_load(spark, sample_dir, tmp_path):
     answers = rows_of(releases.release_and_score(spark, sample_dir, tmp_path))

@@ -9,8 +9,9 @@ from dealsieve import cli
 from dealsieve.features import CATEGORIES
 from dealsieve.plans import ingestion, monitoring, scoring
 from dealsieve.session import shared_folder
-from dealsieve.sources.tables import COMPANY_RECORD
+from dealsieve.sources.tables import COMPANY_RECORD, TABLES
 from dealsieve.streaming import predictions, requests
+from tests.awkward_tables import MONDAY
 from tests.brute_force import is_finite
 from tests.helpers import assert_same_rows, read_rows, rows_of
 
@@ -46,6 +47,12 @@ def test_csv_files_become_a_table_with_rows_numbered_in_file_order(spark, settin
     assert [row["reason"] for row in read_rows(tmp_path, "rejected_startups")] == ["team_size:type"]
 
 
+def test_csv_files_keep_their_own_ids_and_may_lack_columns(spark, tmp_path):
+    (tmp_path / "log.csv").write_text(f"flagged,log_id,ts\nTrue,{2**63 - 1},2025-01-06T01:00:00+01:00\n")
+    (row,) = rows_of(ingestion.import_csv_files(spark, tmp_path / "log.csv", table="prediction_log"))
+    assert row == dict.fromkeys(TABLES["prediction_log"]) | {"log_id": 2**63 - 1, "ts": MONDAY, "flagged": True}
+
+
 @pytest.mark.parametrize("text", ["", "sector,colour\nSaaS,red\n"])
 def test_csv_files_with_an_unknown_header_are_refused(spark, tmp_path, text):
     (tmp_path / "a.csv").write_text(text)
