@@ -4,15 +4,16 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from dealsieve.features import LABEL
 from dealsieve.operators.encoding import Encoder
 from dealsieve.operators.splits import balanced_weight, label_counts
 from dealsieve.session import checkpoint, concurrently
 
-# Every pass of a fit starts one task per partition, so partitions should be neither tiny nor too big to cache.
-MIN_PARTITION_ROWS = 1_000
+# In every pass of a fit, each partition sends a full set of statistics. So it should hold enough rows to be
+# worth that, and few enough to be cached.
+MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 500_000
 
 # MLlib keeps statistics on every input in every task, so beyond this the categories need cleaning, not a fit.
@@ -21,12 +22,16 @@ MAX_INPUTS = 100_000
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled `rows`, the encoder fitted on them, and `matrix`: their key, label, `features` and `weight`."""
+    """Labelled `rows`, the encoder fitted on them, and `matrix`: their key, label, `features` and `weight`.
+
+    `room_for_fits` says how many fits at once it takes to give every core one of the matrix's partitions.
+    """
 
     rows: DataFrame
     key: str
     encoder: Encoder
     matrix: DataFrame
+    room_for_fits: int
 
     @classmethod
     def prepare(cls, rows: DataFrame, key: str) -> "TrainingSet":
@@ -40,25 +45,14 @@ class TrainingSet:
             raise ValueError("There are no labelled rows to train on.")
         if encoder.n_inputs > MAX_INPUTS:
             raise ValueError(f"The categories have too many distinct values for a model: {encoder.block_sizes}.")
-        encoded = encoder.encode(rows).select(key, LABEL, "inputs")
-        matrix = _placed(encoded, key, _n_partitions(rows.sparkSession, encoder.n_rows)).select(
-            key, LABEL, array_to_vector("inputs").alias("features"), balanced_weight(counts).alias("weight")
-        )
-        return cls(rows, key, encoder, checkpoint(matrix))
-
-    def matrix_for(self, n_fits_at_once: int) -> DataFrame:
-        """The matrix in no more partitions than it takes for several fits together to keep the cores busy."""
-        spark, n_rows = self.rows.sparkSession, self.encoder.n_rows
-        fewer = _n_partitions(spark, n_rows, n_fits_at_once)
-        if fewer == _n_partitions(spark, n_rows):
-            return self.matrix
-        return checkpoint(_placed(self.matrix, self.key, fewer))
-
 
-def _n_partitions(spark: SparkSession, n_rows: int, n_fits_at_once: int = 1) -> int:
-    cores_per_fit = spark.sparkContext.defaultParallelism // n_fits_at_once
-    return max(min(cores_per_fit, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
-
-
-def _placed(rows: DataFrame, key: str, n_partitions: int) -> DataFrame:
-    return rows.repartition(n_partitions, key).sortWithinPartitions(key)
+        n_rows, n_cores = encoder.n_rows, rows.sparkSession.sparkContext.defaultParallelism
+        n_partitions = max(min(n_cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
+        matrix = (
+            encoder.encode(rows)
+            .select(key, LABEL, "inputs")
+            .repartition(n_partitions, key)
+            .sortWithinPartitions(key)
+            .select(key, LABEL, array_to_vector("inputs").alias("features"), balanced_weight(counts).alias("weight"))
+        )
+        return cls(rows, key, encoder, checkpoint(matrix), max(1, n_cores // n_partitions))

@@ -7,6 +7,7 @@ for a lower depth limit, which lets one fit serve many settings of a grid search
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from dealsieve.models.forest import Forest
 from dealsieve.models.training_set import TrainingSet
 from dealsieve.operators.encoding import Encoder
 from dealsieve.policy import SEED
-from dealsieve.session import small_table
+from dealsieve.session import MAX_CONCURRENT_STEPS, concurrently, small_table
 from dealsieve.sources.storage import scratch_folder
 
 # Per criterion: MLlib's learner, its impurity, and a node's weight in terms of the statistics that it saves.
@@ -92,7 +93,8 @@ class TreeSettings:
 
     def fit(self, training: TrainingSet) -> FittedForest:
         """Grow the trees on the cluster and cut them back to these settings."""
-        return GrownTrees.grow(training.matrix, self).cut(self).to_forest(training.encoder)
+        n_fits = min(self.n_trees, training.room_for_fits, MAX_CONCURRENT_STEPS)
+        return GrownTrees.grow(training.matrix, self, n_fits).cut(self).to_forest(training.encoder)
 
 
 PRODUCTION_FOREST = TreeSettings(n_trees=100)
@@ -109,29 +111,39 @@ class GrownTrees:
     nodes: pd.DataFrame
 
     @classmethod
-    def grow(cls, matrix: DataFrame, settings: TreeSettings) -> "GrownTrees":
-        """Fit with all settings but `min_split_rows`.
+    def grow(cls, matrix: DataFrame, settings: TreeSettings, n_fits: int = 1) -> "GrownTrees":
+        """Fit with all settings but `min_split_rows`, sharing the trees out over `n_fits` fits that run at once.
 
         MLlib merges sibling leaves that predict the same, which in a classifier loses the difference between
         their probabilities. On 0/1 labels the variance is half the Gini impurity, so a regressor makes the same
         splits and keeps those leaves. Entropy has no such twin, and its trees come with them merged.
         """
         learner, impurity, weight = LEARNERS[settings.criterion]
-        estimator = learner(
-            labelCol=LABEL,
-            weightCol="weight",
-            impurity=impurity,
-            numTrees=settings.n_trees,
-            bootstrap=settings.n_trees > 1,
-            featureSubsetStrategy=settings.inputs_per_split,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            seed=settings.seed,
-            cacheNodeIds=settings.n_trees > 1,
-            checkpointInterval=-1,
-            maxMemoryInMB=STATISTICS_MEMORY_MB,
-        )
-        return cls(_read_nodes(matrix.sparkSession, estimator.fit(matrix), weight))
+
+        def fit(trees: np.ndarray) -> pd.DataFrame:
+            estimator = learner(
+                labelCol=LABEL,
+                weightCol="weight",
+                impurity=impurity,
+                numTrees=len(trees),
+                bootstrap=settings.n_trees > 1,
+                featureSubsetStrategy=settings.inputs_per_split,
+                maxDepth=settings.max_depth,
+                minInstancesPerNode=settings.min_leaf_rows,
+                seed=settings.seed + int(trees[0]),
+                cacheNodeIds=settings.n_trees > 1,
+                checkpointInterval=-1,
+                maxMemoryInMB=STATISTICS_MEMORY_MB,
+            )
+            fitted = _read_nodes(matrix.sparkSession, estimator.fit(matrix), weight)
+            return fitted.assign(tree=trees[fitted.tree])
+
+        shares = np.array_split(np.arange(settings.n_trees), n_fits)
+        parts = concurrently(matrix.sparkSession, *(partial(fit, trees) for trees in shares))
+        nodes = pd.concat(parts).sort_values(["tree", "id"], ignore_index=True)
+        root = nodes.index - nodes.pop("id")
+        children = {side: np.where(nodes[side] < 0, -1, nodes[side] + root) for side in ("left", "right")}
+        return cls(nodes.assign(**children))
 
     def cut(self, settings: TreeSettings) -> "GrownTrees":
         """These trees with every node that is too deep or too small for `settings` turned into a leaf."""
@@ -205,9 +217,8 @@ def _read_nodes(spark: SparkSession, model: MLWritable, weight: str) -> pd.DataF
             f"{weight} AS weight",
             "gain",
         )
-        nodes = flat.toArrow().to_pandas().sort_values(["tree", "id"], ignore_index=True)
-    root = nodes.index - nodes.pop("id")
-    for side in ("left", "right"):
-        nodes[side] = np.where(nodes[side] < 0, -1, nodes[side] + root)
-    nodes["probability"] = (nodes.pop("positive_weight") / nodes.weight).clip(0, 1).round(PROBABILITY_DIGITS)
+        nodes = flat.toArrow().to_pandas()
+    # A tree whose bootstrap sample came out empty knows only that the classes weigh the same.
+    shares = (nodes.pop("positive_weight") / nodes.weight).fillna(0.5)
+    nodes["probability"] = shares.clip(0, 1).round(PROBABILITY_DIGITS)
     return nodes

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dealsieve.functions.numeric import compare_gap, finite, percent_drift
 from dealsieve.functions.significance import chi_square_p_value, kolmogorov_p_value
 from dealsieve.operators.ordering import running_totals, top_rows
-from dealsieve.operators.quantiles import SKETCH_POINTS, column_order_statistics, sketch_points
+from dealsieve.operators.quantiles import SKETCH_POINTS, column_order_statistics, sketch
 from dealsieve.operators.reshape import by_segment, finite_values, stacked, text_values, union_all, with_every
 from dealsieve.policy import DRIFT_THRESHOLD, RATE_ALERT_GAP
 from dealsieve.session import checkpoint, small_table
@@ -69,12 +69,8 @@ def numeric_drift(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimate_ks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: the Kolmogorov-Smirnov statistic to within 0.003, from a quantile sketch of each side."""
-    sketches = (
-        finite_values(rows, columns, ["in_reference"])
-        .groupBy("feature", "in_reference")
-        .agg(F.count("*").alias("n_rows"), sketch_points("value").alias("points"))
-    )
-    walk = sketches.selectExpr("feature", "in_reference", "n_rows", "explode(points) AS point").selectExpr(
+    sketches = sketch(finite_values(rows, columns, ["in_reference"]), ["feature", "in_reference"], "value")
+    walk = sketches.selectExpr("feature", "in_reference", "n_values AS n_rows", "explode(points) AS point").selectExpr(
         "*", "sum(if(in_reference, 1, -1)) OVER (PARTITION BY feature ORDER BY point) AS lead"
     )
     summary = walk.groupBy("feature").agg(

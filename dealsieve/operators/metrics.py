@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dealsieve.functions.decisions import decide
 from dealsieve.functions.numeric import percent_change, ratio_or_zero
 from dealsieve.operators.ordering import running_totals, top_rows
-from dealsieve.operators.quantiles import SKETCH_POINTS, sketch_points
+from dealsieve.operators.quantiles import SKETCH_POINTS, sketch
 from dealsieve.operators.reshape import side_by_side
 from dealsieve.policy import DECISION_THRESHOLD, SHORTLIST_SIZE
 
@@ -54,12 +54,9 @@ def estimate_area_under_roc(scores: DataFrame, groups: Sequence[str]) -> DataFra
 
     Quantiles follow the scores wherever they crowd, so unlike with fixed bins the bound holds for any scores.
     """
-    sketches = scores.groupBy(*groups, "true_label").agg(
-        F.count("*").alias("n_rows"), sketch_points("probability").alias("points")
-    )
-    points = sketches.selectExpr(*groups, "true_label", "n_rows", "explode(points) AS probability")
+    points = sketch(scores, [*groups, "true_label"], "probability").withColumn("probability", F.explode("points"))
     tied_points = points.groupBy(*groups, "probability").agg(
-        F.expr("sum(true_label * n_rows) AS positives"), F.expr("sum((1 - true_label) * n_rows) AS negatives")
+        F.expr("sum(true_label * n_values) AS positives"), F.expr("sum((1 - true_label) * n_values) AS negatives")
     )
     lower_points = Window.partitionBy(*groups).orderBy("probability")
     areas = tied_points.withColumn("negatives_upto", F.sum("negatives").over(lower_points)).groupBy(*groups)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dealsieve.functions.numeric import finite, is_finite
 from dealsieve.operators.joins import Lookup
 from dealsieve.operators.ordering import running_totals
-from dealsieve.operators.quantiles import order_statistics, sketch_points
+from dealsieve.operators.quantiles import order_statistics, sketch
 
 
 def with_percentile(rows: DataFrame, value: str, name: str) -> DataFrame:
@@ -31,7 +31,7 @@ def with_estimated_percentile(rows: DataFrame, value: str, name: str) -> DataFra
 
     Every point of the sketch gets a bucket of its own, so a heavily tied value lands mid-way through its ties.
     """
-    n_values, points = rows.select(finite(value).alias(value)).agg(F.count(value), sketch_points(value)).first()
+    n_values, points = sketch(rows.select(finite(value).alias(value)), [], value).first()
     if not n_values:
         return rows.withColumn(name, F.lit(None).cast("double"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dealsieve.features import LABEL, SEGMENT_DIMENSIONS
 from dealsieve.functions.numeric import is_finite, known_label, percent_change
 from dealsieve.operators.ordering import running_totals
-from dealsieve.operators.quantiles import SKETCH_ACCURACY, Median, column_medians, series_medians
+from dealsieve.operators.quantiles import Median, column_medians, series_medians, sketch
 from dealsieve.operators.reshape import by_segment, finite_values, text_values, with_every
 from dealsieve.operators.splits import labelled
 from dealsieve.session import small_table
@@ -88,8 +88,8 @@ def summarize_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each column's median from a single pass, within 0.05% of its values by rank."""
-    estimate = F.percentile_approx("value", 0.5, SKETCH_ACCURACY).alias("median_estimate")
-    summary = finite_values(rows, columns).groupBy("feature").agg(F.count("*").alias("n_values"), estimate)
+    middles = sketch(finite_values(rows, columns), ["feature"], "value", n_points=1)
+    summary = middles.selectExpr("feature", "n_values", "points[0] AS median_estimate")
     return with_every(summary, "feature", columns, ["n_values"])
 
 

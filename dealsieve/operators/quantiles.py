@@ -10,7 +10,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealsieve.functions.numeric import is_finite
@@ -28,6 +28,9 @@ SET_ASIDE_SHARE = 0.05
 SKETCH_POINTS = 500
 SKETCH_ACCURACY = 2000
 
+# The sketches that tasks make of one group are merged in a single task, so their number is bounded.
+MAX_SKETCHING_TASKS = 20_000
+
 
 @dataclass(frozen=True)
 class Cell:
@@ -107,10 +110,11 @@ def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, Median]
     return dict.fromkeys(columns, Median()) | _medians(*column_order_statistics(rows, columns, _middle_ranks))
 
 
-def sketch_points(value: str) -> Column:
-    """An aggregate of bounded size that stands in for a distribution: evenly spaced approximate quantiles."""
-    shares = ", ".join(f"{(index + 0.5) / SKETCH_POINTS}D" for index in range(SKETCH_POINTS))
-    return F.expr(f"percentile_approx(`{value}`, array({shares}), {SKETCH_ACCURACY})")
+def sketch(rows: DataFrame, groups: Sequence[str], value: str, n_points: int = SKETCH_POINTS) -> DataFrame:
+    """Per group, `n_values` and `points`: evenly spaced approximate quantiles that stand in for all its values."""
+    shares = ", ".join(f"{(index + 0.5) / n_points}D" for index in range(n_points))
+    points = F.expr(f"percentile_approx(`{value}`, array({shares}), {SKETCH_ACCURACY}) AS points")
+    return rows.coalesce(MAX_SKETCHING_TASKS).groupBy(*groups).agg(F.count(value).alias("n_values"), points)
 
 
 def _middle_ranks(sizes: Mapping[Hashable, int]) -> dict[Hashable, list[int]]:

@@ -1,6 +1,7 @@
 """Fairness audits: does a model pick well in every sector, location and location tier?"""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from dealsieve.operators.metrics import top_precision
 from dealsieve.operators.quantiles import column_medians
 from dealsieve.plans.inputs import segmented_validation_scores, unseen_startups
 from dealsieve.policy import MIN_AUDIT_ROWS
-from dealsieve.session import cached, checkpoint
+from dealsieve.session import cached, checkpoint, concurrently
 from dealsieve.sources.output import Output
 from dealsieve.sources.tables import read_table
 
@@ -31,9 +32,12 @@ def audit_deployed_model(
     precisions = _deployed_precisions(spark, data_dir, model_dir)
     summary = checkpoint(fairness.audit_summary(precisions))
     skipped = fairness.skipped_segments(precisions)
-    output.csv("fairness_summary", summary)
-    output.csv("fairness_details", fairness.audit_details(precisions))
-    output.csv("skipped_segments", skipped)
+    exports = {
+        "fairness_summary": summary,
+        "fairness_details": fairness.audit_details(precisions),
+        "skipped_segments": skipped,
+    }
+    concurrently(spark, *(partial(output.csv, name, rows) for name, rows in exports.items()))
     if n_skipped := skipped.count():
         logger.warning("%d segments have fewer than %d rows and were not judged.", n_skipped, MIN_AUDIT_ROWS)
     return summary

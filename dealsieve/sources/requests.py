@@ -18,8 +18,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
     `reasons` is [`body:malformed`] unless the body is one well-formed JSON object. Otherwise it holds, in
     feature order, `<feature>:missing`, `<feature>:type` or `<feature>:range` for each feature at fault.
-    All numbers are doubles, since JSON puts no limit on the size of a whole number. Only invalid
-    requests keep their `body`.
+    All numbers are doubles, since JSON puts no limit on the size of a whole number.
+    Only invalid requests keep their `body`.
     """
     members = _with_members(requests.dropDuplicates(["request_id"]))
     texts = (f"{_text(f'_members.{name}')} AS {name}" for name in CATEGORIES)

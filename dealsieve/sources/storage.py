@@ -57,15 +57,13 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder that all executors can reach, made for the length of a block and removed after it."""
-    folder = join(shared_folder(spark), f"dealsieve-scratch-{uuid.uuid4().hex}")
+def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """A new folder inside `parent` or the shared folder. It is removed when the block ends, but kept if that fails."""
+    folder = join(parent or shared_folder(spark), f"scratch-{uuid.uuid4().hex}")
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
-    try:
-        yield folder
-    finally:
-        file_system.delete(path, True)
+    yield folder
+    file_system.delete(path, True)
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple:

@@ -1,5 +1,6 @@
 """Parquet tables that grow or change over many runs, and stay right when a run stops half-way."""
 
+import posixpath
 import secrets
 from collections.abc import Sequence
 
@@ -11,7 +12,8 @@ from dealsieve.operators.ordering import latest
 from dealsieve.session import small_table
 from dealsieve.sources import storage
 
-PENDING, PUBLISHED = "pending", "published"
+# The keys of a batch of up to this many rows take some tens of megabytes, and may be broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 class StoredTable:
@@ -33,8 +35,8 @@ class StoredTable:
         self._partition = [] if partition is None else [partition]
         self._empty = small_table(spark, [], schema).select("*", *self._partition)
         self._partition_names = self._empty.columns[-1:] if self._partition else []
-        self._staged_rows = storage.join(f"{path}.staging", "rows")
-        self._staging_state = storage.join(f"{path}.staging", "state")
+        self._staging = f"{path}.staging"
+        self._pending = storage.join(self._staging, "pending.txt")
 
     def read(self) -> DataFrame:
         """All stored rows; none if the table has not been written yet."""
@@ -52,15 +54,17 @@ class StoredTable:
     def not_yet_stored(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Those of `rows` whose key the table lacks; `keys` name it where its columns are called differently.
 
-        Only stored keys within the range of the new ones are looked at, which lets Parquet skip nearly all
-        of a table whose ids grow with time.
+        Only stored keys within the range of the new ones are read, which lets Parquet skip nearly all of a table
+        whose ids grow with time. A small batch is sent to those keys, so that none of them is shuffled.
         """
         if not self._exists():
             return rows
         keys = list(keys or self.keys)
-        low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-        stored_keys = self.read().select(*self.keys).toDF(*keys)
-        return rows.join(stored_keys.where(F.col(keys[0]).between(low, high)), keys, "left_anti")
+        low, high, n_rows = rows.agg(F.min(keys[0]), F.max(keys[0]), F.count("*")).first()
+        known = self.read().select(*self.keys).toDF(*keys).where(F.col(keys[0]).between(low, high))
+        if n_rows <= MAX_BROADCAST_KEYS:
+            known = F.broadcast(known.join(F.broadcast(rows.select(*keys)), keys, "left_semi"))
+        return rows.join(known, keys, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that have passed `not_yet_stored`."""
@@ -97,10 +101,10 @@ class StoredTable:
         Swapping partitions is not atomic, and a stop in the middle would lose their only copy. So the new
         content is staged first, and whoever uses the table next finishes a swap that is still pending.
         """
-        writer = self._writer(self._laid_out(rows), "overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self._staged_rows)
-        storage.write_text(self.spark, self._staging_state, PENDING)
-        self._finish_pending_swap()
+        with storage.scratch_folder(self.spark, self._staging) as staged:
+            self._writer(self._laid_out(rows), "append").parquet(staged)
+            storage.write_text(self.spark, self._pending, posixpath.basename(staged))
+            self._finish_pending_swap()
 
     def _exists(self) -> bool:
         self._finish_pending_swap()
@@ -113,10 +117,9 @@ class StoredTable:
         return self.spark.read.schema(self._empty.schema).parquet(path)
 
     def _finish_pending_swap(self) -> None:
-        state = self._staging_state
-        if storage.exists(self.spark, state) and storage.read_text(self.spark, state) == PENDING:
-            self._publish(self._scan(self._staged_rows))
-            storage.write_text(self.spark, state, PUBLISHED)
+        if storage.exists(self.spark, self._pending) and (staged := storage.read_text(self.spark, self._pending)):
+            self._publish(self._scan(storage.join(self._staging, staged)))
+            storage.write_text(self.spark, self._pending, "")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """The table's columns, null where `rows` lack one, with each partition in as many files as its size needs."""

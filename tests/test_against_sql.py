@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives what DuckDB gives, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from dealsieve.cli import jobs
@@ -7,18 +9,29 @@ from dealsieve.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.helpers import assert_same_rows, rows_of, run_sql, sql_of
 
 JOBS_WITH_SQL = {name: job for name, job in jobs().items() if sql_of(job)}
+TABLE_SETS = ("sample_dir", "awkward_dir", "empty_dir")
 
 
-def check(spark, name, folder):
-    job = JOBS_WITH_SQL[name]
-    expected = run_sql(folder, sql_of(job))
-    assert_same_rows(rows_of(job(spark, folder)), expected)
+@pytest.fixture(scope="module", params=JOBS_WITH_SQL)
+def job_runs(request, spark):
+    """A job's SQL and its run on each set of tables. The runs overlap, since none of them fills the cores."""
+    job = JOBS_WITH_SQL[request.param]
+    folders = {tables: request.getfixturevalue(tables) for tables in TABLE_SETS}
+    with ThreadPoolExecutor() as pool:
+        runs = {tables: pool.submit(lambda path: rows_of(job(spark, path)), folders[tables]) for tables in TABLE_SETS}
+    return sql_of(job), runs
+
 
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_job_matches_its_sql(request, job_runs, tables):
+    sql, runs = job_runs
+    assert_same_rows(runs[tables].result(), run_sql(request.getfixturevalue(tables), sql))
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", JOBS_WITH_SQL)
-def test_job_matches_its_sql(spark, request, name, tables):
-    check(spark, name, request.getfixturevalue(tables))
+
+@pytest.mark.parametrize("other", [[], [{"a": 1, "b": 0.50001}], [{"a": 1, "b": None}], [{"b": 0.5, "a": 1}]])
+def test_the_comparison_notices_differences(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows([{"a": 1, "b": 0.5}], other)
 
 
 @pytest.mark.parametrize(
@@ -35,4 +48,5 @@ def test_job_matches_its_sql(spark, request, name, tables):
 def test_result_is_the_same_when_look_ups_are_too_large_to_broadcast(spark, setting, awkward_dir, name):
     setting(BROADCAST_LIMIT_SETTING, 0)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    check(spark, name, awkward_dir)
+    job = JOBS_WITH_SQL[name]
+    assert_same_rows(rows_of(job(spark, awkward_dir)), run_sql(awkward_dir, sql_of(job)))

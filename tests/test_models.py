@@ -176,6 +176,13 @@ def test_a_single_class_gives_constant_scores_and_no_coefficients(spark, small_d
     assert training.logistic_coefficients(spark, tmp_path).isEmpty()
 
 
+def test_a_forest_on_two_rows_still_gives_probabilities(spark, tmp_path):
+    write_table(tmp_path, "startups", [{"startup_id": label, "high_traction": label} for label in (0, 1)])
+    tiny = startup_holdout(spark, tmp_path)
+    scores = tiny.scores(Package.train(tiny.training, TreeSettings(n_trees=50))).collect()
+    assert [0.3 < row.probability < 0.7 for row in scores] == [True, True]
+
+
 def test_training_without_labelled_rows_fails_clearly(spark, empty_dir):
     with pytest.raises(ValueError, match="no labelled rows"):
         training.decision_tree_scores(spark, empty_dir)

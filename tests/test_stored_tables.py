@@ -28,7 +28,9 @@ def stored(table):
     return sorted(map(tuple, table.read().collect()))
 
 
-def test_appending_adds_only_new_keys(spark, table):
+@pytest.mark.parametrize("broadcast_keys", [1000, 0])
+def test_appending_adds_only_new_keys(spark, table, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("dealsieve.sources.stored.MAX_BROADCAST_KEYS", broadcast_keys)
     assert stored(table) == []
     for batch in (ROWS[:2], [], [(1, "b", 9), *ROWS[2:]], ROWS):
         table.append_new(small_table(spark, batch, SCHEMA))
@@ -52,12 +54,13 @@ def test_upsert_inserts_updates_and_keeps_newer_rows(spark, table):
     assert stored(table) == [(1, "a", 1), (2, "a", 2), (3, "b", 5), (4, None, 1), (5, None, 1)]
 
 
-def test_upsert_leaves_other_partitions_alone(spark, tmp_path):
+def test_upsert_leaves_other_partitions_alone_and_no_staged_copy(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "table"), SCHEMA, ["id"], F.col("shelf").alias("part"))
     table.upsert(small_table(spark, ROWS, SCHEMA))
     files = set(Path(table.path, "part=b").iterdir())
     table.upsert(small_table(spark, [(1, "a", 2)], SCHEMA))
     assert set(Path(table.path, "part=b").iterdir()) == files
+    assert not list(tmp_path.glob("table.staging/*/"))
 
 
 def test_a_swap_that_died_after_destroying_old_rows_is_finished_by_the_next_run(spark, table, monkeypatch):
