@@ -103,10 +103,7 @@ class Forest:
         tested = zip(nodes.field("feature").to_pylist(), nodes.field("category").to_pylist(), strict=True)
         inputs = {(NUMBERS[0], None): 0}
         input_of = np.array([inputs.setdefault(test, len(inputs)) if test[0] else 0 for test in tested])
-
-        depth, level = 0, roots
-        while (level := children[level[~is_leaf[level]]].ravel()).size:
-            depth += 1
+        depth = _depth(roots, children, is_leaf)
 
         def find_leaves(features: pa.StructArray) -> Iterator[np.ndarray]:
             values = np.empty((len(inputs), len(features)))
@@ -128,5 +125,15 @@ class Forest:
         return find_leaves
 
 
+def _depth(roots: np.ndarray, children: np.ndarray, is_leaf: np.ndarray) -> int:
+    """The most splits on any path. In real trees, the levels together hold each node at most once."""
+    depth, level, n_reached = 0, roots, len(roots)
+    while (level := children[level[~is_leaf[level]]].ravel()).size:
+        depth, n_reached = depth + 1, n_reached + level.size
+        if n_reached > len(children) or level.max() >= len(children):
+            raise ValueError("The nodes of this forest do not form trees.")
+    return depth
+
+
 def _features() -> Column:
     return F.expr(f"struct({', '.join(FEATURES)})")

@@ -60,9 +60,14 @@ def fold_number(rows: DataFrame, key: str, n_folds: int = N_FOLDS, seed: int = S
 
 
 def sample_rows(rows: DataFrame, key: str, n: int, seed: int) -> DataFrame:
-    """Draw `n` rows without replacement, or all if there are fewer, numbered from 1 in `draw_number`."""
-    drawn = top_rows(rows.select(key), [], [_shuffled(key, "sample", seed), key], n, "draw_number")
-    return rows.join(drawn, key).selectExpr("draw_number", *rows.columns)
+    """Draw `n` rows without replacement, or all if there are fewer, numbered from 1 in `draw_number`.
+
+    The last draw is found from the keys alone, so only the drawn rows are ever sorted whole.
+    """
+    draw = _shuffled(key, "sample", seed)
+    last_draw = top_rows(rows.select(key), [], [draw, key], n).select(F.max(draw)).scalar()
+    drawn = top_rows(rows.where(draw <= last_draw), [], [draw, key], n, "draw_number")
+    return drawn.selectExpr("draw_number", *rows.columns)
 
 
 def label_counts(rows: DataFrame) -> dict[int, int]:

@@ -112,6 +112,14 @@ def test_trees_of_two_runs_are_refused(spark, awkward_dir, tmp_path):
         score_request_batch(spark, awkward_dir, model_dir=tmp_path)
 
 
+@pytest.mark.parametrize("child", [0, 3])
+def test_a_tree_with_a_loop_or_a_missing_node_is_refused(spark, awkward_dir, tmp_path, child):
+    nodes = [awkward_tables.split("pmf_score", 0.5, 1, child), awkward_tables.leaf(0.1), awkward_tables.leaf(0.9)]
+    write_table(tmp_path, "forest_trees", [{"tree_id": 0, "run_id": "made-up", "nodes": nodes}])
+    with pytest.raises(ValueError, match="do not form trees"):
+        score_request_batch(spark, awkward_dir, model_dir=tmp_path)
+
+
 def test_overlapping_batches_of_applications_are_logged_once(spark, awkward_dir, tmp_path):
     applications = read_rows(awkward_dir, "applicants")
     for number, batch in enumerate([applications[:250], applications[150:], applications[150:]]):
