@@ -101,7 +101,9 @@ def test_sample_log_batch_is_appended_once(spark, sample_dir, tmp_path):
         assert_same_rows(rows_of(append_prediction_log(spark, sample_dir, tmp_path)), expected_log(sample_dir))
 
 
-def test_log_lines_never_replace_stored_rows_and_bad_ones_get_a_reason(spark, tmp_path):
+@pytest.mark.parametrize("ansi", [True, False])
+def test_log_lines_never_replace_stored_rows_and_bad_ones_get_a_reason(spark, setting, tmp_path, ansi):
+    setting("spark.sql.ansi.enabled", ansi)
     source, output = tmp_path / "in", tmp_path / "out"
     lines = [{"log_id": i, "line_text": text} for i, (text, _) in enumerate(LOG_LINES)]
     write_table(source, "log_lines", [*lines, *lines, {"log_id": 99, "line_text": log_line()}])

@@ -1,7 +1,9 @@
 """Streams end with the same result however their input is cut, ordered and interrupted."""
 
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -123,6 +125,29 @@ def test_drift_alerts_survive_a_stop_and_keep_their_reference(spark, awkward_dir
     assert (alerts["prediction"], alerts["team_size"]) == ((500, True), (0, None))
 
 
+def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, awkward_dir, tmp_path):
+    reports = read_rows(awkward_dir, "outcomes")
+    source = write_table(tmp_path / "in", "outcomes", reports[::2], 0)
+    write_table(tmp_path, "outcomes", reports[1::2])
+
+    def wait_for_batches(n):
+        deadline = time.monotonic() + 120
+        while sum(batch.numInputRows > 0 for query in spark.streams.active for batch in query.recentProgress) < n:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(outcomes.stream_outcome_upsert, spark, source, pace=Pace(interval="1 second"))
+        try:
+            wait_for_batches(1)
+            (tmp_path / "outcomes.parquet").rename(tmp_path / "in" / "outcomes.parquet" / "part-1.parquet")
+            wait_for_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(rows_of(running.result()), run_sql(awkward_dir, sql_of(outcomes.stream_outcome_upsert)))
+
+
 def test_a_day_is_published_once_when_a_row_is_a_full_day_past_its_end(spark, tmp_path):
     source, output = tmp_path / "in", tmp_path / "out"
 
