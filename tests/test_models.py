@@ -156,6 +156,17 @@ def test_neither_held_out_rows_nor_storage_order_affect_a_model(spark, holdout,
     assert [row.reloaded for row in scores] == pytest.approx([row.original for row in scores], abs=1e-12)
 
 
+def test_a_forest_on_several_partitions_repeats_exactly_and_has_distinct_trees(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("dealsieve.models.training_set.MAX_PARTITION_ROWS", 150)
+    write_table(tmp_path, "startups", reversed(read_rows(small_dir, "startups")))
+    first, second = (startup_holdout(spark, folder).training for folder in (small_dir, tmp_path))
+    trees = SMALL_FOREST.fit(first).trees.to_pylist()
+
+    assert first.matrix.rdd.getNumPartitions() == 3
+    assert SMALL_FOREST.fit(second).trees.to_pylist() == trees
+    assert len({str(nodes) for nodes in trees}) == SMALL_FOREST.n_trees
+
+
 def test_a_package_whose_replacement_was_stopped_does_not_load(spark, holdout, tmp_path, monkeypatch):
     package = Package.train(holdout.training, TreeSettings(max_depth=1))
     package.save(spark, tmp_path)
