@@ -1,7 +1,9 @@
 """Byte-level BPE tokenizers, applied to each distinct word once rather than to each occurrence."""
 
+import codecs
 import json
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -15,8 +17,19 @@ from dealsieve.llm.batches import cut_bytes, flat_bytes
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SPACE = 0x20
 
+# Punctuation that is cut off the end of a word, so that "word," and "word." are one word to remember.
+TRAILING_MARKS = "!\"#$%&')*,.:;?"
+IS_TRAILING_MARK = np.isin(np.arange(256), list(TRAILING_MARKS.encode()))
+
+# A word of Latin-1 letters, as UTF-8. The tokenizer never splits such a word before merging its bytes.
+PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+
+# Vocabularies spell each byte with one character: itself if that is visible, else the next free one from U+0100.
+INVISIBLE_BYTES = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
+BYTE_ALPHABET = "".join(chr(256 + INVISIBLE_BYTES.index(b) if b in INVISIBLE_BYTES else b) for b in range(256))
+
 # A worker forgets what it has worked out once that takes about this much memory.
-MEMO_BYTES = 2**26
+MEMO_BYTES = 100 * 2**20
 MEMO_ENTRY_BYTES = 120
 
 
@@ -43,15 +56,20 @@ def _is_plain_byte_bpe(spec: dict) -> bool:
         not splitter.get("use_regex", True),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token[flag] for token in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip")),
-        *(character <= " " for token in spec["added_tokens"] for character in token["content"]),
+        *(char <= " " or char in TRAILING_MARKS for token in spec["added_tokens"] for char in token["content"]),
     ]
     return splitter.get("type") == "ByteLevel" and model.get("type") == "BPE" and not any(variations)
 
 
+def plain_piece(word: bytes) -> str | None:
+    """A plain word in the vocabulary's spelling. None for any other, which the tokenizer has to split first."""
+    return codecs.charmap_decode(word, "strict", BYTE_ALPHABET)[0] if PLAIN_WORD.fullmatch(word) else None
+
+
 class Memo(dict):
     """The bytes that a function gives for each word, remembered within `MEMO_BYTES`."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[bytes], bytes]):
         self.compute = compute
         self.n_bytes = 0
 
@@ -59,7 +77,7 @@ class Memo(dict):
         if self.n_bytes > MEMO_BYTES:
             self.clear()
             self.n_bytes = 0
-        value = self[word] = self.compute(word.decode())
+        value = self[word] = self.compute(word)
         self.n_bytes += MEMO_ENTRY_BYTES + len(word) + len(value)
         return value
 
@@ -74,7 +92,7 @@ class Memo(dict):
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut before each space or line feed that begins a run of white space.
+    """Cut before each space or line feed that begins a run of white space, and between a letter and a mark.
 
     No token spans such a cut, and neither side is split differently for what stands on the other. White space
     beyond ASCII begins with the byte C2, E1, E2 or E3, so nothing is cut after a character that does.
@@ -84,5 +102,7 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     maybe_space[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ((data[1:] == SPACE) | (data[1:] == ord("\n"))) & ~maybe_space[:-1]
+    is_letter = ((data | 32) >= ord("a")) & ((data | 32) <= ord("z"))
+    is_cut[1:-1] |= is_letter[:-1] & IS_TRAILING_MARK.take(data[1:])
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)

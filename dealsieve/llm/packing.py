@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from dealsieve.llm.batches import expose_library, slices
-from dealsieve.llm.bpe import Memo, share_tokenizer
+from dealsieve.llm.bpe import Memo, plain_piece, share_tokenizer
 from dealsieve.llm.corpus import readable_text
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -188,7 +188,14 @@ class _Pool:
 @lru_cache(maxsize=1)
 def _token_ids(spec: str) -> Memo:
     tokenizer = Tokenizer.from_str(spec)
-    return Memo(lambda word: array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes())
+    merge = tokenizer.model.tokenize
+
+    def encode(word: bytes) -> bytes:
+        if piece := plain_piece(word):
+            return array("I", [token.id for token in merge(piece)]).tobytes()
+        return array("I", tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+
+    return Memo(encode)
 
 
 def _tokenized(batches: Iterable[pa.RecordBatch], token_ids: Memo, end_id: int) -> Iterator[Piece]:

@@ -9,9 +9,10 @@ last token of the prefix before it, and the count is that shorter prefix's count
 """
 
 import re
+import sys
 from array import array
 from functools import lru_cache
-from itertools import accumulate, pairwise
+from itertools import accumulate, batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dealsieve.llm.batches import flat_bytes, with_text_columns
-from dealsieve.llm.bpe import Memo, share_tokenizer
+from dealsieve.llm.bpe import Memo, plain_piece, share_tokenizer
 
 COUNTS = "n_bytes bigint, n_tokens bigint, fit_chars bigint, fit_tokens bigint"
-REMEMBERED_CELLS = 2**17
+REMEMBERED_STATES = 2**18
 
 # The contractions whose beginning is not a piece of its own: "'r" is split into "'" and "r".
 LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 
+# Unlike Python, the tokenizer doesn't count the four separator controls as white space.
+TWO_SPACES = re.compile(r"[^\S\x1c-\x1f]{2}")
+
 
 def count_tokens(docs: DataFrame, budget: int, tokenizer: str | None = None, keep_table: bool = False) -> DataFrame:
     """Add token counts of the whole `text`, and the longest prefix that has at most `budget` tokens.
@@ -43,14 +47,17 @@ def count_tokens(docs: DataFrame, budget: int, tokenizer: str | None = None, kee
     spec = share_tokenizer(docs.sparkSession, tokenizer)
 
     def measure(texts: pa.Array) -> list:
-        tables = _prefix_tables(spec.value).translate(texts)
-        figures = []
-        for table in tables:
-            counts = np.cumulative_sum(np.frombuffer(table.as_buffer(), np.int16), include_initial=True)
+        data, bounds = flat_bytes(texts)
+        steps = flat_bytes(_byte_steps(spec.value).translate(texts))[0].view(np.int16)
+        starts_character = np.append(data & 0xC0 != 0x80, True)
+        figures, tables = [], []
+        for start, stop in pairwise(bounds.tolist()):
+            counts = np.cumulative_sum(steps[start:stop], include_initial=True)[starts_character[start : stop + 1]]
             fit = np.flatnonzero(counts <= max(budget, 0))[-1]
-            figures.append((counts[-1], fit, counts[fit]))
-        columns = [np.diff(flat_bytes(texts)[1]), *np.transpose(figures)]
-        return [*columns, tables] if keep_table else columns
+            figures.append((stop - start, counts[-1], fit, counts[fit]))
+            if keep_table:
+                tables.append(np.diff(counts).astype("<i2").tobytes())
+        return [*np.transpose(figures), *([tables] if keep_table else [])]
 
     return with_text_columns(docs, f"{COUNTS}, prefix_table binary" if keep_table else COUNTS, measure)
 
@@ -78,62 +85,86 @@ def _ask(prefix_table: Column | str, amount: Column | int, answer) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _prefix_tables(spec: str) -> Memo:
+def _byte_steps(spec: str) -> Memo:
     return Memo(PrefixCounter(Tokenizer.from_str(spec)).steps)
 
 
 class PrefixCounter:
-    """Counts the tokens of all prefixes of a word. A piece is a part of it that the tokenizer encodes alone."""
+    """Counts the tokens of all prefixes of a word. A piece is a part of it that the tokenizer encodes alone.
+
+    All that the program needs to know of a prefix is which tokens are under way at its end. For each it keeps the
+    token before it, its bytes so far, and the count at its start less the count now. Far fewer such states occur
+    than words, so the step from one to the next is worked out once and then looked up.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.merge = tokenizer.model.tokenize
         self.tokens = set(tokenizer.get_vocab(with_added_tokens=False))
-        self.token_endings = {token[start:] for token in self.tokens for start in range(len(token))}
+        self.beginnings = {token[:stop]: token[:stop] for token in self.tokens for stop in range(1, len(token))}
         specials = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
-        self.special = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
-        self.can_follow = lru_cache(REMEMBERED_CELLS)(self._can_follow)
-
-    def steps(self, word: str) -> bytes:
-        """By how much each character of `word` changes the token count."""
+        self.special = re.compile(("|".join(map(re.escape, reversed(specials))) or "(?!)").encode())
+        self.can_follow = lru_cache(REMEMBERED_STATES // 4)(self._can_follow)
+        self.states: dict[tuple, dict] = {}
+
+    def steps(self, word: bytes) -> bytes:
+        """By how much each byte of `word` changes the token count. The sums are exact where characters end."""
+        if piece := plain_piece(word):
+            return self._piece_steps(piece).tobytes()
         counts, start = [0], 0
         for special in self.special.finditer(word):
             # Up to its last character, a special token's string is ordinary text.
-            counts[-1:] = self._ordinary_counts(word[start : special.end() - 1], counts[-1])
-            counts.append(counts[special.start()] + 1)
+            before = self._ordinary_counts(word[start : special.start()].decode(), counts[-1])[-1]
+            counts[-1:] = [*self._ordinary_counts(word[start : special.end()].decode(), counts[-1])[:-1], before + 1]
             start = special.end()
-        counts[-1:] = self._ordinary_counts(word[start:], counts[-1])
+        counts[-1:] = self._ordinary_counts(word[start:].decode(), counts[-1])
         return array("h", [after - before for before, after in pairwise(counts)]).tobytes()
 
     def _ordinary_counts(self, text: str, initial: int) -> list[int]:
-        """The count after 0, 1, 2 and so on characters."""
-        counts, previous, previous_start = [initial], "", 0
-        for piece, (start, stop) in self.split(text):
-            by_byte, characters = self._piece_counts(piece), text[start:stop]
-            ends = list(accumulate(map(len, map(str.encode, characters))))
-            counts += [counts[start] + by_byte[end] for end in ends]
-            if characters in LONG_CONTRACTIONS:
-                counts[start + 2] = counts[start] + 2
-            elif previous and characters[0].isspace() and len(self.split(text[previous_start : start + 1])) == 1:
+        """The count after 0, 1, 2 and so on bytes."""
+        counts, total, previous = [initial], initial, None
+        for piece, (start, _) in self.split(text):
+            own = list(accumulate(self._piece_steps(piece), initial=total))
+            before, total = total, own[-1]
+            if piece in LONG_CONTRACTIONS:
+                own[2] = before + 2
+            elif previous and TWO_SPACES.match(text, start - 1):
                 # Where a prefix ends in white space, the whole run is one piece.
-                counts[start + 1] = counts[previous_start] + self._piece_counts(previous + piece[: ends[0]])[-1]
-            previous, previous_start = piece, start
+                run, count_before_run = previous
+                n_bytes = len(text[start].encode())
+                own[n_bytes] = count_before_run + sum(self._piece_steps(run + piece[:n_bytes]))
+            counts += own[1:]
+            previous = piece, before
         return counts
 
-    def _piece_counts(self, piece: str) -> list[int]:
-        """The count after 0, 1, 2 and so on bytes. A piece is spelled with one character per byte."""
-        counts, last_tokens = [0], [""]
-        for end in range(1, len(piece) + 1):
-            start = end - 1
-            while start and piece[start - 1 : end] in self.token_endings:
-                start -= 1
-            while not ((token := piece[start:end]) in self.tokens and self.can_follow(last_tokens[start], token)):
-                start += 1
-                if start == end:
-                    raise ValueError(f"The tokenizer's merges give no encoding of {piece[:end]!r}.")
-            last_tokens.append(token)
-            counts.append(counts[start] + 1)
-        return counts
+    def _piece_steps(self, piece: str) -> array:
+        steps, state = array("h"), self._state(("", "", 0))
+        for byte in piece:
+            state, step = state.get(byte) or self._advance(state, byte)
+            steps.append(step)
+        return steps
+
+    def _state(self, under_way: tuple) -> dict:
+        """A state maps each byte seen after it to the next state and the change in the count, and None to itself."""
+        if under_way not in self.states:
+            if len(self.states) >= REMEMBERED_STATES:
+                self.states = {}
+            self.states[under_way] = {None: under_way}
+        return self.states[under_way]
+
+    def _advance(self, state: dict, byte: str) -> tuple[dict, int]:
+        extended = [(left, begun + byte, lead) for left, begun, lead in batched(state[None], 3)]
+        for left, token, lead in extended:
+            if token in self.tokens and self.can_follow(left, token):
+                break
+        else:
+            raise ValueError("The tokenizer's merges are not in the order in which they build on each other.")
+        step, under_way = lead + 1, []
+        for left, begun, lead in extended:
+            if begun in self.beginnings:
+                under_way += left, self.beginnings[begun], lead - step
+        state[byte] = self._state((*under_way, sys.intern(token), "", 0)), step
+        return state[byte]
 
     def _can_follow(self, left: str, right: str) -> bool:
         merged = self.merge(left + right)
