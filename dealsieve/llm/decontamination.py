@@ -6,6 +6,8 @@ one. Fingerprints are split into more blocks than the radius has bits, so lookin
 within the radius. The index is broadcast, and only the passages that hit it are shuffled.
 """
 
+import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
@@ -18,7 +20,9 @@ from dealsieve.llm.corpus import doc_key, whole_text, without_documents
 from dealsieve.llm.groups import broadcast_limit, spread_join, with_group_values
 from dealsieve.session import checkpoint
 
-NOT_A_WORD = r"[^\p{L}\p{M}\p{N}]+"
+# White space and punctuation: those of ASCII and Latin-1, and the general and CJK punctuation blocks.
+MARKS = string.whitespace + string.punctuation + "\x85\xa0¡«·»¿"
+BETWEEN_WORDS = "[" + "".join(f"\\x{ord(mark):02x}" for mark in MARKS) + r"\u2000-\u206f\u3000-\u303f]+"
 
 # A window is up to six strides wide. Items longer than the widest window are covered by many of those.
 STRIDES = (1, 2, 4, 8, 16)
@@ -45,7 +49,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
 
     `similarity` is the share of the item's shingle weight that an item-sized passage holds. A shingle weighs its
     count in the item times ln(1 + items / items that have it), so wording that many items share proves little. Of
-    several passages the best is given, the first in a tie. Words are runs of letters and digits, in lower case.
+    several passages the best is given, the first in a tie. Case, punctuation and white space are ignored.
 
     An item shorter than a shingle must occur whole. Null texts and texts without words match nothing. Null ids
     are reported as they are, repeated rows once, and other columns are ignored.
@@ -55,10 +59,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     passages = _candidates(docs, checkpoint(_item_windows(items, settings.min_run)), settings.radius)
 
     width = F.least("item_words", F.lit(settings.shingle_words))
-    shingled = passages.select("doc_key", "item", "start_word", _shingles("passage", width).alias("shingles"))
+    shingled = passages.select("doc_key", "item", "first", _shingles("passage", width).alias("shingles"))
     weighed = spread_join(shingled, _weighted_shingles(items, settings.shingle_words), "item", "doc_key")
     found = _total_weight(lambda shingles: F.array_intersect(shingles, "shingles"))
-    scored = weighed.withColumn("similarity", F.round(found / _total_weight(lambda shingles: shingles), 12))
+    similarity = F.round(found / _total_weight(lambda shingles: shingles), 12)
+    first_found = F.get(F.array_intersect("shingles", F.flatten("by_weight.shingles")), 0)
+    start_word = F.col("first") + F.array_position("shingles", first_found) - 1
+    scored = weighed.withColumns({"similarity": similarity, "start_word": start_word})
     best = scored.groupBy("doc_key", "item").agg(
         F.max("similarity").alias("similarity"),
         F.min_by("start_word", F.struct(-F.col("similarity"), "start_word")).alias("start_word"),
@@ -74,7 +81,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
 
 
 def _words() -> Column:
-    return F.array_remove(F.split(F.lower(whole_text()), NOT_A_WORD), "").alias("words")
+    return F.array_remove(F.split(F.lower(whole_text()), BETWEEN_WORDS), "").alias("words")
 
 
 def _shape(n_words: Column) -> Column:
@@ -90,53 +97,57 @@ def _item_windows(items: DataFrame, min_run: int) -> DataFrame:
     shapes = F.array_distinct(F.array(_shape(n_words), _shape(F.least(n_words, F.lit(min_run)))))
     offsets = F.explode(F.sequence(F.lit(0), n_words - F.col("width")))
     windows = items.select("item", "words", F.inline(shapes)).withColumn("offset", offsets)
-    fingerprint = F.aggregate(
-        F.transform(F.slice("words", F.col("offset") + 1, F.col("width")), lambda word: F.xxhash64(word)),
-        simhash.empty_tally(),
-        lambda counts, value: simhash.merged(counts, simhash.tally(value)),
-        lambda counts: simhash.fingerprint(counts, simhash.head_start(F.col("width"))),
-    )
-    return windows.select("item", n_words.alias("item_words"), "stride", "width", "offset", fingerprint.alias("wanted"))
+    hashed = windows.withColumn("hashes", _hashes(F.slice("words", F.col("offset") + 1, F.col("width"))))
+    wanted = simhash.fingerprint(F.col("hashes")).alias("wanted")
+    return hashed.select("item", n_words.alias("item_words"), "stride", "width", "offset", wanted)
 
 
-def _document_windows(docs: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
-    """The fingerprints of all windows of the given strides and widths.
+def document_windows(docs: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
+    """The `fingerprint` at each `position` of each document, for windows of the given strides and widths.
 
     Words are tallied once, in pairs, then in pairs of pairs and so on. A window only adds up a few such tallies.
-    The arrays are passed on by reference within generated code, not copied for each window.
+    Within generated code, the arrays are passed on by reference rather than copied for each window.
     """
     strides = sorted({stride for stride, _ in shapes})
-    rows = docs.select(doc_key(), _words()).withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    rows = rows.withColumn("by_1", F.transform("hashes", lambda value: simhash.tally(value)))
-    rows = rows.withColumn("by_2", _in_pairs("hashes", simhash.tally))
-    for stride in STRIDES[2:]:
-        rows = rows.withColumn(f"by_{stride}", _in_pairs(f"by_{stride // 2}", simhash.merged))
+    rows = docs.select(doc_key(), _words()).withColumn("by_1", _hashes(F.col("words")))
+    for stride in STRIDES[1:]:
+        rows = rows.withColumn(f"by_{stride}", _in_pairs(f"by_{stride // 2}", stride // 2, max(stride, strides[-1])))
+    singly = F.transform("by_1", lambda value: _padded([value], strides[-1]))
 
     table = F.array(*(F.struct(*map(F.lit, (stride, width, width // stride))) for stride, width in shapes))
-    shaped = rows.select("*", F.inline(table).alias("stride", "width", "n_strides")).select(
-        *("doc_key", "words", "stride", "width", "n_strides"),
-        F.coalesce(*(F.when(F.col("stride") == stride, F.col(f"by_{stride}")) for stride in strides)).alias("tallies"),
-        simhash.head_start(F.col("width")).alias("head_start"),
-    )
-    last = F.size("tallies") - F.col("n_strides")
-    windows = shaped.withColumn("first", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    shaped = rows.withColumn("by_1", singly).select("*", F.inline(table).alias("stride", "width", "n_parts"))
+    tallies = F.coalesce(*(F.when(F.col("stride") == stride, F.col(f"by_{stride}")) for stride in strides))
+    last = F.size("tallies") - F.col("n_parts")
+    firsts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
     parts = {
-        f"part{number}": F.coalesce(
-            F.when(F.col("n_strides") > number, F.get("tallies", F.col("first") + number)), simhash.empty_tally()
-        )
+        f"part{number}": F.when(F.col("n_parts") > number, F.get("tallies", F.col("first") + number))
         for number in range(max(width // stride for stride, width in shapes))
     }
-    fingerprint = simhash.fingerprint(simhash.merged(*map(F.col, parts)), F.col("head_start"))
-    position = (F.col("first") * F.col("stride")).alias("position")
-    return windows.withColumns(parts).select("doc_key", "words", "width", position, fingerprint.alias("fingerprint"))
+    windows = shaped.withColumn("tallies", tallies).withColumn("first", firsts).withColumns(parts)
+    planes = [simhash.unpacked(F.col(part), strides[-1]) for part in parts]
+    windows = simhash.with_fingerprint(windows, planes, F.col("width"), max(width for _, width in shapes))
+    return windows.selectExpr("doc_key", "words", "width", "first * stride as position", "fingerprint")
+
+
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _in_pairs(values: str, combine) -> Column:
-    """Combine the first and second element, the third and fourth, and so on. An odd last one is left out."""
-    paired = F.slice(values, 1, F.size(values).bitwiseAND(-2))
+def _in_pairs(tallies: str, n_words: int, room_for: int) -> Column:
+    """Merge the first and second tally of `n_words` words, the third and fourth, and so on, but not an odd last."""
+
+    def merge(first: Column, second: Column) -> Column:
+        return _padded(simhash.merged(simhash.unpacked(first, n_words), simhash.unpacked(second, n_words)), room_for)
+
+    paired = F.slice(tallies, 1, F.size(tallies).bitwiseAND(-2))
     firsts = F.filter(paired, lambda _, place: place.bitwiseAND(1) == 0)
-    seconds = F.filter(values, lambda _, place: place.bitwiseAND(1) == 1)
-    return F.zip_with(firsts, seconds, lambda first, second: combine(first, second))
+    return F.zip_with(firsts, F.filter(tallies, lambda _, place: place.bitwiseAND(1) == 1), merge)
+
+
+def _padded(tally: simhash.Tally, n_words: int) -> Column:
+    """A tally with the planes for `n_words` words, so that those of all strides have one type."""
+    zeros = [F.lit(0).cast("bigint")] * (n_words.bit_length() - len(tally))
+    return simhash.packed([*tally, *zeros]) if n_words > 1 else tally[0]
 
 
 def _candidates(docs: DataFrame, index: DataFrame, radius: int) -> DataFrame:
@@ -154,11 +165,11 @@ def _candidates(docs: DataFrame, index: DataFrame, radius: int) -> DataFrame:
         block = F.xxhash64(F.col(fingerprint).bitwiseAND(F.col("mask")), "width")
         return masked.withColumn("block", block).drop("mask", "width")
 
-    probes = in_blocks(_document_windows(docs, shapes), "fingerprint")
+    probes = in_blocks(document_windows(docs, shapes), "fingerprint")
     is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= radius
     start, margin = F.col("position") - F.col("offset"), F.shiftright("item_words", 3)
     first, stop = F.greatest(start - margin, F.lit(0)), start + F.col("item_words") + margin
-    columns = [F.greatest(start, F.lit(0)).alias("start_word"), F.slice("words", first + 1, stop - first).alias("passage")]
+    columns = [first.alias("first"), F.slice("words", first + 1, stop - first).alias("passage")]
     found = []
     for number in range(n_shards):
         shard = in_blocks(index.where(F.pmod(F.xxhash64("item", "offset"), F.lit(n_shards)) == number), "wanted")
@@ -175,8 +186,8 @@ def _shingles(words: str, width: Column) -> Column:
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     """For each item, `by_weight`: its distinct shingles, in one list for each weight."""
     width = F.least(F.size("words"), F.lit(shingle_words))
-    counts = items.select("item", F.explode(_shingles("words", width)).alias("shingle")).groupBy("item", "shingle").count()
-    spread = with_group_values(counts, "shingle", "item", n_items=F.count("*"))
+    shingles = items.select("item", F.explode(_shingles("words", width)).alias("shingle"))
+    spread = with_group_values(shingles.groupBy("item", "shingle").count(), "shingle", "item", n_items=F.count("*"))
     weight = F.col("count") * F.log1p(items.count() / F.col("n_items"))
     lists = spread.groupBy("item", weight.alias("weight")).agg(F.collect_list("shingle").alias("shingles"))
     return lists.groupBy("item").agg(F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("by_weight"))

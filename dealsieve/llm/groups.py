@@ -28,7 +28,7 @@ def with_group_values(rows: DataFrame, key: str, spread_by: str, **aggregates: C
 
 
 def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Inner join with a table of one row per key, salted in the same way as `with_group_values`."""
+    """Inner join with a table of few rows per key, salted in the same way as `with_group_values`."""
     salted = _with_salt(rows, spread_by)
     salts = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"))
     return _join_on_salts(salted, table.join(salts, key), key)

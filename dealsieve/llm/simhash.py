@@ -1,52 +1,81 @@
 """64-bit SimHash of runs of words (Charikar 2002), as Spark expressions.
 
 Each word votes with the 64 bits of its hash, and the fingerprint has the bits that win a majority. A tally holds
-the 64 vote counts as a struct of eight longs with one count per byte, so adding tallies takes eight additions.
+the 64 vote counts in bit planes: plane p is a long with binary digit p of every count. So all 64 are added up at
+once by a few bitwise operations, and a word's hash is its own tally.
 """
 
+from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
-from operator import add
+from itertools import pairwise, zip_longest
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LANES = tuple(f"lane{number}" for number in range(8))
-ONE_PER_BYTE = 0x0101010101010101
+Tally = Sequence[Column]
 
-# The majority is read from bit 6 of each byte. That leaves the sign bit clear for runs of up to 126 words.
-MAJORITY_BIT = 6
 
+def packed(tally: Tally) -> Column:
+    """A tally as one struct."""
+    return F.struct(*(plane.alias(f"plane{digit}") for digit, plane in enumerate(tally)))
 
-def empty_tally() -> Column:
-    """The tally of no word."""
-    return F.struct(*(F.lit(0).cast("bigint").alias(lane) for lane in LANES))
 
+def unpacked(value: Column, n_words: int) -> Tally:
+    """The tally of at most `n_words` words, from its struct or, for one word, from its hash."""
+    return [value[f"plane{digit}"] for digit in range(n_words.bit_length())] if n_words > 1 else [value]
 
-def tally(*hashes: Column) -> Column:
-    """The tally of the words with these hashes."""
-    lanes = [[F.shiftright(value, bit).bitwiseAND(ONE_PER_BYTE) for value in hashes] for bit in range(len(LANES))]
-    return F.struct(*(reduce(add, votes).alias(lane) for lane, votes in zip(LANES, lanes, strict=True)))
 
+def merged(first: Tally, second: Tally) -> Tally:
+    """The sum of two tallies of 2 ** p words each. Its top digit is set only where both counts are full."""
+    planes, carry = [], None
+    for ours, theirs in zip(first, second, strict=True):
+        either, both = ours.bitwiseXOR(theirs), ours.bitwiseAND(theirs)
+        planes.append(either if carry is None else either.bitwiseXOR(carry))
+        carry = both if carry is None else _majority(ours, theirs, carry)
+    return [*planes, both]
 
-def merged(*tallies: Column) -> Column:
-    """The sum of tallies."""
-    return F.struct(*(reduce(add, [counts[lane] for counts in tallies]).alias(lane) for lane in LANES))
 
+def fingerprint(hashes: Column) -> Column:
+    """The fingerprint of an array of word hashes, counted bit by bit."""
 
-def head_start(n_words: Column) -> Column:
-    """What to add to each lane so that a count above half of `n_words` carries into the majority bit."""
-    return (2**MAJORITY_BIT - 1 - F.shiftright(n_words, 1)) * F.lit(ONE_PER_BYTE)
+    def add_bit(bits: Column, bit: Column) -> Column:
+        n_votes = F.size(F.filter(hashes, lambda value: value.bitwiseAND(bit) != 0))
+        return F.when(2 * n_votes > F.size(hashes), bits.bitwiseOR(bit)).otherwise(bits)
 
+    return F.aggregate(block_masks(63), _long(0), add_bit)
 
-def fingerprint(counts: Column, start: Column) -> Column:
-    """The bits that have a majority in a tally, given the `head_start` for its number of words."""
-    winners = [F.shiftright(counts[lane] + start, MAJORITY_BIT).bitwiseAND(ONE_PER_BYTE) for lane in LANES]
-    return reduce(Column.bitwiseOR, [F.shiftleft(bits, number) for number, bits in enumerate(winners)])
+
+def with_fingerprint(rows: DataFrame, tallies: Sequence[Tally], n_words: Column, max_words: int) -> DataFrame:
+    """Add the same `fingerprint`, much faster, for `n_words` words from tallies of their parts. Null counts as 0.
+
+    Every count gets a head start such that a majority carries past the top digit. Digit by digit, only the carries
+    are worked out, as columns of their own so that none is computed twice.
+    """
+    n_digits = max_words.bit_length()
+    head_start = 2**n_digits - 1 - F.shiftright(n_words, 1).cast("bigint")
+    rows, carries = rows.withColumn("_head_start", head_start), {}
+    for digit in range(n_digits):
+        given = [F.coalesce(tally[digit], _long(0)) for tally in tallies if digit < len(tally)]
+        given.append(F.shiftright(F.shiftleft("_head_start", 63 - digit), 63))
+        planes = {f"_plane_{digit}_{number}": plane for number, plane in enumerate(given)}
+        total, *others = map(F.col, [*planes, *carries])
+        carries = {}
+        for ours, theirs in zip_longest(others[::2], others[1::2], fillvalue=_long(0)):
+            carries[f"_carry_{digit}_{len(carries)}"] = _majority(ours, theirs, total)
+            total = total.bitwiseXOR(ours).bitwiseXOR(theirs)
+        rows = rows.withColumns(planes).withColumns(carries)
+    return rows.withColumn("fingerprint", reduce(lambda bits, more: bits.bitwiseOR(more), map(F.col, carries)))
 
 
 def block_masks(radius: int) -> Column:
     """Masks that split 64 bits into `radius` + 1 blocks. Fingerprints within the radius agree in at least one."""
     cuts = [64 * block // (radius + 1) for block in range(radius + 2)]
-    masks = [(1 << stop) - (1 << start) for start, stop in pairwise(cuts)]
-    return F.array(*(F.lit(mask - (mask >> 63 << 64)).cast("bigint") for mask in masks))
+    return F.array(*(_long((1 << stop) - (1 << start)) for start, stop in pairwise(cuts)))
+
+
+def _majority(first: Column, second: Column, third: Column) -> Column:
+    return first.bitwiseAND(second).bitwiseOR(third.bitwiseAND(first.bitwiseOR(second)))
+
+
+def _long(bits: int) -> Column:
+    return F.lit(bits - (bits >> 63 << 64)).cast("bigint")
