@@ -14,8 +14,14 @@ from pyspark.sql import functions as F
 from dealsieve.llm.corpus import whole_text
 from dealsieve.llm.license_rules import CATEGORIES, CUES, RULES, SENTENCES, UNKNOWN_GRANT, Rule
 
-# A single line break ends no sentence, because licence headers are wrapped; nor does "v." or a list number.
-SENTENCE_END = r"[.!?](?<!\bv\.)(?<!\binc\.)(?<!\n[ \t*#/]{0,8}\d\.)[\"')]*\s|\n[ \t\r*#/]*\n"
+# A sentence ends with a full stop that is not part of "v." or a list number, or with an empty line. A single line
+# break ends none, because licence headers are wrapped, except before and after a line like "License: MIT".
+SENTENCE_END = "|".join(
+    [
+        r"[.!?](?<!\bv\.)(?<!\binc\.)(?<!\n[ \t*#/]{0,8}\d\.)[\"')]*\s",
+        r"\n(?:[ \t\r*#/]*(?:\n|(?=licen[sc]e:))|(?<=(?:identifier|licen[sc]e): [^\n]{1,40}\n))",
+    ]
+)
 PROSE = "-"
 UNKNOWN = "unknown-grant"
 

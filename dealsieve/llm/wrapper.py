@@ -1,10 +1,11 @@
 """The template that pages of one site share, induced by simple tree matching (Yang 1991; Zhai and Liu 2005)."""
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
-from dealsieve.llm.dom import ARTICLE, FURNITURE, HEADINGS, MAIN, Block, Node, Page
+from dealsieve.llm.dom import ARTICLE, FURNITURE, HEADINGS, MAIN, MAX_LIKE_SIBLINGS, Block, Node, Page
 
 # A text is constant if this share of the pages that have its container show it in the same slot. Against the
 # markup's word that it belongs to the article, more pages have to agree.
@@ -54,8 +55,13 @@ class Wrapper:
         for page in self.pages:
             article = self._article(page)
             inside = _descendants(page.nodes, {article})
-            min_pages = MIN_PAGES_IN_ARTICLE if page.nodes[article].role == ARTICLE else MIN_PAGES
-            texts.append(" ".join(text for node, text, _ in self._varying_blocks(page, min_pages) if node in inside))
+            is_marked = page.nodes[article].role == ARTICLE
+            whole, varying = (
+                " ".join(text for node, text, _ in self._varying_blocks(page, min_pages) if node in inside)
+                for min_pages in (math.inf, MIN_PAGES_IN_ARTICLE if is_marked else MIN_PAGES)
+            )
+            # Pages that agree in most of a marked article are revisions of it.
+            texts.append(whole if is_marked and 2 * len(varying) < len(whole) else varying)
         return texts
 
     def _align(self, nodes: tuple[Node, ...]) -> list[Slot]:
@@ -83,7 +89,7 @@ class Wrapper:
             slots[node].n_chars += len(text)
             slots[node].link_chars += link_chars
 
-    def _varying_blocks(self, page: Page, min_pages: int) -> Iterator[Block]:
+    def _varying_blocks(self, page: Page, min_pages: float) -> Iterator[Block]:
         """The blocks that are neither constant nor part of a menu."""
         slots = self.slots[page.nodes]
         for block in page.blocks:
@@ -104,7 +110,8 @@ class Wrapper:
             return max(marked, key=lambda number: (varying[number], n_chars[number]))
         while children := [number for number in filled if nodes[number].parent == top and varying[number]]:
             fullest = max(children, key=varying.__getitem__)
-            if varying[fullest] < ARTICLE_SHARE * varying[top] or any(nodes[n].tag in PROSE_TAGS for n in children):
+            holds_prose = len(children) >= MAX_LIKE_SIBLINGS or any(nodes[n].tag in PROSE_TAGS for n in children)
+            if holds_prose or varying[fullest] < ARTICLE_SHARE * varying[top]:
                 break
             top = fullest
         return top
