@@ -29,11 +29,6 @@ class Forest:
 
     trees: pa.ListArray
 
-    @classmethod
-    def of(cls, forests: Sequence["Forest"]) -> "Forest":
-        """The trees of several forests, in order."""
-        return cls(pa.concat_arrays([forest.trees for forest in forests]))
-
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forest":
         """Read what `save` wrote to `folder`."""

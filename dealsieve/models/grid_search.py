@@ -1,14 +1,13 @@
 """Tuning a decision tree by stratified cross-validation.
 
 Only the criterion and the leaf size change which splits a tree makes. So one deep tree is grown for each pair
-of them and each fold, and is then cut back to every depth and split size: 30 fits instead of 360. All trees
-are judged together from one more pass over the rows.
+of them and each fold, and is then cut back to every depth and split size: 30 trees instead of 360. They grow
+side by side, with one pass over the rows per level, and are judged together from one more.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import product
 from statistics import fmean
 
@@ -18,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealsieve.features import LABEL
-from dealsieve.models.forest import Forest
+from dealsieve.models.growing import NO_FOLD, GrowingTree, grow_trees
 from dealsieve.models.package import Package
-from dealsieve.models.training_set import TrainingSet
+from dealsieve.models.training_set import Cells, TrainingSet
 from dealsieve.models.trees import GrownTrees, TreeSettings
 from dealsieve.operators.metrics import area_under_roc
 from dealsieve.operators.splits import N_FOLDS, balanced_weight, fold_number
@@ -47,7 +46,7 @@ class _FoldFit:
     """A deep tree grown without one fold, and the candidates, by their number, that it can be cut back to."""
 
     held_out_fold: int
-    grown: GrownTrees
+    tree: GrowingTree
     candidates: Mapping[int, TreeSettings]
 
 
@@ -62,20 +61,21 @@ def tune_tree(
     def uncut(candidate: TreeSettings) -> TreeSettings:
         return replace(candidate, max_depth=full_depth, min_split_rows=0)
 
-    fold = fold_number(training.rows, training.key, n_folds)
-    fold_sizes = training.rows.groupBy(fold, LABEL).count().collect()
+    fold, _ = concurrently(spark, lambda: fold_number(training.matrix, training.key, n_folds), lambda: training.cells)
+    fold_sizes = training.matrix.groupBy(fold, LABEL).count().collect()
 
-    def fit_without(held_out_fold: int, settings: TreeSettings) -> _FoldFit:
-        counts = Counter()
-        for number, label, n_rows in fold_sizes:
-            if number != held_out_fold:
-                counts[label] += n_rows
-        matrix = training.matrix.where(fold != held_out_fold).withColumn("weight", balanced_weight(counts))
-        served = {number: candidate for number, candidate in enumerate(candidates) if uncut(candidate) == settings}
-        return _FoldFit(held_out_fold, GrownTrees.grow(matrix, settings), served)
+    def counts_without(held_out_fold: int) -> Counter:
+        counts = Counter(training.label_counts)
+        counts.subtract({label: n_rows for number, label, n_rows in fold_sizes if number == held_out_fold})
+        return counts
 
-    to_grow = product(range(n_folds), dict.fromkeys(map(uncut, candidates)))
-    fits = concurrently(spark, *(partial(fit_without, *fit) for fit in to_grow))
+    # Trees on all rows grow alongside, so that refitting the winner takes no further pass.
+    deep = list(dict.fromkeys(map(uncut, candidates)))
+    to_grow = list(product([*range(n_folds), NO_FOLD], deep))
+    plans = [plan for held_out, settings in to_grow for plan in settings.plans(counts_without(held_out), held_out)]
+    trees = dict(zip(to_grow, grow_trees(training, plans, fold), strict=True))
+    served = {own: {n: candidate for n, candidate in enumerate(candidates) if uncut(candidate) == own} for own in deep}
+    fits = [_FoldFit(held_out, trees[held_out, own], served[own]) for held_out, own in product(range(n_folds), deep)]
 
     areas = defaultdict(list)
     for row in _fold_areas(training, fold, fits).where("auc IS NOT NULL").collect():
@@ -89,7 +89,7 @@ def tune_tree(
         (tried.criterion, tried.max_depth, tried.min_leaf_rows, tried.min_split_rows, held_out, fitted, tried is best)
         for tried, held_out, fitted in zip(candidates, cv_auc, train_auc, strict=True)
     ]
-    tree = GrownTrees.grow(training.matrix, uncut(best)).cut(best).to_forest(training.encoder)
+    tree = GrownTrees.of([trees[NO_FOLD, uncut(best)]], training.cells).cut(best).to_forest(training.encoder)
     return small_table(spark, results, RESULTS_SCHEMA), Package(tree, training.encoder, best.model_type, best.params())
 
 
@@ -98,7 +98,7 @@ def _fold_areas(training: TrainingSet, fold: Column, fits: Sequence[_FoldFit]) -
 
     Rows are only counted by the deep leaf that they reach, since those of one leaf tie under every cut.
     """
-    deep_trees = Forest.of([fit.grown.to_forest(training.encoder) for fit in fits])
+    deep_trees = GrownTrees.of([fit.tree for fit in fits], training.cells).to_forest(training.encoder)
     reached = (
         deep_trees.with_leaves(training.encoder.impute(training.rows))
         .select(fold.alias("fold"), LABEL, "leaves")
@@ -106,7 +106,7 @@ def _fold_areas(training: TrainingSet, fold: Column, fits: Sequence[_FoldFit]) -
         .groupBy("leaf", "fold")
         .agg(F.expr(f"count_if({LABEL} = 1) AS positives"), F.expr(f"count_if({LABEL} = 0) AS negatives"))
     )
-    leaves = training.rows.sparkSession.createDataFrame(_leaf_probabilities(fits))
+    leaves = training.rows.sparkSession.createDataFrame(_leaf_probabilities(fits, training.cells))
     groups = ["candidate", "held_out_fold", "is_held_out"]
     counts = (
         reached.join(leaves, "leaf")
@@ -117,12 +117,13 @@ def _fold_areas(training: TrainingSet, fold: Column, fits: Sequence[_FoldFit]) -
     return area_under_roc(counts, groups)
 
 
-def _leaf_probabilities(fits: Sequence[_FoldFit]) -> pa.Table:
+def _leaf_probabilities(fits: Sequence[_FoldFit], cells: Cells) -> pa.Table:
     """For each deep leaf, a map from candidate to the probability that its rows get under that candidate."""
     tables, first_node = [], 0
     for fit in fits:
-        leaves = np.flatnonzero(fit.grown.nodes.left < 0)
-        cuts = np.column_stack([fit.grown.probabilities_after_cut(cut)[leaves] for cut in fit.candidates.values()])
+        grown = GrownTrees.of([fit.tree], cells)
+        leaves = np.flatnonzero(grown.nodes.left < 0)
+        cuts = np.column_stack([grown.probabilities_after_cut(cut)[leaves] for cut in fit.candidates.values()])
         starts = np.arange(0, cuts.size + 1, len(fit.candidates))
         columns = {
             "leaf": first_node + leaves,
@@ -130,5 +131,5 @@ def _leaf_probabilities(fits: Sequence[_FoldFit]) -> pa.Table:
             "probabilities": pa.MapArray.from_arrays(starts, np.tile(list(fit.candidates), len(leaves)), cuts.ravel()),
         }
         tables.append(pa.table(columns))
-        first_node += len(fit.grown.nodes)
+        first_node += len(grown.nodes)
     return pa.concat_tables(tables)

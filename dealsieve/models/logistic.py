@@ -3,12 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealsieve.features import LABEL
 from dealsieve.models.training_set import TrainingSet
 from dealsieve.operators.encoding import Encoder
+from dealsieve.operators.ordering import ranked
+from dealsieve.operators.splits import balanced_weight
 from dealsieve.session import small_table
 from dealsieve.sources import storage
 from dealsieve.sources.output import Output
@@ -28,16 +31,17 @@ class Logistic:
 
     def score(self, rows: DataFrame, encoder: Encoder, column: str) -> DataFrame:
         """Add `column`, the probability of label 1."""
-        encoded = encoder.encode(rows).withColumn("features", array_to_vector("inputs"))
+        encoded = encoder.with_vector(encoder.with_places(rows))
         probability = vector_to_array(self.model.getProbabilityCol())[1]
         return self.model.transform(encoded).withColumn(column, probability).selectExpr(*rows.columns, column)
 
     def coefficients(self, spark: SparkSession, encoder: Encoder) -> DataFrame:
         """The coefficient of each unscaled input, ranked by absolute size, and the unranked intercept."""
-        named = zip(encoder.inputs["input_name"].to_pylist(), self.model.coefficients.toArray().tolist(), strict=True)
-        by_size = sorted(named, key=lambda entry: (-abs(entry[1]), entry[0]))
-        lines = [(name, coefficient, rank) for rank, (name, coefficient) in enumerate(by_size, 1)]
-        return small_table(spark, [*lines, ("intercept", self.model.intercept, None)], COEFFICIENTS_SCHEMA)
+        values = enumerate(self.model.coefficients.toArray().tolist())
+        named = encoder.layout.table.join(small_table(spark, values, "input_index int, value double"), "input_index")
+        by_size = ranked(named.select("input_name", "value"), [], [-F.abs("value"), "input_name"], "size_rank")
+        intercept = small_table(spark, [("intercept", self.model.intercept, None)], COEFFICIENTS_SCHEMA)
+        return by_size.selectExpr("input_name", "value AS coefficient", "int(size_rank) AS size_rank").union(intercept)
 
     def save(self, output: Output, run_id: str) -> None:
         """Write the model in MLlib's own format, which has no place for the run id."""
@@ -76,4 +80,5 @@ class LogisticSettings:
             maxIter=self.max_iter,
             tol=TOLERANCE,
         )
-        return Logistic(estimator.fit(training.matrix))
+        weighted = training.matrix.withColumn("weight", balanced_weight(training.label_counts))
+        return Logistic(estimator.fit(training.encoder.with_vector(weighted)))

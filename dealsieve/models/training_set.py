@@ -1,58 +1,89 @@
-"""The encoded and weighted rows that all models of a job learn from."""
+"""The encoded rows that all models of a job learn from."""
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dealsieve.features import LABEL
-from dealsieve.operators.encoding import Encoder
-from dealsieve.operators.splits import balanced_weight, label_counts
+from dealsieve.features import LABEL, NUMBERS
+from dealsieve.operators.encoding import PLACES, Encoder
+from dealsieve.operators.quantiles import column_order_statistics
+from dealsieve.operators.splits import label_counts
 from dealsieve.session import checkpoint, concurrently
 
 # In every pass of a fit, each partition sends a full set of statistics. So it should hold enough rows to be
-# worth that, and few enough to be cached.
+# worth that, and few enough for one task's memory. Partitions grow beyond the least only once there are many.
 MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 500_000
+MANY_PARTITIONS = 16
 
-# MLlib keeps statistics on every input in every task, so beyond this the categories need cleaning, not a fit.
-MAX_INPUTS = 100_000
+# Trees split a number at the bounds of this many ranges of equally many rows.
+N_RANGES = 32
+
+
+class Cells:
+    """What trees count rows by: the ranges of each number and the values of each category, numbered in a row.
+
+    Every row is in one cell per `column` and in `TOTAL`. For each cell, `input` and `threshold` give its split.
+    """
+
+    TOTAL, NO_VALUE = 0, 1
+
+    def __init__(self, thresholds: Mapping[str, Sequence[float]], block_sizes: Sequence[int]):
+        self.thresholds = thresholds
+        tops = [[*cuts, math.inf] for cuts in thresholds.values()]
+        sizes = [2, *map(len, tops), *block_sizes]
+        self.starts, self.size = np.cumsum(sizes)[:-1], sum(sizes)
+        self.column = np.repeat(np.arange(len(sizes)), sizes)
+        self.is_range = (self.column > 0) & (self.column <= len(tops))
+        self.input = np.append(self.column[self.column <= len(tops)] - 1, len(tops) + np.arange(sum(block_sizes)))
+        self.threshold = np.concatenate([[0, 0], *tops, np.full(sum(block_sizes), 0.5)])
+
+    def of(self, rows: pa.Table) -> np.ndarray:
+        """The cells of rows of a training set's matrix, of shape (row, column)."""
+        ranges = [np.searchsorted(cuts, rows[name].to_numpy()) for name, cuts in self.thresholds.items()]
+        places = np.column_stack([*ranges, *(rows[name].fill_null(-1).to_numpy() for name in PLACES)])
+        own = np.where(places < 0, self.NO_VALUE, places + self.starts)
+        return np.column_stack([np.full(len(rows), self.TOTAL), own])
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled `rows`, the encoder fitted on them, and `matrix`: their key, label, `features` and `weight`.
+    """Labelled `rows`, the encoder fitted on them, and `matrix`: their key, label, filled numbers and `PLACES`.
 
-    `room_for_fits` says how many fits at once it takes to give every core one of the matrix's partitions.
+    A row of the matrix has the same size however many values the categories have.
     """
 
     rows: DataFrame
     key: str
     encoder: Encoder
+    label_counts: Mapping[int, int]
     matrix: DataFrame
-    room_for_fits: int
+    n_partitions: int
 
     @classmethod
     def prepare(cls, rows: DataFrame, key: str) -> "TrainingSet":
         """Fit the encoder on `rows`, which must be the train rows alone, and encode them once.
 
-        MLlib draws its samples by position. Placing the rows by key makes a model independent of how the
-        table was stored, of the rows held out, and of tasks being retried.
+        Placing the rows by key makes sums over them independent of how the table was stored, of the rows held
+        out, and of the size of the cluster.
         """
         counts, encoder = concurrently(rows.sparkSession, lambda: label_counts(rows), lambda: Encoder.fit(rows))
         if not counts:
             raise ValueError("There are no labelled rows to train on.")
-        if encoder.n_inputs > MAX_INPUTS:
-            raise ValueError(f"The categories have too many distinct values for a model: {encoder.block_sizes}.")
-
-        n_rows, n_cores = encoder.n_rows, rows.sparkSession.sparkContext.defaultParallelism
-        n_partitions = max(min(n_cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
-        matrix = (
-            encoder.encode(rows)
-            .select(key, LABEL, "inputs")
-            .repartition(n_partitions, key)
-            .sortWithinPartitions(key)
-            .select(key, LABEL, array_to_vector("inputs").alias("features"), balanced_weight(counts).alias("weight"))
-        )
-        return cls(rows, key, encoder, checkpoint(matrix), max(1, n_cores // n_partitions))
+        n_rows = encoder.n_rows
+        n_partitions = max(min(MANY_PARTITIONS, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
+        matrix = encoder.with_places(rows).select(key, LABEL, *NUMBERS, *PLACES).repartition(n_partitions, key)
+        return cls(rows, key, encoder, counts, checkpoint(matrix.sortWithinPartitions(key)), n_partitions)
+
+    @cached_property
+    def cells(self) -> Cells:
+        """The cells whose ranges end at the exact quantiles of these rows."""
+        ranks = [-(-step * self.encoder.n_rows // N_RANGES) for step in range(1, N_RANGES)]
+        _, quantiles = column_order_statistics(self.matrix, NUMBERS, lambda sizes: dict.fromkeys(sizes, ranks))
+        thresholds = {name: sorted({found.value for found in quantiles[name]}) for name in NUMBERS}
+        return Cells(thresholds, list(self.encoder.block_sizes.values()))

@@ -1,44 +1,25 @@
-"""Growing decision trees and random forests with MLlib, and cutting them back.
+"""Decision trees and random forests: their settings, and cutting grown trees back.
 
-MLlib has no minimum number of rows for splitting a node. But a tree grows greedily from the top, so turning
-its small nodes into leaves afterwards gives the very tree that such a minimum would have given. The same holds
-for a lower depth limit, which lets one fit serve many settings of a grid search.
+A tree grows greedily from the top, so turning its deep or small nodes into leaves afterwards gives the very tree
+that stricter limits would have given. That lets one fit serve many settings of a grid search.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dealsieve.features import LABEL
 from dealsieve.models.forest import Forest
-from dealsieve.models.training_set import TrainingSet
+from dealsieve.models.growing import NO_FOLD, GrowingTree, TreePlan, grow_trees
+from dealsieve.models.training_set import Cells, TrainingSet
 from dealsieve.operators.encoding import Encoder
+from dealsieve.operators.ordering import top_rows
 from dealsieve.policy import SEED
-from dealsieve.session import MAX_CONCURRENT_STEPS, concurrently, small_table
-from dealsieve.sources.storage import scratch_folder
-
-# Per criterion: MLlib's learner, its impurity, and a node's weight in terms of the statistics that it saves.
-LEARNERS = {
-    "gini": (RandomForestRegressor, "variance", "impurityStats[0]"),
-    "entropy": (RandomForestClassifier, "entropy", "impurityStats[0] + positive_weight"),
-}
-SAVED_NODES_SCHEMA = """
-    treeID int,
-    nodeData struct<
-        id: int, impurityStats: array<double>, rawCount: bigint, gain: double, leftChild: int, rightChild: int,
-        split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>
-    >"""
-
-# The memory in which a task may gather split statistics. With this much, a level of a forest takes one pass.
-STATISTICS_MEMORY_MB = 512
+from dealsieve.session import small_table
 
 # Leaves with the same mix of labels must tie, whatever the order in which their weights were added.
 PROBABILITY_DIGITS = 12
@@ -48,13 +29,15 @@ PROBABILITY_DIGITS = 12
 class FittedForest(Forest):
     """A forest fresh from training, which also knows the share of the impurity decrease due to each input."""
 
-    importances: Mapping[str, float]
+    encoder: Encoder
+    importances: Mapping[int, float]
 
     def top_inputs(self, spark: SparkSession, n: int) -> DataFrame:
         """The `n` most important inputs; ties go by name."""
-        by_importance = sorted(self.importances.items(), key=lambda entry: (-entry[1], entry[0]))
-        lines = [(rank, name, importance) for rank, (name, importance) in enumerate(by_importance[:n], 1)]
-        return small_table(spark, lines, "importance_rank int, input_name string, importance double")
+        used = small_table(spark, self.importances.items(), "input_index int, importance double")
+        named = self.encoder.layout.table.join(F.broadcast(used), "input_index", "left").fillna(0.0, "importance")
+        best = top_rows(named, [], [F.desc("importance"), "input_name"], n, "importance_rank")
+        return best.select("importance_rank", "input_name", "importance")
 
 
 @dataclass(frozen=True)
@@ -75,7 +58,7 @@ class TreeSettings:
 
     @property
     def inputs_per_split(self) -> str:
-        """How many inputs are tried for each split, in MLlib's words."""
+        """How many inputs are tried for each split."""
         return "sqrt" if self.n_trees > 1 else "all"
 
     def params(self) -> dict[str, object]:
@@ -91,10 +74,15 @@ class TreeSettings:
             "random_state": self.seed,
         }
 
+    def plans(self, label_counts: Mapping[int, int], held_out_fold: int = NO_FOLD) -> list[TreePlan]:
+        """The plan of each tree. Row limits count the distinct rows of a tree's own sample."""
+        limits = self.criterion, self.max_depth, self.min_leaf_rows, self.min_split_rows
+        seeds = [(self.seed, tree) for tree in range(self.n_trees)] if self.n_trees > 1 else [None]
+        return [TreePlan(*limits, label_counts, seed, held_out_fold) for seed in seeds]
+
     def fit(self, training: TrainingSet) -> FittedForest:
-        """Grow the trees on the cluster and cut them back to these settings."""
-        n_fits = min(self.n_trees, training.room_for_fits, MAX_CONCURRENT_STEPS)
-        return GrownTrees.grow(training.matrix, self, n_fits).cut(self).to_forest(training.encoder)
+        """Grow the trees on the cluster."""
+        return GrownTrees.grow(training, self).to_forest(training.encoder)
 
 
 PRODUCTION_FOREST = TreeSettings(n_trees=100)
@@ -102,7 +90,7 @@ PRODUCTION_FOREST = TreeSettings(n_trees=100)
 
 @dataclass(frozen=True)
 class GrownTrees:
-    """The nodes of some trees, each tree in pre-order; their number is bounded by the depth, not by the data.
+    """The nodes of some trees, each tree from its root; their number is bounded by the depth, not by the data.
 
     Columns are `tree`, `left` and `right` (row numbers, -1 in a leaf), `input`, `threshold`, `n_rows`,
     `weight`, `probability` and `gain`.
@@ -111,39 +99,33 @@ class GrownTrees:
     nodes: pd.DataFrame
 
     @classmethod
-    def grow(cls, matrix: DataFrame, settings: TreeSettings, n_fits: int = 1) -> "GrownTrees":
-        """Fit with all settings but `min_split_rows`, sharing the trees out over `n_fits` fits that run at once.
-
-        MLlib merges sibling leaves that predict the same, which in a classifier loses the difference between
-        their probabilities. On 0/1 labels the variance is half the Gini impurity, so a regressor makes the same
-        splits and keeps those leaves. Entropy has no such twin, and its trees come with them merged.
-        """
-        learner, impurity, weight = LEARNERS[settings.criterion]
-
-        def fit(trees: np.ndarray) -> pd.DataFrame:
-            estimator = learner(
-                labelCol=LABEL,
-                weightCol="weight",
-                impurity=impurity,
-                numTrees=len(trees),
-                bootstrap=settings.n_trees > 1,
-                featureSubsetStrategy=settings.inputs_per_split,
-                maxDepth=settings.max_depth,
-                minInstancesPerNode=settings.min_leaf_rows,
-                seed=settings.seed + int(trees[0]),
-                cacheNodeIds=settings.n_trees > 1,
-                checkpointInterval=-1,
-                maxMemoryInMB=STATISTICS_MEMORY_MB,
-            )
-            fitted = _read_nodes(matrix.sparkSession, estimator.fit(matrix), weight)
-            return fitted.assign(tree=trees[fitted.tree])
-
-        shares = np.array_split(np.arange(settings.n_trees), n_fits)
-        parts = concurrently(matrix.sparkSession, *(partial(fit, trees) for trees in shares))
-        nodes = pd.concat(parts).sort_values(["tree", "id"], ignore_index=True)
-        root = nodes.index - nodes.pop("id")
-        children = {side: np.where(nodes[side] < 0, -1, nodes[side] + root) for side in ("left", "right")}
-        return cls(nodes.assign(**children))
+    def grow(cls, training: TrainingSet, settings: TreeSettings) -> "GrownTrees":
+        """Fit on all rows of `training`."""
+        return cls.of(grow_trees(training, settings.plans(training.label_counts)), training.cells)
+
+    @classmethod
+    def of(cls, trees: Sequence[GrowingTree], cells: Cells) -> "GrownTrees":
+        """The nodes of finished trees, with the `cells` that they split at turned into inputs and thresholds."""
+        tables, root = [], 0
+        for number, tree in enumerate(trees):
+            weights = tree.plan.weights(tree.counts)
+            weight = weights.sum(axis=0)
+            # A tree whose sample came out empty knows only that the classes weigh the same.
+            probability = np.divide(weights[1], weight, out=np.full(len(weight), 0.5), where=weight > 0)
+            columns = {
+                "tree": number,
+                "left": np.where(tree.left < 0, -1, root + tree.left),
+                "right": np.where(tree.left < 0, -1, root + tree.left + 1),
+                "input": cells.input[tree.cell],
+                "threshold": cells.threshold[tree.cell],
+                "n_rows": tree.counts[:2].sum(axis=0),
+                "weight": weight,
+                "probability": probability.round(PROBABILITY_DIGITS),
+                "gain": tree.gain,
+            }
+            tables.append(pd.DataFrame(columns))
+            root += len(weight)
+        return cls(pd.concat(tables, ignore_index=True))
 
     def cut(self, settings: TreeSettings) -> "GrownTrees":
         """These trees with every node that is too deep or too small for `settings` turned into a leaf."""
@@ -154,16 +136,22 @@ class GrownTrees:
 
     def probabilities_after_cut(self, settings: TreeSettings) -> np.ndarray:
         """For each node, the probability that rows ending there get once the trees are cut to `settings`."""
-        kept, _ = self._surviving(settings)
-        # In pre-order, a removed node comes after the new leaf above it and before any other node that is kept.
-        return self.nodes.probability.to_numpy()[kept][np.cumsum(kept) - 1]
+        _, splits = self._surviving(settings)
+        children, probabilities = self.nodes[["left", "right"]].to_numpy(), self.nodes.probability.to_numpy(copy=True)
+        level = self._roots()
+        while len(parents := level[children[level, 0] >= 0]):
+            undone = parents[~splits[parents]]
+            probabilities[children[undone]] = probabilities[undone, None]
+            level = children[parents].ravel()
+        return probabilities
 
     def to_forest(self, encoder: Encoder) -> FittedForest:
         """These trees in the form that scoring uses, with their inputs named by the `encoder` they were fitted on."""
-        nodes, inputs = self.nodes, encoder.inputs
+        nodes = self.nodes
         is_leaf = (nodes.left < 0).to_numpy()
         roots = self._roots()
-        tested = inputs.take(pa.array(nodes.input.to_numpy(), mask=is_leaf))
+        used = np.unique(nodes.input[~is_leaf])
+        tested = encoder.describe(used.tolist()).take(pa.array(np.searchsorted(used, nodes.input), mask=is_leaf))
         fields = {
             "feature": tested["feature"].combine_chunks(),
             "category": tested["category"].combine_chunks(),
@@ -173,8 +161,7 @@ class GrownTrees:
             "probability": pa.array(nodes.probability.to_numpy(), mask=~is_leaf),
         }
         trees = pa.ListArray.from_arrays([*roots, len(nodes)], pa.record_batch(fields).to_struct_array())
-        importances = self._importances().reindex(range(len(inputs)), fill_value=0.0)
-        return FittedForest(trees, dict(zip(inputs["input_name"].to_pylist(), importances, strict=True)))
+        return FittedForest(trees, encoder, self._importances().to_dict())
 
     def _roots(self) -> np.ndarray:
         return np.flatnonzero(~self.nodes.tree.duplicated())
@@ -198,27 +185,3 @@ class GrownTrees:
         decrease = splits.gain * splits.weight
         shares = (decrease / decrease.groupby(splits.tree).transform("sum")).groupby(splits.input).sum()
         return shares / shares.sum()
-
-
-def _read_nodes(spark: SparkSession, model: MLWritable, weight: str) -> pd.DataFrame:
-    """A model's nodes, by way of its saved form, which alone gives their sizes and label statistics."""
-    with scratch_folder(spark) as folder:
-        model.write().session(spark).save(f"{folder}/model")
-        saved = spark.read.schema(SAVED_NODES_SCHEMA).parquet(f"{folder}/model/data")
-        flat = saved.selectExpr("treeID", "nodeData.*").selectExpr(
-            "treeID AS tree",
-            "id",
-            "leftChild AS `left`",
-            "rightChild AS `right`",
-            "split.featureIndex AS input",
-            "get(split.leftCategoriesOrThreshold, 0) AS threshold",
-            "rawCount AS n_rows",
-            "coalesce(get(impurityStats, 1), 0) AS positive_weight",
-            f"{weight} AS weight",
-            "gain",
-        )
-        nodes = flat.toArrow().to_pandas()
-    # A tree whose bootstrap sample came out empty knows only that the classes weigh the same.
-    shares = (nodes.pop("positive_weight") / nodes.weight).fillna(0.5)
-    nodes["probability"] = shares.clip(0, 1).round(PROBABILITY_DIGITS)
-    return nodes

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from dealsieve.session import concurrently, small_table
 
 MEDIANS_SCHEMA = "feature string, n_values bigint, n_missing bigint, median_value double"
 LAYOUT_SCHEMA = "input_index int, input_name string, feature string, category string, n_rows bigint"
+PLACES = tuple(f"_{name}_place" for name in CATEGORIES)
 
 
 def with_defaults(rows: DataFrame, defaults: Mapping[str, object] = DEFAULTS) -> DataFrame:
@@ -131,30 +133,49 @@ class Encoder:
         """The length of the input vector."""
         return len(NUMBERS) + sum(self.block_sizes.values())
 
-    @cached_property
-    def inputs(self) -> pa.Table:
-        """Name, feature and category of each input, in order: as much local data as a model has weights."""
-        return self.layout.table.toArrow().sort_by("input_index")
+    def describe(self, indices: Sequence[int]) -> pa.Table:
+        """Feature and category of a few inputs, given by their distinct indices in ascending order."""
+        wanted = small_table(self.layout.table.sparkSession, zip(indices), "input_index int")
+        return self.layout.table.join(F.broadcast(wanted), "input_index").toArrow().sort_by("input_index")
 
     def impute(self, rows: DataFrame) -> DataFrame:
         """Fill the numeric gaps of `rows` with the training medians."""
         return with_medians(rows, self.medians)
 
+    def with_places(self, rows: DataFrame) -> DataFrame:
+        """Impute, then add `PLACES`: where each category's value stands among its training values, else null."""
+        rows, start = self.impute(rows), len(NUMBERS)
+        for (name, size), place in zip(self.block_sizes.items(), PLACES, strict=True):
+            block = self.layout.table.where(f"feature = '{name}'")
+            places = block.selectExpr(f"category AS {name}", f"input_index - {start} AS {place}")
+            rows = self.layout.part(places).attach(rows, name)
+            start += size
+        return rows
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Impute, then add `inputs` and `n_unseen`, the number of category values that training lacked.
 
         A null or unseen value leaves its category's indicators all 0.
         """
-        rows, start = self.impute(rows), len(NUMBERS)
-        for name, size in self.block_sizes.items():
-            block = self.layout.table.where(f"feature = '{name}'")
-            places = block.selectExpr(f"category AS {name}", f"input_index - {start} AS _{name}_place")
-            rows = self.layout.part(places).attach(rows, name)
-            start += size
-        inputs = _input_vector([(F.col(f"_{name}_place"), size) for name, size in self.block_sizes.items()])
-        n_unseen = F.expr(" + ".join(f"int({name} IS NOT NULL AND _{name}_place IS NULL)" for name in CATEGORIES))
-        encoded = rows.withColumns({"inputs": inputs, "n_unseen": n_unseen})
-        return encoded.drop(*(f"_{name}_place" for name in CATEGORIES))
+        inputs = _input_vector(list(zip(map(F.col, PLACES), self.block_sizes.values(), strict=True)))
+        unseen = map("int({} IS NOT NULL AND {} IS NULL)".format, CATEGORIES, PLACES)
+        added = {"inputs": inputs, "n_unseen": F.expr(" + ".join(unseen))}
+        return self.with_places(rows).withColumns(added).drop(*PLACES)
+
+    def with_vector(self, placed: DataFrame) -> DataFrame:
+        """Add to rows from `with_places` the same inputs as `features`, a vector that holds only those not 0."""
+        blocks = {place: size for place, size in zip(PLACES, self.block_sizes.values(), strict=True) if size}
+        indicators = [f"{place}_indicators" for place in blocks]
+        # A missing value takes one more place, which the encoder drops. The stated sizes spare it a scan.
+        coded = [
+            F.coalesce(place, F.lit(size)).alias(place, metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}})
+            for place, size in blocks.items()
+        ]
+        rows = placed.select(*(f"`{name}`" for name in placed.columns if name not in PLACES), *coded)
+        if blocks:
+            rows = OneHotEncoder(inputCols=list(blocks), outputCols=indicators).fit(rows).transform(rows)
+        assembler = VectorAssembler(inputCols=[*NUMBERS, *indicators], outputCol="features")
+        return assembler.transform(rows).drop(*blocks, *indicators)
 
 
 def _input_vector(blocks: Sequence[tuple[Column, int]]) -> Column:

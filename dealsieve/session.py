@@ -1,9 +1,11 @@
 """The Spark session, and the few ways in which jobs keep or share intermediate results."""
 
+import os
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -45,6 +47,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def expose_library(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this library. A cluster gets it by `--py-files`."""
+    context = spark.sparkContext
+    root = str(Path(__file__).resolve().parents[1])
+    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if context.master.startswith("local") and root not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder, where the loss of an executor can't harm them."""
     shared_folder(rows.sparkSession)

@@ -1,21 +1,27 @@
 """Fitted models do what their settings say, learn from train rows alone, and hold up on held-out rows."""
 
+import math
 from collections import Counter, defaultdict
 from dataclasses import replace
+from itertools import product
 from statistics import fmean
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
+from dealsieve.features import DEFAULTS, NUMBERS
 from dealsieve.models.forest import Forest
 from dealsieve.models.grid_search import TREE_GRID, tune_tree
 from dealsieve.models.logistic import LogisticSettings
 from dealsieve.models.package import Package
-from dealsieve.models.trees import GrownTrees, TreeSettings
-from dealsieve.operators.splits import balanced_weight, fold_number, label_counts
+from dealsieve.models.training_set import TrainingSet
+from dealsieve.models.trees import PRODUCTION_FOREST, GrownTrees, TreeSettings
+from dealsieve.operators.splits import fold_number
 from dealsieve.plans import training
-from dealsieve.plans.inputs import startup_holdout
+from dealsieve.plans.inputs import labelled_startups, startup_holdout
 from tests import brute_force
 from tests.brute_force import Encoding
 from tests.helpers import assert_same_rows, read_csv, read_json, read_rows, rows_of, write_table
@@ -32,6 +38,38 @@ def in_split(rows, split):
     return [row for row in rows if row["split"] == split]
 
 
+def plain_tree(train_rows, fitting_rows, settings):
+    """A tree grown by recursion, trying every indicator and the 31 quantiles of every number; returns its scorer."""
+    encoding, totals = Encoding(train_rows), Counter(row["high_traction"] for row in fitting_rows)
+    columns = np.sort([encoding.inputs(row) for row in train_rows], axis=0).T
+    ranks = [math.ceil(step * len(train_rows) / 32) - 1 for step in range(1, 32)]
+    cuts = [sorted(set(column[ranks])) if index < len(NUMBERS) else [0.5] for index, column in enumerate(columns)]
+
+    def impurity(labels):
+        weights = [(labels == label).sum() / totals[label] for label in (0, 1)]
+        shares = [weight / sum(weights) for weight in weights if weight]
+        return sum(weights) * sum(p * (1 - p if settings.criterion == "gini" else -math.log2(p)) for p in shares)
+
+    def grow(inputs, labels, depth):
+        best, least = None, impurity(labels)
+        if depth < settings.max_depth and len(labels) >= settings.min_split_rows:
+            for index, cut in ((index, cut) for index, own in enumerate(cuts) for cut in own):
+                low = inputs[:, index] <= cut
+                if min(low.sum(), (~low).sum()) >= settings.min_leaf_rows:
+                    if (after := impurity(labels[low]) + impurity(labels[~low])) < least - 1e-13:
+                        best, least = (index, cut, low), after
+        if not best:
+            share = round(fmean(labels, [1 / totals[label] for label in labels]), 12)
+            return lambda values: share
+        index, cut, low = best
+        left, right = (grow(inputs[side], labels[side], depth + 1) for side in (low, ~low))
+        return lambda values: left(values) if values[index] <= cut else right(values)
+
+    inputs, labels = map(np.array, zip(*((encoding.inputs(row), row["high_traction"]) for row in fitting_rows)))
+    root = grow(inputs, labels, 0)
+    return lambda row: root(encoding.inputs(row))
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_logistic_coefficients_reach_the_minimum_that_newton_steps_find(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -98,9 +136,59 @@ def test_tree_keeps_its_size_limits_and_gives_weighted_leaf_shares(spark, sample
     assert brute_force.auc(in_split(scores, "val")) >= 0.52
 
 
+@pytest.mark.parametrize("criterion", ["gini", "entropy"])
+def test_a_tree_equals_one_grown_by_plain_recursion(holdout, criterion):
+    settings = TreeSettings(criterion, max_depth=7, min_leaf_rows=10, min_split_rows=25)
+    rows = rows_of(Package.train(holdout.training, settings).score(holdout.training.rows))
+    predict = plain_tree(rows, rows, settings)
+    assert [row["probability"] for row in rows] == pytest.approx([predict(row) for row in rows])
+
+
+@pytest.mark.parametrize("criterion", ["gini", "entropy"])
+def test_sibling_leaves_of_one_class_keep_their_own_probabilities(spark, tmp_path, criterion):
+    positives = {0.1: 1, 0.2: 4, 0.9: 10}
+    rows = [{"pmf_score": score, "high_traction": int(row < n)} for score, n in positives.items() for row in range(10)]
+    write_table(tmp_path, "startups", (row | {"startup_id": key} for key, row in enumerate(rows)))
+    training_set = TrainingSet.prepare(labelled_startups(spark, tmp_path), "startup_id")
+    scores = Package.train(training_set, TreeSettings(criterion, 2, 1, 2)).score(training_set.rows)
+    assert dict(scores.select("pmf_score", "probability").collect()) == {0.1: 0.1, 0.2: 0.4, 0.9: 1.0}
+
+
+def test_every_tree_of_the_production_forest_keeps_its_row_limits(spark, sample_dir, tmp_path):
+    training_set = startup_holdout(spark, sample_dir).training
+    Package.train(training_set, PRODUCTION_FOREST).save(spark, tmp_path)
+    rows = training_set.encoder.impute(training_set.rows).toArrow()
+    columns = {name: rows[name].to_numpy() for name in rows.column_names}
+
+    def check(nodes, position, reached, depth):
+        node = nodes[position]
+        assert len(reached) >= (20 if node["feature"] is None else 50) and depth <= 10
+        if node["feature"] is not None:
+            values = columns[node["feature"]][reached]
+            low = (values if node["category"] is None else values == node["category"]) <= node["threshold"]
+            check(nodes, node["left_child"], reached[low], depth + 1)
+            check(nodes, node["right_child"], reached[~low], depth + 1)
+
+    trees = read_rows(tmp_path, "forest_trees")
+    assert len(trees) == 100 and sum(len(tree["nodes"]) for tree in trees) > 5000
+    for tree in trees:
+        check(tree["nodes"], 0, np.arange(len(rows)), 0)
+
+
+def test_models_fit_with_more_than_a_hundred_thousand_inputs(spark):
+    columns = {name: F.lit(value) for name, value in DEFAULTS.items()}
+    columns |= {"sector": F.expr("string(id)"), "pmf_score": F.expr("id % 2"), "high_traction": F.expr("int(id % 2)")}
+    training_set = TrainingSet.prepare(spark.range(100_001).withColumns(columns), "id")
+    vector = training_set.encoder.with_vector(training_set.matrix).select(F.unwrap_udt("features")).first()[0]
+    assert vector["size"] == 17 + 100_001 + 4 and len(vector["values"]) <= 22
+    for settings in (LogisticSettings(max_iter=5), TreeSettings()):
+        scores = Package.train(training_set, settings).score(training_set.rows)
+        assert scores.where("int(probability >= 0.5) <> high_traction").isEmpty()
+
+
 def test_cutting_a_deep_tree_back_equals_growing_a_shallow_one(holdout):
     shallow = TreeSettings(max_depth=3, min_leaf_rows=10, min_split_rows=0)
-    cut_back = GrownTrees.grow(holdout.training.matrix, replace(shallow, max_depth=9)).cut(shallow)
+    cut_back = GrownTrees.grow(holdout.training, replace(shallow, max_depth=9)).cut(shallow)
     grown = shallow.fit(holdout.training)
     assert cut_back.to_forest(holdout.training.encoder).trees.to_pylist() == grown.trees.to_pylist()
 
@@ -113,17 +201,12 @@ def test_grid_search_equals_scoring_each_candidate_on_each_fold(holdout):
     rows = rows_of(holdout.training.encoder.impute(holdout.training.rows).withColumn("fold", fold))
 
     areas = defaultdict(list)
-    for criterion in grid["criterion"]:
-        for held_out in range(2):
-            fitting = holdout.training.matrix.where(fold != held_out)
-            fitting = fitting.withColumn("weight", balanced_weight(label_counts(fitting)))
-            deep = GrownTrees.grow(fitting, TreeSettings(criterion, 4, 10))
-            for line in (line for line in results if line.criterion == criterion):
-                (nodes,) = deep.cut(TreeSettings(*line[:4])).to_forest(holdout.training.encoder).trees.to_pylist()
-                scored = [row | nodes[brute_force.leaf_reached(nodes, row)] for row in rows]
-                for is_held_out in (True, False):
-                    part = [row for row in scored if (row["fold"] == held_out) == is_held_out]
-                    areas[line, is_held_out].append(brute_force.auc(part, label="high_traction"))
+    for line, held_out in product(results, range(2)):
+        predict = plain_tree(rows, [row for row in rows if row["fold"] != held_out], TreeSettings(*line[:4]))
+        scored = [row | {"probability": predict(row)} for row in rows]
+        for is_held_out in (True, False):
+            part = [row for row in scored if (row["fold"] == held_out) == is_held_out]
+            areas[line, is_held_out].append(brute_force.auc(part, label="high_traction"))
 
     for line in results:
         assert line[4:6] == pytest.approx((fmean(areas[line, True]), fmean(areas[line, False])))
@@ -167,6 +250,14 @@ def test_a_forest_on_several_partitions_repeats_exactly_and_has_distinct_trees(s
     assert len({str(nodes) for nodes in trees}) == SMALL_FOREST.n_trees
 
 
+def test_a_forest_is_the_same_for_any_number_of_cores_and_partitions(spark, holdout, small_dir, monkeypatch):
+    trees = SMALL_FOREST.fit(holdout.training).trees.to_pylist()
+    monkeypatch.setattr("dealsieve.models.training_set.MAX_PARTITION_ROWS", 150)
+    for n_cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        assert SMALL_FOREST.fit(startup_holdout(spark, small_dir).training).trees.to_pylist() == trees
+
+
 def test_a_package_whose_replacement_was_stopped_does_not_load(spark, holdout, tmp_path, monkeypatch):
     package = Package.train(holdout.training, TreeSettings(max_depth=1))
     package.save(spark, tmp_path)
