@@ -52,15 +52,20 @@ def label_first_applications(applications: DataFrame, reports: DataFrame) -> Dat
     return first.join(labels, "company_id", "left").fillna(UNKNOWN_LABEL, [LABEL])
 
 
-def relabelled_log_rows(log: DataFrame, reports: DataFrame) -> DataFrame:
-    """The log rows whose label the reports change, with the new label and `label_change`.
+def known_outcomes(reports: DataFrame) -> Lookup:
+    """The companies whose latest report settles their label, with that `outcome` and its `report_id`."""
+    known = company_labels(reports).where(is_label(LABEL))
+    return Lookup.of(known.select("company_id", "report_id", F.col(LABEL).alias("outcome")))
 
-    That is `corrected` where a known label was wrong, and `filled` where none was known.
+
+def with_outcomes(log: DataFrame, outcomes: Lookup) -> DataFrame:
+    """The log with the labels that `known_outcomes` gives, their `report_id`, and `label_change`.
+
+    That is `corrected` where a known label was wrong, `filled` where none was known, and otherwise `kept`.
     """
-    known = company_labels(reports).where(is_label(LABEL)).select("company_id", F.col(LABEL).alias("outcome"))
-    changed = Lookup.of(known).attach(log, "company_id").where(f"outcome IS NOT NULL AND NOT outcome <=> {LABEL}")
-    change = F.when(is_label(LABEL), "corrected").otherwise("filled")
-    return changed.withColumns({"label_change": change, LABEL: F.col("outcome")}).select(*log.columns, "label_change")
+    label = F.coalesce("outcome", LABEL)
+    change = F.when(label.eqNullSafe(F.col(LABEL)), "kept").when(is_label(LABEL), "corrected").otherwise("filled")
+    return outcomes.attach(log, "company_id").withColumns({"label_change": change, LABEL: label}).drop("outcome")
 
 
 def _team_at_pitch() -> Column:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealsieve.features import LABEL
-from dealsieve.operators.outcomes import relabelled_log_rows, summarize_reports
+from dealsieve.operators.outcomes import summarize_reports
 from dealsieve.operators.profile import table_profile
-from dealsieve.session import cached
+from dealsieve.plans.labelling import merge_labels
+from dealsieve.session import cached, checkpoint
 from dealsieve.sources import storage
-from dealsieve.sources.csv_lines import parse_deliveries, parse_files, parse_log_lines
+from dealsieve.sources.csv_lines import parse_deliveries, parse_files, parse_log_lines, parse_records
 from dealsieve.sources.output import Output
 from dealsieve.sources.requests import accepted_requests, check_requests, rejected_requests
 from dealsieve.sources.stored import StoredTable
@@ -20,7 +20,8 @@ def import_csv_files(
     """Turn a CSV file, or a folder of them with one header, into the input table `table` for the other jobs.
 
     Columns are matched by name, and those that the files lack are null. Without an id column, a row's id is its
-    line number. Lines that can't be read go to `rejected_<table>` with a reason.
+    line number. Lines that can't be read go to `rejected_<table>` with a reason. For files whose quoted fields
+    hold line breaks, use `load_company_files`.
     """
     output = Output(spark, output_dir)
     with cached(parse_files(spark, csv_path, TABLES[table])) as lines:
@@ -29,6 +30,21 @@ def import_csv_files(
         return output.table(table, lines.where("reason IS NULL").selectExpr(*TABLES[table]))
 
 
+def load_company_files(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:
+    """Load CSV files whose quoted fields may hold line breaks, commas and quotes as the table `startups`.
+
+    Each file has a header, then the id, the 22 features and the label of each company. Records that can't be read
+    go to `rejected_startups` with a reason. Reports the rows, their positive rate and their missing cells.
+    """
+    output = Output(spark, output_dir)
+    with cached(parse_records(spark, csv_path, TABLES["startups"])) as records:
+        rejected = records.where("reason IS NOT NULL").select("file_name", "line_text", "reason")
+        output.table("rejected_startups", rejected)
+        companies = output.table("startups", records.where("reason IS NULL").selectExpr(*TABLES["startups"]))
+    output.report("load_profile", table_profile(companies, list(COMPANY_RECORD)))
+    return companies
+
+
 def ingest_startup_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load CSV deliveries of labelled companies into a typed table, and set bad lines aside.
 
@@ -48,12 +64,13 @@ def ingest_startup_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
 def validate_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check raw scoring requests against the request schema, and list every fault of each.
 
-    Writes the typed `accepted_requests` and, with body and reasons, `rejected_requests`.
+    Writes the typed `accepted_requests`, and adds the others to `rejected_requests` with body and reasons.
     """
     output = Output(spark, output_dir)
     with cached(check_requests(read_table(spark, data_dir, "score_requests"))) as checked:
         accepted = output.table("accepted_requests", accepted_requests(checked))
-        rejected = output.table("rejected_requests", rejected_requests(checked))
+        output.append_new("rejected_requests", rejected_requests(checked), ["request_id"])
+        rejected = checkpoint(rejected_requests(checked).select("request_id", "reasons"))
     valid = accepted.selectExpr("request_id", "true AS is_valid", "CAST(array() AS array<string>) AS reasons")
     return valid.unionByName(rejected.selectExpr("request_id", "false AS is_valid", "reasons"))
 
@@ -81,16 +98,13 @@ def outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_outcomes_into_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Update the labels in the stored `prediction_log` with the outcomes that companies reported.
 
-    The rows that this run changes are also kept in `label_changes`, and only weeks that hold such rows are
-    rewritten. Returns every log row with its label and whether that was `kept`, `filled` or `corrected`.
+    Only weeks with a change are rewritten, and `label_changes` keeps every change ever made. Returns and writes
+    `merged_labels`: every log row with its label, and whether this run `kept`, `filled` or `corrected` it.
+    Streams that follow the log count it afresh on their next start.
     """
     output = Output(spark, output_dir)
     reports = read_table(spark, data_dir, "outcomes")
-    log = _stored_log(output, data_dir)
-    changes = output.table("label_changes", relabelled_log_rows(log.read(), reports))
-    log.upsert(changes.drop("label_change"))
-    merged = log.read().join(changes.select("log_id", "label_change"), "log_id", "left").fillna("kept", "label_change")
-    return merged.select("log_id", "company_id", "ts", "prediction", LABEL, "label_change")
+    return merge_labels(_stored_log(output, data_dir), reports, output)
 
 
 def _stored_log(output: Output, data_dir: str) -> StoredTable:

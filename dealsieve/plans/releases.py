@@ -93,7 +93,7 @@ def release_and_score(
     """Train, package, smoke-test and publish a new forest, then answer all waiting requests with it.
 
     If the saved package fails its test, the job raises and the earlier model stays live. Answers go to
-    `release_responses`, and invalid requests to `rejected_requests`.
+    `release_responses`, and invalid requests are added to `rejected_requests`.
     """
     output = Output(spark, output_dir)
     store = ModelStore(output)
@@ -103,7 +103,7 @@ def release_and_score(
     smoke_test(spark, package)
     store.publish(package)
     with cached(check_requests(requests)) as checked:
-        output.table("rejected_requests", rejected_requests(checked))
+        output.append_new("rejected_requests", rejected_requests(checked), ["request_id"])
         answers = with_answers(package, accepted_requests(checked))
         return output.table("release_responses", answers.select("request_id", *ANSWER_COLUMNS))
 

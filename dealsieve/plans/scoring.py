@@ -28,12 +28,13 @@ def score_request_batch(
     """Answer a batch of raw scoring requests: decision, probability, confidence band and review flag.
 
     Writes one row per request to `responses`. An invalid request gets the status `rejected` and no answer
-    there, and is kept in `rejected_requests` with its reasons.
+    there, and is added to `rejected_requests` with its reasons.
     """
     output = Output(spark, output_dir)
     model = load_deployed(spark, model_dir or data_dir)
     with cached(check_requests(read_table(spark, data_dir, "score_requests"))) as checked:
-        rejected = output.table("rejected_requests", rejected_requests(checked))
+        rejected = rejected_requests(checked)
+        output.append_new("rejected_requests", rejected, ["request_id"])
         answers = with_answers(model, accepted_requests(checked))
         responses = [
             answers.selectExpr("request_id", "'scored' AS status", *ANSWER_COLUMNS),
@@ -49,14 +50,14 @@ def score_and_log_applicants(
 
     The log lies in the subfolder `applications`, with application ids as log ids, and is returned whole.
     Applications that it already holds are neither scored nor logged again. Those that break the request bounds
-    even when filled go to `refused_applications`.
+    even when filled are added to `refused_applications`.
     """
     output = Output(spark, output_dir)
     model = load_deployed(spark, model_dir or data_dir)
     applications = _screened(read_table(spark, data_dir, "applicants"))
     refused = applications.where("NOT in_bounds").select("application_id", "company_id", "out_of_bounds")
-    if n_refused := output.table("refused_applications", refused).count():
-        logger.warning("%d applications lie outside the request bounds and were not scored.", n_refused)
+    if n_refused := output.append_new("refused_applications", refused, ["application_id"]).read().count():
+        logger.warning("%d applications so far lie outside the request bounds and were not scored.", n_refused)
 
     log = output.prediction_log("applications")
     new = log.not_yet_stored(applications.where("in_bounds"), "application_id")

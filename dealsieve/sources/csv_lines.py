@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsieve.functions.text import (
@@ -15,6 +15,7 @@ from dealsieve.functions.text import (
 )
 from dealsieve.operators.ordering import earliest, ranked
 from dealsieve.operators.reshape import with_costly_column
+from dealsieve.sources.output import CSV_FORMAT
 from dealsieve.sources.tables import COMPANY_RECORD, LOG_RECORD
 
 FIELD_READERS = {
@@ -41,7 +42,26 @@ def parse_lines(lines: DataFrame, record: Mapping[str, str], null_words: Sequenc
     `line:empty`, `line:open_quote`, `line:field_count`, `line:header`, or `<column>:type` for a field that is
     not of its declared type.
     """
-    texts = F.transform(csv_fields(F.col("line_text")), lambda text: F.when(~text.isin(*null_words), text))
+    return _parse_fields(lines, csv_fields(F.col("line_text")), record, null_words)
+
+
+def parse_records(spark: SparkSession, path: str, record: Mapping[str, str]) -> DataFrame:
+    """Like `parse_lines` for files whose header names the columns of `record`, and whose records may span lines.
+
+    Only a reader that starts at the top of such a file knows where its records end, so each is one task.
+    """
+    schema = ", ".join(f"`{name}` string" for name in [*record, "_unread"])
+    options = {"multiLine": True, "enforceSchema": False, "columnNameOfCorruptRecord": "_unread"}
+    records = spark.read.options(**CSV_FORMAT, **options).csv(str(path), schema).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.coalesce("_unread", F.to_csv(F.struct(*record), {"escape": '"'})).alias("line_text"),
+        F.when(F.isnull("_unread"), F.array(*record)).otherwise(F.array()).alias("_fields"),
+    )
+    return _parse_fields(records, F.col("_fields"), record, DELIVERY_NULL_WORDS).drop("_fields")
+
+
+def _parse_fields(lines: DataFrame, fields: Column, record: Mapping[str, str], null_words: Sequence[str]) -> DataFrame:
+    texts = F.transform(fields, lambda text: F.when(~text.isin(*null_words), text))
     text_of = {name: f"get(_texts, {index})" for index, name in enumerate(record)}
 
     # Fields of one type are read as one array, which keeps the generated code small enough for the JIT compiler.

@@ -70,6 +70,16 @@ class Output:
         table.append_new(rows)
         return table
 
+    def append_requests(self, name: str, requests: DataFrame) -> StoredTable:
+        """Add new requests to a table of weeks. Copies share `received_at`, so only their own weeks are searched."""
+        table = self.request_table(name, requests.schema)
+        table.append_new(requests, in_own_partition=True)
+        return table
+
+    def request_table(self, name: str, schema: StructType) -> StoredTable:
+        """Open a table of requests, partitioned by the week in which they were received."""
+        return self.stored_table(name, schema, ["request_id"], utc_week_start("received_at").alias("week"))
+
     def csv(self, name: str, rows: DataFrame) -> None:
         """Write a folder of CSV files, each with a header."""
         rows.write.options(**CSV_FORMAT).csv(self.path(f"{name}.csv"), mode="overwrite")

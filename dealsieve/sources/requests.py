@@ -8,6 +8,8 @@ from dealsieve.operators.reshape import with_costly_column
 
 MALFORMED = "body:malformed"
 JSON_NUMBER = r"\A-?(0|[1-9]\d*+)(\.\d++)?([eE][+-]?\d++)?\z"
+STRING_START = r'"(?:[^"\\]++|\\.)*+'
+STRING_REST = r'(?:[^"\\]++|\\.)*+"?'
 STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unread')"
 )
@@ -19,16 +21,17 @@ def check_requests(requests: DataFrame) -> DataFrame:
     `reasons` is [`body:malformed`] unless the body is one well-formed JSON object. Otherwise it holds, in
     feature order, `<feature>:missing`, `<feature>:type` or `<feature>:range` for each feature at fault.
     All numbers are doubles, since JSON puts no limit on the size of a whole number.
-    Only invalid requests keep their `body`.
+    Only invalid requests keep their `body`, so dropping the copies afterwards shuffles little text.
     """
-    members = _with_members(requests.dropDuplicates(["request_id"]))
+    members = _with_members(requests)
     texts = (f"{_text(f'_members.{name}')} AS {name}" for name in CATEGORIES)
     typed = members.selectExpr("*", *texts, *(f"_members.{name}" for name in NUMBERS))
     faults = ", ".join(_fault(name) for name in FEATURES)
     reasons = F.expr(f"if(_members IS NULL, array('{MALFORMED}'), array_compact(array({faults})))")
     checked = with_costly_column(typed, "reasons", reasons)
     is_valid = F.size("reasons") == 0
-    return checked.withColumns({"is_valid": is_valid, "body": F.when(~is_valid, F.col("body"))}).drop("_members")
+    judged = checked.withColumns({"is_valid": is_valid, "body": F.when(~is_valid, F.col("body"))})
+    return judged.drop("_members").dropDuplicates(["request_id"])
 
 
 def accepted_requests(checked: DataFrame) -> DataFrame:
@@ -47,22 +50,25 @@ def rejected_requests(checked: DataFrame) -> DataFrame:
 def _with_members(requests: DataFrame) -> DataFrame:
     """Add `_members`, null for a malformed body: categories as variants, numbers as doubles, NaN if mistyped.
 
-    Variants remember their JSON type but are slow, so numbers are read as such only where plain reading fails.
+    Where plain reading fails, members are read as text instead, which can hold any JSON value. A colon put at
+    the start of each string value then tells the strings from all other types.
     """
-    converted = ", ".join(f"m.{name}" if name in CATEGORIES else f"{_number(f'm.{name}')} {name}" for name in FEATURES)
-    leniently = f"transform({_read_body('variant')}, m -> struct({converted}, m._stamp))"
-    return requests.selectExpr("*", f"coalesce(get({_read_body('double')}, 0), get({leniently}, 0)) AS _members")
+    marked = rf"""regexp_replace(body, r'({STRING_START}"\s*+(:)\s*+")({STRING_REST})|("{STRING_REST})', '$1$2$3$4')"""
+    converted = ", ".join(f"{(_variant if name in CATEGORIES else _number)(f'm.{name}')} {name}" for name in FEATURES)
+    leniently = f"transform({_read_body(marked, 'string', 'string')}, m -> struct({converted}, m._stamp))"
+    plainly = _read_body("body", "variant", "double")
+    return requests.selectExpr("*", f"coalesce(get({plainly}, 0), get({leniently}, 0)) AS _members")
 
 
-def _read_body(number_type: str) -> str:
+def _read_body(body: str, category_type: str, number_type: str) -> str:
     """SQL for an array that holds the body's members, and is empty unless the whole body could be read.
 
     Spark's JSON reader stops after the first value and ignores what follows. So the body is read as the first
     of a pair: the second, stamped with the body's hash, is reached only if nothing lies between them.
     """
     stamp = "string(xxhash64(body))"
-    wrapped = f"""concat('{{"pair":[', body, ',{{"_stamp":"', {stamp}, '"}}]}}')"""
-    members = ", ".join(f"{name}: {'variant' if name in CATEGORIES else number_type}" for name in FEATURES)
+    wrapped = f"""concat('{{"pair":[', {body}, ',{{"_stamp":"', {stamp}, '"}}]}}')"""
+    members = ", ".join(f"{name}: {category_type if name in CATEGORIES else number_type}" for name in FEATURES)
     parsed = f"from_json({wrapped}, 'pair array<struct<{members}, _stamp: string>>, unread string', {STRICT_JSON})"
     is_whole = f"j.unread IS NULL AND size(j.pair) = 2 AND j.pair[0] IS NOT NULL AND j.pair[1]._stamp = {stamp}"
     return f"transform(filter(array({parsed}), j -> {is_whole}), j -> j.pair[0])"
@@ -73,11 +79,17 @@ def _text(variant: str) -> str:
     return f"string(try_cast({variant} AS binary))"
 
 
-def _number(variant: str) -> str:
-    """SQL for a number, which may also come as true, false or a string holding just a number."""
-    return f"""CASE WHEN {_is_absent(variant)} THEN NULL
-                    WHEN {_text(variant)} NOT RLIKE r'{JSON_NUMBER}' THEN double('NaN')
-                    ELSE coalesce(try_cast({variant} AS double), double('NaN')) END"""
+def _variant(marked: str) -> str:
+    """SQL for a marked string as a variant. A value of any other type only has to be no string."""
+    return f"if(startswith({marked}, ':'), substr({marked}, 2)::variant, length({marked})::variant)"
+
+
+def _number(marked: str) -> str:
+    """SQL for a number, which may also come as true, false or a marked string holding just a number."""
+    content = f"if(startswith({marked}, ':'), substr({marked}, 2), {marked})"
+    return f"""CASE WHEN {content} RLIKE r'{JSON_NUMBER}' THEN double({content})
+                    WHEN {marked} IN ('true', 'false') THEN double({marked} = 'true')
+                    WHEN {marked} IS NOT NULL THEN double('NaN') END"""
 
 
 def _is_absent(variant: str) -> str:

@@ -51,20 +51,20 @@ class StoredTable:
         touched = partition.isin(values) | (partition.isNull() & F.lit(None in values))
         return self._load().where(touched).drop(*self._partition_names)
 
-    def not_yet_stored(self, rows: DataFrame, *keys: str) -> DataFrame:
+    def not_yet_stored(self, rows: DataFrame, *keys: str, in_own_partition: bool = False) -> DataFrame:
         """Those of `rows` whose key the table lacks; `keys` name it where its columns are called differently.
 
-        Only stored keys within the range of the new ones are read, which lets Parquet skip nearly all of a table
-        whose ids grow with time. A small batch is sent to those keys, so that none of them is shuffled.
+        Where a repeated key is sure to come with the same partition, `in_own_partition` looks nowhere else.
         """
         if not self._exists():
             return rows
         keys = list(keys or self.keys)
-        low, high, n_rows = rows.agg(F.min(keys[0]), F.max(keys[0]), F.count("*")).first()
-        known = self.read().select(*self.keys).toDF(*keys).where(F.col(keys[0]).between(low, high))
-        if n_rows <= MAX_BROADCAST_KEYS:
-            known = F.broadcast(known.join(F.broadcast(rows.select(*keys)), keys, "left_semi"))
-        return rows.join(known, keys, "left_anti")
+        stored = self.read_partitions_of(rows) if in_own_partition else self.read()
+        return rows.join(_with_keys_of(stored.select(*self.keys).toDF(*keys), rows, keys), keys, "left_anti")
+
+    def read_keys_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the partition and key of one of `rows`."""
+        return _with_keys_of(self.read_partitions_of(rows), rows, self.keys)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that have passed `not_yet_stored`."""
@@ -72,9 +72,9 @@ class StoredTable:
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         self._writer(self._laid_out(rows), "append").options(**attempt).parquet(self.path)
 
-    def append_new(self, rows: DataFrame) -> None:
+    def append_new(self, rows: DataFrame, in_own_partition: bool = False) -> None:
         """Add the rows whose key is not stored yet. `rows` must hold no key twice."""
-        self.append(self.not_yet_stored(rows))
+        self.append(self.not_yet_stored(rows, in_own_partition=in_own_partition))
 
     def upsert(self, rows: DataFrame, newest_by: Sequence[str] = ()) -> None:
         """Insert new keys and update known ones, rewriting only the partitions concerned.
@@ -95,14 +95,15 @@ class StoredTable:
         """Replace the partitions into which `rows` fall, with rows that a rerun can compute again."""
         self._publish(self._laid_out(rows))
 
-    def rewrite_partitions(self, rows: DataFrame) -> None:
+    def rewrite_partitions(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the partitions into which `rows` fall, with rows derived from this very table.
 
         Swapping partitions is not atomic, and a stop in the middle would lose their only copy. So the new
         content is staged first, and whoever uses the table next finishes a swap that is still pending.
+        Rows that come straight from their files need no `regroup`, and are then not shuffled.
         """
         with storage.scratch_folder(self.spark, self._staging) as staged:
-            self._writer(self._laid_out(rows), "append").parquet(staged)
+            self._writer(self._laid_out(rows, regroup), "append").parquet(staged)
             storage.write_text(self.spark, self._pending, posixpath.basename(staged))
             self._finish_pending_swap()
 
@@ -121,12 +122,12 @@ class StoredTable:
             self._publish(self._scan(storage.join(self._staging, staged)))
             storage.write_text(self.spark, self._pending, "")
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, regroup: bool = True) -> DataFrame:
         """The table's columns, null where `rows` lack one, with each partition in as many files as its size needs."""
         rows = rows.select("*", *self._partition)
         given = {name: f"`{name}`" for name in rows.columns}
         rows = rows.selectExpr(*(f"{given.get(name, 'NULL')}::{kind} AS `{name}`" for name, kind in self._empty.dtypes))
-        return rows.hint("rebalance", *self._partition_names) if self._partition else rows
+        return rows.hint("rebalance", *self._partition_names) if self._partition and regroup else rows
 
     def _publish(self, rows: DataFrame) -> None:
         self._writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
@@ -134,3 +135,14 @@ class StoredTable:
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         writer = rows.write.mode(mode)
         return writer.partitionBy(*self._partition_names) if self._partition else writer
+
+
+def _with_keys_of(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of `stored` whose key is among `rows`.
+
+    Only keys within the range of the batch are read, which lets Parquet skip nearly all of a table whose ids grow
+    with time. A small batch is sent to the stored rows, so that none of them is shuffled.
+    """
+    low, high, n_rows = rows.agg(F.min(keys[0]), F.max(keys[0]), F.count("*")).first()
+    wanted = F.broadcast(rows.select(*keys)) if n_rows <= MAX_BROADCAST_KEYS else rows.select(*keys)
+    return stored.where(F.col(keys[0]).between(low, high)).join(wanted, keys, "left_semi")

@@ -1,13 +1,21 @@
 """CSV deliveries and log batches: what is accepted, what is set aside, and that reruns add nothing."""
 
+import csv
 from datetime import UTC, datetime
+from unittest.mock import Mock
 
 import pytest
 
-from dealsieve.plans.ingestion import append_prediction_log, ingest_startup_csv, merge_outcomes_into_log
+from dealsieve.plans.ingestion import (
+    append_prediction_log,
+    ingest_startup_csv,
+    load_company_files,
+    merge_outcomes_into_log,
+)
 from dealsieve.plans.ingestion_sql import MERGE_OUTCOMES_INTO_LOG
 from dealsieve.sources.csv_lines import DELIVERY_NULL_WORDS
-from dealsieve.sources.tables import COMPANY_RECORD, LOG_RECORD, read_table
+from dealsieve.sources.stored import StoredTable
+from dealsieve.sources.tables import COMPANY_RECORD, LOG_RECORD, TABLES, read_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, read_json, read_rows, rows_of, run_sql, write_table
 
@@ -127,3 +135,36 @@ def test_merging_outcomes_changes_only_labels_and_a_second_merge_nothing(spark,
 @pytest.mark.parametrize("job", [ingest_startup_csv, append_prediction_log])
 def test_no_lines_give_an_empty_table(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
+
+
+def test_the_record_of_label_changes_survives_a_stop_and_reruns(spark, awkward_dir, tmp_path, monkeypatch):
+    merged = run_sql(awkward_dir, MERGE_OUTCOMES_INTO_LOG)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(StoredTable, "_publish", Mock(side_effect=OSError))
+        merge_outcomes_into_log(spark, awkward_dir, tmp_path)
+    for _ in range(2):
+        labels = merge_outcomes_into_log(spark, awkward_dir, tmp_path).select("log_id", "high_traction")
+        assert dict(labels.collect()) == {row["log_id"]: row["high_traction"] for row in merged}
+        recorded = [{name: row[name] for name in merged[0]} for row in read_rows(tmp_path, "label_changes")]
+        assert_same_rows(recorded, [row for row in merged if row["label_change"] != "kept"])
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_commas_and_quotes_inside_quoted_fields_stay_in_their_record(spark, tmp_path, line_end):
+    texts = ["two\nlines", "\nedges\n", "\n\n", 'a, "b"\n9,c', '"', "back\\", '\\"', " NA", "#1", "a\rb", "e\u0301"]
+    empty = dict.fromkeys(TABLES["startups"])
+    rows = [empty | {"startup_id": i, "sector": text, "pmf_score": 0.1 + 0.2} for i, text in enumerate(texts)]
+    blanks = [{"startup_id": 100 + i, "sector": word, "team_size": word} for i, word in enumerate(DELIVERY_NULL_WORDS)]
+    (tmp_path / "in").mkdir()
+    for name, records, quoting in [("a.csv", rows, csv.QUOTE_MINIMAL), ("b.csv", blanks, csv.QUOTE_ALL)]:
+        with (tmp_path / "in" / name).open("w", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, list(empty), lineterminator=line_end, quoting=quoting)
+            writer.writeheader()
+            writer.writerows([*records, {"startup_id": 200, "team_size": "many"}])
+            file.write(f"300,cut off{line_end}")
+
+    loaded = rows_of(load_company_files(spark, tmp_path / "in", tmp_path))
+    assert_same_rows(loaded, rows + [empty | {"startup_id": row["startup_id"]} for row in blanks], tolerance=0)
+    reasons = sorted(row["reason"] for row in read_rows(tmp_path, "rejected_startups"))
+    assert reasons == ["line:field_count"] * 2 + ["team_size:type"] * 2
+    assert read_json(tmp_path, "reports/load_profile")[0]["n_rows"] == 16

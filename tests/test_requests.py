@@ -30,6 +30,8 @@ BODIES = [
     (with_members(f'"old": {{"sector": null, "a": 1, "a": 2}}, "notes": "{"é " * 20_000}"'), []),
     (with_members('"sector": 5, "location": ["NYC"], "funding_stage": true'), [f"{n}:type" for n in FEATURES[:3]]),
     (with_members('"hot_sector": 2, "location": null'), ["location:missing", "hot_sector:range"]),
+    (with_members('"sector": {"a": 1, "a": 2}, "location": "{\\": \\"}"'), ["sector:type"]),
+    (with_members('"pmf_score": [{"a": 1, "a": "2"}], "burn_rate" : "7", "x": ["a", ":"]'), ["pmf_score:type"]),
     (with_members('"team_size": 0.5'), ["team_size:type"]),
     (with_members('"team_size": false'), ["team_size:range"]),
     (with_members('"burn_rate": "-1"'), ["burn_rate:range"]),
@@ -71,6 +73,15 @@ def test_requests_are_sorted_into_a_typed_table_and_a_quarantine(spark, folder,
     assert kept == {row["request_id"]: row["body"] for row in requests if faults[row["request_id"]]}
 
 
+@pytest.mark.parametrize("job", [validate_requests, score_request_batch])
+def test_the_quarantine_keeps_the_rejects_of_every_batch(spark, tmp_path, job):
+    write_table(tmp_path, "forest_trees", awkward_tables.FOREST_TREES)
+    for batch in ([1, 2], [2, 3]):
+        write_table(tmp_path, "score_requests", ({"request_id": key, "body": "{}"} for key in batch))
+        assert sorted(row.request_id for row in job(spark, tmp_path, tmp_path / "out").collect()) == batch
+    assert sorted(row["request_id"] for row in read_rows(tmp_path / "out", "rejected_requests")) == [1, 2, 3]
+
+
 def test_fixed_vocabulary_gives_46_inputs(spark, folder):
     expected = [
         {
@@ -128,5 +139,5 @@ def test_overlapping_batches_of_applications_are_logged_once(spark, awkward_dir,
 
     expected = run_sql(awkward_dir, SCORE_AND_LOG_APPLICANTS)
     assert_same_rows(rows_of(log), expected)
-    unscored = {row["application_id"] for row in batch} - {row["application_id"] for row in expected}
+    unscored = {row["application_id"] for row in applications} - {row["application_id"] for row in expected}
     assert {row["application_id"] for row in read_rows(tmp_path / "out", "refused_applications")} == unscored != set()
