@@ -1,22 +1,28 @@
 """Comparing many days with one fixed reference, from counts per distinct value."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealsieve.functions.numeric import finite
 from dealsieve.operators.drift import mean_shift, rate_alert
+from dealsieve.operators.joins import Lookup
 from dealsieve.operators.ordering import running_totals
 from dealsieve.operators.predictions import MONITORED_MEASURES
 from dealsieve.operators.reshape import stacked
+from dealsieve.session import checkpoint, small_table
 
-PROFILE_SCHEMA = "measure string, value double, n bigint"
+RANGES_SCHEMA = "measure string, low double, n_before bigint, values array<double>, n_upto array<bigint>, total double"
 DAILY_DRIFT_SCHEMA = (
     "log_date date, measure string, n_values bigint, day_mean double, reference_mean double,"
     " drift double, ks_statistic double, alert boolean"
 )
 
+# The reference's distinct values are kept in this many ranges, and those that ask one range come in as many lists.
+N_RANGES = 256
+
 
 def value_profile(log: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Per group and monitored `measure`, the count `n` of each finite `value`. Profiles of batches add up.
@@ -28,42 +34,104 @@ def value_profile(log: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return by_value.agg(F.count(finite("value")).alias("n"))
 
 
-def daily_drift(days: DataFrame, reference: DataFrame) -> DataFrame:
-    """From value profiles by `log_date` and that of the reference: each day's drift, KS statistic and alert.
+def cumulative_ranges(profile: DataFrame) -> DataFrame:
+    """A profile's distribution functions, as ranges from `low` of sorted `values` with the count up to each."""
+    steps = running_totals(profile.withColumn("place", F.lit(1)), ["measure"], ["value"], ["n", "place"])
+    ranges = steps.groupBy("measure", F.expr(f"(place_upto - 1) * {N_RANGES} DIV place_total AS number")).agg(
+        F.expr("if(number = 0, double('-inf'), min(value)) AS low"),
+        F.expr("min(n_upto - n) AS n_before"),
+        F.sort_array(F.collect_list("value")).alias("values"),
+        F.sort_array(F.collect_list("n_upto")).alias("n_upto"),
+        F.expr("sum(n * value) AS total"),
+    )
+    return ranges.drop("number").sortWithinPartitions("low")
+
+
+@dataclass(frozen=True)
+class Reference:
+    """Stored `cumulative_ranges`, with the bounds of the ranges and the count and mean of each measure at hand."""
+
+    ranges: DataFrame
+    lows: Column
+    moments: DataFrame
+
+    @classmethod
+    def of(cls, ranges: DataFrame) -> "Reference":
+        """Summarise the ranges once, for any number of comparisons."""
+        summary = ranges.groupBy("measure").agg(
+            F.max(F.array_max("n_upto")).alias("n_reference"),
+            F.sum("total").alias("reference_total"),
+            F.sort_array(F.collect_list("low")).cast("array<string>").alias("lows"),
+        )
+        lines = summary.collect()
+        cases = [F.when(F.col("measure") == line.measure, F.split(F.lit(" ".join(line.lows)), " ")) for line in lines]
+        lows = F.coalesce(*(case.cast("array<double>") for case in cases), F.array(F.lit(float("-inf"))))
+        moments = small_table(ranges.sparkSession, [line[:-1] for line in lines], summary.drop("lows").schema)
+        return cls(ranges, lows, moments)
+
+    def with_counts(self, days: DataFrame) -> DataFrame:
+        """Add how many reference values lie `below` and `upto` each `value`, by binary search in its range.
+
+        The days are sent to the ranges, so unless they are too large to broadcast, the reference is not shuffled.
+        """
+        low = F.get(self.lows, _count_upto(self.lows, F.col("value")) - 1).alias("low")
+        lists = days.groupBy("measure", low, F.pmod(F.hash("value"), F.lit(N_RANGES)))
+        asked = lists.agg(F.collect_list(F.struct("*")).alias("asked"))
+        questions = Lookup.of(asked.select("measure", "low", "asked"))
+        ranges = self.ranges.where(F.col("low").between(*questions.table.agg(F.min("low"), F.max("low")).first()))
+
+        def counts(question: Column, place: Column) -> Column:
+            is_known = F.get("values", place - 1).eqNullSafe(question.value).cast("int")
+            below, upto = (F.coalesce(F.get("n_upto", last - 1), "n_before") for last in (place - is_known, place))
+            return question.withField("below", below).withField("upto", upto)
+
+        places = F.transform("asked", lambda question: _count_upto(F.col("values"), question.value))
+        met = ranges.join(F.broadcast(questions.table) if questions.is_small else questions.table, ["measure", "low"])
+        unknown = days.join(F.broadcast(self.moments), "measure", "left_anti")
+        return met.select(F.inline(F.zip_with("asked", places, counts))).unionByName(unknown, allowMissingColumns=True)
+
+
+def daily_drift(days: DataFrame, reference: Reference) -> DataFrame:
+    """From value profiles by `log_date`: each day's drift from the reference, its KS statistic and its alert.
 
     A day's distribution function only steps at its own values, so its largest gap to the reference lies at or
     just before one of them. The reference is therefore looked up there, rather than repeated for every day.
     """
-    days = days.groupBy("log_date", "measure", "value").agg(F.sum("n").alias("n"))
-    every_value = (
-        reference.unionByName(days.selectExpr("measure", "value", "0L AS n"))
-        .groupBy("measure", "value")
-        .agg(F.sum("n").alias("n"))
+    days = reference.with_counts(days.groupBy("log_date", "measure", "value").agg(F.sum("n").alias("n")))
+    steps = running_totals(checkpoint(days), ["log_date", "measure"], ["value"], ["n"])
+    gaps = ", ".join(
+        f"abs(try_divide({own}, n_total) - try_divide({other}, n_reference))"
+        for own, other in (("n_upto - n", "below"), ("n_upto", "upto"))
     )
-    reference_steps = running_totals(every_value, ["measure"], ["value"], ["n"]).selectExpr(
-        "measure", "value", "try_divide(n_upto - n, n_total) AS share_before", "try_divide(n_upto, n_total) AS share_at"
+    per_day = (
+        steps.join(F.broadcast(reference.moments), "measure", "left")
+        .groupBy("log_date", *reference.moments.columns)
+        .agg(F.sum("n").alias("n_values"), F.expr("sum(n * value) AS total"), F.expr(f"max(greatest({gaps})) AS gap"))
+        .selectExpr(
+            "*",
+            "try_divide(total, n_values) AS day_mean",
+            "try_divide(reference_total, n_reference) AS reference_mean",
+            "if(measure = 'prediction', total, NULL) AS day_positives",
+            "if(measure = 'prediction', reference_total, NULL) AS reference_positives",
+        )
     )
-    steps = running_totals(days.join(reference_steps, ["measure", "value"]), ["log_date", "measure"], ["value"], ["n"])
-    gaps = "abs(try_divide(n_upto - n, n_total) - share_before), abs(try_divide(n_upto, n_total) - share_at)"
-    per_day = steps.groupBy("log_date", "measure").agg(
-        *_moments("n_values", "day"), F.expr(f"max(greatest({gaps})) AS ks_statistic")
-    )
-    per_measure = reference.groupBy("measure").agg(*_moments("n_reference", "reference"))
-    return per_day.join(F.broadcast(per_measure), "measure", "left").select(
+    return per_day.select(
         "log_date",
         "measure",
         "n_values",
         "day_mean",
         "reference_mean",
         mean_shift("day_mean", "reference_mean").alias("drift"),
-        "ks_statistic",
+        F.col("gap").alias("ks_statistic"),
         rate_alert(("reference_positives", "n_reference"), ("day_positives", "n_values")).alias("alert"),
     )
 
 
-def _moments(count: str, side: str) -> list[Column]:
-    return [
-        F.sum("n").alias(count),
-        F.expr(f"try_divide(sum(n * value), sum(n)) AS {side}_mean"),
-        F.expr(f"sum(n * value) FILTER (WHERE measure = 'prediction') AS {side}_positives"),
-    ]
+def _count_upto(values: Column, value: Column) -> Column:
+    """How many of the sorted `values` are at most `value`, found in steps that halve."""
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(values, further - 1) <= value, further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.ceil(F.log2(F.size(values))).cast("int"), F.lit(0)), F.lit(0), advance)

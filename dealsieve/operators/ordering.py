@@ -5,10 +5,13 @@ rows are cut into ranges of the sort order instead. Each range is handled by its
 subtotal per range and group is brought together to tell the ranges what came before them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dealsieve.functions.numeric import ColumnOrName
 from dealsieve.operators.joins import Lookup
@@ -35,19 +38,36 @@ def running_totals(
 ) -> DataFrame:
     """For each amount `x`, add `x_upto`, its sum up to and including the row, and `x_total`, the group's sum.
 
-    `order` must leave no ties within a group.
+    `order` must leave no ties within a group, and the amounts must be whole numbers. Each range is summed while
+    it is still in order, so the rows are shuffled only once.
     """
-    placed = _in_spans(rows.repartitionByRange(*groups, *order), groups)
-    spans = placed.groupBy("_span").agg(*(F.sum(name).alias(name) for name in amounts))
+    names = [f"_{name}_sum" for name in amounts]
+    ranges = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+
+    def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = dict.fromkeys(names, 0)
+        for batch in batches:
+            for amount, name in zip(amounts, names, strict=True):
+                sums = pc.cumulative_sum_checked(batch[amount].cast(pa.int64()).fill_null(0), start=last[name])
+                batch, last[name] = batch.append_column(name, sums), sums[-1]
+            yield batch
+
+    schema = StructType([*rows.schema, *(StructField(name, LongType()) for name in names)])
+    summed = ranges.mapInArrow(add_sums, schema).withColumn("_place", F.monotonically_increasing_id())
+    placed = _in_spans(summed, groups)
+    spans = placed.groupBy("_span").agg(
+        *(F.expr(f"min_by(_{name}_sum - coalesce({name}, 0), _place) AS _{name}_start") for name in amounts),
+        *(F.sum(name).alias(name) for name in amounts),
+    )
     earlier, whole_group = _span_windows(groups)
-    carried = spans.select(
+    before = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in amounts}
+    shifts = spans.select(
         "_span",
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_upto") for name in amounts),
+        *((before[name] - F.col(f"_{name}_start")).alias(f"{name}_upto") for name in amounts),
         *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts),
     )
-    so_far = Window.partitionBy("_span").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {f"{name}_upto": F.col(f"{name}_upto") + F.sum(name).over(so_far) for name in amounts}
-    return placed.join(carried, "_span").withColumns(totals).drop("_span")
+    totals = {f"{name}_upto": F.expr(f"{name}_upto + _{name}_sum") for name in amounts}
+    return Lookup.of(shifts).attach(placed, "_span").withColumns(totals).drop("_span", "_place", *names)
 
 
 def top_rows(

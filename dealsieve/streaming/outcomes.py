@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsieve.features import LABEL
+from dealsieve.operators.ordering import latest
 from dealsieve.operators.outcomes import REPORT_ORDER, company_labels
 from dealsieve.session import cached
 from dealsieve.sources.output import Output
 from dealsieve.sources.tables import read_stream
-from dealsieve.streaming.runner import CATCH_UP, Pace, run_batches
+from dealsieve.streaming.runner import CATCH_UP, Pace, append_newer, run_batches
 
 LABELS_SCHEMA = f"company_id bigint, report_id bigint, reported_at timestamp, {LABEL} int"
 
 # The label table is partitioned by blocks of consecutive company ids. Where ids are given out over time, the
-# companies that report together share few blocks, and only those are rewritten. Hashing bounds the partitions.
+# companies that report together share few blocks, and only those are searched. Hashing bounds the partitions.
 IDS_PER_BLOCK = 1_000_000
 N_PARTITIONS = 256
 
@@ -21,14 +22,17 @@ N_PARTITIONS = 256
 def stream_outcome_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep one label per company in `company_labels`: that of its latest report, in whatever order they arrive."""
+    """Keep one label per company current: that of its latest report, in whatever order they arrive.
+
+    A report that changes something is appended to `company_labels`, where each company's latest row counts.
+    """
     output = Output(spark, output_dir)
     part = F.expr(f"pmod(hash(company_id DIV {IDS_PER_BLOCK}), {N_PARTITIONS}) AS part")
     labels = output.stored_table("company_labels", LABELS_SCHEMA, ["company_id"], part)
 
-    def update(reports: DataFrame, _: int) -> None:
+    def update(reports: DataFrame, batch_number: int) -> None:
         with cached(company_labels(reports)) as arrived:
-            labels.upsert(arrived, newest_by=REPORT_ORDER)
+            append_newer(labels, arrived, REPORT_ORDER, batch_number)
 
     run_batches(read_stream(spark, data_dir, "outcomes", pace.files_per_batch), update, output, "company_labels", pace)
-    return labels.read()
+    return latest(labels.read(), labels.keys, REPORT_ORDER)

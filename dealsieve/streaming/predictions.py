@@ -1,12 +1,23 @@
 """Streams of logged predictions: rates, drift alerts, live precision and shortlists."""
 
+import time
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsieve.functions.dates import monday_of, utc_date
 from dealsieve.functions.numeric import finite
-from dealsieve.operators.daily_drift import DAILY_DRIFT_SCHEMA, PROFILE_SCHEMA, daily_drift, value_profile
+from dealsieve.operators.daily_drift import (
+    DAILY_DRIFT_SCHEMA,
+    RANGES_SCHEMA,
+    Reference,
+    cumulative_ranges,
+    daily_drift,
+    value_profile,
+)
 from dealsieve.operators.fairness import live_precision
+from dealsieve.operators.ordering import latest
 from dealsieve.operators.predictions import (
     MONITORED_NUMBERS,
     TIME_ORDER,
@@ -15,13 +26,15 @@ from dealsieve.operators.predictions import (
     weekly_standings,
     with_halves,
 )
-from dealsieve.session import cached
+from dealsieve.operators.reshape import union_all
+from dealsieve.session import cached, checkpoint
 from dealsieve.sources import storage
 from dealsieve.sources.output import Output
-from dealsieve.sources.tables import read_stream, read_table, table_path
-from dealsieve.streaming.runner import CATCH_UP, Pace, keep_current, rows_on_days_of, run_batches, run_stream
+from dealsieve.sources.tables import read_table, table_path
+from dealsieve.streaming.log_follower import LogFollower
+from dealsieve.streaming.runner import CATCH_UP, Pace, append_newer, rows_on_days_of
 
-ALLOWED_LATENESS = "24 hours"
+DAYS_OF_LATENESS = 1
 
 STANDINGS_SCHEMA = "week_start date, company_id bigint, log_id bigint, ts timestamp, probability double"
 SHORTLIST_SCHEMA = "week_start date, shortlist_rank int, company_id bigint, log_id bigint, probability double"
@@ -32,14 +45,21 @@ def stream_daily_rates(
 ) -> DataFrame:
     """Append each day's volume, positive rate and feature means to `daily_rates`, once and for good.
 
-    A day is closed when a row arrives that is 24 hours past its end. Rows that come later still are dropped.
+    A day is closed once a row has arrived that is 24 hours past its end, and all files that were waiting have been
+    read, in whatever order. Rows that come later still change nothing. `running_days` has the figures so far. With
+    an interval, the job catches up, publishes and pauses in turn until it is interrupted.
     """
     output = Output(spark, output_dir)
-    answers = _timed(_answers(spark, data_dir, pace)).withWatermark("ts", ALLOWED_LATENESS)
-    days = _window_rates(answers, F.window("ts", "1 day"), "log_date")
-    path = table_path(output.folder, "daily_rates")
-    run_stream(days.writeStream.format("parquet").option("path", path), output, "daily_rates", pace)
-    return spark.read.schema(days.schema).parquet(path)
+    while True:
+        log = LogFollower(output, data_dir, replace(pace, interval=None))
+        days = _window_rates(_timed(answered(log.rows)), F.window("ts", "1 day"), "log_date")
+        running = log.keep_current(days, output.stored_table("running_days", days.schema, ["log_date"]), "running_days")
+        newest = running.select(F.max("log_date")).scalar()
+        closed = running.where(F.date_diff(newest, "log_date") > DAYS_OF_LATENESS)
+        published = output.append_new("daily_rates", closed, ["log_date"])
+        if not pace.interval:
+            return published.read()
+        time.sleep(pace.seconds(spark))
 
 
 def stream_sliding_rates(
@@ -47,11 +67,12 @@ def stream_sliding_rates(
 ) -> DataFrame:
     """Keep seven-day positive rates and feature means per sector in `sliding_rates`, however late rows come."""
     output = Output(spark, output_dir)
-    answers = _timed(_answers(spark, data_dir, pace)).where("sector IS NOT NULL")
+    log = LogFollower(output, data_dir, pace)
+    answers = _timed(answered(log.rows)).where("sector IS NOT NULL")
     rates = _window_rates(answers, F.window("ts", "7 days", "1 day"), "window_start", "sector").drop("n_positive")
     month = F.trunc("window_start", "month").alias("month")
     table = output.stored_table("sliding_rates", rates.schema, ["window_start", "sector"], month)
-    return keep_current(rates, table, output, "sliding_rates", pace)
+    return log.keep_current(rates, table, "sliding_rates")
 
 
 def stream_segment_precision(
@@ -59,9 +80,10 @@ def stream_segment_precision(
 ) -> DataFrame:
     """Keep the precision of positive decisions per sector and location, against the floor, in `segment_precision`."""
     output = Output(spark, output_dir)
-    precision = live_precision(_answers(spark, data_dir, pace))
+    log = LogFollower(output, data_dir, pace)
+    precision = live_precision(answered(log.rows))
     table = output.stored_table("segment_precision", precision.schema, ["dimension", "segment"])
-    return keep_current(precision, table, output, "segment_precision", pace)
+    return log.keep_current(precision, table, "segment_precision")
 
 
 def stream_drift_alerts(
@@ -73,18 +95,19 @@ def stream_drift_alerts(
     Each batch adds its counts per day and value to `daily_profiles`, and the days that it touches are judged anew.
     """
     output = Output(spark, output_dir)
-    reference = _reference_profile(output, data_dir)
+    log = LogFollower(output, data_dir, pace)
+    reference = Reference.of(_reference_profile(output, data_dir))
     drifts = output.stored_table("daily_drift", DAILY_DRIFT_SCHEMA, ["log_date", "measure"])
-    week = monday_of("log_date").alias("week")
+    keys, week = ["batch_number", "log_date", "measure", "value"], monday_of("log_date").alias("week")
 
     def judge_days(batch: DataFrame, batch_number: int) -> None:
         profiles = value_profile(batch.withColumn("log_date", utc_date("ts")), ["log_date"])
         with cached(profiles.withColumn("batch_number", F.lit(batch_number).cast("bigint"))) as new:
-            stored = output.append_new("daily_profiles", new, ["batch_number", "log_date", "measure", "value"], week)
+            stored = output.append_new(log.own("daily_profiles"), new, keys, week)
             with cached(daily_drift(rows_on_days_of(stored, new, F.col("log_date")), reference)) as judged:
                 drifts.upsert(judged)
 
-    run_batches(_timed(_answers(spark, data_dir, pace)), judge_days, output, "daily_drift", pace)
+    log.run(_timed(answered(log.rows)), judge_days, "daily_drift")
     return drifts.read()
 
 
@@ -93,28 +116,28 @@ def stream_weekly_shortlist(
 ) -> DataFrame:
     """Keep each week's top 100 companies current in `live_shortlists`.
 
-    A newer, lower score can take a company off a list and bring back any other. So `weekly_standings` keeps
-    every company's latest score of each week, and the weeks that a batch touches are ranked again from it.
+    A batch is ranked together with the lists so far. Only a newer, lower score of a listed company can bring back
+    any other. For that case `weekly_standings` collects every company's scores, and the week is ranked again.
     """
     output = Output(spark, output_dir)
     week = F.col("week_start").alias("week")
     standings = output.stored_table("weekly_standings", STANDINGS_SCHEMA, ["week_start", "company_id"], week)
     lists = output.stored_table("live_shortlists", SHORTLIST_SCHEMA, ["week_start", "shortlist_rank"], week)
 
-    def rank_weeks(batch: DataFrame, _: int) -> None:
+    def rank_weeks(batch: DataFrame, batch_number: int) -> None:
         with cached(weekly_standings(batch)) as arrived:
-            standings.upsert(arrived, newest_by=TIME_ORDER)
-            lists.overwrite_partitions(shortlists(standings.read_partitions_of(arrived)))
-
-    log = read_stream(spark, data_dir, "prediction_log", pace.files_per_batch)
-    run_batches(log.select("log_id", "company_id", "ts", "probability"), rank_weeks, output, "live_shortlists", pace)
+            current = append_newer(standings, arrived, TIME_ORDER, batch_number)
+        scores_now = current.select(*standings.keys, F.col("probability").alias("now"))
+        listed = checkpoint(lists.read_partitions_of(current).join(scores_now, standings.keys, "left"))
+        reopened = standings.read_partitions_of(listed.where("now < probability"))
+        contenders = latest(union_all([listed, current, reopened]), standings.keys, TIME_ORDER)
+        lists.rewrite_partitions(shortlists(contenders))
+
+    log = LogFollower(output, data_dir, pace)
+    log.run(log.rows.select("log_id", "company_id", "ts", "probability"), rank_weeks, "live_shortlists")
     return lists.read()
 
 
-def _answers(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return answered(read_stream(spark, data_dir, "prediction_log", pace.files_per_batch))
-
-
 def _timed(log: DataFrame) -> DataFrame:
     return log.where("ts IS NOT NULL")
 
@@ -136,6 +159,6 @@ def _reference_profile(output: Output, data_dir: str) -> DataFrame:
     fixed = storage.join(path, "_FIXED")
     if not storage.exists(output.spark, fixed):
         log = _timed(answered(read_table(output.spark, data_dir, "prediction_log")))
-        output.table("reference_profile", value_profile(with_halves(log).where("in_reference")))
+        output.table("reference_profile", cumulative_ranges(value_profile(with_halves(log).where("in_reference"))))
         storage.write_text(output.spark, fixed, "")
-    return output.spark.read.schema(PROFILE_SCHEMA).parquet(path)
+    return output.spark.read.schema(RANGES_SCHEMA).parquet(path)

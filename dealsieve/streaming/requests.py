@@ -1,16 +1,16 @@
 """Streams of scoring requests.
 
 A request may come again at any later time. Rather than keep every id in the stream's state for ever, each
-batch is checked against the ids that the output tables already hold.
+batch is checked against the ids that the output tables already hold for its weeks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealsieve.functions.dates import utc_date, utc_week_start
+from dealsieve.functions.dates import monday_of, utc_date
 from dealsieve.models.serving import as_log_rows, load_deployed, with_answers
 from dealsieve.operators.reshape import union_all
-from dealsieve.session import cached
+from dealsieve.session import cached, checkpoint
 from dealsieve.sources.output import Output
 from dealsieve.sources.requests import accepted_requests, check_requests, rejected_requests
 from dealsieve.sources.tables import read_stream
@@ -51,8 +51,9 @@ def stream_score_requests(
 
     def answer(batch: DataFrame, _: int) -> None:
         with cached(check_requests(batch)) as checked:
-            output.append_new("unscored_requests", rejected_requests(checked), ["request_id"])
-            new = log.not_yet_stored(accepted_requests(checked), "request_id")
+            output.append_requests("unscored_requests", rejected_requests(checked))
+            accepted = accepted_requests(checked).withColumn("ts", F.col("received_at"))
+            new = log.not_yet_stored(accepted, "request_id", in_own_partition=True)
             log.append(as_log_rows(with_answers(model, new), "request_id", "received_at"))
 
     requests = read_stream(spark, data_dir, "score_requests", pace.files_per_batch)
@@ -66,20 +67,25 @@ def stream_validate_requests(
     """Validate requests in flight, and keep `daily_verdicts`: how many a day were accepted or failed on what.
 
     Requests are appended to the typed `valid_requests` or, with body and verdict, to `quarantined_requests`.
-    The days that a batch touches are counted again from those tables, so repeating a batch changes nothing.
+    Before that, a batch's new requests are counted into `batch_verdicts`, so repeating a batch changes nothing.
     """
     output = Output(spark, output_dir)
     counts = output.stored_table("daily_verdicts", VERDICT_COUNTS_SCHEMA, ["received_date", "verdict"])
-    day, week = utc_date("received_at"), utc_week_start("received_at").alias("week")
+    day, week = utc_date("received_at").alias("received_date"), monday_of("received_date").alias("week")
 
-    def sort_and_count(batch: DataFrame, _: int) -> None:
+    def sort_and_count(batch: DataFrame, batch_number: int) -> None:
         with cached(check_requests(batch)) as checked:
-            valid = output.append_new("valid_requests", accepted_requests(checked), ["request_id"], week)
-            quarantined = output.append_new("quarantined_requests", rejected_requests(checked), ["request_id"], week)
-            verdicts = union_all([rows_on_days_of(table, checked, day) for table in (valid, quarantined)])
-            by_day = verdicts.fillna({"verdict": "accepted"}).groupBy(day.alias("received_date"), "verdict")
-            with cached(by_day.agg(F.count("*").alias("n_requests"))) as recounted:
-                counts.upsert(recounted)
+            parts = {"valid_requests": accepted_requests(checked), "quarantined_requests": rejected_requests(checked)}
+            tables = {output.request_table(name, rows.schema): rows for name, rows in parts.items()}
+            new = {table: table.not_yet_stored(rows, in_own_partition=True) for table, rows in tables.items()}
+            verdicts = union_all(list(new.values())).fillna({"verdict": "accepted"})
+            number = F.lit(batch_number).cast("bigint").alias("batch_number")
+            counted = checkpoint(verdicts.groupBy(number, day, "verdict").count())
+            batches = output.append_new("batch_verdicts", counted, ["batch_number", *counts.keys], week)
+            for table, rows in new.items():
+                table.append(rows)
+        by_day = rows_on_days_of(batches, counted, F.col("received_date")).groupBy(*counts.keys)
+        counts.upsert(by_day.agg(F.sum("count").alias("n_requests")))
 
     requests = read_stream(spark, data_dir, "score_requests", pace.files_per_batch)
     run_batches(requests, sort_and_count, output, "daily_verdicts", pace)

@@ -1,16 +1,20 @@
 """Starting streams and keeping their progress."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from dealsieve.session import cached
+from dealsieve.operators.ordering import latest
+from dealsieve.session import checkpoint
 from dealsieve.sources.output import Output
 from dealsieve.sources.stored import StoredTable
 
+BATCHES_PER_COMPACTION = 100
+
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -23,13 +27,24 @@ class Pace:
     interval: str | None = None
     files_per_batch: int | None = None
 
+    def seconds(self, spark: SparkSession) -> float:
+        """The length of the interval."""
+        later = F.timestamp_seconds(F.lit(0)) + F.lit(self.interval).cast("interval")
+        return spark.range(1).select(later.cast("double")).first()[0]
+
 
 CATCH_UP = Pace()
 
 
-def run_stream(writer: DataStreamWriter, output: Output, name: str, pace: Pace) -> None:
-    """Run a stream to its end, keeping its progress in the output folder so that the next run resumes there."""
+def run_batches(
+    stream: DataFrame, handle: BatchHandler, output: Output, name: str, pace: Pace, mode: str = "append"
+) -> None:
+    """Pass each batch and its number to `handle`, which must be harmless to repeat: a stopped batch comes again.
+
+    The stream's progress is kept in the output folder under `name`, so that the next run resumes there.
+    """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     query = writer.option("checkpointLocation", output.path("progress", name)).trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -37,22 +52,19 @@ def run_stream(writer: DataStreamWriter, output: Output, name: str, pace: Pace)
         query.stop()
 
 
-def run_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], output: Output, name: str, pace: Pace
-) -> None:
-    """Pass each batch and its number to `handle`, which must be harmless to repeat: a stopped batch comes again."""
-    run_stream(stream.writeStream.foreachBatch(handle), output, name, pace)
-
+def append_newer(table: StoredTable, rows: DataFrame, order: Sequence[str], batch_number: int) -> DataFrame:
+    """Append those of `rows` that come later in `order` than all stored for their key; return each key's latest.
 
-def keep_current(aggregate: DataFrame, table: StoredTable, output: Output, name: str, pace: Pace) -> DataFrame:
-    """Run a streaming aggregate, writing the groups that each batch changes into `table`, and return that."""
-
-    def revise(changed_groups: DataFrame, _: int) -> None:
-        with cached(changed_groups):
-            table.upsert(changed_groups)
-
-    run_stream(aggregate.writeStream.outputMode("update").foreachBatch(revise), output, name, pace)
-    return table.read()
+    The table so holds several rows for a key, of which readers take the `latest`. Every few batches, the
+    partitions that are in use are rewritten without the outdated ones.
+    """
+    versions = table.read_keys_of(rows).withColumn("_stored", F.lit(True))
+    arrivals = rows.withColumn("_stored", F.lit(False))
+    current = checkpoint(latest(arrivals.unionByName(versions), table.keys, [*order, "_stored"]))
+    table.append(current.where("NOT _stored"))
+    if (batch_number + 1) % BATCHES_PER_COMPACTION == 0:
+        table.rewrite_partitions(latest(table.read_partitions_of(rows), table.keys, order))
+    return current.drop("_stored")
 
 
 def rows_on_days_of(table: StoredTable, batch: DataFrame, day: Column) -> DataFrame:

@@ -1,16 +1,25 @@
 """Streams end with the same result however their input is cut, ordered and interrupted."""
 
+import json
+import os
 import random
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from dealsieve.features import DEFAULTS
+from dealsieve.plans.ingestion import append_prediction_log, merge_outcomes_into_log
+from dealsieve.sources.output import Output
+from dealsieve.sources.revisions import revising
+from dealsieve.sources.tables import read_table
 from dealsieve.streaming import outcomes, predictions, requests
+from dealsieve.streaming.log_follower import LogFollower, LogRewrittenError
 from dealsieve.streaming.runner import Pace
 from tests import brute_force
 from tests.awkward_tables import MONDAY
@@ -160,3 +169,100 @@ def test_a_day_is_published_once_when_a_row_is_a_full_day_past_its_end(spark, tm
     assert arrive(0, 1, 47.999) == []
     assert arrive(1, 23.9999, 48) == [(0, 2)]
     assert arrive(2, 2, 25, 72) == [(0, 2), (1, 2)]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 4, None])
+def test_no_day_loses_rows_when_newer_weeks_are_read_first(spark, tmp_path, stop_after_batch, files_per_batch):
+    source, output = tmp_path / "in", tmp_path / "out"
+    for age, week in enumerate([4, 1, 3, 2, 0]):
+        hours = range(168 * week, 168 * (week + 1), 6)
+        rows = [{"log_id": h, "ts": MONDAY + timedelta(hours=h), "prediction": 1, "probability": 0.5} for h in hours]
+        write_table(source, "prediction_log", rows, week)
+        os.utime(source / "prediction_log.parquet" / f"part-{week}.parquet", (time.time() - 100 + age,) * 2)
+
+    def run():
+        return predictions.stream_daily_rates(spark, source, output, pace=Pace(files_per_batch=files_per_batch))
+
+    stop_after_batch(run, 0)
+    assert sorted(row[:2] for row in run().collect()) == [(MONDAY.date() + timedelta(day), 4) for day in range(33)]
+
+
+def test_with_an_interval_daily_rates_are_published_between_pauses(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(predictions, "time", clock := Mock(**{"sleep.side_effect": [None, InterruptedError]}))
+    with pytest.raises(InterruptedError):
+        predictions.stream_daily_rates(spark, awkward_dir, tmp_path, pace=Pace(interval="5 minutes"))
+    clock.sleep.assert_called_with(300)
+    assert_same_rows(read_rows(tmp_path, "daily_rates"), run_sql(awkward_dir, sql_of(predictions.stream_daily_rates)))
+
+
+def test_streams_count_each_row_once_after_outcomes_are_merged_into_their_log(spark, awkward_dir, tmp_path):
+    jobs = [predictions.stream_segment_precision, predictions.stream_sliding_rates, predictions.stream_drift_alerts]
+    append_prediction_log(spark, awkward_dir, tmp_path / "log")
+    for job in jobs:
+        job(spark, tmp_path / "log", tmp_path / "out")
+    merge_outcomes_into_log(spark, awkward_dir, tmp_path / "log")
+    merged = write_table(tmp_path, "prediction_log", rows_of(read_table(spark, tmp_path / "log", "prediction_log")))
+    for job in jobs:
+        assert_same_rows(rows_of(job(spark, tmp_path / "log", tmp_path / "out")), run_sql(merged, sql_of(job)))
+
+
+def test_a_stream_stops_rather_than_read_a_log_that_is_rewritten_under_it(spark, tmp_path):
+    source = write_table(tmp_path, "prediction_log", [{"log_id": 1}], 0)
+    running, handle = LogFollower(Output(spark), source, Pace()), Mock()
+    with revising(spark, running.path), pytest.raises(LogRewrittenError, match="unfinished"):
+        predictions.stream_segment_precision(spark, source)
+    with pytest.raises(StreamingQueryException, match="was rewritten"):
+        running.run(running.rows, handle, "any")
+    handle.assert_not_called()
+
+
+def test_a_batch_of_reports_adds_only_what_changes_until_the_table_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("dealsieve.streaming.runner.BATCHES_PER_COMPACTION", 4)
+    source, output = tmp_path / "in", tmp_path / "out"
+
+    def arrive(part, *reports):
+        rows = [{"company_id": company, "report_id": key, "reported_at": MONDAY} for company, key in reports]
+        labels = outcomes.stream_outcome_upsert(spark, write_table(source, "outcomes", rows, part), output)
+        files = set(output.glob("company_labels.parquet/*/*.parquet"))
+        return dict(row[:2] for row in labels.collect()), len(read_rows(output, "company_labels")), files
+
+    first = arrive(0, (1, 10), (2, 20))
+    assert arrive(1, (1, 10), (2, 19)) == first
+    labels, n_stored, files = arrive(2, (1, 11))
+    assert (labels, n_stored) == ({1: 11, 2: 20}, 3) and files > first[2]
+    assert arrive(3, (2, 21))[:2] == ({1: 11, 2: 21}, 2)
+
+
+def test_a_one_row_batch_leaves_the_standings_alone_and_can_bring_a_company_back(spark, tmp_path):
+    source, output = tmp_path / "in", tmp_path / "out"
+
+    def arrive(part, scores):
+        rows = [{"log_id": 1000 * part + key, "company_id": key, "ts": MONDAY, "probability": p} for key, p in scores]
+        listed = predictions.stream_weekly_shortlist(spark, write_table(source, "prediction_log", rows, part), output)
+        return [row.company_id for row in sorted(listed.collect())], set(output.glob("weekly_standings.*/*/*.parquet"))
+
+    _, files = arrive(0, [(key, 0.5) for key in range(120)])
+    assert arrive(1, [(110, 0.9)])[0] == [110, *range(99)]
+    listed, later_files = arrive(2, [(0, 0.1)])
+    assert listed == [110, *range(1, 100)] and later_files > files
+
+
+@pytest.mark.parametrize("job", [requests.stream_score_requests, requests.stream_validate_requests])
+def test_a_batch_of_requests_reads_only_its_own_weeks(spark, awkward_dir, tmp_path, job):
+    source, output = tmp_path / "in", tmp_path / "out"
+    write_table(source, "forest_trees", read_rows(awkward_dir, "forest_trees"))
+    rows = [
+        {"request_id": key, "received_at": MONDAY + timedelta(weeks=key // 2), "body": json.dumps(key % 2 or DEFAULTS)}
+        for key in range(6)
+    ]
+    expected = rows_of(job(spark, write_table(source, "score_requests", rows, 0), output))
+
+    # Made up for the test: the files of the middle week are damaged, so that any look into them fails.
+    middle = {path: path.read_bytes() for path in output.rglob(f"week={MONDAY.date() + timedelta(7)}/*.parquet")}
+    for path in middle:
+        path.write_bytes(b"damaged")
+    job(spark, write_table(source, "score_requests", rows[:2] + rows[4:], 1), output)
+    for path, content in middle.items():
+        path.write_bytes(content)
+    assert len(middle) >= 2
+    assert_same_rows(rows_of(job(spark, source, output)), expected)
