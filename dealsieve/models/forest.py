@@ -4,7 +4,7 @@ Nodes name the feature and category value that they test, so a forest needs no i
 and newly trained trees share this one form.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 

@@ -22,7 +22,7 @@ from dealsieve.models.package import Package
 from dealsieve.models.training_set import Cells, TrainingSet
 from dealsieve.models.trees import GrownTrees, TreeSettings
 from dealsieve.operators.metrics import area_under_roc
-from dealsieve.operators.splits import N_FOLDS, balanced_weight, fold_number
+from dealsieve.operators.splits import N_FOLDS, fold_number
 from dealsieve.session import concurrently, small_table
 
 # The values tried for each setting. Among equally good combinations, the first in this order wins.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dealsieve.functions.numeric import compare_gap, finite, percent_drift
 from dealsieve.functions.significance import chi_square_p_value, kolmogorov_p_value
 from dealsieve.operators.ordering import running_totals, top_rows
-from dealsieve.operators.quantiles import SKETCH_POINTS, column_order_statistics, sketch
+from dealsieve.operators.quantiles import SKETCH_POINTS, sketch
 from dealsieve.operators.reshape import by_segment, finite_values, stacked, text_values, union_all, with_every
 from dealsieve.policy import DRIFT_THRESHOLD, RATE_ALERT_GAP
 from dealsieve.session import checkpoint, small_table
@@ -34,17 +34,22 @@ def two_sides(reference: DataFrame, current: DataFrame, columns: Sequence[str])
     return before.unionByName(current.selectExpr(*columns, "false AS in_reference"))
 
 
-def numeric_drift(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: the exact Kolmogorov-Smirnov statistic and Wasserstein distance, and the shift of the mean.
+def value_steps(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Both sides' counts and running totals at each distinct value of the numeric `columns`, from a single scan."""
+    counts = checkpoint(_count_sides(finite_values(rows, columns, ["in_reference"]), "feature", "value"))
+    return running_totals(counts, ["feature"], ["value"], SIDE_COUNTS)
+
+
+def numeric_drift(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From `value_steps`, per column: the exact KS statistic and Wasserstein distance, and the shift of the mean.
 
     The distance is the area between the two distribution functions. Summed by parts, it needs only the gap
     just before and at each value, so no row has to look at its neighbour in another task.
     """
-    counts = _count_sides(finite_values(rows, columns, ["in_reference"]), "feature", "value")
-    weighed = counts.selectExpr("*", "n_reference * value AS reference_sum")
-    steps = running_totals(weighed, ["feature"], ["value"], [*SIDE_COUNTS, "reference_sum"]).selectExpr(
+    mean = "try_divide(sum(n_reference * value), sum(n_reference))"
+    steps = steps.join(F.broadcast(steps.groupBy("feature").agg(F.expr(f"{mean} AS centre"))), "feature").selectExpr(
         "*",
-        "value - try_divide(reference_sum_total, n_reference_total) AS centred",
+        "value - centre AS centred",
         "abs(try_divide(n_reference_upto, n_reference_total) - try_divide(n_current_upto, n_current_total)) AS gap",
         "abs(try_divide(n_reference_upto - n_reference, n_reference_total)"
         " - try_divide(n_current_upto - n_current, n_current_total)) AS gap_before",
@@ -55,7 +60,7 @@ def numeric_drift(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max("gap").alias("ks_statistic"),
         F.expr("abs(sum(centred * (gap_before - gap))) AS distance"),
         F.expr(f"if(count_if(n_reference > 0) = 1, 0, sqrt({variance})) AS reference_std"),
-        F.expr("try_divide(sum(reference_sum), sum(n_reference)) AS reference_mean"),
+        F.expr(f"{mean} AS reference_mean"),
         F.expr("try_divide(sum(n_current * value), sum(n_current)) AS current_mean"),
     )
     return with_every(summary, "feature", columns, SIDE_COUNTS).withColumns(
@@ -103,25 +108,25 @@ def category_drift(levels: DataFrame, columns: Sequence[str]) -> DataFrame:
     return listed.withColumn("p_value", chi_square_p_value(F.col("chi2_statistic"), F.col("n_levels") - 1))
 
 
-def quantile_bins(rows: DataFrame, columns: Sequence[str], n_bins: int = 10) -> DataFrame:
-    """Each side's count in bins (`low`, `high`] cut at the exact quantiles of the reference values.
+def quantile_bins(steps: DataFrame, columns: Sequence[str], n_bins: int = 10) -> DataFrame:
+    """From `value_steps`, each side's count in bins (`low`, `high`] cut at the exact quantiles of the reference.
 
     Tied quantiles give fewer bins. The outer bins are unbounded, and empty bins are listed too.
     """
-    _, quantiles = column_order_statistics(
-        rows.where("in_reference"),
-        columns,
-        lambda sizes: {name: [-(-i * n // n_bins) for i in range(1, n_bins)] for name, n in sizes.items()},
+    passed, passed_before = (
+        f"least(({count}) * {n_bins} DIV greatest(n_reference_total, 1), {n_bins - 1})"
+        for count in ("n_reference_upto", "n_reference_upto - n_reference")
     )
-    cuts = {name: sorted({cell.value for cell in quantiles.get(name, [])}) for name in columns}
+    quantiles = steps.where(f"{passed} > {passed_before}").select("feature", "value").collect()
+    cuts = {name: sorted(value for feature, value in quantiles if feature == name) for name in columns}
     bins = small_table(
-        rows.sparkSession,
+        steps.sparkSession,
         [(name, low, high) for name in columns for low, high in pairwise([-math.inf, *cuts[name], math.inf])],
         "feature string, low double, high double",
     )
-    values = finite_values(rows, columns, ["in_reference"])
-    binned = values.join(F.broadcast(bins), "feature").where("value > low AND value <= high")
-    return _count_sides(union_all([binned, bins]), "feature", "low", "high")
+    binned = steps.join(F.broadcast(bins), "feature").where("value > low AND value <= high")
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in SIDE_COUNTS)
+    return union_all([binned, bins]).groupBy(*bins.columns).agg(*sums)
 
 
 def stability_index(bins: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from dealsieve.features import LABEL, SEGMENT_DIMENSIONS
 from dealsieve.functions.numeric import compare_gap, is_label
 from dealsieve.operators.joins import Lookup
 from dealsieve.operators.metrics import top_precision
+from dealsieve.operators.ordering import top_rows
 from dealsieve.operators.reshape import by_segment, union_all, with_every
 from dealsieve.policy import (
     MATERIAL_TIER_GAP,
@@ -20,7 +21,11 @@ from dealsieve.policy import (
     MIN_AUDIT_ROWS,
     MIN_LIVE_ROWS,
     PRECISION_FLOOR,
+    SHORTLIST_SIZE,
 )
+from dealsieve.session import small_table
+
+GROUP = ["dimension", "segment"]
 
 # The lines of the fairness summary, by the column whose values they compare.
 SUMMARY_LINES = {
@@ -95,9 +100,27 @@ def compare_tiers(precisions: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def audit_precisions(scores: DataFrame, key: str = "startup_id") -> DataFrame:
     """One model's `top_precision` overall and by sector, location and tier, from which its report is made."""
-    everyone = scores.withColumn("overall", F.lit("all"))
-    segmented = by_segment(everyone, [key, "true_label", "probability"], list(SUMMARY_LINES))
-    return top_precision(segmented, ["dimension", "segment"], key)
+    return top_precision(_audited_groups(scores, [key, "true_label", "probability"]), GROUP, key)
+
+
+def audit_evidence(scores: DataFrame, precisions: DataFrame, everyone: DataFrame, key: str = "startup_id") -> DataFrame:
+    """A line for each group that occurs in `everyone`: its size in `scores`, its best-scored ids and its verdicts.
+
+    `precisions` are the `audit_precisions` of the scores. A group too small to judge has only its size.
+    """
+    best = top_rows(_audited_groups(scores, [key, "probability"]), GROUP, [F.desc("probability"), key], SHORTLIST_SIZE)
+    top_ids = best.groupBy(*GROUP).agg(F.sort_array(F.collect_list(F.struct("rank", key)))[key].alias("top_ids"))
+    dimensions = {line: dimension for dimension, line in SUMMARY_LINES.items()}
+    evenness = audit_summary(precisions).select("dimension", "passes_variance").replace(dimensions, subset="dimension")
+    is_judged = ~F.col("dimension").isin(*SEGMENT_DIMENSIONS) | (F.col("n_rows") >= MIN_AUDIT_ROWS)
+    verdicts = against_floor(precisions.where(is_judged), GROUP, min_rows=1).drop("sample_count")
+    judged = top_ids.join(verdicts, GROUP).join(F.broadcast(evenness), "dimension")
+
+    always = [("overall", "all"), ("tier1_location", "1"), ("tier1_location", "0")]
+    groups = small_table(scores.sparkSession, always, "dimension string, segment string")
+    groups = groups.union(by_segment(everyone, []).distinct())
+    sizes = groups.join(precisions.select(*GROUP, F.col("n_rows").alias("sample_count")), GROUP, "left")
+    return sizes.fillna(0, "sample_count").join(judged, GROUP, "left")
 
 
 def audit_details(precisions: DataFrame) -> DataFrame:
@@ -177,5 +200,9 @@ def live_precision(predictions: DataFrame, min_rows: int = MIN_LIVE_ROWS, floor:
     )
 
 
+def _audited_groups(scores: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return by_segment(scores.withColumn("overall", F.lit("all")), keep, list(SUMMARY_LINES))
+
+
 def _judged_segments(precisions: DataFrame) -> DataFrame:
     return against_floor(precisions.where(F.col("dimension").isin(*SEGMENT_DIMENSIONS)), ["dimension", "segment"])

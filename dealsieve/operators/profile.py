@@ -161,6 +161,20 @@ def tier_means(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     )
 
 
+def funding_checks(rows: DataFrame, stages: Sequence[str]) -> DataFrame:
+    """The exact median funding of each stage, and the mean funding in top locations against all others."""
+    funded = rows.where(F.col("funding_stage").isin(*stages) & is_finite("initial_funding_amount"))
+    medians = dict.fromkeys(stages, Median()) | series_medians(funded, "funding_stage", "initial_funding_amount")
+    tiers = tier_means(rows, {"funding": F.col("initial_funding_amount")}).first()
+    lines = [
+        *((stage, "median", median.n_values, median.value, None, None) for stage, median in medians.items()),
+        ("tier1", "mean", tiers.n_tier1, tiers.tier1_mean, tiers.difference, tiers.difference_pct),
+        ("other", "mean", tiers.n_other, tiers.other_mean, None, None),
+    ]
+    figures = "n_values bigint, funding double, difference double, difference_pct double"
+    return small_table(rows.sparkSession, lines, f"segment string, statistic string, {figures}")
+
+
 def rule_precision(rows: DataFrame, is_picked: Column) -> DataFrame:
     """One row: how often the labelled rows that a rule picks succeed, against picking at random."""
     counts = labelled(rows).agg(

@@ -6,12 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dealsieve.features import LABEL, NUMBERS, SEGMENT_DIMENSIONS
-from dealsieve.models.serving import BareForest, load_deployed
+from dealsieve.models.package import Package
+from dealsieve.models.serving import BareForest, DeployedModel, load_deployed
+from dealsieve.models.trees import PRODUCTION_FOREST
 from dealsieve.operators import fairness
 from dealsieve.operators.encoding import with_medians
 from dealsieve.operators.metrics import top_precision
 from dealsieve.operators.quantiles import column_medians
-from dealsieve.plans.inputs import segmented_validation_scores, unseen_startups
+from dealsieve.plans.inputs import segmented_validation_scores, startup_holdout, unseen_startups
 from dealsieve.policy import MIN_AUDIT_ROWS
 from dealsieve.session import cached, checkpoint, concurrently
 from dealsieve.sources.output import Output
@@ -28,19 +30,22 @@ def audit_deployed_model(
     Writes `fairness_summary.csv`, which is also returned, `fairness_details.csv` with a line per sector and
     location, and `skipped_segments.csv` with those too small to judge. Nothing is trained.
     """
+    return _write_report(Output(spark, output_dir), _deployed_precisions(spark, data_dir, model_dir))
+
+
+def audit_trained_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the production forest and audit its fairness on the validation rows alone, leaving the test set unspent.
+
+    The package is saved as `models/audited` and loaded back to give `val_scores`. The report has the files of
+    `audit_deployed_model`. Returns each group's size, best-scored companies, precision at 100 and verdicts.
+    """
     output = Output(spark, output_dir)
-    precisions = _deployed_precisions(spark, data_dir, model_dir)
-    summary = checkpoint(fairness.audit_summary(precisions))
-    skipped = fairness.skipped_segments(precisions)
-    exports = {
-        "fairness_summary": summary,
-        "fairness_details": fairness.audit_details(precisions),
-        "skipped_segments": skipped,
-    }
-    concurrently(spark, *(partial(output.csv, name, rows) for name, rows in exports.items()))
-    if n_skipped := skipped.count():
-        logger.warning("%d segments have fewer than %d rows and were not judged.", n_skipped, MIN_AUDIT_ROWS)
-    return summary
+    holdout, folder = startup_holdout(spark, data_dir), output.path("models", "audited")
+    Package.train(holdout.training, PRODUCTION_FOREST).save(spark, folder)
+    scores = output.table("val_scores", _audit_scores(Package.load(spark, folder), holdout.rows.where("split = 'val'")))
+    precisions = checkpoint(fairness.audit_precisions(scores))
+    _write_report(output, precisions)
+    return fairness.audit_evidence(scores, precisions, holdout.rows)
 
 
 def deployed_segment_precision(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
@@ -85,13 +90,31 @@ def _tiered_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deployed_precisions(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
-    """The deployed model's precisions by segment. Tiers are told by the flag as it was before gaps were filled."""
     model = load_deployed(spark, model_dir or data_dir)
-    startups = unseen_startups(spark, data_dir, model).selectExpr("*", "tier1_location AS stated_tier")
+    with cached(_audit_scores(model, unseen_startups(spark, data_dir, model))) as scores:
+        return checkpoint(fairness.audit_precisions(scores))
+
+
+def _audit_scores(model: DeployedModel, startups: DataFrame) -> DataFrame:
+    """A model's scores with label and segments. Tiers are told by the flag as it was before gaps were filled."""
+    startups = startups.selectExpr("*", "tier1_location AS stated_tier")
     if isinstance(model, BareForest):
         startups = with_medians(startups, column_medians(startups, NUMBERS))
-    scores = model.score(startups).selectExpr(
+    return model.score(startups).selectExpr(
         "startup_id", *SEGMENT_DIMENSIONS, "stated_tier AS tier1_location", f"{LABEL} AS true_label", "probability"
     )
-    with cached(scores):
-        return checkpoint(fairness.audit_precisions(scores))
+
+
+def _write_report(output: Output, precisions: DataFrame) -> DataFrame:
+    """Write the summary, details and skipped segments of an audit, and return the summary."""
+    summary = checkpoint(fairness.audit_summary(precisions))
+    skipped = fairness.skipped_segments(precisions)
+    exports = {
+        "fairness_summary": summary,
+        "fairness_details": fairness.audit_details(precisions),
+        "skipped_segments": skipped,
+    }
+    concurrently(output.spark, *(partial(output.csv, name, rows) for name, rows in exports.items()))
+    if n_skipped := skipped.count():
+        logger.warning("%d segments have fewer than %d rows and were not judged.", n_skipped, MIN_AUDIT_ROWS)
+    return summary

@@ -8,6 +8,7 @@ from dealsieve.models.holdout import Holdout
 from dealsieve.models.serving import BareForest, DeployedModel
 from dealsieve.operators.predictions import answered, has_probability, with_halves
 from dealsieve.operators.splits import labelled, with_split
+from dealsieve.session import checkpoint
 from dealsieve.sources.tables import read_table
 
 
@@ -53,9 +54,12 @@ def validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segmented_validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation scores with their company's sector, location and tier; unknown companies are left out."""
+    """Validation scores with their company's sector, location and tier; unknown companies are left out.
+
+    Audits read them for both totals and top rows, so they are joined once and kept.
+    """
     segments = read_table(spark, data_dir, "startups").select("startup_id", *SEGMENT_DIMENSIONS, "tier1_location")
-    return validation_scores(spark, data_dir).join(segments, "startup_id")
+    return checkpoint(validation_scores(spark, data_dir).drop("split").join(segments, "startup_id"))
 
 
 def logged_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import logging
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +13,13 @@ from dealsieve.operators.drift import SIDE_COUNTS
 from dealsieve.operators.fairness import live_precision
 from dealsieve.operators.metrics import estimate_area_under_roc
 from dealsieve.operators.predictions import MONITORED_CATEGORIES, MONITORED_MEASURES, MONITORED_NUMBERS
+from dealsieve.operators.reshape import union_all
 from dealsieve.operators.splits import labelled
 from dealsieve.plans.inputs import labelled_startups, log_halves, logged_answers
+from dealsieve.plans.labelling import merge_labels
+from dealsieve.plans.scoring import score_and_log_applicants
 from dealsieve.session import checkpoint, concurrently, small_table
-from dealsieve.sources.drift_page import render_drift_page
+from dealsieve.sources.drift_page import LISTED_SEGMENTS, render_drift_page, render_monitoring_page
 from dealsieve.sources.output import Output
 from dealsieve.sources.tables import read_table
 
@@ -47,18 +51,52 @@ def monitor_predictions(spark: SparkSession, data_dir: str, output_dir: str | No
     return small_table(spark, lines, drifts.schema)
 
 
+def run_monitoring_cycle(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_dir: str | None = None
+) -> DataFrame:
+    """Monitor the deployed model end to end: score and log deal flow, add outcomes, and publish a report page.
+
+    The labelled log lies in the subfolder `applications`, and running again changes nothing in it.
+    `monitoring_report.html` shows the lines that are returned: the drift of the positive rate and of three means
+    between the log's halves, and the live precision of each sector and location against the floor.
+    """
+    output = Output(spark, output_dir)
+    score_and_log_applicants(spark, data_dir, output.folder, model_dir=model_dir)
+    logged = Output(spark, output.path("applications"))
+    merge_labels(logged.prediction_log(), read_table(spark, data_dir, "outcomes"), logged)
+
+    log = log_halves(spark, logged.folder)
+    drifts, segments, has_labels = concurrently(
+        spark,
+        lambda: checkpoint(drift.mean_drift(log, MONITORED_MEASURES)),
+        lambda: checkpoint(live_precision(log)),
+        lambda: not labelled(log).isEmpty(),
+    )
+    weakest = segments.orderBy("live_precision", "dimension", "segment").take(LISTED_SEGMENTS)
+    page = render_monitoring_page(drifts.collect(), weakest, segments.count(), has_labels)
+    output.text("monitoring_report.html", page)
+
+    means = ("reference_rows + current_rows AS n_rows", "reference_mean", "current_mean", "drift")
+    lines = [
+        drifts.selectExpr("'drift' AS section", "measure AS item", *means, "double(NULL) AS live_precision", "alert"),
+        segments.selectExpr("dimension section", "segment item", "n_rows", "live_precision", "below_floor alert"),
+    ]
+    return output.table("monitoring_lines", union_all(lines))
+
+
 def drift_report_page(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write `drift_report.html`: distributions, tests and verdicts for the six monitored columns.
+    """Write `drift_report.html`: the positive-rate alert, and distributions and tests of the six monitored columns.
 
     Returns the figures behind the page, one row per column, with the bars of its chart as `distribution`.
     """
     log = log_halves(spark, data_dir)
-    numbers, levels, bins = concurrently(
+    steps, levels, means = concurrently(
         spark,
-        lambda: drift.numeric_drift(log, MONITORED_NUMBERS),
+        lambda: drift.value_steps(log, MONITORED_NUMBERS),
         lambda: drift.level_shares(log, MONITORED_CATEGORIES),
-        lambda: drift.quantile_bins(log, MONITORED_NUMBERS),
+        lambda: drift.mean_drift(log, MONITORED_MEASURES).collect(),
     )
+    numbers, bins = drift.numeric_drift(steps, MONITORED_NUMBERS), drift.quantile_bins(steps, MONITORED_NUMBERS)
     verdicts = drift.drift_verdicts(numbers, drift.category_drift(levels, MONITORED_CATEGORIES)).selectExpr(
         "feature",
         "kind",
@@ -72,7 +110,7 @@ def drift_report_page(spark: SparkSession, data_dir: str, output_dir: str | None
     distributions = defaultdict(list)
     for bar in sorted(bars, key=lambda bar: bar.position):
         distributions[bar.feature].append(bar)
-    Output(spark, output_dir).text("drift_report.html", render_drift_page(lines, distributions))
+    Output(spark, output_dir).text("drift_report.html", render_drift_page(means, lines, distributions))
 
     charted = [(*line, [bar.asDict() for bar in distributions[line.feature]]) for line in lines]
     distribution = "distribution array<struct<label: string, n_reference: bigint, n_current: bigint>>"
@@ -86,7 +124,7 @@ def temporal_halves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether score, funding and team size changed distribution, by the two-sample Kolmogorov-Smirnov test."""
-    drifts = drift.numeric_drift(log_halves(spark, data_dir), MONITORED_NUMBERS)
+    drifts = _numeric_drift(log_halves(spark, data_dir))
     return drifts.select("feature", *SIDE_COUNTS, "ks_statistic", "p_value")
 
 
@@ -97,13 +135,14 @@ def approx_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wasserstein_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far score, funding and team size moved, in their own units and in standard deviations."""
-    drifts = drift.numeric_drift(log_halves(spark, data_dir), MONITORED_NUMBERS)
+    drifts = _numeric_drift(log_halves(spark, data_dir))
     return drifts.select("feature", *SIDE_COUNTS, "distance", "normed_distance")
 
 
 def psi_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the population stability index of score, funding and team size over the reference deciles."""
-    return drift.stability_index(drift.quantile_bins(log_halves(spark, data_dir), MONITORED_NUMBERS))
+    steps = drift.value_steps(log_halves(spark, data_dir), MONITORED_NUMBERS)
+    return drift.stability_index(drift.quantile_bins(steps, MONITORED_NUMBERS))
 
 
 def chi2_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +159,7 @@ def js_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_drift_verdict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decide for each monitored column, and for the log as a whole, whether it drifted; writes `drift_verdicts`."""
     log = log_halves(spark, data_dir)
-    drifts = concurrently(spark, lambda: drift.numeric_drift(log, MONITORED_NUMBERS), lambda: _category_drift(log))
+    drifts = concurrently(spark, lambda: _numeric_drift(log), lambda: _category_drift(log))
     verdicts = drift.drift_verdicts(*drifts).select("feature", "kind", *VERDICT_COLUMNS)
     return Output(spark, output_dir).table("drift_verdicts", verdicts)
 
@@ -149,7 +188,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the distribution of every numeric feature in new applications with that in the training set."""
-    return drift.numeric_drift(_training_and_applications(spark, data_dir), NUMBERS).selectExpr(
+    return _numeric_drift(_training_and_applications(spark, data_dir), NUMBERS).selectExpr(
         "feature", "n_reference AS n_train", "n_current AS n_score", "ks_statistic", "mean_drift_pct"
     )
 
@@ -159,6 +198,10 @@ def train_score_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.skew_audit(_training_and_applications(spark, data_dir), NUMBERS, CATEGORIES)
 
 
+def _numeric_drift(rows: DataFrame, columns: Sequence[str] = MONITORED_NUMBERS) -> DataFrame:
+    return drift.numeric_drift(drift.value_steps(rows, columns), columns)
+
+
 def _category_drift(log: DataFrame) -> DataFrame:
     return drift.category_drift(drift.level_shares(log, MONITORED_CATEGORIES), MONITORED_CATEGORIES)
 

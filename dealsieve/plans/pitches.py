@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealsieve.features import LABEL
+from dealsieve.features import LABEL, SERVICE_VOCABULARY
 from dealsieve.operators import pitch_features, profile
 from dealsieve.operators.percentiles import with_estimated_percentile, with_percentile
 from dealsieve.operators.pitch_features import FUNDING, TOP_SHARE
@@ -63,6 +63,13 @@ def pitch_success_by_trait(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.success_rates(_dataset(spark, data_dir), ["funding_stage", *DERIVED_FLAGS])
 
 
+def pitch_funding_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that funding rises with stage and place: its median per stage, and its mean in top locations or not."""
+    pitches = read_table(spark, data_dir, "pitches")
+    tiered = pitches.withColumn("tier1_location", pitch_features.in_tier1_location().cast("int"))
+    return profile.funding_checks(tiered, SERVICE_VOCABULARY["funding_stage"])
+
+
 def lift_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each pitch a rule-based success score from its stage, place, sector, funding, efficiency and age."""
     return pitch_features.lift_scores(*_pitches_and_ranges(spark, data_dir))

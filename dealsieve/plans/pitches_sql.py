@@ -104,3 +104,19 @@ SELECT pitch_id,
        range_position > 0.7 AS top_funded
 FROM {_PITCHES}
 """
+
+PITCH_FUNDING_CHECKS = f"""
+WITH lines AS (
+    SELECT segment, statistic, count(initial_funding_amount) AS n_values,
+           if(statistic = 'mean', avg(initial_funding_amount), median(initial_funding_amount)) AS funding
+    FROM (
+        VALUES ('Pre-seed', 'median'), ('Seed', 'median'), ('Series A', 'median'), ('tier1', 'mean'), ('other', 'mean')
+    ) AS segments(segment, statistic)
+    LEFT JOIN {_PITCHES} ON segment = if(statistic = 'mean', if(tier1_location = 1, 'tier1', 'other'), funding_stage)
+    GROUP BY segment, statistic
+), compared AS (
+    SELECT *, if(segment = 'tier1', (SELECT funding FROM lines WHERE segment = 'other'), NULL) AS base FROM lines
+)
+SELECT * EXCLUDE (base), funding - base AS difference, 100 * (funding / nullif(base, 0) - 1) AS difference_pct
+FROM compared
+"""

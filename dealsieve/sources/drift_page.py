@@ -1,10 +1,12 @@
-"""The drift report as one self-contained HTML page, made from figures that Spark has already summarised."""
+"""Monitoring reports as self-contained HTML pages, made from figures that Spark has already summarised."""
 
 from collections.abc import Mapping, Sequence
 from html import escape
 
 from pyspark.sql import Row
 
+from dealsieve.policy import PRECISION_FLOOR, RATE_ALERT_GAP, REVIEW_SEGMENTS
+
 STYLE = """
 :root { color-scheme: light dark; --surface: #fcfcfb; --ink: #0b0b0b; --quiet: #52514e; --rule: #f0efec;
         --reference: #2a78d6; --current: #eb6834; --stable: #0ca30c; --drifted: #d03b3b; }
@@ -31,10 +33,11 @@ tbody tr:hover { background: var(--rule); }
 .drifted { color: var(--drifted); }
 """
 SIDES = ("reference", "current")
+LISTED_SEGMENTS = 1000
 
 
-def render_drift_page(verdicts: Sequence[Row], distributions: Mapping[str, Sequence[Row]]) -> str:
-    """An overview of all `verdicts`, then for each feature its distribution in both halves."""
+def render_drift_page(means: Sequence[Row], verdicts: Sequence[Row], distributions: Mapping[str, Sequence[Row]]) -> str:
+    """The drift of the `means`, an overview of all `verdicts`, then each feature's distribution in both halves."""
     overview = _table(
         ["Column", "Test", "Statistic", "p-value", "Drift score", "Verdict"],
         [
@@ -49,13 +52,66 @@ def render_drift_page(verdicts: Sequence[Row], distributions: Mapping[str, Seque
     )
     sections = "\n".join(_section(line, distributions.get(line.feature, [])) for line in verdicts)
     whole = verdicts[0]
+    return _page(
+        "Prediction drift",
+        f"{_mean_drifts(means)}\n<h2>Distributions</h2>\n<p><strong>{_status(whole.dataset_drift)}</strong>:"
+        f" {whole.n_drifted} of {len(verdicts)} columns moved between the halves.</p>\n{overview}\n{sections}",
+    )
+
+
+def render_monitoring_page(means: Sequence[Row], weakest: Sequence[Row], n_segments: int, has_labels: bool) -> str:
+    """The drift of the `means`, then the live precision of the `weakest` of `n_segments` against the floor."""
+    rows = [
+        [
+            escape(line.segment or "(empty text)"),
+            line.dimension,
+            f"{line.n_rows:,}",
+            _figure(line.live_precision),
+            _status(line.below_floor, "Below floor", "Meets floor"),
+        ]
+        for line in weakest
+    ]
+    precision = _table(["Segment", "Kind", "Labelled rows", "Live precision", "Verdict"], rows)
+    if not rows:
+        reason = "No segment has enough labelled decisions yet" if has_labels else "No label is known yet"
+        precision = f"<p>{reason}, so precision can't be checked.</p>"
+    elif len(rows) < n_segments:
+        precision += f"\n<p>These are the weakest of {n_segments:,} segments; the table monitoring_lines has all.</p>"
+    reviewed = " and ".join(f"{escape(name)} ({kind})" for kind, names in REVIEW_SEGMENTS.items() for name in names)
+    return _page(
+        "Model monitoring",
+        f"{_mean_drifts(means)}\n<h2>Precision against the floor of {PRECISION_FLOOR:.2f}</h2>\n"
+        f"<p>Answers are flagged for review in {reviewed}.</p>\n{precision}",
+    )
+
+
+def _page(title: str, body: str) -> str:
     return (
         '<!doctype html>\n<html lang="en">\n<meta charset="utf-8">\n'
         '<meta name="viewport" content="width=device-width, initial-scale=1">\n'
-        f"<title>Prediction drift</title>\n<style>{STYLE}</style>\n<h1>Prediction drift</h1>\n"
-        f"<p><strong>{_status(whole.dataset_drift)}</strong>: {whole.n_drifted} of {len(verdicts)} columns moved"
-        " between the older half of the log (reference) and the newer half (current).</p>\n"
-        f"{overview}\n{sections}\n</html>\n"
+        f"<title>{title}</title>\n<style>{STYLE}</style>\n<h1>{title}</h1>\n{body}\n</html>\n"
+    )
+
+
+def _mean_drifts(means: Sequence[Row]) -> str:
+    """The sizes of both halves, the positive rate with its alert, and a table of the other means."""
+    (rate,) = (line for line in means if line.measure == "prediction")
+    alert = "There are too few rows to compare positive rates."
+    if rate.alert is not None:
+        alert = (
+            f"<strong>{_status(rate.alert, 'Alert', 'No alert')}</strong>: the positive rate went from"
+            f" {rate.reference_mean:.2%} to {rate.current_mean:.2%}, a drift of {rate.drift:.2f} points."
+            f" More than {100 * RATE_ALERT_GAP:.0f} points raise the alert."
+        )
+    rows = [
+        [line.measure, *map(_figure, (line.reference_mean, line.current_mean, line.drift))]
+        for line in means
+        if line is not rate
+    ]
+    return (
+        f"<p>The older half of the log (reference) has {rate.reference_rows:,} rows, and the newer half (current)"
+        f" has {rate.current_rows:,}.</p>\n<h2>Positive rate and means</h2>\n<p>{alert}</p>\n"
+        + _table(["Column", "Reference mean", "Current mean", "Drift (%)"], rows)
     )
 
 
@@ -87,8 +143,8 @@ def _table(titles: Sequence[str], rows: Sequence[Sequence[str]]) -> str:
     return f"<table>\n<thead><tr>{head}</tr></thead>\n<tbody>\n{body}\n</tbody>\n</table>"
 
 
-def _status(drifted: bool) -> str:
-    return '<span class="drifted">▲</span> Drifted' if drifted else '<span class="stable">●</span> Stable'
+def _status(is_bad: bool, bad: str = "Drifted", good: str = "Stable") -> str:
+    return f'<span class="drifted">▲</span> {bad}' if is_bad else f'<span class="stable">●</span> {good}'
 
 
 def _figure(value: float | None) -> str:

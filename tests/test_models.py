@@ -20,8 +20,8 @@ from dealsieve.models.package import Package
 from dealsieve.models.training_set import TrainingSet
 from dealsieve.models.trees import PRODUCTION_FOREST, GrownTrees, TreeSettings
 from dealsieve.operators.splits import fold_number
-from dealsieve.plans import training
-from dealsieve.plans.inputs import labelled_startups, startup_holdout
+from dealsieve.plans import audits, training
+from dealsieve.plans.inputs import labelled_startups, split_startups, startup_holdout
 from tests import brute_force
 from tests.brute_force import Encoding
 from tests.helpers import assert_same_rows, read_csv, read_json, read_rows, rows_of, write_table
@@ -325,3 +325,24 @@ def test_the_most_precise_family_is_selected_and_saved(spark, sample_dir, tmp_pa
     run_ids = {name: read_json(tmp_path, f"models/{name}/manifest")["run_id"] for name in [*columns, "best"]}
     assert run_ids["best"] == run_ids[best] and len(set(run_ids.values())) == 3
     assert (len(read_csv(tmp_path, "model_comparison")), len(read_csv(tmp_path, "val_predictions"))) == (6, len(val))
+
+
+def test_a_trained_forest_is_audited_on_its_validation_rows_alone(spark, sample_dir, tmp_path):
+    lines = {line[:2]: line for line in audits.audit_trained_model(spark, sample_dir, tmp_path).collect()}
+    startups = rows_of(split_startups(spark, sample_dir))
+    scores = {row["startup_id"]: row["probability"] for row in read_rows(tmp_path, "val_scores")}
+    val = sorted(in_split(startups, "val"), key=lambda row: (-scores[row["startup_id"]], row["startup_id"]))
+    segments = {(name, row[name]) for row in startups for name in ("sector", "location") if row[name] is not None}
+    assert len(scores) == len(val)
+    assert set(lines) == segments | {("overall", "all"), ("tier1_location", "0"), ("tier1_location", "1")}
+
+    is_even = [line["passes_variance"] == "true" for line in read_csv(tmp_path, "fairness_summary")]
+    is_even = dict(zip(["overall", "sector", "location", "tier1_location"], is_even, strict=True))
+    for (dimension, segment), line in lines.items():
+        own = [row for row in val if str(row.get(dimension, "all")) == segment]
+        expected = (None,) * 4
+        if len(own) >= (10 if (dimension, segment) in segments else 1):
+            precision = fmean(row["high_traction"] for row in own[:100])
+            expected = [row["startup_id"] for row in own[:100]], precision, precision >= 0.3, is_even[dimension]
+        assert line[2:] == (len(own), *expected)
+    assert lines["overall", "all"].precision_at_100 >= 0.35

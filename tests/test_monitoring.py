@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from dealsieve.functions.numeric import compare_gap
 from dealsieve.functions.significance import chi_square_p_value, kolmogorov_p_value
 from dealsieve.plans import monitoring
+from dealsieve.plans.ingestion_sql import OUTCOME_LABELS
 from dealsieve.plans.inputs_sql import LOG_HALVES
-from dealsieve.plans.monitoring_sql import DATASET_DRIFT_VERDICT, LIVE_SEGMENT_PRECISION
+from dealsieve.plans.monitoring_sql import DATASET_DRIFT_VERDICT, LIVE_SEGMENT_PRECISION, MONITOR_PREDICTIONS
+from dealsieve.plans.scoring_sql import SCORE_AND_LOG_APPLICANTS
 from dealsieve.session import small_table
 from tests.helpers import assert_same_rows, read_csv, read_json, rows_of, run_sql, write_table
 
@@ -129,10 +131,46 @@ def test_drift_page_shows_every_column_and_every_row(spark, request, tmp_path, t
 
     tags = TagCounter((tmp_path / "drift_report.html").read_text(encoding="utf-8")).tags
     assert (tags["section"], tags["b"]) == (6, 0)
-    assert tags["tr"] == 7 + sum(1 + len(line["distribution"]) for line in lines)
+    assert tags["tr"] == 4 + 7 + sum(1 + len(line["distribution"]) for line in lines)
 
 
 def test_drift_page_gathers_rare_values_into_one_bar(spark, tmp_path):
     write_table(tmp_path, "prediction_log", log_of({"sector": f"s{i % 50}"} for i in range(100)))
     bars = monitoring.drift_report_page(spark, tmp_path).where("feature = 'sector'").first().distribution
     assert (len(bars), *bars[-1]) == (21, "(all other values)", 30, 30)
+
+
+@pytest.mark.parametrize(("n_positive", "status"), [(4, "No alert"), (5, "Alert")])
+def test_drift_page_shows_the_rate_alert_also_when_all_distributions_are_stable(spark, tmp_path, n_positive, status):
+    decisions = [int(row < n) for n in (3, n_positive) for row in range(10)]
+    write_table(tmp_path, "prediction_log", log_of({"prediction": decision} for decision in decisions))
+    monitoring.drift_report_page(spark, tmp_path, tmp_path / "out")
+    page = (tmp_path / "out" / "drift_report.html").read_text(encoding="utf-8")
+    assert f"</span> {status}</strong>: the positive rate went from 30.00% to {n_positive}0.00%" in page
+    assert "Stable</strong>: 0 of 6 columns" in page
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir", "empty_dir"])
+def test_a_monitoring_cycle_equals_its_steps_and_can_be_repeated(spark, request, tmp_path, tables):
+    folder, output = request.getfixturevalue(tables), tmp_path / "out"
+    labels = {row["company_id"]: row["high_traction"] for row in run_sql(folder, OUTCOME_LABELS)}
+    log = [
+        row | {"log_id": row["application_id"], "high_traction": labels.get(row["company_id"], -1)}
+        for row in run_sql(folder, SCORE_AND_LOG_APPLICANTS)
+    ]
+    report = f"""
+        SELECT 'drift' AS section, measure AS item, reference_rows + current_rows AS n_rows, reference_mean,
+               current_mean, drift, NULL::DOUBLE AS live_precision, alert FROM ({MONITOR_PREDICTIONS})
+        UNION ALL SELECT dimension, segment, n_rows, NULL, NULL, NULL, live_precision, below_floor
+        FROM ({LIVE_SEGMENT_PRECISION})"""
+    expected, files = run_sql(write_table(tmp_path, "prediction_log", log), report), []
+    for _ in range(2):
+        assert_same_rows(rows_of(monitoring.run_monitoring_cycle(spark, folder, output)), expected)
+        files.append(set(output.glob("applications/prediction_log.parquet/*/*.parquet")))
+    assert files[0] == files[1]
+
+    page = (output / "monitoring_report.html").read_text(encoding="utf-8")
+    assert "EdTech (sector) and Singapore (location)" in page and ("No label is known yet" in page) == (not log)
+    segments = [line for line in expected if line["section"] != "drift"]
+    assert page.count("Below floor") == sum(line["alert"] for line in segments)
+    assert all(f"{line['live_precision']:.4f}" in page for line in segments)

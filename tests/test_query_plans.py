@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from dealsieve.plans import evaluation, monitoring, pitches, preparation
+from dealsieve.operators.daily_drift import Reference, cumulative_ranges, value_profile
+from dealsieve.plans import audits, evaluation, monitoring, pitches, preparation
+from dealsieve.session import small_table
+from dealsieve.sources.output import Output
 
 
 @pytest.fixture
@@ -40,10 +43,36 @@ def test_top_rows_are_thinned_before_the_shuffle_and_filters_reach_the_scan(plan
     assert all("EqualTo(split,val)" in filters for filters in re.findall("PushedFilters: .*", plan))
 
 
-def test_running_totals_never_take_a_whole_group_into_one_window(plan_of):
-    windows = re.findall(r"windowspecdefinition\(([^,]*), (\w+)", plan_of(evaluation.roc_curve))
-    over_scores = [partition for partition, order in windows if order == "probability"]
-    assert over_scores and all(partition.startswith("_span") for partition in over_scores)
+def test_running_totals_are_finished_without_a_window_or_a_second_shuffle(plan_of):
+    assert not re.search(r"\bExchange|\bSort\b|\bWindow", plan_of(evaluation.roc_curve))
+
+
+@pytest.mark.parametrize("job", [audits.segment_precision_at_k, audits.tier_gap, monitoring.psi_drift])
+def test_rows_that_are_needed_twice_are_neither_read_nor_joined_again(plan_of, job):
+    assert not re.search("Scan parquet|SortMergeJoin", plan_of(job))
+
+
+def test_copies_of_requests_are_dropped_after_parsing(plan_of):
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*", plan_of(preparation.encode_with_fixed_vocabulary))
+    assert "body" not in shuffled
+
+
+def test_the_drift_page_reads_the_log_once_each_for_numbers_categories_and_means(spark, small_dir, monkeypatch):
+    scans = spark.sparkContext.accumulator(0)
+    log = monitoring.log_halves(spark, small_dir).coalesce(1)
+    counted = log.mapInArrow(lambda batches: scans.add(1) or batches, log.schema)
+    monkeypatch.setattr(monitoring, "log_halves", lambda *_: counted)
+    monitoring.drift_report_page(spark, small_dir)
+    assert scans.value == 3
+
+
+def test_days_are_looked_up_in_the_reference_without_shuffling_it(plan_of, tmp_path):
+    def looked_up(spark, folder):
+        profile = value_profile(monitoring.logged_answers(spark, folder))
+        reference = Reference.of(Output(spark, tmp_path).table("ranges", cumulative_ranges(profile)))
+        return reference.with_counts(small_table(spark, [("probability", 0.5)], "measure string, value double"))
+
+    assert not re.search(r"\bExchange|\bSort\b", plan_of(looked_up))
 
 
 def test_request_bodies_are_not_parsed_again_by_the_filters_above(plan_of):
