@@ -88,7 +88,7 @@ def test_every_position_is_labelled_and_counts(spark, two_languages):
     n_bytes = len((start + rest).encode())
     assert (mixed.lang_pred, mixed.score) == ("greek", pytest.approx(1 - len(start) / n_bytes, abs=0.02))
     first, second = mixed.lang_spans
-    assert (first.start, first.lang, second.start, second.stop, second.lang) == (0, "latin", first.stop, n_bytes, "greek")
+    assert [first, second] == [(0, first.stop, "latin"), (first.stop, n_bytes, "greek")]
     assert first.stop == pytest.approx(len(start), abs=16)
     assert empty.lang_spans == []
 

@@ -108,8 +108,8 @@ def test_wording_that_items_share_weighs_less(spark):
 
 def test_odd_rows_and_items(spark):
     ending, repeated = " ".join(LONG_TEXT.split()[-20:]), prose(5, 40)
-    rows = [(1, ending), (2, repeated), (2, repeated), (3, repeated), (None, prose("anonymous", 40)), (4, None), (5, "?")]
-    docs, items = documents(spark, ODD_ROWS), benchmark(spark, [*rows, (6, prose("first", 40))])
+    rows = [(1, ending), (2, repeated), (2, repeated), (3, repeated), (None, prose("anonymous", 40))]
+    docs, items = documents(spark, ODD_ROWS), benchmark(spark, [*rows, (4, None), (5, "?"), (6, prose("first", 40))])
     expected = [(4, 1), (5, 2), (5, 3), (6, 6), (7, 2), (7, 3), (None, None)]
     assert tuples(find_leaks(docs, items), "doc_id", "item_id") == expected
     clean = [row for place, row in enumerate(ODD_ROWS) if place in (0, 1, 2, 7, 9, 10, 12)]

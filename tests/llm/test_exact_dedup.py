@@ -21,7 +21,7 @@ def test_sample_documents_match_the_sql(spark, sample_dir):
 @pytest.mark.parametrize("broadcast_limit", [2**20, 0], ids=["roomy sieve", "full sieve"])
 def test_each_step_tells_texts_apart(spark, setting, broadcast_limit):
     setting(BROADCAST_LIMIT_SETTING, broadcast_limit)
-    texts = ["ab", "abc", "abd", "Ab", "ab ", LONG_TEXT + "x", LONG_TEXT + "y", LONG_TEXT + "x", "é", "é"]
+    texts = ["ab", "abc", "abd", "Ab", "ab ", LONG_TEXT + "x", LONG_TEXT + "y", LONG_TEXT + "x", "é", "e\u0301"]
     found = find_copies(documents(spark, enumerate(texts)))
     assert tuples(found.where("group_size > 1"), "*") == [(5, 7, 2, False), (7, 7, 2, True)]
     assert found.where("group_size = 1 and kept and keep_id = doc_id").count() == 8

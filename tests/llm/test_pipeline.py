@@ -17,7 +17,8 @@ def as_documents(rows):
 def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path):
     texts = {doc_id: prose(doc_id, 300) for doc_id in range(10, 20)}
     clean = set(texts)
-    texts |= {1: None, 2: "1234 5678", 3: texts[10], 20: edited(texts[11], 9), 21: prose(21, 99) + " " + prose("item", 30)}
+    texts |= {1: None, 2: "1234 5678", 3: texts[10], 20: edited(texts[11], 9)}
+    texts[21] = prose(21, 99) + " " + prose("item", 30)
     tables = {"documents": as_documents(texts.items()), "benchmark": [(1, prose("item", 30))]}
     for name, rows in tables.items():
         small_table(spark, rows, SCHEMAS[name]).write.parquet(table_path(tmp_path, name))

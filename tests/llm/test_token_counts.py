@@ -16,8 +16,8 @@ from tests.helpers import read_rows
 from tests.llm.corpora import ODD_ROWS, documents, encode, in_order, tokenizer, tokenizer_path, tuples
 
 FRAGMENTS = [
-    *(" ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", " ", "　", "\x85", "\x1c", "​"),
-    *("the", "international", "a", "é", "ß", "×", "日本", "🙂", "2024", "7", "é", "re", "s"),
+    *(" ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", "\u2003", "\u3000", "\x85", "\x1c", "\u200b"),
+    *("the", "international", "a", "é", "ß", "×", "日本", "🙂", "2024", "7", "e\u0301", "re", "s"),
     *("'", "'re", "'ll", "'s", ".", ",", "!!", "----", "<", "<|endoftext|>", "<|endof"),
 ]
 
@@ -62,14 +62,14 @@ def test_a_stored_table_answers_budget_questions_without_the_text(spark, tmp_pat
     def longest(budget):
         return max(length for length, count in enumerate(counts) if count <= budget)
 
-    answers = tuples(asked, "n", tokens_in_prefix("prefix_table", F.col("n")), longest_prefix("prefix_table", F.col("n")))
+    answers = tuples(asked, "n", *(ask("prefix_table", F.col("n")) for ask in (tokens_in_prefix, longest_prefix)))
     assert answers == in_order((n, len(encode(text[:n])), longest(n)) for n in range(61))
     assert set(tuples(asked, "fit_chars", "fit_tokens")) == {(len("We're  international"), 4)}
 
 
 def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark):
     broken = spark.sql("SELECT 1L AS doc_id, string(x'61ff62') AS text")
-    assert count_tokens(broken, 8).first().n_tokens == len(encode("a�b"))
+    assert count_tokens(broken, 8).first().n_tokens == len(encode("a\ufffdb"))
 
 
 def test_slices_hold_whole_texts_within_their_bound(monkeypatch):
