@@ -1,7 +1,8 @@
 """Severity of toxic language, by cumulative-link ordinal regression on the words that a text contains.
 
-One weight per hashed word gives a text its strength s. With ordered thresholds t, the probability that its grade
-lies above grade k is logistic(s - t[k]). Words count by presence, so an insult isn't diluted by a long text.
+One weight per hashed feature gives a text its strength s. With ordered thresholds t, the probability that its
+grade lies above grade k is logistic(s - t[k]). A feature says that a word or stem occurs, is repeated, or is repeated
+densely. So an insult counts however long the text is, and stems catch forms of it that the labelled texts lack.
 """
 
 import string
@@ -17,6 +18,8 @@ from dealsieve.llm.sampling import SampleBound, labelled_sample
 
 SEVERITY = "expected_severity double, grade int, toxic boolean, grade_probabilities array<double>"
 FEATURE_BITS = 32
+STEM_LETTERS = (4, 5, 6)
+DENSE_SHARE = 0.005
 LEARNING_RATE = 2.0
 
 TYPOGRAPHIC_MARKS = "¡¿«»‹›‘’‚“”„–—…"
@@ -46,14 +49,14 @@ def fit_severity_model(
     docs: DataFrame,
     labels: DataFrame,
     grade: str,
-    bound: SampleBound = SampleBound(rows=16_000),
+    bound: SampleBound = SampleBound(rows=12_000),
     max_features: int = 4096,
-    penalty: float = 0.25,
+    penalty: float = 0.03,
     n_steps: int = 300,
 ) -> SeverityModel:
     """Fit on a sample within `bound` of the documents that `labels` grades, from 0 for harmless upwards.
 
-    Any number of grades is possible. The `max_features` words most associated with higher grades get weights that
+    Any number of grades is possible. The `max_features` features most associated with higher grades get weights that
     are not negative, so harmless words can't outweigh an insult. The L1 `penalty` sets most of them to zero. With
     one grade in the sample every text gets that grade, and with none, 0.
     """
@@ -62,15 +65,14 @@ def fit_severity_model(
     if len(grades) == 1:
         return SeverityModel(grades, np.empty(0), np.empty(0, np.uint32), np.empty(0))
 
-    owners, found, first = [], [], 0
+    parts, first = [], 0
     for part in slices(texts):
-        part_owners, part_features = word_features(part)
-        owners.append(part_owners + first)
-        found.append(part_features)
+        owners, found = word_features(part)
+        parts.append((owners + first, found))
         first += len(part)
-    owners, found = np.concatenate(owners), np.concatenate(found)
-    features = _most_associated(owners, found, ranks, max_features)
-    thresholds, weights = _maximize_likelihood(*_among(features, owners, found), ranks, penalty, n_steps)
+    features = _most_associated(parts, ranks, max_features)
+    owners, columns = map(np.concatenate, zip(*(_among(features, *part) for part in parts), strict=True))
+    thresholds, weights = _maximize_likelihood(owners, columns, ranks, penalty, n_steps)
     return SeverityModel(grades, thresholds, features[weights > 0], weights[weights > 0])
 
 
@@ -85,12 +87,22 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of a text's number and the hash of a word in it, ignoring case and punctuation."""
+    """Pairs of a text's number and a hashed feature that it has, ignoring case and punctuation."""
     data, bounds = flat_bytes(texts)
     words = Words.of(cut_bytes(data.tobytes().translate(PUNCTUATION_TO_SPACE), bounds, pa.large_string()))
-    hashes = hash_strings(pc.utf8_lower(pc.utf8_trim(words.vocabulary, TYPOGRAPHIC_MARKS))).astype(np.uint32)
-    pairs = np.sort(words.owners << FEATURE_BITS | hashes[words.codes])
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    spellings = pc.utf8_lower(pc.utf8_trim(words.vocabulary, TYPOGRAPHIC_MARKS))
+    lengths, owners = pc.utf8_length(spellings).to_numpy()[words.codes], words.owners << FEATURE_BITS
+
+    def uses(terms: pa.Array, kind: int) -> np.ndarray:
+        return owners | ((hash_strings(terms) + kind).astype(np.uint32) << 2)[words.codes]
+
+    stems = [uses(pc.utf8_slice_codeunits(spellings, 0, size), size)[lengths >= size] for size in STEM_LETTERS]
+    pairs = np.sort(np.concatenate([uses(spellings, 0), *stems]))
+    firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    used, counts = pairs[firsts], np.diff(firsts, append=len(pairs))
+    is_dense = counts >= np.maximum(2, DENSE_SHARE * np.diff(words.bounds))[used >> FEATURE_BITS]
+    # The two lowest bits tell any use from repeated and from dense use.
+    pairs = np.concatenate([used, used[counts > 1] + 1, used[is_dense] + 2])
     return (pairs >> FEATURE_BITS).astype(np.int32), pairs.astype(np.uint32)
 
 
@@ -100,9 +112,10 @@ def _among(features: np.ndarray, owners: np.ndarray, found: np.ndarray) -> tuple
     return owners[positions >= 0], positions[positions >= 0]
 
 
-def _most_associated(owners: np.ndarray, found: np.ndarray, ranks: np.ndarray, most: int) -> np.ndarray:
+def _most_associated(parts: list[tuple], ranks: np.ndarray, most: int) -> np.ndarray:
     """The sorted features whose texts' grades lie the most standard errors above the mean."""
-    entries = pa.table({"feature": found, "rank": ranks.astype(np.int16)[owners]})
+    small_ranks = ranks.astype(np.int16)
+    entries = pa.concat_tables(pa.table({"feature": found, "rank": small_ranks[owners]}) for owners, found in parts)
     totals = entries.group_by("feature", use_threads=False).aggregate([("rank", "sum"), ("rank", "count")])
     features, sums, counts = (totals[name].to_numpy() for name in ("feature", "rank_sum", "rank_count"))
     evidence = (sums - counts * ranks.mean()) / np.sqrt(counts)
