@@ -6,6 +6,7 @@ is the document's, so a language's score is roughly its share of the text.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from dealsieve.llm import gru
 from dealsieve.llm.batches import bounds_of, flat_bytes, with_text_columns
 from dealsieve.llm.corpus import readable_text
-from dealsieve.operators.ordering import top_rows
+from dealsieve.operators.joins import Lookup
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -69,7 +70,7 @@ class LanguageModel:
         for probabilities in self.position_probabilities(texts):
             labels = probabilities.argmax(axis=0)
             cuts = np.flatnonzero(np.diff(labels, prepend=-1, append=-1)).tolist()
-            spans.append([(start, stop, self.languages[labels[start]]) for start, stop in zip(cuts, cuts[1:])])
+            spans.append([(start, stop, self.languages[labels[start]]) for start, stop in pairwise(cuts)])
         return spans
 
 
@@ -81,19 +82,14 @@ def fit_language_model(
     n_steps: int = 300,
     seed: int = 42,
 ) -> LanguageModel:
-    """Train on the `text` and `lang` of a sample: `rows_per_language` of each, and `max_rows` in all, at most.
+    """Train on the `text` and `lang` of a sample: about `rows_per_language` of each, and at most `max_rows` in all.
 
     Languages are trained on equally often. Rows without a language or a letter are ignored; if none is left, the
     model answers `und` to everything. The same rows give the same model in any order. Many or closely related
     languages need more `n_units` and `n_steps`.
     """
-    usable = docs.select(readable_text(), F.col("lang").cast("string")).where(F.col("text").rlike(LETTER)).dropna()
-    draw = F.xxhash64("text", F.lit(seed))
-    start = 1 + F.pmod(draw, F.greatest(F.length("text") - PASSAGE_CHARS + 1, F.lit(1))).cast("int")
-    passages = usable.select("lang", draw.alias("draw"), F.substring("text", start, PASSAGE_CHARS).alias("passage"))
-    drawn = top_rows(passages, ["lang"], ["draw"], rows_per_language).orderBy("rank", "lang").limit(max_rows)
     by_language: dict[str, list[np.ndarray]] = {}
-    for row in drawn.collect():
+    for row in _draw_passages(docs, rows_per_language, max_rows, seed).collect():
         by_language.setdefault(row.lang, []).append(_fold_case(np.frombuffer(row.passage.encode(), np.uint8)))
 
     languages = tuple(by_language) or (UNDETERMINED,)
@@ -122,12 +118,32 @@ def label_language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     docs: DataFrame, model: LanguageModel, min_score: float, languages: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, that reach `min_score` in one of `languages`, or in any learned one. `und` never stays."""
+    """The rows, unchanged, that reach `min_score` in one of `languages`, or in any learned one. `und` never stays.
+
+    A model that had nothing to learn from has no ground to reject a text, other than that it has no letter.
+    """
+    if model.languages == (UNDETERMINED,) and languages is None:
+        return docs.where(F.col("text").rlike(LETTER))
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     scored = identify_languages(docs.select("text", F.struct("*").alias("doc")), model)
     return scored.where(F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)).select("doc.*")
 
 
+def _draw_passages(docs: DataFrame, rows_per_language: int, max_rows: int, seed: int) -> DataFrame:
+    """A passage from each of the distinct texts that come first in their language, in the order of a hash.
+
+    A text's place follows from its hash and its language's size, so all others are dropped without a shuffle.
+    """
+    usable = docs.select(readable_text(), F.col("lang").cast("string")).where(F.col("text").rlike(LETTER)).dropna()
+    usable = usable.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 1))
+    sizes = Lookup.of(usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts")))
+    place = (F.col("draw") / 2.0**63 * F.col("n_texts")).alias("place")
+    start = 1 + F.pmod("draw", F.greatest(F.length("text") - PASSAGE_CHARS + 1, F.lit(1))).cast("int")
+    passage = F.substring("text", start, PASSAGE_CHARS).alias("passage")
+    placed = sizes.attach(usable, "lang").select(place, "lang", passage)
+    return placed.where(F.col("place") < rows_per_language).distinct().orderBy("place", "lang").limit(max_rows)
+
+
 def _fold_case(data: np.ndarray) -> np.ndarray:
     """UTF-8 with the capitals of ASCII and Latin-1 made small, which moves no byte."""
     capital = (data >= ord("A")) & (data <= ord("Z"))

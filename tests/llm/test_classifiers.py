@@ -107,6 +107,8 @@ def test_fewer_than_two_languages_need_no_training(spark, rows, expected):
     model = fit_language_model(documents(spark, rows, "text string, lang string"))
     assert tuples(identify_languages(documents(spark, [(1, "words")]), model), "lang_pred", "score") == [expected]
     assert identify_languages(documents(spark, []), model).isEmpty()
+    kept = keep_languages(documents(spark, [(1, "words"), (2, "123"), (3, None)]), model, 0.5)
+    assert tuples(kept, "doc_id") == [(1,)]
 
 
 def test_quality_of_held_out_documents_owes_nothing_to_their_labels(spark, sample_dir, tmp_path):
