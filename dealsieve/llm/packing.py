@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -72,8 +71,10 @@ def pack_documents(
     schema = to_arrow_schema(StructType.fromDDL(PIECES))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = _tokenized(batches, _token_ids(spec.value), end_id)
-        first_id = TaskContext.get().partitionId() * SEQUENCES_PER_PARTITION
+        if (first := next(batches, None)) is None:
+            return
+        documents = _tokenized(chain([first], batches), _token_ids(spec.value), end_id)
+        first_id = first["partition"][0].as_py() * SEQUENCES_PER_PARTITION
         numbered = enumerate(fill_sequences(documents, capacity, max_slack, pool_tokens), first_id)
         for sequences in batched(numbered, max(1, TOKENS_PER_BATCH // capacity)):
             rows = []
@@ -84,7 +85,7 @@ def pack_documents(
                     offset += piece.length
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), readable_text())
+    rows = docs.select(F.col("doc_id").cast("bigint"), readable_text(), F.spark_partition_id().alias("partition"))
     return rows.sortWithinPartitions("doc_id", "text").mapInArrow(pack, PIECES)
 
 

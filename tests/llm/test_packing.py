@@ -68,7 +68,7 @@ def test_sample_documents_come_back_whole_with_little_padding(spark, sample_dir)
 @pytest.mark.parametrize("rows", [[*ODD_ROWS, (10, "a <|endoftext|>b")], []])
 def test_odd_rows_are_each_packed_from_a_small_pool(spark, rows):
     packed = pack_documents(documents(spark, rows), capacity=50, end_id=0, pool_tokens=60)
-    pieces = packed.collect()
+    pieces = packed.coalesce(1).collect()
     assert_gapless(pieces, 50)
     placed = Counter((p.doc_id, place, token) for p in pieces for place, token in enumerate(array("I", p.ids), p.start))
     assert placed == Counter((key, *entry) for key, text in rows for entry in enumerate([*encode(text), 0]))
