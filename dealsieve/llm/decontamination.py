@@ -3,7 +3,7 @@
 Documents are read through windows as wide as the items, less what lets them advance by a stride of several words.
 An item is indexed at each of its own offsets, so wherever a copy starts, one window lies exactly on an indexed
 one. Fingerprints are split into more blocks than the radius has bits, so looking up each block finds every one
-within the radius. The index is broadcast, and only the passages that hit it are shuffled.
+within the radius. The index is broadcast, and only the documents that hit it are shuffled.
 """
 
 import string
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from dealsieve.llm import simhash
 from dealsieve.llm.corpus import doc_key, whole_text, without_documents
-from dealsieve.llm.groups import broadcast_limit, spread_join, with_group_values
+from dealsieve.llm.groups import Sieve, broadcast_limit, spread_join, with_group_values
+from dealsieve.operators.reshape import with_costly_column
 from dealsieve.session import checkpoint
 
 # White space and punctuation: those of ASCII and Latin-1, and the general and CJK punctuation blocks.
@@ -27,7 +28,9 @@ BETWEEN_WORDS = "[" + "".join(f"\\x{ord(mark):02x}" for mark in MARKS) + r"\u200
 # A window is up to six strides wide. Items longer than the widest window are covered by many of those.
 STRIDES = (1, 2, 4, 8, 16)
 MAX_STRIDES_PER_WINDOW = 6
+
 BYTES_PER_INDEX_ROW = 56
+MIN_SHARD_BYTES = 2**17
 
 
 @dataclass(frozen=True)
@@ -56,10 +59,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     """
     named = benchmark.select("item_id", _words()).where(F.size("words") > 0).withColumn("item", F.xxhash64("words"))
     items = checkpoint(named.select("item", "words").dropDuplicates(["item"]))
-    passages = _candidates(docs, checkpoint(_item_windows(items, settings.min_run)), settings.radius)
+    places = _candidates(docs, items, settings)
 
-    width = F.least("item_words", F.lit(settings.shingle_words))
-    shingled = passages.select("doc_key", "item", "first", _shingles("passage", width).alias("shingles"))
+    shingles = _shingles("passage", F.col("item_words"), settings.shingle_words).alias("shingles")
+    shingled = checkpoint(_passages(docs, places).select("doc_key", "item", "first", shingles))
     weighed = spread_join(shingled, _weighted_shingles(items, settings.shingle_words), "item", "doc_key")
     found = _total_weight(lambda shingles: F.array_intersect(shingles, "shingles"))
     similarity = F.round(found / _total_weight(lambda shingles: shingles), 12)
@@ -91,102 +94,75 @@ def _shape(n_words: Column) -> Column:
     return F.struct(stride.alias("stride"), (stride * n_strides).alias("width"))
 
 
-def _item_windows(items: DataFrame, min_run: int) -> DataFrame:
-    """The fingerprint at every `offset` of every item, for the item's own shape and that of its runs."""
-    n_words = F.size("words")
-    shapes = F.array_distinct(F.array(_shape(n_words), _shape(F.least(n_words, F.lit(min_run)))))
-    offsets = F.explode(F.sequence(F.lit(0), n_words - F.col("width")))
-    windows = items.select("item", "words", F.inline(shapes)).withColumn("offset", offsets)
-    hashed = windows.withColumn("hashes", _hashes(F.slice("words", F.col("offset") + 1, F.col("width"))))
-    wanted = simhash.fingerprint(F.col("hashes")).alias("wanted")
-    return hashed.select("item", n_words.alias("item_words"), "stride", "width", "offset", wanted)
-
-
-def document_windows(docs: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
-    """The `fingerprint` at each `position` of each document, for windows of the given strides and widths.
-
-    Words are tallied once, in pairs, then in pairs of pairs and so on. A window only adds up a few such tallies.
-    Within generated code, the arrays are passed on by reference rather than copied for each window.
-    """
-    strides = sorted({stride for stride, _ in shapes})
-    rows = docs.select(doc_key(), _words()).withColumn("by_1", _hashes(F.col("words")))
-    for stride in STRIDES[1:]:
-        rows = rows.withColumn(f"by_{stride}", _in_pairs(f"by_{stride // 2}", stride // 2, max(stride, strides[-1])))
-    singly = F.transform("by_1", lambda value: _padded([value], strides[-1]))
-
-    table = F.array(*(F.struct(*map(F.lit, (stride, width, width // stride))) for stride, width in shapes))
-    shaped = rows.withColumn("by_1", singly).select("*", F.inline(table).alias("stride", "width", "n_parts"))
-    tallies = F.coalesce(*(F.when(F.col("stride") == stride, F.col(f"by_{stride}")) for stride in strides))
-    last = F.size("tallies") - F.col("n_parts")
-    firsts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
-    parts = {
-        f"part{number}": F.when(F.col("n_parts") > number, F.get("tallies", F.col("first") + number))
-        for number in range(max(width // stride for stride, width in shapes))
-    }
-    windows = shaped.withColumn("tallies", tallies).withColumn("first", firsts).withColumns(parts)
-    planes = [simhash.unpacked(F.col(part), strides[-1]) for part in parts]
-    windows = simhash.with_fingerprint(windows, planes, F.col("width"), max(width for _, width in shapes))
-    return windows.selectExpr("doc_key", "words", "width", "first * stride as position", "fingerprint")
-
-
 def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
-
+    return F.transform(words, lambda word: F.xxhash64(word)).alias("hashes")
 
-def _in_pairs(tallies: str, n_words: int, room_for: int) -> Column:
-    """Merge the first and second tally of `n_words` words, the third and fourth, and so on, but not an odd last."""
 
-    def merge(first: Column, second: Column) -> Column:
-        return _padded(simhash.merged(simhash.unpacked(first, n_words), simhash.unpacked(second, n_words)), room_for)
-
-    paired = F.slice(tallies, 1, F.size(tallies).bitwiseAND(-2))
-    firsts = F.filter(paired, lambda _, place: place.bitwiseAND(1) == 0)
-    return F.zip_with(firsts, F.filter(tallies, lambda _, place: place.bitwiseAND(1) == 1), merge)
-
-
-def _padded(tally: simhash.Tally, n_words: int) -> Column:
-    """A tally with the planes for `n_words` words, so that those of all strides have one type."""
-    zeros = [F.lit(0).cast("bigint")] * (n_words.bit_length() - len(tally))
-    return simhash.packed([*tally, *zeros]) if n_words > 1 else tally[0]
+def _item_windows(items: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
+    """The fingerprint that is `wanted` at every `offset` of every item: its windows after each shift by a word."""
+    shifts = F.explode(F.sequence(F.lit(0), F.array_max("shapes.stride") - 1))
+    rest = {
+        "hashes": F.slice("hashes", F.col("shift") + 1, F.col("item_words")),
+        "shapes": F.filter("shapes", lambda shape: shape.stride > F.col("shift")),
+    }
+    windows = simhash.window_fingerprints(items.withColumn("shift", shifts).withColumns(rest), shapes)
+    return windows.selectExpr("item", "item_words", "width", "shift + position as offset", "fingerprint as wanted")
 
 
-def _candidates(docs: DataFrame, index: DataFrame, radius: int) -> DataFrame:
-    """The passage around each window that is within `radius` of an item's, as long as the item and a margin.
+def _candidates(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Where an item would `start` in a document, given a window that is within the radius of one of the item's.
 
     An index beyond the broadcast limit is split into shards within it, and the corpus is read once for each.
     """
-    sizes = index.groupBy("stride", "width").count().collect()
+    n_words, radius = F.size("words"), settings.radius
+    own_shapes = F.array_distinct(F.array(_shape(n_words), _shape(F.least(n_words, F.lit(settings.min_run)))))
+    items = items.select("item", n_words.alias("item_words"), _hashes(F.col("words")), own_shapes.alias("shapes"))
+    by_shape = items.select("item_words", F.inline("shapes")).groupBy("stride", "width")
+    sizes = by_shape.agg(F.expr("sum(item_words - width + 1)")).collect()
     shapes = sorted((stride, width) for stride, width, _ in sizes) or [(1, 1)]
     n_bytes = sum(n_windows for _, _, n_windows in sizes) * (radius + 1) * BYTES_PER_INDEX_ROW
-    n_shards = max(1, ceil(n_bytes / max(1, broadcast_limit(docs.sparkSession))))
+    n_shards = max(1, ceil(n_bytes / max(broadcast_limit(docs.sparkSession), MIN_SHARD_BYTES)))
 
     def in_blocks(windows: DataFrame, fingerprint: str) -> DataFrame:
         masked = windows.withColumn("mask", F.explode(simhash.block_masks(radius)))
         block = F.xxhash64(F.col(fingerprint).bitwiseAND(F.col("mask")), "width")
         return masked.withColumn("block", block).drop("mask", "width")
 
-    probes = in_blocks(document_windows(docs, shapes), "fingerprint")
+    all_shapes = F.array(*(F.struct(*map(F.lit, shape)) for shape in shapes)).alias("shapes")
+    windows = simhash.window_fingerprints(docs.select(doc_key(), _hashes(_words()), all_shapes), shapes)
+    probes, index = in_blocks(windows, "fingerprint"), checkpoint(_item_windows(items, shapes))
     is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= radius
-    start, margin = F.col("position") - F.col("offset"), F.shiftright("item_words", 3)
-    first, stop = F.greatest(start - margin, F.lit(0)), start + F.col("item_words") + margin
-    columns = [first.alias("first"), F.slice("words", first + 1, stop - first).alias("passage")]
     found = []
     for number in range(n_shards):
         shard = in_blocks(index.where(F.pmod(F.xxhash64("item", "offset"), F.lit(n_shards)) == number), "wanted")
         hits = probes.join(F.broadcast(shard), "block").where(is_near)
-        found.append(checkpoint(hits.select("doc_key", "item", "item_words", *columns).distinct()))
+        starts = hits.selectExpr("doc_key", "item", "item_words", "position - offset as start")
+        found.append(checkpoint(starts.distinct()))
     return reduce(DataFrame.union, found)
 
 
-def _shingles(words: str, width: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
+def _passages(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The words at each place from the `first` on: as many as the item has, and a margin for inserted ones."""
+    texts = Sieve.of(places, "doc_key").filter(docs.select(doc_key(), "text")).dropDuplicates(["doc_key"])
+    margin = F.shiftright("item_words", 3)
+    first, stop = F.greatest(F.col("start") - margin, F.lit(0)), F.col("start") + F.col("item_words") + margin
+    joined = places.join(texts.select("doc_key", _words()), "doc_key").withColumn("first", first)
+    return with_costly_column(joined, "passage", F.slice("words", first + 1, stop - first))
+
+
+def _shingles(words: str, item_words: Column, shingle_words: int) -> Column:
+    """All runs of `shingle_words` words, or of as many as a shorter item has."""
+
+    def shingle(start: Column) -> Column:
+        return F.concat_ws(" ", *(F.when(item_words > n, F.get(words, start + n)) for n in range(shingle_words)))
+
+    last = F.size(words) - F.least(item_words, F.lit(shingle_words))
+    return F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), shingle)
 
 
 def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     """For each item, `by_weight`: its distinct shingles, in one list for each weight."""
-    width = F.least(F.size("words"), F.lit(shingle_words))
-    shingles = items.select("item", F.explode(_shingles("words", width)).alias("shingle"))
+    shingles = items.select("item", F.explode(_shingles("words", F.size("words"), shingle_words)).alias("shingle"))
     spread = with_group_values(shingles.groupBy("item", "shingle").count(), "shingle", "item", n_items=F.count("*"))
     weight = F.col("count") * F.log1p(items.count() / F.col("n_items"))
     lists = spread.groupBy("item", weight.alias("weight")).agg(F.collect_list("shingle").alias("shingles"))

@@ -15,17 +15,62 @@ from pyspark.sql import functions as F
 Tally = Sequence[Column]
 
 
-def packed(tally: Tally) -> Column:
-    """A tally as one struct."""
-    return F.struct(*(plane.alias(f"plane{digit}") for digit, plane in enumerate(tally)))
+def window_fingerprints(rows: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
+    """For rows with an array of word `hashes`, one row per window, with its `width`, `position` and `fingerprint`.
 
+    A shape is a stride, which is a power of two, and a width that is a small multiple of it. The column `shapes`
+    names those to use for a row. Words are tallied once, in pairs, then in pairs of pairs and so on, and a window
+    only adds up a few such tallies. Generated code passes the arrays on by reference, without copies.
+    """
+    strides = sorted({stride for stride, _ in shapes})
+    tallied = rows.withColumn("by_1", F.col("hashes"))
+    for half in (2**power for power in range(strides[-1].bit_length() - 1)):
+        tallied = tallied.withColumn(f"by_{2 * half}", _in_pairs(f"by_{half}", half, strides[-1]))
+    tallied = tallied.withColumn("by_1", F.transform("hashes", lambda value: _packed([value], strides[-1])))
+
+    tallies = F.coalesce(*(F.when(F.col("stride") == stride, F.col(f"by_{stride}")) for stride in strides))
+    added = {"tallies": tallies, "n_parts": F.expr("int(width div stride)")}
+    shaped = tallied.select("*", F.inline("shapes").alias("stride", "width")).withColumns(added)
+    last = F.size("tallies") - F.col("n_parts")
+    parts = {
+        f"part{number}": F.when(F.col("n_parts") > number, F.get("tallies", F.col("first") + number))
+        for number in range(max(width // stride for stride, width in shapes))
+    }
+    windows = shaped.withColumn("first", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))).withColumns(parts)
+    planes = [_unpacked(F.col(part), strides[-1]) for part in parts]
+    windows = _with_majority(windows, planes, F.col("width"), max(width for _, width in shapes))
+    kept = [name for name in rows.columns if name not in ("hashes", "shapes")]
+    return windows.selectExpr(*kept, "width", "first * stride as position", "fingerprint")
+
+
+def block_masks(radius: int) -> Column:
+    """Masks that split 64 bits into `radius` + 1 blocks. Fingerprints within the radius agree in at least one."""
+    cuts = [64 * block // (radius + 1) for block in range(radius + 2)]
+    return F.array(*(_long((1 << stop) - (1 << start)) for start, stop in pairwise(cuts)))
+
+
+def _packed(tally: Tally, n_words: int) -> Column:
+    """A tally as a struct with the planes for `n_words` words, so that those of all strides have one type."""
+    planes = [*tally, *[_long(0)] * (n_words.bit_length() - len(tally))]
+    return F.struct(*(plane.alias(f"plane{digit}") for digit, plane in enumerate(planes))) if n_words > 1 else tally[0]
 
-def unpacked(value: Column, n_words: int) -> Tally:
-    """The tally of at most `n_words` words, from its struct or, for one word, from its hash."""
+
+def _unpacked(value: Column, n_words: int) -> Tally:
     return [value[f"plane{digit}"] for digit in range(n_words.bit_length())] if n_words > 1 else [value]
 
 
-def merged(first: Tally, second: Tally) -> Tally:
+def _in_pairs(tallies: str, n_words: int, room_for: int) -> Column:
+    """Merge the first and second tally of `n_words` words, the third and fourth, and so on, but not an odd last."""
+
+    def merge(first: Column, second: Column) -> Column:
+        return _packed(_merged(_unpacked(first, n_words), _unpacked(second, n_words)), room_for)
+
+    paired = F.slice(tallies, 1, F.size(tallies).bitwiseAND(-2))
+    firsts = F.filter(paired, lambda _, place: place.bitwiseAND(1) == 0)
+    return F.zip_with(firsts, F.filter(tallies, lambda _, place: place.bitwiseAND(1) == 1), merge)
+
+
+def _merged(first: Tally, second: Tally) -> Tally:
     """The sum of two tallies of 2 ** p words each. Its top digit is set only where both counts are full."""
     planes, carry = [], None
     for ours, theirs in zip(first, second, strict=True):
@@ -35,18 +80,8 @@ def merged(first: Tally, second: Tally) -> Tally:
     return [*planes, both]
 
 
-def fingerprint(hashes: Column) -> Column:
-    """The fingerprint of an array of word hashes, counted bit by bit."""
-
-    def add_bit(bits: Column, bit: Column) -> Column:
-        n_votes = F.size(F.filter(hashes, lambda value: value.bitwiseAND(bit) != 0))
-        return F.when(2 * n_votes > F.size(hashes), bits.bitwiseOR(bit)).otherwise(bits)
-
-    return F.aggregate(block_masks(63), _long(0), add_bit)
-
-
-def with_fingerprint(rows: DataFrame, tallies: Sequence[Tally], n_words: Column, max_words: int) -> DataFrame:
-    """Add the same `fingerprint`, much faster, for `n_words` words from tallies of their parts. Null counts as 0.
+def _with_majority(rows: DataFrame, tallies: Sequence[Tally], n_words: Column, max_words: int) -> DataFrame:
+    """Add the `fingerprint` of `n_words` words from the tallies of their parts. Null counts as 0.
 
     Every count gets a head start such that a majority carries past the top digit. Digit by digit, only the carries
     are worked out, as columns of their own so that none is computed twice.
@@ -67,12 +102,6 @@ def with_fingerprint(rows: DataFrame, tallies: Sequence[Tally], n_words: Column,
     return rows.withColumn("fingerprint", reduce(lambda bits, more: bits.bitwiseOR(more), map(F.col, carries)))
 
 
-def block_masks(radius: int) -> Column:
-    """Masks that split 64 bits into `radius` + 1 blocks. Fingerprints within the radius agree in at least one."""
-    cuts = [64 * block // (radius + 1) for block in range(radius + 2)]
-    return F.array(*(_long((1 << stop) - (1 << start)) for start, stop in pairwise(cuts)))
-
-
 def _majority(first: Column, second: Column, third: Column) -> Column:
     return first.bitwiseAND(second).bitwiseOR(third.bitwiseAND(first.bitwiseOR(second)))
 

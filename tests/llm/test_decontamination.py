@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealsieve.llm import queries, simhash
-from dealsieve.llm.decontamination import LeakSettings, document_windows, drop_leaks, find_leaks
+from dealsieve.llm.decontamination import LeakSettings, drop_leaks, find_leaks
 from dealsieve.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.helpers import read_rows
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, edited, in_order, prose, tuples
@@ -36,7 +36,8 @@ def test_sample_leaks_are_those_of_a_plain_search(spark, sample_dir):
 def test_window_fingerprints_are_bitwise_majorities_and_need_no_python(spark, capsys, shapes):
     text = prose(1, 100) + " same" * 101
     docs = documents(spark, [(1, text)])
-    (hashes,) = docs.select(F.transform(F.split("text", " "), lambda word: F.xxhash64(word))).first()
+    hashed = docs.select(F.transform(F.split("text", " "), lambda word: F.xxhash64(word)).alias("hashes"))
+    (hashes,) = hashed.first()
 
     def majority(values):
         return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in values) > len(values))
@@ -46,7 +47,8 @@ def test_window_fingerprints_are_bitwise_majorities_and_need_no_python(spark, ca
         for stride, width in shapes
         for start in range(0, len(hashes) - width + 1, stride)
     ]
-    windows = document_windows(docs, shapes)
+    listed = F.array(*(F.struct(*map(F.lit, shape)) for shape in shapes))
+    windows = simhash.window_fingerprints(hashed.withColumn("shapes", listed), shapes)
     found = [(width, start, bits % 2**64) for width, start, bits in tuples(windows, "width", "position", "fingerprint")]
     assert in_order(found) == in_order(expected)
     windows.explain()
@@ -108,9 +110,9 @@ def test_wording_that_items_share_weighs_less(spark):
 
 def test_odd_rows_and_items(spark):
     ending, repeated = " ".join(LONG_TEXT.split()[-20:]), prose(5, 40)
-    rows = [(1, ending), (2, repeated), (2, repeated), (3, repeated), (None, prose("anonymous", 40))]
+    rows = [(0, LONG_TEXT), (1, ending), (2, repeated), (2, repeated), (3, repeated), (None, prose("anonymous", 40))]
     docs, items = documents(spark, ODD_ROWS), benchmark(spark, [*rows, (4, None), (5, "?"), (6, prose("first", 40))])
-    expected = [(4, 1), (5, 2), (5, 3), (6, 6), (7, 2), (7, 3), (None, None)]
+    expected = [(4, 0), (4, 1), (5, 2), (5, 3), (6, 6), (7, 2), (7, 3), (None, None)]
     assert tuples(find_leaks(docs, items), "doc_id", "item_id") == expected
     clean = [row for place, row in enumerate(ODD_ROWS) if place in (0, 1, 2, 7, 9, 10, 12)]
     assert tuples(drop_leaks(docs, items), "doc_id", "text") == in_order(clean)
