@@ -40,39 +40,32 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: gru.ByteGru
 
-    def position_probabilities(self, texts: pa.Array) -> list[np.ndarray]:
-        """For each text, an array of shape (language, byte). A last window is filled from the text's beginning."""
-        data, bounds = flat_bytes(texts)
-        lengths = np.diff(bounds)
-        starts = bounds_of(-(-lengths // WINDOW_BYTES) * WINDOW_BYTES)
-        filled = map(np.resize, np.split(_fold_case(data), bounds[1:-1]), np.diff(starts))
-        windows = np.concatenate(list(filled)).reshape(-1, WINDOW_BYTES)
-        found = np.empty((len(self.languages), *windows.shape), np.float32)
-        for first in range(0, len(windows), WINDOWS_AT_ONCE):
-            part = slice(first, first + WINDOWS_AT_ONCE)
-            found[:, part] = self.network.probabilities(windows[part]).transpose(1, 2, 0)
-        found = found.reshape(len(self.languages), -1)
-        return [found[:, start : start + length] for start, length in zip(starts[:-1], lengths, strict=True)]
-
-    def predict(self, texts: pa.Array) -> tuple[list[str], list[float]]:
+    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's likeliest language and its pooled probability."""
-        languages, scores = [], []
-        has_letters = pc.match_substring_regex(texts, LETTER).to_pylist()
-        for probabilities, has_letter in zip(self.position_probabilities(texts), has_letters, strict=True):
-            pooled = probabilities.sum(axis=1) / max(1, probabilities.shape[1])
-            languages.append(self.languages[pooled.argmax()] if has_letter else UNDETERMINED)
-            scores.append(0.0 if languages[-1] == UNDETERMINED else min(1.0, float(pooled.max())))
-        return languages, scores
+        windows, owners, is_text = _cut_windows(texts)
+        totals = np.zeros((len(texts), len(self.languages)))
+        for part, probabilities in self._read(windows):
+            np.add.at(totals, owners[part], (probabilities * is_text[part].T[:, None].copy()).sum(axis=0).T)
+        has_letter = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
+        languages = np.where(has_letter, np.array(self.languages, object)[totals.argmax(axis=1)], UNDETERMINED)
+        return languages, np.where(languages == UNDETERMINED, 0, totals.max(axis=1) / totals.sum(axis=1).clip(min=0.5))
 
     def spans(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, its runs of bytes with one likeliest language, as (start, stop, language)."""
-        spans = []
-        for probabilities in self.position_probabilities(texts):
-            labels = probabilities.argmax(axis=0)
-            cuts = np.flatnonzero(np.diff(labels, prepend=-1, append=-1)).tolist()
-            spans.append([(start, stop, self.languages[labels[start]]) for start, stop in pairwise(cuts)])
+        windows, _, is_text = _cut_windows(texts)
+        labels, spans = np.empty(windows.shape, np.int32), []
+        for part, probabilities in self._read(windows):
+            labels[part] = probabilities.argmax(axis=1).T
+        for own in np.split(labels[is_text], flat_bytes(texts)[1][1:-1]):
+            cuts = np.flatnonzero(np.diff(own, prepend=-1, append=-1)).tolist()
+            spans.append([(start, stop, self.languages[own[start]]) for start, stop in pairwise(cuts)])
         return spans
 
+    def _read(self, windows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        for first in range(0, len(windows), WINDOWS_AT_ONCE):
+            part = slice(first, first + WINDOWS_AT_ONCE)
+            yield part, self.network.probabilities(windows[part])
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -144,6 +137,17 @@ def _draw_passages(docs: DataFrame, rows_per_language: int, max_rows: int, seed:
     return placed.where(F.col("place") < rows_per_language).distinct().orderBy("place", "lang").limit(max_rows)
 
 
+def _cut_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows, the text of each, and which of their bytes count. A last one is filled from the beginning."""
+    data, bounds = flat_bytes(texts)
+    lengths = np.diff(bounds)
+    n_windows = -(-lengths // WINDOW_BYTES)
+    filled = map(np.resize, np.split(_fold_case(data), bounds[1:-1]), n_windows * WINDOW_BYTES)
+    owners = np.repeat(np.arange(len(texts)), n_windows)
+    bytes_left = lengths[owners] - (np.arange(len(owners)) - bounds_of(n_windows)[owners]) * WINDOW_BYTES
+    return np.concatenate(list(filled)).reshape(-1, WINDOW_BYTES), owners, np.arange(WINDOW_BYTES) < bytes_left[:, None]
+
+
 def _fold_case(data: np.ndarray) -> np.ndarray:
     """UTF-8 with the capitals of ASCII and Latin-1 made small, which moves no byte."""
     capital = (data >= ord("A")) & (data <= ord("Z"))
