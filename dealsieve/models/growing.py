@@ -35,6 +35,7 @@ GAIN_DIGITS = 12
 
 # A bootstrap sample holds each row a Poisson-distributed number of times, with mean 1.
 POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(12)])
+DRAWS_BY_HASH = np.searchsorted(POISSON_STEPS, np.arange(2**16) / 2**16).astype(np.uint8)
 
 LONGS = pa.list_(pa.int64())
 HISTOGRAMS = pa.schema({"tree": pa.int64(), "group": pa.int64(), "keys": LONGS, "counts": LONGS})
@@ -127,11 +128,12 @@ def _count(trees: Mapping[int, GrowingTree], cells: Cells, batches: Iterator[pa.
         return
     rows = pa.Table.from_batches(batches)
     row_cells, (labels, folds, draws) = cells.of(rows), (rows[name].to_numpy() for name in (LABEL, "fold", "draw"))
-    labelled_cells = 2 * row_cells + labels[:, None]
+    labelled_cells, row_cells = 2 * row_cells + labels[:, None], row_cells.astype(np.min_scalar_type(cells.size))
     for number, tree in trees.items():
         times = (folds != tree.plan.held_out_fold) * (_times_drawn(draws, tree.plan.seed) if tree.plan.seed else 1)
         used, nodes = _rows_in_open_nodes(tree, cells, row_cells, np.flatnonzero(times))
-        entries = labelled_cells[used] + (2 * cells.size * nodes)[:, None]
+        entries = labelled_cells.take(used, axis=0)
+        entries += (2 * cells.size * nodes)[:, None]
         keys, counts = _histogram(entries, times[used] if tree.plan.seed else None)
         wanted = _is_tried(tree, cells, keys)
         keys, counts = keys[wanted], counts[wanted]
@@ -143,7 +145,7 @@ def _count(trees: Mapping[int, GrowingTree], cells: Cells, batches: Iterator[pa.
 
 def _times_drawn(draws: np.ndarray, seed: tuple) -> np.ndarray:
     multiplier = np.random.default_rng(seed).integers(2**64, dtype=np.uint64) | 1
-    return np.searchsorted(POISSON_STEPS, (draws.view(np.uint64) * multiplier >> 11).view(np.int64) / 2**53)
+    return DRAWS_BY_HASH.take((draws.view(np.uint64) * multiplier >> 48).view(np.int64))
 
 
 def _rows_in_open_nodes(tree: GrowingTree, cells: Cells, row_cells: np.ndarray, used: np.ndarray) -> tuple:

@@ -13,7 +13,7 @@ from dealsieve.features import LABEL, NUMBERS
 from dealsieve.operators.encoding import PLACES, Encoder
 from dealsieve.operators.quantiles import column_order_statistics
 from dealsieve.operators.splits import label_counts
-from dealsieve.session import checkpoint, concurrently
+from dealsieve.session import concurrently, shared_folder
 
 # In every pass of a fit, each partition sends a full set of statistics. So it should hold enough rows to be
 # worth that, and few enough for one task's memory. Partitions grow beyond the least only once there are many.
@@ -78,7 +78,9 @@ class TrainingSet:
         n_rows = encoder.n_rows
         n_partitions = max(min(MANY_PARTITIONS, n_rows // MIN_PARTITION_ROWS), math.ceil(n_rows / MAX_PARTITION_ROWS))
         matrix = encoder.with_places(rows).select(key, LABEL, *NUMBERS, *PLACES).repartition(n_partitions, key)
-        return cls(rows, key, encoder, counts, checkpoint(matrix.sortWithinPartitions(key)), n_partitions)
+        # Unlike `session.checkpoint`, this doesn't declare a lone partition, whose unions would run as one task.
+        shared_folder(rows.sparkSession)
+        return cls(rows, key, encoder, counts, matrix.sortWithinPartitions(key).checkpoint(), n_partitions)
 
     @cached_property
     def cells(self) -> Cells:
