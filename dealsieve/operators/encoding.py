@@ -134,7 +134,7 @@ class Encoder:
         return len(NUMBERS) + sum(self.block_sizes.values())
 
     def describe(self, indices: Sequence[int]) -> pa.Table:
-        """Feature and category of a few inputs, given by their distinct indices in ascending order."""
+        """Name, feature and category of a few inputs, given by their distinct indices in ascending order."""
         wanted = small_table(self.layout.table.sparkSession, zip(indices), "input_index int")
         return self.layout.table.join(F.broadcast(wanted), "input_index").toArrow().sort_by("input_index")
 

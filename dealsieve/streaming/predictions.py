@@ -130,6 +130,7 @@ def stream_weekly_shortlist(
         scores_now = current.select(*standings.keys, F.col("probability").alias("now"))
         listed = checkpoint(lists.read_partitions_of(current).join(scores_now, standings.keys, "left"))
         reopened = standings.read_partitions_of(listed.where("now < probability"))
+        # The lists keep no times, so any other row of a listed company counts as later.
         contenders = latest(union_all([listed, current, reopened]), standings.keys, TIME_ORDER)
         lists.rewrite_partitions(shortlists(contenders))
 

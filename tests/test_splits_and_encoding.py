@@ -106,7 +106,7 @@ def test_training_matrix_follows_from_the_train_rows_alone(spark, request, tmp_p
     ]
     assert_same_rows(matrix, expected)
     saved = Encoder.from_tables(*(spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("medians", "layout")))
-    assert saved.inputs["input_name"].to_pylist() == encoding.names
+    assert saved.describe(range(saved.n_inputs))["input_name"].to_pylist() == encoding.names
     assert {name: median.value or 0 for name, median in saved.medians.items()} == encoding.medians
 
 
