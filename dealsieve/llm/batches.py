@@ -46,6 +46,8 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + SLICE_BYTES, "right")) - 1)
         yield texts[start:stop]
         start = stop
+    # Workers are reused by later stages, and would otherwise keep the most memory that they ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -28,8 +28,10 @@ PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++"
 INVISIBLE_BYTES = [byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable()]
 BYTE_ALPHABET = "".join(chr(256 + INVISIBLE_BYTES.index(b) if b in INVISIBLE_BYTES else b) for b in range(256))
 
-# A worker forgets what it has worked out once that takes about this much memory.
-MEMO_BYTES = 100 * 2**20
+# A worker remembers the first words that it meets, which include the frequent ones, in about this much memory.
+# In case the texts change, it starts afresh once it has worked out so many times as much.
+MEMO_BYTES = 2**24
+MEMO_LIFETIME = 32
 MEMO_ENTRY_BYTES = 120
 
 
@@ -74,11 +76,13 @@ class Memo(dict):
         self.n_bytes = 0
 
     def __missing__(self, word: bytes) -> bytes:
-        if self.n_bytes > MEMO_BYTES:
+        if self.n_bytes > MEMO_LIFETIME * MEMO_BYTES:
             self.clear()
             self.n_bytes = 0
-        value = self[word] = self.compute(word)
+        value = self.compute(word)
         self.n_bytes += MEMO_ENTRY_BYTES + len(word) + len(value)
+        if self.n_bytes <= MEMO_BYTES:
+            self[word] = value
         return value
 
     def translate(self, texts: pa.Array) -> pa.Array:
