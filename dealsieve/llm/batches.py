@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,11 +18,12 @@ from dealsieve.session import expose_library
 
 # Texts are worked on in slices of about this size, which bounds the memory of intermediate arrays.
 SLICE_BYTES = 2**21
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def with_text_columns(docs: DataFrame, schema: str, compute: Callable[[pa.Array], Sequence]) -> DataFrame:
     """Add the columns of `schema`, replacing any of the same name. `compute` maps texts to one array per column."""
-    expose_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
@@ -37,6 +38,16 @@ def with_text_columns(docs: DataFrame, schema: str, compute: Callable[[pa.Array]
     return rows.withColumns({name: F.col(result)[name] for name in result_type.names}).drop(result)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let workers import the library and, unless the session names a size, send them a few slices at a time.
+
+    A batch of texts is held several times over outside the JVM's heap, and by default it may take 64 MB.
+    """
+    expose_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 3 * SLICE_BYTES)
+
+
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Cut an array into runs of whole texts, each of at most `SLICE_BYTES` or else a single text."""
     texts = texts.cast(pa.large_string())

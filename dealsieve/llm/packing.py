@@ -20,10 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from dealsieve.llm.batches import slices
+from dealsieve.llm.batches import prepare_workers, slices
 from dealsieve.llm.bpe import Memo, plain_piece, share_tokenizer
 from dealsieve.llm.corpus import readable_text
-from dealsieve.session import expose_library
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 ID_BYTES = 4
@@ -66,7 +65,7 @@ def pack_documents(
     """
     if capacity < 1 or max_slack < 0:
         raise ValueError("capacity must be positive, and max_slack not negative.")
-    expose_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     spec = share_tokenizer(docs.sparkSession, tokenizer)
     schema = to_arrow_schema(StructType.fromDDL(PIECES))
 
