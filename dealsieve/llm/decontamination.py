@@ -20,6 +20,7 @@ from dealsieve.llm.corpus import doc_key, whole_text, without_documents
 from dealsieve.llm.groups import Sieve, broadcast_limit, spread_join, with_group_values
 from dealsieve.operators.reshape import with_costly_column
 from dealsieve.session import checkpoint
+from dealsieve.sources import storage
 
 # White space and punctuation: those of ASCII and Latin-1, and the general and CJK punctuation blocks.
 MARKS = string.whitespace + string.punctuation + "\x85\xa0¡«·»¿"
@@ -112,16 +113,17 @@ def _item_windows(items: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFr
 def _candidates(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
     """Where an item would `start` in a document, given a window that is within the radius of one of the item's.
 
-    An index beyond the broadcast limit is split into shards within it, and the corpus is read once for each.
+    An index beyond the broadcast limit is split into shards within it. The corpus is still fingerprinted only
+    once: its fingerprints are then written as a table, which each shard reads.
     """
-    n_words, radius = F.size("words"), settings.radius
+    spark, n_words, radius = docs.sparkSession, F.size("words"), settings.radius
     own_shapes = F.array_distinct(F.array(_shape(n_words), _shape(F.least(n_words, F.lit(settings.min_run)))))
     items = items.select("item", n_words.alias("item_words"), _hashes(F.col("words")), own_shapes.alias("shapes"))
     by_shape = items.select("item_words", F.inline("shapes")).groupBy("stride", "width")
     sizes = by_shape.agg(F.expr("sum(item_words - width + 1)")).collect()
     shapes = sorted((stride, width) for stride, width, _ in sizes) or [(1, 1)]
     n_bytes = sum(n_windows for _, _, n_windows in sizes) * (radius + 1) * BYTES_PER_INDEX_ROW
-    n_shards = max(1, ceil(n_bytes / max(broadcast_limit(docs.sparkSession), MIN_SHARD_BYTES)))
+    n_shards = max(1, ceil(n_bytes / max(broadcast_limit(spark), MIN_SHARD_BYTES)))
 
     def in_blocks(windows: DataFrame, fingerprint: str) -> DataFrame:
         masked = windows.withColumn("mask", F.explode(simhash.block_masks(radius)))
@@ -130,15 +132,21 @@ def _candidates(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> Da
 
     all_shapes = F.array(*(F.struct(*map(F.lit, shape)) for shape in shapes)).alias("shapes")
     windows = simhash.window_fingerprints(docs.select(doc_key(), _hashes(_words()), all_shapes), shapes)
-    probes, index = in_blocks(windows, "fingerprint"), checkpoint(_item_windows(items, shapes))
+    index = checkpoint(_item_windows(items, shapes))
     is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= radius
-    found = []
-    for number in range(n_shards):
+
+    def look_up(probes: DataFrame, number: int) -> DataFrame:
         shard = in_blocks(index.where(F.pmod(F.xxhash64("item", "offset"), F.lit(n_shards)) == number), "wanted")
-        hits = probes.join(F.broadcast(shard), "block").where(is_near)
-        starts = hits.selectExpr("doc_key", "item", "item_words", "position - offset as start")
-        found.append(checkpoint(starts.distinct()))
-    return reduce(DataFrame.union, found)
+        hits = in_blocks(probes, "fingerprint").join(F.broadcast(shard), "block").where(is_near)
+        return checkpoint(hits.selectExpr("doc_key", "item", "item_words", "position - offset as start").distinct())
+
+    if n_shards == 1:
+        return look_up(windows, 0)
+    with storage.scratch_folder(spark) as folder:
+        path = storage.join(folder, "fingerprints")
+        windows.write.parquet(path)
+        stored = spark.read.schema(windows.schema).parquet(path)
+        return reduce(DataFrame.union, [look_up(stored, number) for number in range(n_shards)])
 
 
 def _passages(docs: DataFrame, places: DataFrame) -> DataFrame:
