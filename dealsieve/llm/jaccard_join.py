@@ -2,13 +2,14 @@
 
 1. Documents with the same shingles become one set, so copies cost nothing further.
 2. Sorting the forest's nodes shows which sets have company at the shortest prefix that could be needed.
-3. Those sets are dealt into blocks of bounded size, neighbours together.
+3. Those sets are dealt into blocks of bounded size, neighbours together. Where neighbours fill several blocks,
+   those close to their common core form a circle, whose links are verified all at once.
 4. The search starts with whole labels. Sets under one node are candidates, and are verified on their shingles.
    The links found give an estimate of the recall, and the prefix is shortened until that reaches the target.
 5. Linked sets are joined into classes.
 
-One task compares two blocks that share a node, and returns a row per set rather than per pair. So a large family
-of near copies is spread over many tasks and its pairs are never listed, though each is counted.
+One task compares two blocks that share a node, and returns a row per set rather than per pair. Blocks of one circle
+never meet, so the work on a circle grows with its sets and not with its pairs, though each pair is counted.
 """
 
 from collections import Counter
@@ -23,10 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dealsieve.llm.batches import with_text_columns
+from dealsieve.llm.circles import find_circles, links_within, partners_across
 from dealsieve.llm.components import component_roots
 from dealsieve.llm.corpus import doc_key, one_of_each_group
 from dealsieve.llm.groups import Sieve, spread_join, with_group_values
-from dealsieve.llm.lsh_forest import Forest, SortedTries, shingle_sets
+from dealsieve.llm.lsh_forest import Forest, SortedTries, shingle_sets, unpacked_sets
 from dealsieve.session import checkpoint
 
 COLUMNS_AT_ONCE = 2048
@@ -49,12 +51,13 @@ class JoinSettings:
     block_shingles: int = 2**19
 
 
-def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = True) -> DataFrame:
     """Link documents whose shingle sets reach the threshold, and group all that a chain of links connects.
 
     Each input row gives one row: `doc_id`; `class_id`, the least id in its class; `class_size`; `n_links`, the
     number of other rows linked to it, copies included; `kept`, for the document that names the class; and
-    `doc_key`. Other columns are ignored.
+    `doc_key`. Other columns are ignored. Without `count_links` there is no `n_links`, and the same classes take
+    fewer comparisons.
 
     Words are split at white space and compared in lower case. A text with fewer words than a shingle is linked
     only to texts with the same words, so null, empty and blank texts form one class. A null id names a class only
@@ -69,7 +72,7 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     signed = checkpoint(with_text_columns(keyed, "set_id binary, n_shingles bigint, labels binary", sign).drop("text"))
     firsts = [F.min(name).alias(name) for name in ("doc_key", "n_shingles", "labels")]
     sets = checkpoint(signed.groupBy("set_id").agg(F.count("*").alias("copies"), *firsts))
-    links = _search(_with_shingles(_in_blocks(sets, settings), keyed, settings), settings)
+    links = _links(_in_blocks(_with_homes(sets, settings), settings), keyed, settings, count_links)
 
     roots = component_roots(links.select("set_id", "root")).withColumnRenamed("node", "set_id")
     linked = links.groupBy("set_id").agg(F.sum("n_docs").alias("n_docs")).join(roots, "set_id", "left")
@@ -77,31 +80,49 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
         "set_id", "doc_key", "copies", "coalesce(root, set_id) as root", "coalesce(n_docs, 0) + copies - 1 as n_links"
     )
     classes = with_group_values(checkpoint(placed), "root", "set_id", head=F.min("doc_key"), class_size=F.sum("copies"))
-    return spread_join(signed.select("doc_key", "set_id"), classes.drop("doc_key"), "set_id", "doc_key").selectExpr(
+    result = spread_join(signed.select("doc_key", "set_id"), classes.drop("doc_key"), "set_id", "doc_key").selectExpr(
         "doc_key.doc_id", "head.doc_id as class_id", "class_size", "n_links", "doc_key = head as kept", "doc_key"
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row for each class, the one with the least `doc_id`, with all its columns unchanged."""
-    return one_of_each_group(docs, similarity_classes(docs, settings).where("class_size > 1"))
+    return one_of_each_group(docs, similarity_classes(docs, settings, count_links=False).where("class_size > 1"))
 
 
-def _in_blocks(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The sets that can have a candidate, each with its `block`. A set's home is the least set that it meets."""
+def _links(dealt: DataFrame, keyed: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
+    """Rows of a `set_id`, a `root` in its class and a part of its `n_docs`, from the circles and from the search."""
+    members = _with_shingles(dealt, keyed, settings)
+    is_large = F.col("n_blocks") > 1
+    if dealt.where(is_large).isEmpty():
+        return _search(members, settings)
+
+    circles = checkpoint(find_circles(members.where(is_large), settings.threshold, all_linked=count_links))
+    large = dealt.where(is_large).join(circles, "set_id", "left").withColumn("home", F.xxhash64("home", "circle"))
+    regrouped = _in_blocks(large.select("set_id", "copies", "n_shingles", "home", "circle"), settings)
+    moved = checkpoint(members.where(is_large).drop("block").join(regrouped["set_id", "circle", "block"], "set_id"))
+    searched = _search(members.where(~is_large).unionByName(moved, allowMissingColumns=True), settings)
+    return searched.unionByName(links_within(regrouped.where("circle is not null")))
+
+
+def _with_homes(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The sets that can have a candidate, each with its `home`, the least set that it meets."""
     shortest = settings.forest.depth_for({settings.threshold: 1}, settings.target_recall)
     places = sets.select(F.explode(settings.forest.nodes("labels", shortest)).alias("node"), "set_id")
     in_order = places.repartitionByRange("node", "set_id").sortWithinPartitions("node")
     crowded = checkpoint(in_order.mapInArrow(lambda batches: map(_with_company, batches), places.schema))
     homes = with_group_values(crowded, "node", "set_id", home=F.min("set_id"), size=F.count("*")).where("size > 1")
-    homes = homes.groupBy("set_id").agg(F.min("home").alias("home"))
+    return sets.drop("labels").join(homes.groupBy("set_id").agg(F.min("home").alias("home")), "set_id")
 
+
+def _in_blocks(housed: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Deal the sets of each `home` into `n_blocks` blocks, and add each one's `block`."""
     load = F.greatest("n_shingles", F.lit(settings.block_shingles // settings.block_sets))
     n_blocks = F.ceil(F.sum(load) / settings.block_shingles)
-    housed = checkpoint(sets.drop("labels").join(homes, "set_id"))
-    block = F.xxhash64("home", F.pmod(F.hash("set_id"), "n_blocks")).alias("block")
-    dealt = with_group_values(housed, "home", "set_id", n_blocks=n_blocks)
-    return checkpoint(dealt.select("set_id", "doc_key", "copies", block))
+    number = F.pmod(F.hash("set_id"), "n_blocks")
+    dealt = with_group_values(checkpoint(housed), "home", "set_id", n_blocks=n_blocks)
+    return checkpoint(dealt.withColumns({"block": F.xxhash64("home", number), "in_first_block": number == 0}))
 
 
 def _with_company(places: pa.RecordBatch) -> pa.RecordBatch:
@@ -139,21 +160,30 @@ def _search(members: DataFrame, settings: JoinSettings) -> DataFrame:
             seen[max(percent / 100, settings.threshold)] += n_links
         estimated = {similarity: n_links / forest.recall(similarity, depth) for similarity, n_links in seen.items()}
         depth, searched = forest.depth_for(estimated, settings.target_recall), depth
-    return reduce(DataFrame.union, passes)
+    return reduce(DataFrame.union, passes).select("set_id", "root", "n_docs")
 
 
 def _links_at(members: DataFrame, depth: int, searched: int, settings: JoinSettings) -> DataFrame:
-    """The links between sets that share a prefix of `depth` digits, but none of `searched` digits."""
-    places = members.select("set_id", "block", F.explode(settings.forest.nodes("labels", depth)).alias("node"))
-    met = with_group_values(places, "node", "set_id", size=F.count("*"), blocks=F.collect_set("block"))
-    partners = met.where("size > 1").groupBy("set_id").agg(F.flatten(F.collect_set("blocks")).alias("partner"))
-    visits = members.join(partners, "set_id").withColumn("partner", F.explode(F.array_distinct("partner")))
+    """The links between sets that share a prefix of `depth` digits, but neither `searched` digits nor a circle."""
+    places = members.withColumn("node", F.explode(settings.forest.nodes("labels", depth))).drop("shingles", "labels")
+    visits = members.select("set_id", "copies", "block", "shingles", "labels").join(_partners(places), "set_id")
     meetings = visits.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     return meetings.groupBy("low", "high").applyInArrow(
         lambda sets: _compare(sets.sort_by("set_id"), depth, searched, settings), from_arrow_schema(LINKS)
     )
 
 
+def _partners(places: DataFrame) -> DataFrame:
+    """Each `set_id` once with each `partner`, a block that holds a candidate for it."""
+    has_circles = "circle" in places.columns
+    loose = places.where("circle is null") if has_circles else places
+    met = with_group_values(loose, "node", "set_id", size=F.count("*"), blocks=F.collect_set("block"))
+    partners = met.where("size > 1").select("set_id", "blocks")
+    if has_circles:
+        partners = partners.union(partners_across(places).select("set_id", F.array("partner")))
+    return partners.repartition("set_id").select("set_id", F.explode("blocks").alias("partner")).distinct()
+
+
 def _compare(sets: pa.Table, depth: int, searched: int, settings: JoinSettings) -> pa.Table:
     """Verify the new candidates within one block, or between two."""
     blocks = sets["block"].to_numpy()
@@ -163,8 +193,7 @@ def _compare(sets: pa.Table, depth: int, searched: int, settings: JoinSettings)
     if not candidates.any():
         return LINKS.empty_table()
 
-    shingles = [np.frombuffer(value.as_buffer(), np.uint64) for value in sets["shingles"]]
-    similarity = _jaccard(shingles, left, right)
+    similarity = _jaccard(unpacked_sets(sets["shingles"]), left, right)
     strength = np.full((len(sets), len(sets)), np.inf)
     strength[np.ix_(left, right)] = np.where(candidates & (similarity >= settings.threshold), similarity, np.inf)
     strength = np.minimum(strength, strength.T)

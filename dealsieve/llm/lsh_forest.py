@@ -34,6 +34,11 @@ def shingle_sets(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:
         yield shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
 
+def unpacked_sets(packed: pa.Array) -> list[np.ndarray]:
+    """Shingle sets from their bytes, uncopied."""
+    return [np.frombuffer(value.as_buffer(), np.uint64) for value in packed]
+
+
 @dataclass(frozen=True)
 class Forest:
     """`n_trees` tries. In each, a set's label is `depth` MinHash digits.
