@@ -33,19 +33,24 @@ MAX_STRIDES_PER_WINDOW = 6
 BYTES_PER_INDEX_ROW = 56
 MIN_SHARD_BYTES = 2**17
 
+# More than the error of a similarity, so that a copy right at the threshold is allowed for.
+ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class LeakSettings:
     """What counts as a leak, and how far the search reaches.
 
     `radius` is the most bits in which two windows' fingerprints may differ. A few edits can move a fingerprint
-    further than that, so items are also indexed by narrower windows, which find any unchanged `min_run` words.
+    further than that, so items are also indexed by narrower windows. Those fit the run of unchanged words that
+    every passage at the threshold shares with the item. A given `min_run` takes the place of that run, and copies
+    that keep fewer words in a row may then be missed.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     radius: int = 3
-    min_run: int = 15
+    min_run: int | None = None
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
@@ -60,11 +65,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     """
     named = benchmark.select("item_id", _words()).where(F.size("words") > 0).withColumn("item", F.xxhash64("words"))
     items = checkpoint(named.select("item", "words").dropDuplicates(["item"]))
+    weights = _weighted_shingles(items, settings.shingle_words)
+    items = checkpoint(items.join(weights, "item").withColumn("run", _narrow_run(settings)))
     places = _candidates(docs, items, settings)
 
     shingles = _shingles("passage", F.col("item_words"), settings.shingle_words).alias("shingles")
     shingled = checkpoint(_passages(docs, places).select("doc_key", "item", "first", shingles))
-    weighed = spread_join(shingled, _weighted_shingles(items, settings.shingle_words), "item", "doc_key")
+    weighed = spread_join(shingled, items.select("item", "by_weight"), "item", "doc_key")
     found = _total_weight(lambda shingles: F.array_intersect(shingles, "shingles"))
     similarity = F.round(found / _total_weight(lambda shingles: shingles), 12)
     first_found = F.get(F.array_intersect("shingles", F.flatten("by_weight.shingles")), 0)
@@ -95,6 +102,45 @@ def _shape(n_words: Column) -> Column:
     return F.struct(stride.alias("stride"), (stride * n_strides).alias("width"))
 
 
+def _narrow_run(settings: LeakSettings) -> Column:
+    """The run that an item's narrow windows must fit. Each shape costs time, so runs are rounded down to a few."""
+    if settings.min_run is not None:
+        return F.lit(settings.min_run)
+    lengths = F.array(*(F.lit(4 * stride - 1) for stride in STRIDES))
+    fitting = F.filter(lengths, lambda length: length <= _sure_run(settings))
+    return F.greatest(F.array_max(fitting), F.lit(settings.shingle_words))
+
+
+def _sure_run(settings: LeakSettings) -> Column:
+    """A number of words in a row that every passage at the threshold shares with an item of a shingle or more.
+
+    The shingles found lie in unchanged runs. Two runs overlap only in words that the item repeats, so a `gap` of
+    other shingles parts them. A passage has room for few such gaps, and its longest run is at least the average.
+    """
+    n_words, width = F.size("words"), settings.shingle_words
+    phrases = [_shingles("words", n_words, length) for length in range(1, width)]
+    gap = sum(((F.size(F.array_distinct(own)) == F.size(own)).cast("int") for own in phrases), F.lit(0))
+    needed = _fewest_shingles(settings.threshold)
+    room = F.greatest(n_words + 2 * _margin(n_words) - (width - 1) - needed, F.lit(0))
+    return F.when(gap > 0, F.ceil(needed / (1 + F.floor(room / gap)))).otherwise(1) + (width - 1)
+
+
+def _fewest_shingles(threshold: float) -> Column:
+    """How many of an item's distinct shingles are left when it loses the lightest, down to the threshold."""
+
+    def lose(state: Column, part: Column) -> Column:
+        n_lost = F.least(F.size(part.shingles), F.floor(state.spare / part.weight).cast("int"))
+        n_kept = state.n_kept + F.size(part.shingles) - n_lost
+        return F.struct(F.greatest(state.spare - n_lost * part.weight, F.lit(0)).alias("spare"), n_kept.alias("n_kept"))
+
+    spare = (1 - threshold + ROUNDING) * _total_weight(lambda shingles: shingles)
+    return F.aggregate("by_weight", F.struct(spare.alias("spare"), F.lit(0).alias("n_kept")), lose).n_kept
+
+
+def _margin(item_words: Column) -> Column:
+    return F.shiftright(item_words, 3)
+
+
 def _hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word)).alias("hashes")
 
@@ -115,18 +161,25 @@ def _candidates(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> Da
 
     An index beyond the broadcast limit is split into shards within it. The corpus is still fingerprinted only
     once: its fingerprints are then written as a table, which each shard reads.
+
+    Windows that fit a sure run are looked up whole. Every leak has one unchanged, and so few words often come within
+    the radius by chance.
     """
     spark, n_words, radius = docs.sparkSession, F.size("words"), settings.radius
-    own_shapes = F.array_distinct(F.array(_shape(n_words), _shape(F.least(n_words, F.lit(settings.min_run)))))
-    items = items.select("item", n_words.alias("item_words"), _hashes(F.col("words")), own_shapes.alias("shapes"))
-    by_shape = items.select("item_words", F.inline("shapes")).groupBy("stride", "width")
-    sizes = by_shape.agg(F.expr("sum(item_words - width + 1)")).collect()
-    shapes = sorted((stride, width) for stride, width, _ in sizes) or [(1, 1)]
-    n_bytes = sum(n_windows for _, _, n_windows in sizes) * (radius + 1) * BYTES_PER_INDEX_ROW
+    own_shapes = F.array_distinct(F.array(_shape(n_words), _shape(F.least(n_words, "run"))))
+    items = items.withColumns({"item_words": n_words, "shapes": own_shapes})
+    items = items.select("item", "item_words", "run", _hashes(F.col("words")), "shapes")
+    by_shape = items.select("item_words", "run", F.inline("shapes")).groupBy("stride", "width")
+    is_sure = (F.col("width") == _shape(F.least("item_words", "run")).width) & F.lit(settings.min_run is None)
+    sizes = by_shape.agg(F.expr("sum(item_words - width + 1) as n_windows"), F.max(is_sure).alias("is_sure")).collect()
+    shapes = sorted((size.stride, size.width) for size in sizes) or [(1, 1)]
+    is_whole = F.col("width").isin([size.width for size in sizes if size.is_sure])
+    n_bytes = sum(size.n_windows * (1 if size.is_sure else radius + 1) for size in sizes) * BYTES_PER_INDEX_ROW
     n_shards = max(1, ceil(n_bytes / max(broadcast_limit(spark), MIN_SHARD_BYTES)))
 
     def in_blocks(windows: DataFrame, fingerprint: str) -> DataFrame:
-        masked = windows.withColumn("mask", F.explode(simhash.block_masks(radius)))
+        masks = F.when(is_whole, simhash.block_masks(0)).otherwise(simhash.block_masks(radius))
+        masked = windows.withColumn("mask", F.explode(masks))
         block = F.xxhash64(F.col(fingerprint).bitwiseAND(F.col("mask")), "width")
         return masked.withColumn("block", block).drop("mask", "width")
 
@@ -152,7 +205,7 @@ def _candidates(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> Da
 def _passages(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The words at each place from the `first` on: as many as the item has, and a margin for inserted ones."""
     texts = Sieve.of(places, "doc_key").filter(docs.select(doc_key(), "text")).dropDuplicates(["doc_key"])
-    margin = F.shiftright("item_words", 3)
+    margin = _margin(F.col("item_words"))
     first, stop = F.greatest(F.col("start") - margin, F.lit(0)), F.col("start") + F.col("item_words") + margin
     joined = places.join(texts.select("doc_key", _words()), "doc_key").withColumn("first", first)
     return with_costly_column(joined, "passage", F.slice("words", first + 1, stop - first))

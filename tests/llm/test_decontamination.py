@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,44 @@ def test_light_edits_are_leaks_but_parts_and_rearrangements_are_not(spark):
     assert found == [(0, 1.0), (1, 0.9), (2, 0.8), (3, 0.92), (4, 0.8)]
 
 
+def assert_leaks_match_all_pairs(spark, items, passages):
+    def shingles(text):
+        words = text.split()
+        return Counter(tuple(words[start : start + 5]) for start in range(len(words) - 4))
+
+    n_items = Counter(shingle for item in items for shingle in shingles(item))
+    weights = [{own: n * math.log1p(len(items) / n_items[own]) for own, n in shingles(item).items()} for item in items]
+    rows = list(enumerate(around(passage, start) for passage in passages for start in range(8)))
+    expected = {}
+    for doc_id, text in rows:
+        held = shingles(text)
+        for item_id, weight in enumerate(weights):
+            share = round(sum(weight[own] for own in weight if own in held) / sum(weight.values()), 12)
+            if share >= 0.8:
+                expected[doc_id, item_id] = share
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, enumerate(items))).collect()
+    found = {(row.doc_id, row.item_id): row.similarity for row in leaks}
+    assert len(found) == len(expected) > 0
+    assert found == pytest.approx(expected)
+
+
+def test_edited_short_items_are_found_at_any_offset(spark):
+    # Made-up items, with each word in turn changed, dropped, doubled or preceded by another.
+    items, passages = [prose(f"item {n}", n) for n in range(9, 31)], []
+    for words in map(str.split, items):
+        for place, word in enumerate(words):
+            for change in (["changed"], [], [word, word], ["added", word]):
+                passages.append(" ".join([*words[:place], *change, *words[place + 1 :]]))
+    assert_leaks_match_all_pairs(spark, items, passages)
+
+
+def test_a_few_words_that_carry_most_of_the_weight_are_found(spark):
+    template, refrain = prose("template", 8), prose("refrain", 5)
+    questions = [prose(number, 12) for number in range(30)]
+    items = [*(f"{template} {question}" for question in questions), " ".join([refrain] * 8)]
+    assert_leaks_match_all_pairs(spark, items, [*questions, f"{refrain} {refrain}"])
+
+
 @pytest.mark.parametrize(("radius", "n_found"), [(0, 0), (12, 1)])
 def test_the_radius_alone_finds_an_edit_that_every_window_holds(spark, radius, n_found):
     item = prose("item", 55)
