@@ -2,7 +2,8 @@
 
 Pages are parsed where they lie, and only their compressed trees and texts are shuffled. A host's pages are dealt
 into cohorts of bounded size, so a large host is spread over many tasks. Each cohort induces its own template from
-all its pages.
+all its pages. A layout can be too rare to recur within a cohort, so a large host's texts are first counted over all
+its pages, as hashes, and each cohort is told which of its own are constant.
 """
 
 import json
@@ -17,10 +18,13 @@ from pyspark.sql import functions as F
 
 from dealsieve.llm.batches import with_text_columns
 from dealsieve.llm.dom import Block, Node, Page, parse_page
-from dealsieve.llm.wrapper import Wrapper
+from dealsieve.llm.groups import spread_join
+from dealsieve.llm.wrapper import CONSTANT_SHARE, MIN_PAGES, Wrapper, page_marks
 from dealsieve.operators.joins import Lookup
+from dealsieve.session import checkpoint
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+MARKS = "digest binary, containers array<bigint>, texts array<struct<container: bigint, key: bigint>>"
 EXTRACTED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 # A cohort is worked on in parts of about this many compressed bytes, should its pages be huge or repeated.
@@ -43,15 +47,42 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
         F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), host, F.col("html").alias("text")
     )
     sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("n_cohorts"))
-    parsed = with_text_columns(rows, "page binary", lambda sources: [list(map(_packed, sources.to_pylist()))])
-    drawn = parsed.withColumn("draw", F.xxhash64("page_id", "url", "text")).drop("text")
-    cohort = F.pmod("draw", F.coalesce("n_cohorts", F.lit(1)))
-    dealt = Lookup.of(sizes.where("n_cohorts > 1")).attach(drawn, "host").withColumn("cohort", cohort)
-    in_order = dealt.repartition("host", "cohort").sortWithinPartitions("host", "cohort", "draw")
+    large_hosts = Lookup.of(sizes.where("n_cohorts > 1"))
+    drawn = large_hosts.attach(rows.withColumn("draw", F.xxhash64("page_id", "url", "text")), "host")
+    dealt = drawn.withColumn("cohort", F.pmod("draw", F.coalesce("n_cohorts", F.lit(1))))
+    constants = _host_constants(dealt.where("n_cohorts > 1 and host != ''"))
+    parsed = with_text_columns(dealt, "page binary", lambda sources: [list(map(_packed, sources.to_pylist()))])
+    together = parsed.drop("text", "n_cohorts").unionByName(constants, allowMissingColumns=True)
+    # A cohort's row of constants has no draw, so it comes before the pages.
+    in_order = together.repartition("host", "cohort").sortWithinPartitions("host", "cohort", "draw")
     extracted = in_order.mapInArrow(_extract, "page_id bigint, url string, text string")
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def _host_constants(pages: DataFrame) -> DataFrame:
+    """For each `host` and `cohort`, the `constants` of the whole host that it shows: their `key` and `n_pages`.
+
+    Pages are parsed apart for this, which spares storing their texts a second time.
+    """
+
+    def mark(sources: pa.Array) -> list:
+        return list(zip(*(page_marks(parse_page(html)) for html in sources.to_pylist()), strict=True))
+
+    marks = checkpoint(with_text_columns(pages.select("host", "cohort", "text"), MARKS, mark).drop("text"))
+    one_copy = F.min(F.struct("containers", "texts")).alias("page")
+    distinct = marks.groupBy("host", "digest").agg(one_copy).select("host", "page.*")
+    ids = {"container": F.xxhash64("host", "container"), "text_id": F.xxhash64("host", "key")}
+    containers = distinct.select("host", F.explode("containers").alias("container"))
+    totals = containers.groupBy(ids["container"].alias("container")).agg(F.count("*").alias("total"))
+    texts = distinct.select("host", F.inline("texts")).withColumns(ids).groupBy("container", "text_id")
+    repeated = texts.agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= MIN_PAGES)
+    counted = spread_join(repeated, totals, "container", "text_id")
+    constants = Lookup.of(counted.where(F.col("n_pages") >= CONSTANT_SHARE * F.col("total"))["text_id", "n_pages"])
+    shown = constants.attach(marks.select("host", "cohort", F.inline("texts")).withColumns(ids), "text_id")
+    by_cohort = shown.where("n_pages is not null").groupBy("host", "cohort")
+    return by_cohort.agg(F.collect_set(F.struct("key", "n_pages")).alias("constants"))
+
+
 def _packed(html: str) -> bytes:
     return zlib.compress(json.dumps(parse_page(html), ensure_ascii=False).encode(), level=1)
 
@@ -62,20 +93,23 @@ def _unpacked(packed: bytes) -> Page:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _cohorts(chain.from_iterable(batch.to_pylist() for batch in batches)):
+    for rows, constants in _cohorts(chain.from_iterable(batch.to_pylist() for batch in batches)):
         pages = [_unpacked(row["page"]) for row in rows]
         sites = [pages] if rows[0]["host"] else [[page] for page in pages]
-        texts = [text for site in sites for text in Wrapper(site).main_texts()]
+        texts = [text for site in sites for text in Wrapper(site, constants).main_texts()]
         yield pa.record_batch([[row["page_id"] for row in rows], [row["url"] for row in rows], texts], schema=EXTRACTED)
 
 
-def _cohorts(rows: Iterator[dict]) -> Iterator[list[dict]]:
+def _cohorts(rows: Iterator[dict]) -> Iterator[tuple[list[dict], dict[int, int]]]:
     for _, members in groupby(rows, itemgetter("host", "cohort")):
-        part, n_bytes = [], 0
+        part, n_bytes, constants = [], 0, {}
         for row in members:
+            if row["page"] is None:
+                constants = {text["key"]: text["n_pages"] for text in row["constants"]}
+                continue
             if n_bytes > COHORT_BYTES:
-                yield part
+                yield part, constants
                 part, n_bytes = [], 0
             part.append(row)
             n_bytes += len(row["page"])
-        yield part
+        yield part, constants

@@ -2,9 +2,11 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
+import xxhash
+
 from dealsieve.llm.dom import ARTICLE, FURNITURE, HEADINGS, MAIN, MAX_LIKE_SIBLINGS, Block, Node, Page
 
 # A text is constant if this share of the pages that have its container show it in the same slot. Against the
@@ -34,11 +36,17 @@ class Slot:
 
 
 class Wrapper:
-    """The template of some pages. Each is aligned with it in turn, and adds the nodes that it lacked."""
+    """The template of some pages. Each is aligned with it in turn, and adds the nodes that it lacked.
+
+    If they are only part of a site, `site_constants` has the texts that are constant over all of it: the key that
+    `page_marks` gives each, and the number of pages that show it.
+    """
 
-    def __init__(self, pages: Sequence[Page]):
+    def __init__(self, pages: Sequence[Page], site_constants: Mapping[int, int] | None = None):
+        self.site_constants = site_constants or {}
         self.root = Slot(pages[0].nodes[0])
         self.slots = {nodes: self._align(nodes) for nodes in dict.fromkeys(page.nodes for page in pages)}
+        self.paths = {nodes: _paths(nodes) for nodes in self.slots}
         self.pages = [Page(page.nodes, _outside_furniture(page)) for page in pages]
         # Copies of one page count once, or their article would look like template.
         distinct = list({tuple(block.text for block in page.blocks): page for page in self.pages}.values())
@@ -91,8 +99,10 @@ class Wrapper:
 
     def _varying_blocks(self, page: Page, min_pages: float) -> Iterator[Block]:
         """The blocks that are neither constant nor part of a menu."""
-        slots = self.slots[page.nodes]
+        slots, paths = self.slots[page.nodes], self.paths[page.nodes]
         for block in page.blocks:
+            if self.site_constants and self.site_constants.get(_key(paths[block.node], block.text), 0) >= min_pages:
+                continue
             node, slot = page.nodes[block.node], slots[block.node]
             is_menu = node.tag not in HEADINGS and slot.link_chars > MENU_LINK_SHARE * slot.n_chars
             constant_from = max(min_pages, CONSTANT_SHARE * slots[max(node.parent, 0)].n_pages)
@@ -136,6 +146,32 @@ def match_trees(ours: Slot, theirs: Slot) -> tuple[int, list[tuple[Slot, Slot]]]
     return best[-1][0] + 1 + (ours.node.name == theirs.node.name), [(ours, theirs), *best[-1][1]]
 
 
+def page_marks(page: Page) -> tuple[bytes, list[int], list[tuple[int, int]]]:
+    """What a page adds to the counts of its site, as hashes that don't depend on any other page.
+
+    These are a digest that its copies share, the paths of its containers, and each text's container and key.
+    """
+    paths, blocks = _paths(page.nodes), _outside_furniture(page)
+    containers = [paths[max(node.parent, 0)] for node in page.nodes]
+    texts = {(containers[node], _key(paths[node], text)) for node, text, _ in blocks}
+    digest = xxhash.xxh3_128_digest("\n".join(block.text for block in blocks).encode())
+    return digest, sorted(set(containers)), sorted(texts)
+
+
+def _paths(nodes: Sequence[Node]) -> list[int]:
+    """For each node, a hash of the way to it: the tag, role and place among like siblings at each step."""
+    paths, seen = [0], Counter()
+    for parent, tag, role, _ in nodes[1:]:
+        seen[parent, tag, role] += 1
+        paths.append(_key(paths[parent], f"{tag} {role} {seen[parent, tag, role]}"))
+    return paths
+
+
+def _key(path: int, text: str) -> int:
+    """A hash of a text at a path, which fits a signed long."""
+    return xxhash.xxh3_64_intdigest(text.encode(), seed=path) >> 1
+
+
 def _outside_furniture(page: Page) -> tuple[Block, ...]:
     """The blocks that no furniture encloses, and the headings in an article's own header.
 

@@ -59,6 +59,19 @@ def test_a_template_is_induced_for_each_cohort_of_a_large_host(spark, setting, b
     assert found == in_order((seed, unmarked_page(seed)[1]) for seed in range(len(urls)))
 
 
+@pytest.mark.parametrize("cohort_pages", [8, 64, 1000])
+def test_a_rare_layout_is_cleaned_however_its_host_is_split(spark, cohort_pages):
+    def rare_page(seed):
+        text, spacers = prose(f"rare {seed}", 40), "<section></section>" * seed
+        return f"{spacers}<table><tr><td><p>{text}<p>Printed from our archive.</table>", text
+
+    copied = (f"<center><p>{prose('copied', 40)}</center>", prose("copied", 40))
+    site = [*map(unmarked_page, range(600)), *map(rare_page, range(6)), *[copied] * 6]
+    rows = [(number, f"https://big.example/{number}", source) for number, (source, _) in enumerate(site)]
+    found = dict(tuples(extract_main_text(pages(spark, rows), cohort_pages), "page_id", "text"))
+    assert [number for number, (_, text) in enumerate(site) if found[number] != text] == []
+
+
 def test_tree_matching_keeps_ancestry_and_order():
     def tree(tag, *children):
         return Slot(Node(0, tag, PLAIN, ""), list(children))
