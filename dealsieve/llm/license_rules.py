@@ -9,10 +9,11 @@ from typing import NamedTuple
 # From the most restrictive to the least.
 CATEGORIES = ("proprietary", "non-commercial", "no-derivatives", "copyleft", "permissive", "public-domain")
 
-# Every known sentence holds one of these, in lower case, so other sentences need no closer look.
+# Every sentence that a pattern matches holds one of these, in lower case, so others need no closer look. Each lies
+# within one word, as anything may stand between words. The first four cover every form of GRANT, whatever it names.
 CUES = (
-    *("licen", "copyright", "©", "rights", "permission", "redistribution", "warrant", "public domain"),
-    *("creative", "cc by", "cc-by", "cc0", "gpl", "under "),
+    *("licen", "under", "subject", "governed"),
+    *("copyright", "©", "rights", "permission", "redistribution", "software", "warrant"),
 )
 
 # The start of a statement that puts a work under a licence, unless it is denied.

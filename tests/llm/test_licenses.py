@@ -1,9 +1,10 @@
 """Licences are recognised from sentences and their order."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from dealsieve.llm import queries
-from dealsieve.llm.license_rules import RULES, SENTENCES
+from dealsieve.llm.license_rules import NAMED_LICENSES, RULES, SENTENCES
 from dealsieve.llm.licenses import scan_licenses
 from tests.helpers import read_rows
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, in_order, tuples
@@ -58,6 +59,32 @@ def test_each_wording_gives_its_licences(spark):
     assert found[5].sentence_ids == ["mit-permission", "as-is"]
 
 
+def test_the_cues_pass_every_known_sentence_also_when_wrapped(spark):
+    verbs = "Licensed Released Distributed Available Published Provided Shared Offered".split()
+    grants = [f"{verb} under" for verb in (*verbs, "Modify it")]
+    grants += ["This file is subject to the", "Governed by", "SPDX-License-Identifier:", "License:"]
+    examples = [(f"{grant} {name}.", f"grant:{name}") for grant in grants for name, _, _ in NAMED_LICENSES] + [
+        ("Copyright 2020", "copyright"),
+        ("© 2020", "copyright"),
+        ("All rights reserved.", "rights-reserved"),
+        (MIT_PERMISSION, "mit-permission"),
+        (MIT_CONDITION, "mit-condition"),
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or", "isc-permission"),
+        (BSD_PERMISSION, "bsd-permission"),
+        (BSD_SOURCE, "bsd-source"),
+        (BSD_BINARY, "bsd-binary"),
+        ("No name may be used to endorse or promote products derived from this software.", "bsd-endorsement"),
+        ("This is free and unencumbered software released into the public domain.", "unencumbered"),
+        ('The software is provided "as is".', "as-is"),
+        ("Distributed in the hope that it will be useful, but without any warranty.", "no-warranty"),
+    ]
+    assert {name for _, name in examples} == set(SENTENCES)
+    cases = [(gap.join(text.split()), name) for text, name in examples for gap in (" ", "\n", "\r\n * ")]
+    found = scan_licenses(documents(spark, [(number, text) for number, (text, _) in enumerate(cases)]))
+    ids = dict(found.select("doc_id", F.array_join("sentence_ids", " ")).collect())
+    assert [text for number, (text, name) in enumerate(cases) if ids[number] != name] == []
+
+
 def test_sample_documents_have_the_licences_of_their_lines(spark, sample_dir):
     lines = {
         "All rights reserved.": "All-Rights-Reserved",
