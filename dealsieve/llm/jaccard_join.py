@@ -1,20 +1,18 @@
 """A self-join of documents on the Jaccard similarity of their word shingles, searched in a MinHash LSH forest.
 
 1. Documents with the same shingles become one set, so copies cost nothing further.
-2. Sorting the forest's nodes shows which sets have company at the shortest prefix that could be needed.
+2. Sorting the forest's nodes shows which sets have company at the prefix that will be searched.
 3. Those sets are dealt into blocks of bounded size, neighbours together. Where neighbours fill several blocks,
    those close to their common core form a circle, whose links are verified all at once.
-4. The search starts with whole labels. Sets under one node are candidates, and are verified on their shingles.
-   The links found give an estimate of the recall, and the prefix is shortened until that reaches the target.
+4. Labels are shortened until a pair right at the threshold shares a prefix with the target recall. Sets under one
+   node of that depth are candidates, and are verified on their shingles.
 5. Linked sets are joined into classes.
 
 One task compares two blocks that share a node, and returns a row per set rather than per pair. Blocks of one circle
 never meet, so the work on a circle grows with its sets and not with its pairs, though each pair is counted.
 """
 
-from collections import Counter
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +31,8 @@ from dealsieve.session import checkpoint
 
 COLUMNS_AT_ONCE = 2048
 
-# What a task reports for a set: the least set that it reaches, its links to sets and documents, and the weakest.
-LINKS = pa.schema(
-    {"set_id": pa.binary(), "root": pa.binary(), "n_sets": pa.int64(), "n_docs": pa.int64(), "weakest": pa.float64()}
-)
+# What a task reports for a set: the least set that it reaches, and its links to documents.
+LINKS = pa.schema({"set_id": pa.binary(), "root": pa.binary(), "n_docs": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -50,6 +46,11 @@ class JoinSettings:
     block_sets: int = 512
     block_shingles: int = 2**19
 
+    @property
+    def depth(self) -> int:
+        """The longest prefix that finds even the weakest link with the target recall, whatever other links exist."""
+        return self.forest.depth_for({self.threshold: 1}, self.target_recall)
+
 
 def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = True) -> DataFrame:
     """Link documents whose shingle sets reach the threshold, and group all that a chain of links connects.
@@ -108,8 +109,7 @@ def _links(dealt: DataFrame, keyed: DataFrame, settings: JoinSettings, count_lin
 
 def _with_homes(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """The sets that can have a candidate, each with its `home`, the least set that it meets."""
-    shortest = settings.forest.depth_for({settings.threshold: 1}, settings.target_recall)
-    places = sets.select(F.explode(settings.forest.nodes("labels", shortest)).alias("node"), "set_id")
+    places = sets.select(F.explode(settings.forest.nodes("labels", settings.depth)).alias("node"), "set_id")
     in_order = places.repartitionByRange("node", "set_id").sortWithinPartitions("node")
     crowded = checkpoint(in_order.mapInArrow(lambda batches: map(_with_company, batches), places.schema))
     homes = with_group_values(crowded, "node", "set_id", home=F.min("set_id"), size=F.count("*")).where("size > 1")
@@ -146,30 +146,17 @@ def _with_shingles(members: DataFrame, keyed: DataFrame, settings: JoinSettings)
 
 
 def _search(members: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Shorten the prefix until the links found are estimated to be the target share of all links.
+    """The links outside circles. A shared prefix includes all longer ones, so one pass at the shortest is enough."""
+    return checkpoint(_links_at(members, settings.depth, settings))
 
-    A link of similarity s that was found with probability p stands for 1 / p such links. To err on the side of
-    searching on, a set's links all count as its weakest, and one more is assumed right at the threshold.
-    """
-    forest = settings.forest
-    passes, seen = [], Counter({settings.threshold: 1})
-    depth, searched = forest.depth, forest.depth + 1
-    while depth < searched:
-        passes.append(checkpoint(_links_at(members, depth, searched, settings)))
-        for percent, n_links in passes[-1].groupBy(F.floor(F.col("weakest") * 100)).sum("n_sets").collect():
-            seen[max(percent / 100, settings.threshold)] += n_links
-        estimated = {similarity: n_links / forest.recall(similarity, depth) for similarity, n_links in seen.items()}
-        depth, searched = forest.depth_for(estimated, settings.target_recall), depth
-    return reduce(DataFrame.union, passes).select("set_id", "root", "n_docs")
-
-
-def _links_at(members: DataFrame, depth: int, searched: int, settings: JoinSettings) -> DataFrame:
-    """The links between sets that share a prefix of `depth` digits, but neither `searched` digits nor a circle."""
+
+def _links_at(members: DataFrame, depth: int, settings: JoinSettings) -> DataFrame:
+    """The links between sets that share a prefix of `depth` digits, but not a circle."""
     places = members.withColumn("node", F.explode(settings.forest.nodes("labels", depth))).drop("shingles", "labels")
     visits = members.select("set_id", "copies", "block", "shingles", "labels").join(_partners(places), "set_id")
     meetings = visits.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     return meetings.groupBy("low", "high").applyInArrow(
-        lambda sets: _compare(sets.sort_by("set_id"), depth, searched, settings), from_arrow_schema(LINKS)
+        lambda sets: _compare(sets.sort_by("set_id"), depth, settings), from_arrow_schema(LINKS)
     )
 
 
@@ -184,22 +171,21 @@ def _partners(places: DataFrame) -> DataFrame:
     return partners.repartition("set_id").select("set_id", F.explode("blocks").alias("partner")).distinct()
 
 
-def _compare(sets: pa.Table, depth: int, searched: int, settings: JoinSettings) -> pa.Table:
-    """Verify the new candidates within one block, or between two."""
+def _compare(sets: pa.Table, depth: int, settings: JoinSettings) -> pa.Table:
+    """Verify the candidates within one block, or between two."""
     blocks = sets["block"].to_numpy()
     left, right = (np.flatnonzero(blocks == sets[side][0].as_py()) for side in ("low", "high"))
     tries = SortedTries(settings.forest, sets["labels"].to_pylist())
-    candidates = tries.meet(left, right, depth) & ~tries.meet(left, right, searched)
+    candidates = tries.meet(left, right, depth) & (left[:, None] != right)
     if not candidates.any():
         return LINKS.empty_table()
 
     similarity = _jaccard(unpacked_sets(sets["shingles"]), left, right)
-    strength = np.full((len(sets), len(sets)), np.inf)
-    strength[np.ix_(left, right)] = np.where(candidates & (similarity >= settings.threshold), similarity, np.inf)
-    strength = np.minimum(strength, strength.T)
-    linked = np.isfinite(strength)
+    linked = np.zeros((len(sets), len(sets)), bool)
+    linked[np.ix_(left, right)] = candidates & (similarity >= settings.threshold)
+    linked = linked | linked.T
     roots = sets["set_id"].take(_least_reachable(linked))
-    columns = [sets["set_id"], roots, linked.sum(axis=1), linked @ sets["copies"].to_numpy(), strength.min(axis=1)]
+    columns = [sets["set_id"], roots, linked @ sets["copies"].to_numpy()]
     return pa.table(columns, schema=LINKS).filter(linked.any(axis=1))
 
 
