@@ -1,9 +1,9 @@
 """Growing many decision trees at once, one level per pass over the rows.
 
 Each task walks its rows down the trees as grown so far, and counts them by open node and cell. A cell is a range
-of a number or one value of a category. The counts are shuffled by node and added up, and only each node's best
-split comes back. Counts are whole numbers and all random draws depend on seeds and keys alone, so the trees are
-the same for any partitioning and any number of cores.
+of a number or one value of a category. The counts are packed, shuffled by node and added up, and only each node's
+best split comes back. Counts are whole numbers and all random draws depend on seeds and keys alone, so the trees
+are the same for any partitioning and any number of cores.
 
 MLlib's trees would not do here: it merges sibling leaves of one class, which loses their probabilities, and its
 row minimums count bootstrap draws rather than rows.
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dealsieve.features import LABEL
+from dealsieve.models.histograms import packed, summed, unpacked
 from dealsieve.models.training_set import Cells, TrainingSet
 from dealsieve.session import expose_library
 
@@ -30,6 +31,9 @@ N_COUNTS = 4
 NODES_PER_GROUP = 128
 NO_FOLD = -1
 
+# Within a partition, rows are counted in this many low bits of one number and their draws in the high ones.
+ROW_BITS = 32
+
 # Gains are compared to this many digits, so that equally good splits tie and the first input wins.
 GAIN_DIGITS = 12
 
@@ -38,7 +42,7 @@ POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in ran
 DRAWS_BY_HASH = np.searchsorted(POISSON_STEPS, np.arange(2**16) / 2**16).astype(np.uint8)
 
 LONGS = pa.list_(pa.int64())
-HISTOGRAMS = pa.schema({"tree": pa.int64(), "group": pa.int64(), "keys": LONGS, "counts": LONGS})
+HISTOGRAMS = pa.schema({"tree": pa.int64(), "group": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
 SPLITS = pa.schema(
     {"tree": pa.int64(), "node": pa.int64(), "cell": pa.int64(), "gain": pa.float64(), "whole": LONGS, "left": LONGS}
 )
@@ -64,6 +68,11 @@ class TreePlan:
     seed: tuple[int, int] | None = None
     held_out_fold: int = NO_FOLD
 
+    @property
+    def n_counts(self) -> int:
+        """How many counts of a cell have to be sent. Without a bootstrap sample, the draws equal the rows."""
+        return N_COUNTS if self.seed else 2
+
     def weights(self, counts: np.ndarray) -> np.ndarray:
         """For counts of shape (4, n), the weights of both labels."""
         return counts[2:] / [[self.label_counts.get(label) or 1] for label in (0, 1)]
@@ -123,24 +132,31 @@ def grow_trees(training: TrainingSet, plans: Sequence[TreePlan], fold: Column |
 
 
 def _count(trees: Mapping[int, GrowingTree], cells: Cells, batches: Iterator[pa.RecordBatch]) -> Iterator:
-    """The histograms of one partition, whose size is bounded. A key is an open node's number and a cell."""
+    """The packed histograms of one partition, whose size is bounded, for each group of open nodes."""
     if not (batches := list(batches)):
         return
     rows = pa.Table.from_batches(batches)
-    row_cells, (labels, folds, draws) = cells.of(rows), (rows[name].to_numpy() for name in (LABEL, "fold", "draw"))
-    labelled_cells, row_cells = 2 * row_cells + labels[:, None], row_cells.astype(np.min_scalar_type(cells.size))
+    labels, folds, draws = (rows[name].to_numpy() for name in (LABEL, "fold", "draw"))
+    entries = (2 * cells.of(rows) + labels[:, None]).astype(_entry_type(cells))
     for number, tree in trees.items():
-        times = (folds != tree.plan.held_out_fold) * (_times_drawn(draws, tree.plan.seed) if tree.plan.seed else 1)
-        used, nodes = _rows_in_open_nodes(tree, cells, row_cells, np.flatnonzero(times))
-        entries = labelled_cells.take(used, axis=0)
-        entries += (2 * cells.size * nodes)[:, None]
-        keys, counts = _histogram(entries, times[used] if tree.plan.seed else None)
-        wanted = _is_tried(tree, cells, keys)
-        keys, counts = keys[wanted], counts[wanted]
-        groups, starts = np.unique(keys // (cells.size * NODES_PER_GROUP), return_index=True)
-        bounds = np.append(starts, len(keys))
-        lists = pa.ListArray.from_arrays(bounds, keys), pa.ListArray.from_arrays(bounds * N_COUNTS, counts.ravel())
-        yield pa.record_batch([np.full(len(groups), number), groups, *lists], schema=HISTOGRAMS)
+        times = (folds != tree.plan.held_out_fold) * (_times_drawn(draws, tree.plan.seed) if tree.plan.seed else True)
+        used, nodes = _rows_in_open_nodes(tree, cells, entries, np.flatnonzero(times != 0))
+        tried, histograms = _tried_inputs(tree, cells), []
+        for group, members in _by_group(nodes):
+            own, first = used[members], group * NODES_PER_GROUP
+            if tree.plan.seed:
+                inputs = tried[first : first + NODES_PER_GROUP]
+                histogram = _sample_histogram(cells, entries, own, nodes[members] - first, times[own], inputs)
+            else:
+                histogram = _histogram(cells, entries, own, nodes[members] - first)
+            histograms.append((number, group, *packed(*histogram)))
+        if histograms:
+            yield pa.record_batch(list(zip(*histograms, strict=True)), schema=HISTOGRAMS)
+
+
+def _entry_type(cells: Cells) -> np.dtype:
+    """The narrowest type for a row's entries, one per column: twice its cell plus its label."""
+    return np.min_scalar_type(2 * cells.size + 1)
 
 
 def _times_drawn(draws: np.ndarray, seed: tuple) -> np.ndarray:
@@ -148,15 +164,15 @@ def _times_drawn(draws: np.ndarray, seed: tuple) -> np.ndarray:
     return DRAWS_BY_HASH.take((draws.view(np.uint64) * multiplier >> 48).view(np.int64))
 
 
-def _rows_in_open_nodes(tree: GrowingTree, cells: Cells, row_cells: np.ndarray, used: np.ndarray) -> tuple:
+def _rows_in_open_nodes(tree: GrowingTree, cells: Cells, entries: np.ndarray, used: np.ndarray) -> tuple:
     """Those of the `used` rows that reach an open node, and the number of each one's node among the open."""
     is_leaf = tree.left < 0
     lowest_right = np.where(is_leaf, cells.size, tree.cell + cells.is_range[tree.cell])
-    highest_right = np.where(cells.is_range[tree.cell], cells.size, tree.cell)
+    highest_right = np.where(is_leaf | cells.is_range[tree.cell], cells.size, tree.cell)
     left, column = np.where(is_leaf, np.arange(len(is_leaf)), tree.left), cells.column[tree.cell]
-    nodes, row_starts = np.zeros(len(used), int), used * row_cells.shape[1]
+    nodes, row_starts = np.zeros(len(used), int), used * entries.shape[1]
     for _ in range(tree.depth):
-        own = row_cells.take(row_starts + column[nodes])
+        own = entries.take(row_starts + column[nodes]) >> 1
         nodes = left[nodes] + ((own >= lowest_right[nodes]) & (own <= highest_right[nodes]))
     numbers = np.full(len(is_leaf), -1)
     numbers[tree.open_nodes] = np.arange(len(tree.open_nodes))
@@ -164,45 +180,58 @@ def _rows_in_open_nodes(tree: GrowingTree, cells: Cells, row_cells: np.ndarray,
     return used[nodes >= 0], nodes[nodes >= 0]
 
 
-def _histogram(entries: np.ndarray, times: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """From each row's entries, which are twice a key plus the label, the distinct keys and their four counts."""
-    flat = entries.ravel()
-    keys = np.arange(min(flat.max(initial=0) // 2 + 1, 8 * flat.size))
-    if len(keys) == 8 * flat.size:
-        # Most keys in the range don't occur, so only those that do get a counter.
-        keys, places = np.unique(flat >> 1, return_inverse=True)
-        flat = 2 * places + (flat & 1)
-    rows = drawn = np.bincount(flat, minlength=2 * len(keys)).reshape(-1, 2)
-    if times is not None:
-        drawn = np.bincount(flat, np.repeat(times.astype(float), entries.shape[1]), 2 * len(keys)).reshape(-1, 2)
-    filled = np.flatnonzero(rows[:, 0] | rows[:, 1])
-    return keys[filled], np.hstack([rows[filled], drawn[filled].astype(int)])
-
-
-def _is_tried(tree: GrowingTree, cells: Cells, keys: np.ndarray) -> np.ndarray:
-    """Which keys are needed: each node's total, and its cells of the inputs that it may split on."""
-    nodes, own = np.divmod(keys, cells.size)
-    is_tried = cells.input[own] >= 0
-    if tree.plan.seed:
-        random, n_inputs = np.random.default_rng([*tree.plan.seed, 1 + tree.depth]), cells.input.max() + 1
-        drawn = [random.choice(n_inputs, math.isqrt(n_inputs), replace=False, shuffle=False) for _ in tree.open_nodes]
-        is_tried &= np.isin(nodes * n_inputs + cells.input[own], drawn + n_inputs * np.arange(len(drawn))[:, None])
-    return is_tried | (own == cells.TOTAL)
+def _tried_inputs(tree: GrowingTree, cells: Cells) -> np.ndarray | None:
+    """The inputs that each open node may split on; None for a tree that tries them all."""
+    if not tree.plan.seed:
+        return None
+    random, n_inputs = np.random.default_rng([*tree.plan.seed, 1 + tree.depth]), cells.input.max() + 1
+    n_tried = math.isqrt(n_inputs)
+    return np.array([random.choice(n_inputs, n_tried, replace=False, shuffle=False) for _ in tree.open_nodes])
+
+
+def _by_group(nodes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group that has rows, with their positions in `nodes`."""
+    groups = nodes // NODES_PER_GROUP
+    n_groups = int(groups.max(initial=0)) + 1
+    order = np.argsort(groups.astype(np.min_scalar_type(n_groups)), kind="stable")
+    parts = np.split(order, np.searchsorted(groups, np.arange(1, n_groups), sorter=order))
+    return ((group, members) for group, members in enumerate(parts) if len(members))
+
+
+def _histogram(cells: Cells, entries: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> tuple:
+    """Count the `rows` of a group of `nodes`. Keys run through the nodes, within each its cells, then both labels."""
+    keys = entries.take(rows, axis=0) + (2 * cells.size * nodes)[:, None]
+    return summed([(keys.ravel(), 1)], 2 * cells.size * (nodes.max() + 1))
+
+
+def _sample_histogram(
+    cells: Cells, entries: np.ndarray, rows: np.ndarray, nodes: np.ndarray, times: np.ndarray, tried: np.ndarray
+) -> tuple:
+    """The same with four counts a cell, for rows drawn `times`: each node's total and the cells of inputs `tried`."""
+    keys = entries.take(rows, axis=0) + (2 * cells.size * nodes)[:, None]
+    pieces = [(keys.ravel(), np.repeat(1 + (times.astype(int) << ROW_BITS), keys.shape[1]))]
+    keys, sums = summed(pieces, 2 * cells.size * len(tried))
+    node, cell = np.divmod(keys >> 1, cells.size)
+    is_tried = np.isin(node * cells.size + cells.input[cell], tried + cells.size * np.arange(len(tried))[:, None])
+    keys, sums = (values[is_tried | (cell == cells.TOTAL)] for values in (keys, sums))
+    keys = N_COUNTS * (keys >> 1) + (keys & 1)
+    keys, counts = np.concatenate([keys, keys + 2]), np.concatenate([sums & 2**ROW_BITS - 1, sums >> ROW_BITS])
+    order = np.argsort(keys, kind="stable")
+    return keys[order], counts[order]
 
 
 def _choose(plans: Sequence[TreePlan], cells: Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the sorted histograms of each group of nodes as they come, and give the group's best splits."""
-    rows = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-    for (tree, _), parts in groupby(rows, lambda row: (row["tree"][0].as_py(), row["group"][0].as_py())):
-        histograms = ((part["keys"].flatten().to_numpy(), _counts_of(part["counts"])) for part in parts)
-        yield _best_splits(tree, plans[tree], cells, *reduce(_added, histograms))
-
-
-def _added(first: tuple, second: tuple) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = np.concatenate([first[0], second[0]]), np.hstack([first[1], second[1]])
-    order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    return keys[order][starts], np.add.reduceat(counts[:, order], starts, axis=1)
+    rows = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+    for (tree, group), parts in groupby(rows, lambda row: (row["tree"], row["group"])):
+        plan, n_cells = plans[tree], NODES_PER_GROUP * cells.size
+        keys, sums = summed((unpacked(part["keys"], part["counts"]) for part in parts), n_cells * plan.n_counts)
+        own = keys // plan.n_counts
+        is_first = np.diff(own, prepend=-1) > 0
+        counts = np.zeros((plan.n_counts, is_first.sum()), int)
+        counts[keys - own * plan.n_counts, np.cumsum(is_first) - 1] = sums
+        counts = np.tile(counts, (N_COUNTS // plan.n_counts, 1))
+        yield _best_splits(tree, plan, cells, group * n_cells + own[is_first], counts)
 
 
 def _best_splits(tree: int, plan: TreePlan, cells: Cells, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -224,6 +253,7 @@ def _best_splits(tree: int, plan: TreePlan, cells: Cells, keys: np.ndarray, coun
     decrease = np.repeat(weighted_impurity(counts[:, node_starts]), node_sizes)
     decrease -= weighted_impurity(left) + weighted_impurity(whole - left)
     allowed = np.minimum(left[0] + left[1], whole[0] + whole[1] - left[0] - left[1]) >= max(plan.min_leaf_rows, 1)
+    allowed &= own != cells.NO_VALUE
     gains = np.where(allowed, decrease / plan.weights(whole).sum(axis=0), 0).round(GAIN_DIGITS)
     winners = np.flatnonzero(gains == np.repeat(np.maximum.reduceat(gains, node_starts), node_sizes))
     best = winners[np.searchsorted(winners, node_starts)]
