@@ -98,25 +98,31 @@ def _fold_areas(training: TrainingSet, fold: Column, fits: Sequence[_FoldFit]) -
 
     Rows are only counted by the deep leaf that they reach, since those of one leaf tie under every cut.
     """
-    deep_trees = GrownTrees.of([fit.tree for fit in fits], training.cells).to_forest(training.encoder)
-    reached = (
-        deep_trees.with_leaves(training.encoder.impute(training.rows))
-        .select(fold.alias("fold"), LABEL, "leaves")
-        .withColumn("leaf", F.explode_outer("leaves"))
-        .groupBy("leaf", "fold")
-        .agg(F.expr(f"count_if({LABEL} = 1) AS positives"), F.expr(f"count_if({LABEL} = 0) AS negatives"))
-    )
     leaves = training.rows.sparkSession.createDataFrame(_leaf_probabilities(fits, training.cells))
     groups = ["candidate", "held_out_fold", "is_held_out"]
     counts = (
-        reached.join(leaves, "leaf")
-        .selectExpr("*", "fold = held_out_fold AS is_held_out", "explode(probabilities) AS (candidate, probability)")
+        _leaf_counts(training, fold, fits)
+        .join(leaves, "leaf")
+        .selectExpr("*", "explode(probabilities) AS (candidate, probability)")
         .groupBy(*groups, "probability")
         .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
     )
     return area_under_roc(counts, groups)
 
 
+def _leaf_counts(training: TrainingSet, fold: Column, fits: Sequence[_FoldFit]) -> DataFrame:
+    """Both labels' rows in each deep `leaf`: those held out from its tree, and those of all other folds together."""
+    deep_trees = GrownTrees.of([fit.tree for fit in fits], training.cells).to_forest(training.encoder)
+    held_out_fold = F.get(F.lit([fit.held_out_fold for fit in fits]), "tree")
+    return (
+        deep_trees.with_leaves(training.encoder.impute(training.rows))
+        .select(fold.alias("fold"), LABEL, "leaves")
+        .select("fold", LABEL, F.posexplode_outer("leaves").alias("tree", "leaf"))
+        .groupBy("leaf", (F.col("fold") == held_out_fold).alias("is_held_out"))
+        .agg(F.expr(f"count_if({LABEL} = 1) AS positives"), F.expr(f"count_if({LABEL} = 0) AS negatives"))
+    )
+
+
 def _leaf_probabilities(fits: Sequence[_FoldFit], cells: Cells) -> pa.Table:
     """For each deep leaf, a map from candidate to the probability that its rows get under that candidate."""
     tables, first_node = [], 0

@@ -5,12 +5,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from dealsieve.features import CATEGORIES, LABEL, NUMBERS
+from dealsieve.features import CATEGORIES, FEATURES, LABEL, NUMBERS
 from dealsieve.models import growing
+from dealsieve.models.grid_search import _FoldFit, _leaf_counts
 from dealsieve.models.growing import GrowingTree, TreePlan
 from dealsieve.models.histograms import DENSE_KEYS, packed, summed, unpacked
-from dealsieve.models.training_set import Cells
+from dealsieve.models.training_set import Cells, TrainingSet
 from dealsieve.operators.encoding import PLACES
 
 BLOCK_SIZES = [12, 12, 5, 4, 3]
@@ -59,3 +61,18 @@ def test_packing_loses_no_key_or_count(counts):
 def test_pieces_add_up_with_few_and_with_many_possible_keys(n_keys):
     keys, sums = summed([(np.array([9, 2, 9]), 1), (np.array([2, 0]), np.array([2**60, 4]))], n_keys)
     assert (keys.tolist(), sums.tolist()) == ([0, 2, 9], [4, 2**60 + 1, 2])
+
+
+@pytest.fixture(scope="module")
+def training(spark):
+    return TrainingSet.prepare(spark.createDataFrame(random_rows(600).select(["id", LABEL, *FEATURES])), "id")
+
+
+def test_cross_validation_counts_a_leaf_twice_however_many_folds_there_are(training):
+    fold, folds = F.col("id") % 6, (4, 1)
+    plans = [TreePlan("gini", 2, 30, 0, LABEL_COUNTS, held_out_fold=number) for number in folds]
+    fits = [_FoldFit(tree.plan.held_out_fold, tree, {}) for tree in growing.grow_trees(training, plans, fold)]
+    counts = _leaf_counts(training, fold, fits).collect()
+    assert len(counts) == 2 * len({row.leaf for row in counts})
+    assert sum(row.positives + row.negatives for row in counts if row.is_held_out) == 2 * 100
+    assert sum(row.positives + row.negatives for row in counts) == 2 * 600
