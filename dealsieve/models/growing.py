@@ -1,9 +1,9 @@
 """Growing many decision trees at once, one level per pass over the rows.
 
-Each task walks its rows down the trees as grown so far, and counts them by open node and cell. A cell is a range
-of a number or one value of a category. The counts are packed, shuffled by node and added up, and only each node's
-best split comes back. Counts are whole numbers and all random draws depend on seeds and keys alone, so the trees
-are the same for any partitioning and any number of cores.
+Rows are first reduced to their cells. A cell is a range of a number or one value of a category. In every pass, each
+task walks its rows down the trees as grown so far, and counts them by open node and cell. The counts are packed,
+shuffled by node and added up, and only each node's best split comes back. Counts are whole numbers and all random
+draws depend on seeds and keys alone, so the trees are the same for any partitioning and any number of cores.
 
 MLlib's trees would not do here: it merges sibling leaves of one class, which loses their probabilities, and its
 row minimums count bootstrap draws rather than rows.
@@ -31,6 +31,9 @@ N_COUNTS = 4
 NODES_PER_GROUP = 128
 NO_FOLD = -1
 
+# A task works on this many rows at a time, which keeps its arrays small enough for the processor's cache.
+ROWS_AT_ONCE = 8192
+
 # Within a partition, rows are counted in this many low bits of one number and their draws in the high ones.
 ROW_BITS = 32
 
@@ -42,6 +45,7 @@ POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in ran
 DRAWS_BY_HASH = np.searchsorted(POISSON_STEPS, np.arange(2**16) / 2**16).astype(np.uint8)
 
 LONGS = pa.list_(pa.int64())
+BLOCKS = pa.schema({"entries": pa.binary(), "folds": pa.binary(), "draws": pa.binary()})
 HISTOGRAMS = pa.schema({"tree": pa.int64(), "group": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
 SPLITS = pa.schema(
     {"tree": pa.int64(), "node": pa.int64(), "cell": pa.int64(), "gain": pa.float64(), "whole": LONGS, "left": LONGS}
@@ -114,13 +118,14 @@ def grow_trees(training: TrainingSet, plans: Sequence[TreePlan], fold: Column |
     expose_library(spark)
     fold = F.lit(0) if fold is None else fold
     rows = training.matrix.withColumns({"draw": F.xxhash64(training.key), "fold": fold})
+    blocks = rows.mapInArrow(partial(_in_blocks, cells), from_arrow_schema(BLOCKS)).checkpoint()
     # Where the partitions alone would leave cores idle, several tasks share the trees of each.
     n_shares = math.ceil(spark.sparkContext.defaultParallelism / training.n_partitions)
 
     trees = [GrowingTree(plan) for plan in plans]
     while growing := [(number, tree) for number, tree in enumerate(trees) if len(tree.open_nodes)]:
         shares = [dict(growing[share::n_shares]) for share in range(min(n_shares, len(growing)))]
-        counted = [rows.mapInArrow(partial(_count, share, cells), from_arrow_schema(HISTOGRAMS)) for share in shares]
+        counted = [blocks.mapInArrow(partial(_count, share, cells), from_arrow_schema(HISTOGRAMS)) for share in shares]
         by_node = reduce(DataFrame.union, counted).repartition(len(shares) * training.n_partitions, "tree", "group")
         choose = partial(_choose, plans, cells)
         best = by_node.sortWithinPartitions("tree", "group").mapInArrow(choose, from_arrow_schema(SPLITS)).toArrow()
@@ -131,13 +136,25 @@ def grow_trees(training: TrainingSet, plans: Sequence[TreePlan], fold: Column |
     return trees
 
 
+def _in_blocks(cells: Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as a single row with the bytes of its entries, folds and draws, which is all that trees need."""
+    for rows in batches:
+        entries = 2 * cells.of(pa.table(rows)) + rows[LABEL].to_numpy()[:, None]
+        arrays = entries.astype(_entry_type(cells)), rows["fold"].to_numpy().astype(np.int32), rows["draw"].to_numpy()
+        yield pa.record_batch([[values.tobytes()] for values in arrays], schema=BLOCKS)
+
+
+def _from_blocks(cells: Cells, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries, folds and draws of all rows in some blocks."""
+    blocks = pa.Table.from_batches((batch.cast(BLOCKS) for batch in batches), BLOCKS)
+    entries, folds, draws = (b"".join(block.as_buffer() for block in column) for column in blocks.columns)
+    entries = np.frombuffer(entries, _entry_type(cells)).reshape(-1, 1 + len(cells.starts))
+    return entries, np.frombuffer(folds, np.int32), np.frombuffer(draws, np.int64)
+
+
 def _count(trees: Mapping[int, GrowingTree], cells: Cells, batches: Iterator[pa.RecordBatch]) -> Iterator:
     """The packed histograms of one partition, whose size is bounded, for each group of open nodes."""
-    if not (batches := list(batches)):
-        return
-    rows = pa.Table.from_batches(batches)
-    labels, folds, draws = (rows[name].to_numpy() for name in (LABEL, "fold", "draw"))
-    entries = (2 * cells.of(rows) + labels[:, None]).astype(_entry_type(cells))
+    entries, folds, draws = _from_blocks(cells, batches)
     for number, tree in trees.items():
         times = (folds != tree.plan.held_out_fold) * (_times_drawn(draws, tree.plan.seed) if tree.plan.seed else True)
         used, nodes = _rows_in_open_nodes(tree, cells, entries, np.flatnonzero(times != 0))
@@ -170,14 +187,28 @@ def _rows_in_open_nodes(tree: GrowingTree, cells: Cells, entries: np.ndarray, us
     lowest_right = np.where(is_leaf, cells.size, tree.cell + cells.is_range[tree.cell])
     highest_right = np.where(is_leaf | cells.is_range[tree.cell], cells.size, tree.cell)
     left, column = np.where(is_leaf, np.arange(len(is_leaf)), tree.left), cells.column[tree.cell]
-    nodes, row_starts = np.zeros(len(used), int), used * entries.shape[1]
-    for _ in range(tree.depth):
-        own = entries.take(row_starts + column[nodes]) >> 1
-        nodes = left[nodes] + ((own >= lowest_right[nodes]) & (own <= highest_right[nodes]))
+    # Entries have no sign, so one that lies below `lowest` wraps around and ends up above the `span` too.
+    lowest = (2 * lowest_right).astype(entries.dtype)
+    span = (2 * (highest_right - lowest_right) + 1).astype(entries.dtype)
     numbers = np.full(len(is_leaf), -1)
     numbers[tree.open_nodes] = np.arange(len(tree.open_nodes))
-    nodes = numbers[nodes]
-    return used[nodes >= 0], nodes[nodes >= 0]
+    reached = np.empty(len(used), int)
+    for part in _slices(len(used)):
+        row_starts, nodes = used[part] * entries.shape[1], 0
+        for _ in range(tree.depth):
+            own = _look_up(entries, row_starts + _look_up(column, nodes)) - _look_up(lowest, nodes)
+            nodes = _look_up(left, nodes) + (own <= _look_up(span, nodes))
+        reached[part] = _look_up(numbers, nodes)
+    return used[reached >= 0], reached[reached >= 0]
+
+
+def _slices(n_rows: int) -> Iterator[slice]:
+    return (slice(start, start + ROWS_AT_ONCE) for start in range(0, n_rows, ROWS_AT_ONCE))
+
+
+def _look_up(values: np.ndarray, positions: np.ndarray | int, axis: int | None = None) -> np.ndarray:
+    """No position is ever out of range; "wrap" is merely faster than the checked look-up."""
+    return values.take(positions, axis, mode="wrap")
 
 
 def _tried_inputs(tree: GrowingTree, cells: Cells) -> np.ndarray | None:
@@ -200,17 +231,20 @@ def _by_group(nodes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def _histogram(cells: Cells, entries: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> tuple:
     """Count the `rows` of a group of `nodes`. Keys run through the nodes, within each its cells, then both labels."""
-    keys = entries.take(rows, axis=0) + (2 * cells.size * nodes)[:, None]
-    return summed([(keys.ravel(), 1)], 2 * cells.size * (nodes.max() + 1))
+    pieces = (_look_up(entries, rows[part], 0) + 2 * cells.size * nodes[part, None] for part in _slices(len(rows)))
+    return summed(((keys.ravel(), 1) for keys in pieces), 2 * cells.size * (nodes.max() + 1))
 
 
 def _sample_histogram(
     cells: Cells, entries: np.ndarray, rows: np.ndarray, nodes: np.ndarray, times: np.ndarray, tried: np.ndarray
 ) -> tuple:
     """The same with four counts a cell, for rows drawn `times`: each node's total and the cells of inputs `tried`."""
-    keys = entries.take(rows, axis=0) + (2 * cells.size * nodes)[:, None]
-    pieces = [(keys.ravel(), np.repeat(1 + (times.astype(int) << ROW_BITS), keys.shape[1]))]
-    keys, sums = summed(pieces, 2 * cells.size * len(tried))
+
+    def piece(part: slice) -> tuple[np.ndarray, np.ndarray]:
+        keys = _look_up(entries, rows[part], 0) + 2 * cells.size * nodes[part, None]
+        return keys.ravel(), np.repeat(1 + (times[part].astype(int) << ROW_BITS), keys.shape[1])
+
+    keys, sums = summed(map(piece, _slices(len(rows))), 2 * cells.size * len(tried))
     node, cell = np.divmod(keys >> 1, cells.size)
     is_tried = np.isin(node * cells.size + cells.input[cell], tried + cells.size * np.arange(len(tried))[:, None])
     keys, sums = (values[is_tried | (cell == cells.TOTAL)] for values in (keys, sums))

@@ -1,5 +1,7 @@
 """Fitting and scoring stay within bounds on what they shuffle, hold and count. All rows are made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -33,7 +35,7 @@ def random_rows(n_rows):
 
 
 def partition(n_rows):
-    return random_rows(n_rows).to_batches(10_000)
+    return list(growing._in_blocks(CELLS, random_rows(n_rows).to_batches(10_000)))
 
 
 def grow(plan, batches):
@@ -76,3 +78,19 @@ def test_cross_validation_counts_a_leaf_twice_however_many_folds_there_are(train
     assert len(counts) == 2 * len({row.leaf for row in counts})
     assert sum(row.positives + row.negatives for row in counts if row.is_held_out) == 2 * 100
     assert sum(row.positives + row.negatives for row in counts) == 2 * 600
+
+
+def bytes_held_per_further_row(plan):
+    peaks = []
+    for batches in (partition(50_000), partition(150_000)):
+        tracemalloc.start()
+        try:
+            grow(plan, batches)
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+    return (peaks[1] - peaks[0]) / 100_000
+
+
+def test_a_task_holds_few_bytes_per_row_for_a_single_tree():
+    assert bytes_held_per_further_row(TreePlan("gini", 4, 20, 50, LABEL_COUNTS)) < 200
