@@ -94,3 +94,7 @@ def bytes_held_per_further_row(plan):
 
 def test_a_task_holds_few_bytes_per_row_for_a_single_tree():
     assert bytes_held_per_further_row(TreePlan("gini", 4, 20, 50, LABEL_COUNTS)) < 200
+
+
+def test_a_task_holds_few_bytes_per_row_for_a_tree_of_a_forest():
+    assert bytes_held_per_further_row(TreePlan("gini", 4, 20, 50, LABEL_COUNTS, seed=(1, 0))) < 200
