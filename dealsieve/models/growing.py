@@ -239,10 +239,13 @@ def _sample_histogram(
     cells: Cells, entries: np.ndarray, rows: np.ndarray, nodes: np.ndarray, times: np.ndarray, tried: np.ndarray
 ) -> tuple:
     """The same with four counts a cell, for rows drawn `times`: each node's total and the cells of inputs `tried`."""
+    columns = _columns_to_count(cells, tried)
 
     def piece(part: slice) -> tuple[np.ndarray, np.ndarray]:
-        keys = _look_up(entries, rows[part], 0) + 2 * cells.size * nodes[part, None]
-        return keys.ravel(), np.repeat(1 + (times[part].astype(int) << ROW_BITS), keys.shape[1])
+        places = _look_up(columns, nodes[part], 1)
+        places += rows[part] * entries.shape[1]
+        keys = np.add(_look_up(entries, places), 2 * cells.size * nodes[part], out=places)
+        return keys.ravel(), np.tile(1 + (times[part].astype(int) << ROW_BITS), len(columns))
 
     keys, sums = summed(map(piece, _slices(len(rows))), 2 * cells.size * len(tried))
     node, cell = np.divmod(keys >> 1, cells.size)
@@ -254,6 +257,14 @@ def _sample_histogram(
     return keys[order], counts[order]
 
 
+def _columns_to_count(cells: Cells, tried: np.ndarray) -> np.ndarray:
+    """The columns of each node's total and inputs, of shape (column, node). Others fill up the shorter lists."""
+    is_spare = np.ones((1 + len(cells.starts), len(tried)), bool)
+    is_spare[cells.column[cells.TOTAL]] = False
+    is_spare[cells.column[np.searchsorted(cells.input, tried.T)], np.arange(len(tried))] = False
+    return np.argsort(is_spare, axis=0, kind="stable")[: (~is_spare).sum(axis=0).max()]
+
+
 def _choose(plans: Sequence[TreePlan], cells: Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the sorted histograms of each group of nodes as they come, and give the group's best splits."""
     rows = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))

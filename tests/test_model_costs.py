@@ -98,3 +98,17 @@ def test_a_task_holds_few_bytes_per_row_for_a_single_tree():
 
 def test_a_task_holds_few_bytes_per_row_for_a_tree_of_a_forest():
     assert bytes_held_per_further_row(TreePlan("gini", 4, 20, 50, LABEL_COUNTS, seed=(1, 0))) < 200
+
+
+def test_a_tree_of_a_forest_counts_only_the_columns_that_it_tries(monkeypatch):
+    counted = []
+
+    def recording(pieces, n_keys):
+        counted.extend(pieces := list(pieces))
+        return summed(pieces, n_keys)
+
+    monkeypatch.setattr(growing, "summed", recording)
+    tree = GrowingTree(TreePlan("gini", 4, 20, 50, LABEL_COUNTS, seed=(1, 0)))
+    list(growing._count({0: tree}, CELLS, iter(partition(20_000))))
+    # Under two thirds of the rows are drawn. Each counts for the total and for at most 7 of the 53 inputs.
+    assert 0 < sum(len(keys) for keys, _ in counted) < 20_000 * 2 / 3 * 8
