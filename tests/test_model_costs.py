@@ -1,6 +1,7 @@
 """Fitting and scoring stay within bounds on what they shuffle, hold and count. All rows are made up for the tests."""
 
 import tracemalloc
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -112,3 +113,15 @@ def test_a_tree_of_a_forest_counts_only_the_columns_that_it_tries(monkeypatch):
     list(growing._count({0: tree}, CELLS, iter(partition(20_000))))
     # Under two thirds of the rows are drawn. Each counts for the total and for at most 7 of the 53 inputs.
     assert 0 < sum(len(keys) for keys, _ in counted) < 20_000 * 2 / 3 * 8
+
+
+def test_rows_are_reduced_to_cells_once_for_all_levels_and_trees(spark, training, monkeypatch):
+    n_rows, cells_of = spark.sparkContext.accumulator(0), copy(training.cells).of
+
+    def counting(rows):
+        n_rows.add(len(rows))
+        return cells_of(rows)
+
+    monkeypatch.setattr(training.cells, "of", counting)
+    growing.grow_trees(training, [TreePlan("gini", 3, 5, 0, LABEL_COUNTS, (1, tree)) for tree in range(3)])
+    assert n_rows.value == 600
