@@ -3,11 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealsieve.features import LABEL
+from dealsieve.features import CATEGORIES, LABEL, NUMBERS
 from dealsieve.models.training_set import TrainingSet
 from dealsieve.operators.encoding import Encoder
 from dealsieve.operators.ordering import ranked
@@ -30,15 +29,20 @@ class Logistic:
     model: LogisticRegressionModel
 
     def score(self, rows: DataFrame, encoder: Encoder, column: str) -> DataFrame:
-        """Add `column`, the probability of label 1."""
-        encoded = encoder.with_vector(encoder.with_places(rows))
-        probability = vector_to_array(self.model.getProbabilityCol())[1]
-        return self.model.transform(encoded).withColumn(column, probability).selectExpr(*rows.columns, column)
+        """Add `column`, the probability of label 1. Summing plain columns spares each row MLlib's costly vectors."""
+        named, scored = self._named(rows.sparkSession, encoder), encoder.impute(rows)
+        of_numbers = self.model.coefficients.toArray()[: len(NUMBERS)].tolist()
+        terms = [F.col(name) * value for name, value in zip(NUMBERS, of_numbers, strict=True)]
+        for name in CATEGORIES:
+            block = named.where(f"feature = '{name}'").selectExpr(f"category AS {name}", f"value AS _{name}_term")
+            scored = encoder.layout.part(block).attach(scored, name)
+            terms.append(F.coalesce(f"_{name}_term", F.lit(0.0)))
+        probability = 1 - 1 / (1 + F.exp(sum(terms) + self.model.intercept))
+        return scored.withColumn(column, probability).selectExpr(*rows.columns, column)
 
     def coefficients(self, spark: SparkSession, encoder: Encoder) -> DataFrame:
         """The coefficient of each unscaled input, ranked by absolute size, and the unranked intercept."""
-        values = enumerate(self.model.coefficients.toArray().tolist())
-        named = encoder.layout.table.join(small_table(spark, values, "input_index int, value double"), "input_index")
+        named = self._named(spark, encoder)
         by_size = ranked(named.select("input_name", "value"), [], [-F.abs("value"), "input_name"], "size_rank")
         intercept = small_table(spark, [("intercept", self.model.intercept, None)], COEFFICIENTS_SCHEMA)
         return by_size.selectExpr("input_name", "value AS coefficient", "int(size_rank) AS size_rank").union(intercept)
@@ -52,6 +56,11 @@ class Logistic:
         """Read what `save` wrote to `folder`."""
         return cls(LogisticRegressionModel.read().session(spark).load(storage.join(folder, "regression")))
 
+    def _named(self, spark: SparkSession, encoder: Encoder) -> DataFrame:
+        """The encoder's layout, with each input's coefficient as `value`."""
+        values = enumerate(self.model.coefficients.toArray().tolist())
+        return encoder.layout.table.join(small_table(spark, values, "input_index int, value double"), "input_index")
+
 
 @dataclass(frozen=True)
 class LogisticSettings:

@@ -1,7 +1,9 @@
 """Fitting and scoring stay within bounds on what they shuffle, hold and count. All rows are made up for the tests."""
 
 import tracemalloc
+from contextlib import redirect_stdout
 from copy import copy
+from io import StringIO
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,7 @@ from dealsieve.models import growing
 from dealsieve.models.grid_search import _FoldFit, _leaf_counts
 from dealsieve.models.growing import GrowingTree, TreePlan
 from dealsieve.models.histograms import DENSE_KEYS, packed, summed, unpacked
+from dealsieve.models.logistic import LogisticSettings
 from dealsieve.models.training_set import Cells, TrainingSet
 from dealsieve.operators.encoding import PLACES
 
@@ -125,3 +128,17 @@ def test_rows_are_reduced_to_cells_once_for_all_levels_and_trees(spark, training
     monkeypatch.setattr(training.cells, "of", counting)
     growing.grow_trees(training, [TreePlan("gini", 3, 5, 0, LABEL_COUNTS, (1, tree)) for tree in range(3)])
     assert n_rows.value == 600
+
+
+def test_the_regression_scores_as_mllib_does_without_building_vectors(training):
+    fitted, encoder = LogisticSettings(max_iter=10).fit(training), training.encoder
+    odd = {"sector": F.expr("if(id % 7 = 0, 'unseen', sector)"), "team_size": F.expr("if(id % 9 = 0, NULL, team_size)")}
+    rows = training.rows.repartition(2).withColumns(odd)
+    scores = fitted.score(rows, encoder, "probability")
+    by_mllib = fitted.model.transform(encoder.with_vector(encoder.with_places(rows)))
+    expected = {key: both[1] for key, both in by_mllib.select("id", fitted.model.getProbabilityCol()).collect()}
+    assert dict(scores.select("id", "probability").collect()) == pytest.approx(expected, abs=1e-14)
+    assert scores.columns == [*rows.columns, "probability"]
+    with redirect_stdout(StringIO()) as plan:
+        scores.explain()
+    assert "UDF" not in plan.getvalue()
