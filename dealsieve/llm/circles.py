@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealsieve.llm.groups import Sieve, spread_join, with_group_values
+from dealsieve.llm.groups import spread_join, with_group_values
 from dealsieve.llm.lsh_forest import unpacked_sets
 from dealsieve.session import checkpoint
 
@@ -59,10 +59,9 @@ def links_within(circled: DataFrame) -> DataFrame:
 
 
 def partners_across(places: DataFrame) -> DataFrame:
-    """Each `set_id` with each `partner`: a block that it meets at a node, on the other side of a circle's edge."""
-    near = Sieve.of(places.where("circle is not null"), "node").filter(places)
-    near = checkpoint(near.select("set_id", "block", "node", F.xxhash64("node", "circle").alias("side")))
-    hosts = near.selectExpr("node", "side as host_side", "block as partner").distinct()
+    """Each `set_id` with each `partner`: a block that it meets at a node, of a circle other than its own."""
+    near = places.withColumn("side", F.xxhash64("node", "circle"))
+    hosts = near.where("circle is not null").selectExpr("node", "side as host_side", "block as partner").distinct()
     across = spread_join(hosts, near.select("node", "side").distinct(), "node", "partner").where("side != host_side")
     return spread_join(near.select("side", "set_id"), across.select("side", "partner"), "side", "set_id").drop("side")
 

@@ -162,13 +162,22 @@ def _links_at(members: DataFrame, depth: int, settings: JoinSettings) -> DataFra
 
 def _partners(places: DataFrame) -> DataFrame:
     """Each `set_id` once with each `partner`, a block that holds a candidate for it."""
-    has_circles = "circle" in places.columns
-    loose = places.where("circle is null") if has_circles else places
-    met = with_group_values(loose, "node", "set_id", size=F.count("*"), blocks=F.collect_set("block"))
-    partners = met.where("size > 1").select("set_id", "blocks")
-    if has_circles:
-        partners = partners.union(partners_across(places).select("set_id", F.array("partner")))
-    return partners.repartition("set_id").select("set_id", F.explode("blocks").alias("partner")).distinct()
+    if "circle" in places.columns:
+        met = _met_beside_circles(places)
+    else:
+        met = with_group_values(places, "node", "set_id", size=F.count("*"), blocks=F.collect_set("block"))
+        met = met.where("size > 1").select("set_id", "blocks")
+    return met.repartition("set_id").select("set_id", F.explode("blocks").alias("partner")).distinct()
+
+
+def _met_beside_circles(places: DataFrame) -> DataFrame:
+    """Rows of a `set_id` and `blocks` that it meets. Nodes that one circle has to itself go with the first grouping."""
+    loose = F.when(F.isnull("circle"), F.col("block"))
+    company = {"n_loose": F.count(loose), "blocks": F.collect_set(loose), "n_circles": F.size(F.collect_set("circle"))}
+    met = with_group_values(places["set_id", "circle", "block", "node"], "node", "set_id", **company)
+    met = checkpoint(met.where("n_loose + n_circles > 1"))
+    with_loose = met.where("n_loose > int(circle is null)").select("set_id", "blocks")
+    return with_loose.union(partners_across(met.where("n_circles > 0")).select("set_id", F.array("partner")))
 
 
 def _compare(sets: pa.Table, depth: int, settings: JoinSettings) -> pa.Table:
