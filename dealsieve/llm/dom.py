@@ -1,7 +1,9 @@
 """A web page as a small tree of its block elements, and the blocks of text that stand in them."""
 
 import re
-from collections import Counter
+from collections import defaultdict
+from functools import lru_cache
+from html import unescape
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -43,6 +45,31 @@ NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 MAX_DEPTH = 100
 MAX_LIKE_SIBLINGS = 16
 
+# Markup that can be read in only one way, with the text before it. The standard parser takes any other.
+TAG_NAME = "[a-zA-Z][-a-zA-Z0-9:]*+"
+ATTRIBUTE_NAME = "[a-zA-Z_:@][-a-zA-Z0-9_:@.]*+"
+ATTRIBUTE_VALUE = r""""[^"]*+"|'[^']*+'|[^\s"'=>][^\s>]*+"""
+ATTRIBUTE = re.compile(f"({ATTRIBUTE_NAME})(?:=({ATTRIBUTE_VALUE}))?")
+WELL_FORMED = re.compile(
+    rf"""([^<]*+)<(?:
+        /({TAG_NAME})>
+        | ({TAG_NAME}) ((?:[ \t\r\n]++{ATTRIBUTE_NAME}(?:=(?:{ATTRIBUTE_VALUE}))?)*) [ \t\r\n]*+ (/?)>
+        | !--(?!-?>) (?>.*?(?=--)) -->
+        | !(?ai:doctype)[^>]*+>
+    )""",
+    re.VERBOSE | re.DOTALL,
+)
+
+# Elements whose content is no markup, which depend on the version of Python, and what may begin their end tag.
+RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</\s*{tag}", re.IGNORECASE)
+    for tag in (*HTMLParser.CDATA_CONTENT_ELEMENTS, *getattr(HTMLParser, "RCDATA_CONTENT_ELEMENTS", ()))
+}
+
+# The meaning of this many start tags is remembered, if they have at most this many characters.
+KEPT_TAGS = 4096
+KEPT_TAG_CHARS = 200
+
 
 class Node(NamedTuple):
     """An element. All paragraphs, list items or the like of one parent are one node, whatever their number."""
@@ -72,12 +99,20 @@ def parse_page(html: str) -> Page:
     """Read any text as HTML. Broken markup is mended roughly as browsers do, and what they don't show is left out."""
     reader = _PageReader()
     # The standard parser refuses marked sections that it doesn't know; browsers take them for comments.
-    reader.feed(html.replace("<![", "<!-["))
+    html = html.replace("<![", "<!-[")
+    reader.feed(html[reader.read_well_formed(html) :])
     reader.close()
     reader.end_block()
     return Page(tuple(reader.nodes), tuple(reader.blocks))
 
 
+class _Meaning(NamedTuple):
+    role: str
+    name: str
+    hidden: bool
+    has_target: bool
+
+
 class _Open(NamedTuple):
     tag: str
     block_tag: str
@@ -92,13 +127,42 @@ class _PageReader(HTMLParser):
         self.nodes = [Node(-1, "body", PLAIN, "")]
         self.blocks: list[Block] = []
         self.stack = [_Open("body", "body", 0, 0, False)]
-        self.open_tags: Counter[str] = Counter()
+        self.open_tags: dict[str, int] = defaultdict(int)
         self.siblings: dict[tuple, list[int]] = {}
         self.parts: list[str] = []
         self.link_chars = 0
         self.in_link = False
 
+    def read_well_formed(self, html: str) -> int:
+        """Read as the standard parser would, but with one match a tag. Returns where that parser has to take over."""
+        position = 0
+        while found := WELL_FORMED.match(html, position):
+            text, ended, tag, attributes, slash = found.groups()
+            tag = tag and tag.lower()
+            stop = content = found.end()
+            if tag in RAW_TEXT_ENDS and not slash:
+                end_tag = RAW_TEXT_ENDS[tag].search(html, content)
+                if not end_tag or html[end_tag.start() : end_tag.end() + 1].lower() != f"</{tag}>":
+                    break
+                stop = end_tag.start()
+            if text:
+                self.handle_data(unescape(text))
+            if ended:
+                self.handle_endtag(ended.lower())
+            elif tag:
+                meaning_of = _kept_meaning if len(tag) + len(attributes) <= KEPT_TAG_CHARS else _written_meaning
+                self.open_element(tag, meaning_of(tag, attributes))
+                if slash:
+                    self.handle_endtag(tag)
+                elif content < stop:
+                    self.handle_data(html[content:stop])
+            position = stop
+        return position
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        self.open_element(tag, _meaning(tag, {name: value or "" for name, value in attrs}))
+
+    def open_element(self, tag: str, meaning: _Meaning) -> None:
         if tag in VOID_TAGS or tag in OUTER_TAGS:
             if tag in ("br", "hr"):
                 self.handle_data(" ")
@@ -107,12 +171,11 @@ class _PageReader(HTMLParser):
             self.close_element("p")
             while self.stack[-1].block_tag in IMPLIED_ENDS.get(tag, ()):
                 self.close_element(self.stack[-1].block_tag)
-        attributes = {name: value or "" for name, value in attrs}
+        role, name, hides, has_target = meaning
         if tag == "a":
-            self.in_link = "href" in attributes
+            self.in_link = has_target
         _, block_tag, node, depth, hidden = self.stack[-1]
-        hidden = hidden or tag in UNSEEN_TAGS or _is_hidden(attributes)
-        role, name = _describe(tag, attributes)
+        hidden = hidden or hides
         if not hidden and (tag in BLOCK_TAGS or role != PLAIN and not self.open_tags["pre"]):
             self.end_block()
             if depth < MAX_DEPTH:
@@ -155,6 +218,19 @@ class _PageReader(HTMLParser):
         return alike[-1]
 
 
+def _meaning(tag: str, attributes: dict[str, str]) -> _Meaning:
+    return _Meaning(*_describe(tag, attributes), tag in UNSEEN_TAGS or _is_hidden(attributes), "href" in attributes)
+
+
+def _written_meaning(tag: str, attributes: str) -> _Meaning:
+    """The same from well-formed attributes as they stand in the tag."""
+    bare = {name.lower(): text[1:-1] if text[:1] in "\"'" else text for name, text in ATTRIBUTE.findall(attributes)}
+    return _meaning(tag, {name: unescape(text) for name, text in bare.items()} if "&" in attributes else bare)
+
+
+_kept_meaning = lru_cache(KEPT_TAGS)(_written_meaning)
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "").lower()
 

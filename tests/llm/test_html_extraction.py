@@ -2,13 +2,14 @@
 
 import html
 import re
+from html.parser import HTMLParser
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dealsieve.llm import queries
-from dealsieve.llm.dom import PLAIN, Node, parse_page
+from dealsieve.llm.dom import PLAIN, Node, _PageReader, parse_page
 from dealsieve.llm.html_extraction import extract_main_text
 from dealsieve.llm.wrapper import Slot, Wrapper, match_trees
 from dealsieve.operators.joins import BROADCAST_LIMIT_SETTING
@@ -19,6 +20,12 @@ MARKUP = [
     *("<p>", "</p>", "<div>", "</div>", "<li>", "<td>", "<tr>", "<a href=x>", "</a>", "<article>", "<nav>", "</body>"),
     *("<script>", "<!--", "<![x", "<", "&#x110000;", "&", "<h1>", "<header>", "<span class=ad>", "<b hidden>", "word"),
 ]
+# Pieces from which deliberately broken markup is made up.
+FRAGMENTS = [
+    *("<p>", "</p>", "<DIV", "<a", "</a>", "<li>", "<title>", "</title>", "</", "<", ">", "/>", " ", "\n", "\xa0", "w"),
+    *(" class", " ID", "=", '"ad"', "'x y'", '"', "'", " href=x", " hidden", " class=&#97;d", "&amp", "<?"),
+    *("<script>", "</script>", "</SCRIPT >", "<style", "</style>", "<!--", "-->", "--", "-", "<!doctype"),
+]
 
 
 def pages(spark, rows):
@@ -121,6 +128,27 @@ def test_any_markup_gives_tidy_text(sources):
     assert all(text == " ".join(text.split()) for text in main_texts(*sources))
 
 
+def test_the_slow_parser_gets_a_page_only_from_its_first_broken_tag(monkeypatch):
+    fed, feed = [], HTMLParser.feed
+    monkeypatch.setattr(HTMLParser, "feed", lambda parser, data: (fed.append(data), feed(parser, data)))
+    sound = """<!DOCTYPE html><html lang=en><title>t</title><script async>a<b && "</p>"</script><!-- a - b -->
+        <DIV
+          Class='top-ad' data-x="1>0">buy</DIV><p>caf&eacute;<br />with <a href=/x?a=1&amp;b>a link</a> in it</p>"""
+    broken = '<p id="a"hidden>unseen</p ><p>more'
+    assert main_texts(sound + broken) == ["café with a link in it more"]
+    assert fed == [broken]
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=15).map("".join))
+def test_any_markup_is_read_as_the_standard_parser_reads_it(source):
+    reader = _PageReader()
+    reader.feed(source)
+    reader.close()
+    reader.end_block()
+    assert parse_page(source) == (tuple(reader.nodes), tuple(reader.blocks))
+
+
 def test_odd_rows_each_give_a_row(spark):
     same = "<p>Same text</p>"
     rows = [
