@@ -10,10 +10,10 @@ row minimums count bootstrap draws rather than rows.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import groupby
+from functools import lru_cache, partial, reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dealsieve.features import LABEL
-from dealsieve.models.histograms import packed, summed, unpacked
+from dealsieve.models.histograms import DENSE_KEYS, packed, summed, unpacked
 from dealsieve.models.training_set import Cells, TrainingSet
 from dealsieve.session import expose_library
 
@@ -34,6 +34,11 @@ NO_FOLD = -1
 # A task works on this many rows at a time, which keeps its arrays small enough for the processor's cache.
 ROWS_AT_ONCE = 8192
 
+# A forest's rows pass this many levels as bitmaps, which cost a bit per row and node; below, look-ups are cheaper.
+# Its trees share the bitmaps of the splits that were last used.
+BITMAP_LEVELS = 8
+KEPT_BITMAPS = 512
+
 # Within a partition, rows are counted in this many low bits of one number and their draws in the high ones.
 ROW_BITS = 32
 
@@ -144,29 +149,34 @@ def _in_blocks(cells: Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch([[values.tobytes()] for values in arrays], schema=BLOCKS)
 
 
-def _from_blocks(cells: Cells, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The entries, folds and draws of all rows in some blocks."""
+def _from_blocks(cells: Cells, batches: Iterator[pa.RecordBatch], by_column: bool) -> tuple[np.ndarray, ...]:
+    """The entries, folds and draws of all rows in some blocks. `by_column` keeps each column's entries together."""
     blocks = pa.Table.from_batches((batch.cast(BLOCKS) for batch in batches), BLOCKS)
-    entries, folds, draws = (b"".join(block.as_buffer() for block in column) for column in blocks.columns)
-    entries = np.frombuffer(entries, _entry_type(cells)).reshape(-1, 1 + len(cells.starts))
-    return entries, np.frombuffer(folds, np.int32), np.frombuffer(draws, np.int64)
+    folds, draws = (b"".join(block.as_buffer() for block in blocks[name]) for name in ("folds", "draws"))
+    folds, draws = np.frombuffer(folds, np.int32), np.frombuffer(draws, np.int64)
+    entries, start = np.empty((len(draws), 1 + len(cells.starts)), _entry_type(cells), "F" if by_column else "C"), 0
+    for block in blocks["entries"]:
+        own = np.frombuffer(block.as_buffer(), entries.dtype).reshape(-1, entries.shape[1])
+        entries[start : start + len(own)] = own
+        start += len(own)
+    return entries, folds, draws
 
 
 def _count(trees: Mapping[int, GrowingTree], cells: Cells, batches: Iterator[pa.RecordBatch]) -> Iterator:
     """The packed histograms of one partition, whose size is bounded, for each group of open nodes."""
-    entries, folds, draws = _from_blocks(cells, batches)
+    is_forest = any(tree.plan.seed for tree in trees.values())
+    entries, folds, draws = _from_blocks(cells, batches, by_column=is_forest)
+    goes_right = lru_cache(KEPT_BITMAPS)(partial(_right_of_split, cells, entries))
     for number, tree in trees.items():
         times = (folds != tree.plan.held_out_fold) * (_times_drawn(draws, tree.plan.seed) if tree.plan.seed else True)
-        used, nodes = _rows_in_open_nodes(tree, cells, entries, np.flatnonzero(times != 0))
-        tried, histograms = _tried_inputs(tree, cells), []
-        for group, members in _by_group(nodes):
-            own, first = used[members], group * NODES_PER_GROUP
-            if tree.plan.seed:
-                inputs = tried[first : first + NODES_PER_GROUP]
-                histogram = _sample_histogram(cells, entries, own, nodes[members] - first, times[own], inputs)
-            else:
-                histogram = _histogram(cells, entries, own, nodes[members] - first)
-            histograms.append((number, group, *packed(*histogram)))
+        used, depth = np.flatnonzero(times != 0), min(tree.depth, BITMAP_LEVELS) if is_forest else 0
+        nodes = _nodes_by_bitmaps(tree, depth, goes_right, len(entries), used)
+        _walk_on(tree, depth, cells, entries, used, nodes)
+        if tree.plan.seed:
+            counted = _sample_histograms(tree, cells, entries, used, nodes, times)
+        else:
+            counted = _histograms(tree, cells, entries, used, nodes)
+        histograms = [(number, group, *packed(keys, counts)) for group, keys, counts in counted]
         if histograms:
             yield pa.record_batch(list(zip(*histograms, strict=True)), schema=HISTOGRAMS)
 
@@ -178,32 +188,64 @@ def _entry_type(cells: Cells) -> np.dtype:
 
 def _times_drawn(draws: np.ndarray, seed: tuple) -> np.ndarray:
     multiplier = np.random.default_rng(seed).integers(2**64, dtype=np.uint64) | 1
-    return DRAWS_BY_HASH.take((draws.view(np.uint64) * multiplier >> 48).view(np.int64))
-
-
-def _rows_in_open_nodes(tree: GrowingTree, cells: Cells, entries: np.ndarray, used: np.ndarray) -> tuple:
-    """Those of the `used` rows that reach an open node, and the number of each one's node among the open."""
+    hashes, times = draws.view(np.uint64), np.empty(len(draws), np.uint8)
+    for part in _slices(len(draws)):
+        times[part] = DRAWS_BY_HASH.take((hashes[part] * multiplier >> 48).view(np.int64))
+    return times
+
+
+def _right_of_split(cells: Cells, entries: np.ndarray, cell: int) -> np.ndarray:
+    """A bitmap of the rows that a split at `cell` sends to the right."""
+    own = entries[:, cells.column[cell]]
+    return np.packbits(own > 2 * cell + 1 if cells.is_range[cell] else own >> 1 == cell)
+
+
+def _nodes_by_bitmaps(tree: GrowingTree, depth: int, goes_right: Callable, n_rows: int, used: np.ndarray) -> np.ndarray:
+    """The node of each `used` row after `depth` levels. A row's path has a bit per level, 1 for a right turn."""
+    n_bytes = math.ceil(n_rows / 8)
+    turns, ends = np.zeros((depth, n_bytes), np.uint8), np.zeros(2**depth, np.min_scalar_type(len(tree.left)))
+    waiting = [(0, 0, 0, np.full(n_bytes, 255, np.uint8))]
+    while waiting:
+        node, level, path, rows = waiting.pop()
+        left = tree.left.item(node)
+        if level == depth or left < 0:
+            ends[path << (depth - level)] = node
+            continue
+        right = rows & goes_right(tree.cell.item(node))
+        turns[level] |= right
+        rows ^= right
+        waiting += [(left, level + 1, 2 * path, rows), (left + 1, level + 1, 2 * path + 1, right)]
+    paths = np.zeros(n_rows, np.min_scalar_type(len(ends) - 1))
+    for turn in turns:
+        paths += paths
+        paths += np.unpackbits(turn, count=n_rows)
+    return ends.take(paths.take(used))
+
+
+def _walk_on(
+    tree: GrowingTree, depth: int, cells: Cells, entries: np.ndarray, rows: np.ndarray, nodes: np.ndarray
+) -> None:
+    """Move the `nodes` that some `rows` have reached at `depth` down the remaining levels, in place."""
+    if depth == tree.depth:
+        return
     is_leaf = tree.left < 0
     lowest_right = np.where(is_leaf, cells.size, tree.cell + cells.is_range[tree.cell])
     highest_right = np.where(is_leaf | cells.is_range[tree.cell], cells.size, tree.cell)
-    left, column = np.where(is_leaf, np.arange(len(is_leaf)), tree.left), cells.column[tree.cell]
+    flat, (row_step, column_step) = entries.ravel("K"), (step // entries.itemsize for step in entries.strides)
+    left, column = np.where(is_leaf, np.arange(len(is_leaf)), tree.left), cells.column[tree.cell] * column_step
     # Entries have no sign, so one that lies below `lowest` wraps around and ends up above the `span` too.
     lowest = (2 * lowest_right).astype(entries.dtype)
     span = (2 * (highest_right - lowest_right) + 1).astype(entries.dtype)
-    numbers = np.full(len(is_leaf), -1)
-    numbers[tree.open_nodes] = np.arange(len(tree.open_nodes))
-    reached = np.empty(len(used), int)
-    for part in _slices(len(used)):
-        row_starts, nodes = used[part] * entries.shape[1], 0
-        for _ in range(tree.depth):
-            own = _look_up(entries, row_starts + _look_up(column, nodes)) - _look_up(lowest, nodes)
-            nodes = _look_up(left, nodes) + (own <= _look_up(span, nodes))
-        reached[part] = _look_up(numbers, nodes)
-    return used[reached >= 0], reached[reached >= 0]
+    for part in _slices(len(rows)):
+        row_starts, reached = rows[part] * row_step, nodes[part].astype(int)
+        for _ in range(depth, tree.depth):
+            own = _look_up(flat, row_starts + _look_up(column, reached)) - _look_up(lowest, reached)
+            reached = _look_up(left, reached) + (own <= _look_up(span, reached))
+        nodes[part] = reached
 
 
-def _slices(n_rows: int) -> Iterator[slice]:
-    return (slice(start, start + ROWS_AT_ONCE) for start in range(0, n_rows, ROWS_AT_ONCE))
+def _slices(n_rows: int, size: int = ROWS_AT_ONCE) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, n_rows, size))
 
 
 def _look_up(values: np.ndarray, positions: np.ndarray | int, axis: int | None = None) -> np.ndarray:
@@ -211,10 +253,8 @@ def _look_up(values: np.ndarray, positions: np.ndarray | int, axis: int | None =
     return values.take(positions, axis, mode="wrap")
 
 
-def _tried_inputs(tree: GrowingTree, cells: Cells) -> np.ndarray | None:
-    """The inputs that each open node may split on; None for a tree that tries them all."""
-    if not tree.plan.seed:
-        return None
+def _tried_inputs(tree: GrowingTree, cells: Cells) -> np.ndarray:
+    """The inputs that each open node of a tree with a seed may split on."""
     random, n_inputs = np.random.default_rng([*tree.plan.seed, 1 + tree.depth]), cells.input.max() + 1
     n_tried = math.isqrt(n_inputs)
     return np.array([random.choice(n_inputs, n_tried, replace=False, shuffle=False) for _ in tree.open_nodes])
@@ -229,42 +269,80 @@ def _by_group(nodes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return ((group, members) for group, members in enumerate(parts) if len(members))
 
 
+def _histograms(tree: GrowingTree, cells: Cells, entries: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> Iterator:
+    """Each group of open nodes that some of the `rows` have reached, with its keys and counts."""
+    numbers = np.full(len(tree.left), -1)
+    numbers[tree.open_nodes] = np.arange(len(tree.open_nodes))
+    nodes = numbers.take(nodes)
+    rows, nodes = rows[nodes >= 0], nodes[nodes >= 0]
+    for group, members in _by_group(nodes):
+        yield group, *_histogram(cells, entries, rows[members], nodes[members] - group * NODES_PER_GROUP)
+
+
 def _histogram(cells: Cells, entries: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> tuple:
     """Count the `rows` of a group of `nodes`. Keys run through the nodes, within each its cells, then both labels."""
     pieces = (_look_up(entries, rows[part], 0) + 2 * cells.size * nodes[part, None] for part in _slices(len(rows)))
     return summed(((keys.ravel(), 1) for keys in pieces), 2 * cells.size * (nodes.max() + 1))
 
 
-def _sample_histogram(
-    cells: Cells, entries: np.ndarray, rows: np.ndarray, nodes: np.ndarray, times: np.ndarray, tried: np.ndarray
-) -> tuple:
-    """The same with four counts a cell, for rows drawn `times`: each node's total and the cells of inputs `tried`."""
-    columns = _columns_to_count(cells, tried)
-
-    def piece(part: slice) -> tuple[np.ndarray, np.ndarray]:
-        places = _look_up(columns, nodes[part], 1)
-        places += rows[part] * entries.shape[1]
-        keys = np.add(_look_up(entries, places), 2 * cells.size * nodes[part], out=places)
-        return keys.ravel(), np.tile(1 + (times[part].astype(int) << ROW_BITS), len(columns))
-
-    keys, sums = summed(map(piece, _slices(len(rows))), 2 * cells.size * len(tried))
-    node, cell = np.divmod(keys >> 1, cells.size)
+def _sample_histograms(
+    tree: GrowingTree, cells: Cells, entries: np.ndarray, rows: np.ndarray, nodes: np.ndarray, times: np.ndarray
+) -> Iterator:
+    """The same for rows drawn `times`. As many groups as have room for their counters share a pass over the columns."""
+    samples, tried = _by_open_node(tree, rows, nodes, times), _tried_inputs(tree, cells)
+    group_keys = N_COUNTS * NODES_PER_GROUP * cells.size
+    n_nodes = NODES_PER_GROUP * max(1, DENSE_KEYS // (2 * NODES_PER_GROUP * cells.size))
+    for part in _slices(len(tried), n_nodes):
+        keys, counts = _sample_histogram(cells, entries, samples[part], tried[part])
+        starts = np.flatnonzero(np.diff(keys // group_keys, prepend=-1))
+        for start, stop in pairwise([*starts, len(keys)]):
+            group = int(keys[start] // group_keys)
+            yield part.start // NODES_PER_GROUP + group, keys[start:stop] - group * group_keys, counts[start:stop]
+
+
+def _by_open_node(tree: GrowingTree, rows: np.ndarray, nodes: np.ndarray, times: np.ndarray) -> list[tuple]:
+    """For each open node its rows, and what each adds to a counter. Node and row are sorted as a single number."""
+    bits = len(times).bit_length()
+    keys = nodes.astype(np.min_scalar_type(len(tree.left) << bits))
+    keys <<= bits
+    keys |= rows.astype(keys.dtype)
+    keys.sort()
+    bounds = np.searchsorted(keys, ((tree.open_nodes[:, None] + [0, 1]) << bits).astype(keys.dtype))
+    keys &= 2**bits - 1
+    rows = keys.astype(int)
+    amounts = np.left_shift(times.take(rows), ROW_BITS, dtype=int)
+    amounts += 1
+    return [(rows[start:stop], amounts[start:stop]) for start, stop in bounds.tolist()]
+
+
+def _sample_histogram(cells: Cells, entries: np.ndarray, samples: Sequence[tuple], tried: np.ndarray) -> tuple:
+    """Four counts a cell, for each node's total and the cells of the inputs `tried`. No other columns are read."""
+    tries = np.zeros((entries.shape[1], len(tried)), bool)
+    tries[cells.column[np.searchsorted(cells.input, tried.T)], np.arange(len(tried))] = True
+    first_keys = list(2 * cells.size * np.arange(len(tried))[:, None])
+
+    def pieces() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        # One column at a time stays in the processor's cache.
+        for column, is_trying in zip(entries.T, tries, strict=True):
+            for node in np.flatnonzero(is_trying).tolist():
+                rows, amounts = samples[node]
+                yield column.take(rows) + first_keys[node], amounts
+
+    keys, sums = summed(pieces(), 2 * cells.size * len(tried))
+    node = keys // (2 * cells.size)
+    cell = (keys >> 1) - node * cells.size
+    # Each column that a node tries has counted every row of that node once.
+    places, totals = summed([(2 * node + (keys & 1), sums)], 2 * len(tried))
+    totals //= tries.sum(axis=0)[places >> 1]
+    total_keys = 2 * (cells.size * (places >> 1) + cells.TOTAL) + (places & 1)
     is_tried = np.isin(node * cells.size + cells.input[cell], tried + cells.size * np.arange(len(tried))[:, None])
-    keys, sums = (values[is_tried | (cell == cells.TOTAL)] for values in (keys, sums))
+    keys, sums = np.concatenate([total_keys, keys[is_tried]]), np.concatenate([totals, sums[is_tried]])
     keys = N_COUNTS * (keys >> 1) + (keys & 1)
     keys, counts = np.concatenate([keys, keys + 2]), np.concatenate([sums & 2**ROW_BITS - 1, sums >> ROW_BITS])
     order = np.argsort(keys, kind="stable")
     return keys[order], counts[order]
 
 
-def _columns_to_count(cells: Cells, tried: np.ndarray) -> np.ndarray:
-    """The columns of each node's total and inputs, of shape (column, node). Others fill up the shorter lists."""
-    is_spare = np.ones((1 + len(cells.starts), len(tried)), bool)
-    is_spare[cells.column[cells.TOTAL]] = False
-    is_spare[cells.column[np.searchsorted(cells.input, tried.T)], np.arange(len(tried))] = False
-    return np.argsort(is_spare, axis=0, kind="stable")[: (~is_spare).sum(axis=0).max()]
-
-
 def _choose(plans: Sequence[TreePlan], cells: Cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the sorted histograms of each group of nodes as they come, and give the group's best splits."""
     rows = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))

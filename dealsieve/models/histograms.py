@@ -22,12 +22,21 @@ def summed(pieces: Iterable[tuple[np.ndarray, np.ndarray | int]], n_keys: int) -
         keys = np.flatnonzero(sums != 0)
         return keys, sums[keys]
 
-    keys, sums = np.zeros((2, 0), int)
+    # Small pieces wait until they outnumber the keys found so far, or those would be sorted again for each.
+    waiting, n_waiting = [np.zeros((2, 0), int)], 0
     for own, amounts in pieces:
-        amounts = np.concatenate([sums, np.broadcast_to(amounts, own.shape)])
-        keys, places = np.unique(np.concatenate([keys, own]), return_inverse=True)
-        sums = np.zeros(len(keys), int)
-        np.add.at(sums, places, amounts)
+        waiting.append((own, np.broadcast_to(amounts, own.shape)))
+        n_waiting += len(own)
+        if n_waiting > len(waiting[0][0]):
+            waiting, n_waiting = [_merged(waiting)], 0
+    return _merged(waiting)
+
+
+def _merged(pieces: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    own, amounts = map(np.concatenate, zip(*pieces, strict=True))
+    keys, places = np.unique(own, return_inverse=True)
+    sums = np.zeros(len(keys), int)
+    np.add.at(sums, places, amounts)
     return keys, sums
 
 

@@ -1,6 +1,7 @@
 """Fitting and scoring stay within bounds on what they shuffle, hold and count. All rows are made up for the tests."""
 
 import tracemalloc
+from collections import Counter
 from contextlib import redirect_stdout
 from copy import copy
 from io import StringIO
@@ -118,6 +119,56 @@ def test_a_tree_of_a_forest_counts_only_the_columns_that_it_tries(monkeypatch):
     assert 0 < sum(len(keys) for keys, _ in counted) < 20_000 * 2 / 3 * 8
 
 
+def count_row_by_row(tree, cells, rows):
+    """A sampled tree's counts by group and key, and how many entries have to be read for them."""
+    tried = dict(zip(tree.open_nodes, enumerate(map(set, growing._tried_inputs(tree, cells))), strict=True))
+    column_of, counts, n_entries = dict(zip(cells.input, cells.column, strict=True)), Counter(), 0
+    drawn = growing._times_drawn(rows["draw"].to_numpy(), tree.plan.seed).tolist()
+    for own, label, times in zip(cells.of(rows).tolist(), rows[LABEL].to_pylist(), drawn, strict=True):
+        node = 0
+        while tree.left[node] >= 0:
+            split = tree.cell[node]
+            cell = own[cells.column[split]]
+            node = tree.left[node] + (cell > split if cells.is_range[split] else cell == split)
+        if times and node in tried:
+            number, inputs = tried[node]
+            group, place = divmod(number, growing.NODES_PER_GROUP)
+            n_entries += len({column_of[tried_input] for tried_input in inputs})
+            for cell in (cell for cell in own if cell == cells.TOTAL or cells.input[cell] in inputs):
+                key = growing.N_COUNTS * (place * cells.size + cell) + label
+                counts.update({(group, key): 1, (group, key + 2): times})
+    return counts, n_entries
+
+
+@pytest.mark.parametrize("dense_keys", [DENSE_KEYS, 1000])
+def test_a_forest_reads_a_row_once_per_column_that_its_own_node_tries(monkeypatch, dense_keys):
+    n_read = []
+
+    def recording(pieces, n_keys):
+        pieces = list(pieces)
+        n_read.extend(len(keys) for keys, _ in pieces if n_keys >= 2 * CELLS.size)
+        return summed(pieces, n_keys)
+
+    monkeypatch.setattr(growing, "summed", recording)
+    monkeypatch.setattr(growing, "NODES_PER_GROUP", 8)
+    monkeypatch.setattr(growing, "DENSE_KEYS", dense_keys, raising=False)
+    monkeypatch.setattr("dealsieve.models.histograms.DENSE_KEYS", dense_keys)
+    tree = GrowingTree(TreePlan("gini", 12, 1, 0, LABEL_COUNTS, seed=(1, 0)))
+    while len(tree.open_nodes):
+        for n_rows in (0, 1, 1501):
+            rows = random_rows(1501)[:n_rows]
+            n_read.clear()
+            sent = list(growing._count({0: tree}, CELLS, growing._in_blocks(CELLS, rows.to_batches(400))))
+            counts = {
+                (part["group"], key): count
+                for part in pa.Table.from_batches(sent, growing.HISTOGRAMS).to_pylist()
+                for key, count in zip(*unpacked(part["keys"], part["counts"]), strict=True)
+            }
+            assert (counts, sum(n_read)) == count_row_by_row(tree, CELLS, rows)
+        tree.split(pa.Table.from_batches(growing._choose([tree.plan], CELLS, iter(sent))))
+    assert tree.depth == 12
+
+
 def test_rows_are_reduced_to_cells_once_for_all_levels_and_trees(spark, training, monkeypatch):
     n_rows, cells_of = spark.sparkContext.accumulator(0), copy(training.cells).of
 
